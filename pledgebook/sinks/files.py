@@ -1,0 +1,63 @@
+"""Paths and folders, on whichever file system the cluster's Hadoop settings name."""
+
+from fnmatch import fnmatch
+
+from py4j.java_gateway import JavaObject
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+
+
+def child(folder: str, *names: str) -> str:
+    """The path of something inside a folder."""
+    return "/".join([folder.rstrip("/"), *names])
+
+
+def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop `FileSystem` and `Path` of a location."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at the path."""
+    file_system, location = locate(spark, path)
+    return file_system.exists(location)
+
+
+def touch(spark: SparkSession, path: str) -> None:
+    """Make an empty file, unless there is one already."""
+    file_system, location = locate(spark, path)
+    file_system.createNewFile(location)
+
+
+def names_in(spark: SparkSession, folder: str) -> list[str]:
+    """The sorted names directly inside a folder; none if it does not exist."""
+    file_system, location = locate(spark, folder)
+    if not file_system.exists(location):
+        return []
+    return sorted(entry.getPath().getName() for entry in file_system.listStatus(location))
+
+
+def is_complete(spark: SparkSession, folder: str) -> bool:
+    """Whether a write to the folder by `replacing` ran to its end."""
+    return exists(spark, child(folder, "_SUCCESS"))
+
+
+def replacing(rows: DataFrame) -> DataFrameWriter:
+    """A writer that replaces a whole folder and marks it complete, whatever the session sets."""
+    return (
+        rows.write.mode("overwrite")
+        .option("partitionOverwriteMode", "static")
+        .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+    )
+
+
+def require_only(spark: SparkSession, folder: str, pattern: str) -> None:
+    """Refuse a folder that holds anything but earlier output, whose names match the pattern."""
+    file_system, location = locate(spark, folder)
+    if not file_system.exists(location):
+        return
+    entries = file_system.listStatusIterator(location)
+    while entries.hasNext():
+        name = entries.next().getPath().getName()
+        if not name.startswith(("_", ".")) and not fnmatch(name, pattern):
+            raise ValueError(f"will not replace {folder}: {name} in it is not this job's output")

@@ -1,0 +1,59 @@
+"""Working space in the folder that all executors share."""
+
+import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from uuid import uuid4
+
+from pyspark.sql import DataFrame, SparkSession
+
+from pledgebook.sinks import files
+
+SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The session's checkpoint folder. Only a local session falls back on a temporary one."""
+    configured = spark.conf.get(SHARED_FOLDER_SETTING, None)
+    if configured:
+        return configured
+    context = spark.sparkContext
+    if context.getCheckpointDir() is None:
+        if not context.master.startswith("local"):
+            raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder all executors can reach")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="pledgebook-"))
+    return context.getCheckpointDir()
+
+
+def new_folder(spark: SparkSession, label: str) -> str:
+    """A path in the shared folder that no other run uses."""
+    return files.child(shared_folder(spark), f"{label}-{uuid4().hex}")
+
+
+def materialize(rows: DataFrame, label: str) -> DataFrame:
+    """Compute the rows once and read them back from a new folder, kept until the application ends.
+
+    This cuts their lineage, and every later step sees the same rows even if executors are lost.
+    """
+    stored, folder = _store(rows, label)
+    file_system, location = files.locate(rows.sparkSession, folder)
+    file_system.deleteOnExit(location)
+    return stored
+
+
+@contextmanager
+def materialized(rows: DataFrame, label: str) -> Iterator[DataFrame]:
+    """Like `materialize`, but the new folder goes at the end of the block. Streams never end."""
+    stored, folder = _store(rows, label)
+    try:
+        yield stored
+    finally:
+        file_system, location = files.locate(rows.sparkSession, folder)
+        file_system.delete(location, True)
+
+
+def _store(rows: DataFrame, label: str) -> tuple[DataFrame, str]:
+    """The write fails if the folder exists, so the folder returned is always one made here."""
+    folder = new_folder(rows.sparkSession, label)
+    rows.write.mode("errorifexists").parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder), folder
