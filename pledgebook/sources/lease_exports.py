@@ -12,7 +12,7 @@ from pledgebook.sources.catalogue import LEASE_EXPORTS, LEASES
 
 def _headers(lines: DataFrame) -> DataFrame:
     """Per file with a first line, its `names` in lower case and whether they are `accepted`."""
-    text = F.regexp_replace(without_carriage_return("line_text"), r"\A﻿", "")
+    text = F.regexp_replace(without_carriage_return("line_text"), r"\A\ufeff", "")
     return (
         lines.where("line_no = 1")
         .select("file_name", F.split(F.lower(text), ",").alias("names"))

@@ -10,6 +10,11 @@ IGNORED_DETAILS = ("RESTRUCTURED", "SPECIAL CONDITIONS")
 FIRST_CLOSING = date(2017, 12, 31)
 
 
+def now() -> datetime:
+    """The present moment."""
+    return datetime.now(UTC)
+
+
 @dataclass(frozen=True)
 class ValuationTerms:
     """Validated arguments of one valuation.
@@ -29,7 +34,7 @@ class ValuationTerms:
     statuses: tuple[str, ...] = PLEDGEABLE_STATUSES
     ignored_details: tuple[str, ...] = IGNORED_DETAILS
     first_closing: date = FIRST_CLOSING
-    clock: date = field(default_factory=lambda: datetime.now(UTC))
+    clock: date = field(default_factory=now)
 
     def __post_init__(self) -> None:
         for name in ("as_of", "first_closing", "clock"):

@@ -25,6 +25,14 @@ def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
     return _in_order(zip(*(column.to_pylist() for column in table.columns), strict=True))
 
 
+def by_key(result: DataFrame, key: str, *columns: str) -> dict:
+    """The value of one column, or a tuple of several, for each value of a unique key."""
+    rows = rows_of(result.select(key, *columns))
+    found = {row[0]: row[1:] if len(columns) > 1 else row[1] for row in rows}
+    assert len(found) == len(rows), f"{key} repeats"
+    return found
+
+
 def assert_same_rows(actual: DataFrame, expected: DataFrame | pa.Table | Iterable[tuple]) -> None:
     """Equal as multisets. Doubles may differ by the noise of adding in another order."""
     got = rows_of(actual)
