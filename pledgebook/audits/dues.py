@@ -13,7 +13,8 @@ from pledgebook.operators.joins import bulk_join
 from pledgebook.operators.matching import CASHFLOW_KEY
 from pledgebook.sources.books import Books, read_books
 from pledgebook.terms import DEFAULT_AS_OF
-from pledgebook.valuation.dues import dues_by_cutoff
+from pledgebook.valuation.dues import lease_dues
+from pledgebook.valuation.periods import first_and_final_dues
 
 DOUBLE_ENTRY_GAP_DAYS = 3
 
@@ -46,10 +47,10 @@ def _positive(amount: Column) -> Column:
 def measure_formula_impact(books: Books, as_of: date) -> DataFrame:
     """Per lease, the reported amount due beside its `plain_dues`."""
     return (
-        dues_by_cutoff(books, {"reported": paid_by(as_of)})
+        lease_dues(books, as_of)
         .join(plain_dues(books, as_of), "lease_id")
         .join(matching.lease_master(books), "lease_id")
-        .selectExpr("lease_id", "currency", "reported.curr_dmd_prin AS reported_due", "plain_due")
+        .selectExpr("lease_id", "currency", "curr_dmd_prin AS reported_due", "plain_due")
         .withColumn("difference", F.col("reported_due") - F.col("plain_due"))
     )
 
@@ -57,18 +58,18 @@ def measure_formula_impact(books: Books, as_of: date) -> DataFrame:
 def restate_dues(books: Books, as_of: date) -> DataFrame:
     """Per lease, the amount due as known when `as_of` ended in UTC, and as known now."""
     booked_late = utc_date("created_at") > as_of
-    cutoffs = {"at_close": paid_by(as_of) & fails(booked_late), "today": paid_by(as_of)}
+    period = F.when(paid_by(as_of), or_zero(booked_late.cast("int")))
     late = matching.applied_payments(books, as_of).where(booked_late).groupBy("lease_id").count()
     return (
-        dues_by_cutoff(books, cutoffs)
+        first_and_final_dues(books, period)
         .join(matching.lease_master(books), "lease_id")
         .join(late, "lease_id", "left")
         .selectExpr(
             "lease_id",
             "currency",
-            "at_close.curr_dmd_prin AS first_due",
-            "today.curr_dmd_prin AS final_due",
-            "today.curr_dmd_prin - at_close.curr_dmd_prin AS restatement",
+            "first_due",
+            "final_due",
+            "final_due - first_due AS restatement",
             "coalesce(count, 0) AS late_payments",
         )
     )

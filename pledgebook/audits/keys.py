@@ -10,6 +10,8 @@ from pledgebook.functions.rules import first_label
 from pledgebook.operators import matching
 from pledgebook.operators.joins import bulk_join, lookup
 from pledgebook.operators.matching import CASHFLOW_KEY
+from pledgebook.operators.narrowing import Sieve
+from pledgebook.sinks.scratch import materialize
 from pledgebook.sources.books import Books, read_books
 from pledgebook.valuation.payments import TWIN_VALUES, residual_value
 
@@ -102,28 +104,41 @@ def find_miscounts(books: Books) -> DataFrame:
     in the amounts due. `twins` are the other cash flows of its lease with the same values.
     """
     cashflows = matching.live_cashflows(books).withColumn("rv", residual_value())
-    twins = cashflows.groupBy(*TWIN_VALUES).agg((F.count("*") - 1).alias("twins")).where("twins > 0")
-
-    # A count of 1 is the normal case, so only the rare rows beyond it take part in the joins.
-    vat = matching.vat_rows(books)
-    vat_rows = vat.groupBy("cashflow_id").agg(F.count("*").alias("vat_rows")).where("vat_rows > 1")
-    vat_amounts = _several_values(vat, "vatkept", "vat_amounts")
-    invoice_kinds = _several_values(matching.valid_invoices(books), "is_initial", "invoice_kinds")
-    counts = (
-        lookup(cashflows, twins, TWIN_VALUES, "left")
-        .join(vat_rows, "cashflow_id", "left")
-        .join(vat_amounts, list(CASHFLOW_KEY), "left")
-        .join(invoice_kinds, list(CASHFLOW_KEY), "left")
-        .fillna({"vat_rows": 1, "vat_amounts": 1, "invoice_kinds": 1, "twins": 0})
+
+    # A count of 1 is the normal case. The rare keys beyond it are found on one narrow column each,
+    # and only their rows take part in the joins.
+    likeness = f"xxhash64({', '.join(TWIN_VALUES)})"
+    vat, invoices = matching.vat_rows(books), matching.valid_invoices(books)
+    repeated = (
+        cashflows.selectExpr("'values' AS kind", f"{likeness} AS key")
+        .union(vat.selectExpr("'vat'", "cashflow_id"))
+        .union(invoices.selectExpr("'invoice'", "cashflow_id"))
+        .groupBy("kind", "key")
+        .count()
+        .where("count > 1")
+    )
+    sieve = Sieve(materialize(repeated.select("key"), "repeated-keys"))
+    vat, invoices = sieve.keep(vat, "cashflow_id"), sieve.keep(invoices, "cashflow_id")
+    alike = sieve.keep(cashflows, likeness)
+
+    twins = alike.groupBy(*TWIN_VALUES).agg((F.count("*") - 1).alias("twins")).where("twins > 0")
+    merged = lookup(alike, twins, TWIN_VALUES).select(*CASHFLOW_KEY, "twins")
+    vat_rows = vat.groupBy("cashflow_id").agg(F.count("*").alias("scheduled_count"))
+    multiplied = (
+        sieve.keep(cashflows, "cashflow_id")
+        .join(vat_rows.where("scheduled_count > 1"), "cashflow_id", "left")
+        .join(_several_values(vat, "vatkept", "vat_amounts"), list(CASHFLOW_KEY), "left")
+        .join(_several_values(invoices, "is_initial", "invoice_kinds"), list(CASHFLOW_KEY), "left")
         .selectExpr(
             *CASHFLOW_KEY,
-            "vat_rows AS scheduled_count",
-            "if(is_residualvalue = 1, 1, vat_amounts) * invoice_kinds AS due_count",
-            "twins",
+            "scheduled_count",
+            "if(is_residualvalue = 1, 1, nvl(vat_amounts, 1)) * nvl(invoice_kinds, 1) AS due_count",
         )
+        .where("scheduled_count > 1 OR due_count > 1")
     )
-    suspects = counts.where("scheduled_count > 1 OR due_count > 1 OR twins > 0")
-    return matching.of_known_leases(suspects, books)
+    suspects = multiplied.join(merged, list(CASHFLOW_KEY), "full")
+    usual = {"scheduled_count": 1, "due_count": 1, "twins": 0}
+    return matching.of_known_leases(suspects.fillna(usual), books)
 
 
 def _several_values(rows: DataFrame, column: str, name: str) -> DataFrame:

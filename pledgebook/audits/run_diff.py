@@ -4,12 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pledgebook.functions.rules import first_label
-from pledgebook.operators.changes import changed_lease_ids, deciding_changes, standing_leases
+from pledgebook.operators.changes import deciding_changes, standing_leases
 from pledgebook.operators.compare import SIDES_DIFFER, tally_rows
-from pledgebook.operators.narrowing import books_of_leases
 from pledgebook.sinks.scratch import materialize
 from pledgebook.sources.books import Books, read_books, read_table
-from pledgebook.sources.catalogue import LEASE_CHANGES
+from pledgebook.sources.catalogue import LEASE_CHANGES, LEASES
 from pledgebook.terms import DEFAULT_TERMS, ValuationTerms
 from pledgebook.valuation.report import REPORT, lease_balances, value_leases
 
@@ -67,11 +66,16 @@ def diff_after_changes(books: Books, changes: DataFrame, terms: ValuationTerms)
     Only the leases that were changed can differ, and their balances are the same in both runs. So
     the cash flows of those leases are valued once, and those of the others not at all.
     """
-    changed_ids = changed_lease_ids(changes)
-    before = books_of_leases(books, changed_ids)
-    after = before.replace(leases=standing_leases(deciding_changes(changes)))
-    balances = materialize(lease_balances(before, terms), "balances")
-    return diff_reports(value_leases(before, balances, terms), value_leases(after, balances, terms))
+    deciding = materialize(deciding_changes(changes), "deciding-changes")
+    before = books.leases.join(deciding, LEASES.id_column, "left_semi")
+    after = standing_leases(deciding)
+    either = books.replace(leases=before.unionByName(after))
+    balances = materialize(lease_balances(either, terms), "balances")
+
+    def report(leases: DataFrame) -> DataFrame:
+        return value_leases(books.replace(leases=leases), balances, terms)
+
+    return diff_reports(report(before), report(after))
 
 
 def valuation_run_diff(

@@ -13,6 +13,9 @@ FACTOR_RANGE = (0.1, 11.0)
 MAX_STEPS = 60
 TOLERANCE = 1e-12
 
+# Each step of Newton's method squares the error, so after one this small the root is reached.
+LAST_STEP = 1e-8
+
 
 def dated_flows(days: str, amount: str) -> Column:
     """Aggregate rows of one distinct day each into the array that `annual_factor` takes."""
@@ -25,7 +28,7 @@ def annual_factor(flows: Column, outlay: Column) -> Column:
 
     All amounts and times must be positive. The logarithm of their worth is then a falling, convex
     function of the logarithm of the factor, so there is one root and Newton's method reaches it
-    from any start, usually within six steps. Steps after that cost nothing.
+    from any start, usually in four steps. Steps after that cost nothing.
     """
 
     def newton_step(state: Column, _: Column) -> Column:
@@ -43,7 +46,7 @@ def annual_factor(flows: Column, outlay: Column) -> Column:
             return _pair(rate=rate + step, step=step)
 
         moved = F.aggregate(flows, _pair(worth=F.lit(0.0), timed=F.lit(0.0)), add_flow, move)
-        return F.when(F.abs(state["step"]) > TOLERANCE, moved).otherwise(state)
+        return F.when(F.abs(state["step"]) > LAST_STEP, moved).otherwise(state)
 
     def within_range(state: Column) -> Column:
         lowest, highest = map(math.log, FACTOR_RANGE)

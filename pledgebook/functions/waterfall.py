@@ -9,32 +9,26 @@ subtracted, and an overpayment makes the principal due negative. The audit
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_VAT = "total_payment_vat"
+_NET = "(total_payment - total_payment_vat)"
+_GROSS_AND_VAT = "(total_payment + total_payment_vat)"
 
-def remaining_dues(paid: Column, paid_vat: Column) -> dict[str, Column]:
-    """Interest, principal, VAT and residual value still due, by output column.
 
-    Args:
-        paid: Everything paid on the row, VAT included.
-        paid_vat: The VAT within it.
+def remaining_dues() -> dict[str, Column]:
+    """Interest, principal, VAT and residual value still due, by output column.
 
-    The row supplies `ipmt`, `ppmt`, `vatkept`, `rv` and `is_residualvalue`.
+    The row supplies what is scheduled (`ipmt`, `ppmt`, `vatkept`, `rv`, `is_residualvalue`), all
+    that was paid (`total_payment`) and the VAT within that (`total_payment_vat`).
     """
-    interest, principal = F.col("ipmt"), F.col("ppmt")
-    net = paid - paid_vat
-    reaches_principal = (
-        (net > 0) & (F.col("is_residualvalue") == 0) & (interest.isNull() | (net >= interest))
-    )
+    reaches_principal = f"{_NET} > 0 AND is_residualvalue = 0 AND ({_NET} >= ipmt) IS NOT FALSE"
     return {
-        "ipmt_due": _uncovered(interest, cover=net, credit=paid + paid_vat),
-        "ppmt_due": F.when(reaches_principal, principal + interest - net).otherwise(principal),
-        "vat_due": _uncovered(F.col("vatkept"), cover=paid_vat, credit=paid_vat),
-        "rv_due": _uncovered(F.col("rv"), cover=net, credit=paid + paid_vat),
+        "ipmt_due": _uncovered("ipmt", cover=_NET, credit=_GROSS_AND_VAT),
+        "ppmt_due": F.expr(f"if({reaches_principal}, ppmt + ipmt - {_NET}, ppmt)"),
+        "vat_due": _uncovered("vatkept", cover=_VAT, credit=_VAT),
+        "rv_due": _uncovered("rv", cover=_NET, credit=_GROSS_AND_VAT),
     }
 
 
-def _uncovered(charge: Column, cover: Column, credit: Column) -> Column:
+def _uncovered(charge: str, cover: str, credit: str) -> Column:
     """Nothing if a positive `cover` meets the charge; if it falls short, `credit` is taken off."""
-    has_cover = cover > 0
-    return (
-        F.when(has_cover & (cover >= charge), 0).when(has_cover, charge - credit).otherwise(charge)
-    )
+    return F.expr(f"if({cover} > 0, if({cover} >= {charge}, 0, {charge} - {credit}), {charge})")

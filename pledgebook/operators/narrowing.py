@@ -1,30 +1,57 @@
-"""Narrow the books to the part that an incremental job has to value again."""
+"""Drop the rows that a job does not need at the scan, before they are shuffled.
+
+Narrowing saves work and never changes what a job computes for the rows that it asks about. It
+broadcasts a set of ids, so it counts them first, and with too many it leaves the tables whole.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pledgebook.operators.joins import lookup
 from pledgebook.sources.books import Books
 
+# Ids are 8 bytes wide, so a hash table of this many takes some tens of megabytes.
+MAX_BROADCAST_IDS = 1_000_000
 
-def books_of_leases(books: Books, lease_ids: DataFrame) -> Books:
-    """Keep all that the valuation of some leases, given as distinct `lease_id`, depends on."""
-    cashflows = referring(books.cashflows, "idlease", lease_ids, "lease_id")
-    leases = referring(books.leases, "idleaseparameters", lease_ids, "lease_id")
-    return books_of_cashflows(books, cashflows).replace(leases=leases)
 
+class Sieve:
+    """Lets through at least the rows that refer to some ids.
 
-def books_of_cashflows(books: Books, cashflows: DataFrame) -> Books:
-    """Keep some of the cash flows, with their VAT rows, invoices and payments."""
-    invoices = referring(books.invoices, "cashflow_id", cashflows, "idtotalleasecf")
+    Args:
+        ids: A single column of ids.
+        at_most: A proven bound on the number of ids, which saves counting them.
+    """
+
+    def __init__(self, ids: DataFrame, at_most: int | None = None):
+        self._ids = ids.toDF("_wanted_id")
+        self.size = ids.count() if at_most is None else at_most
+        self.narrows = self.size <= MAX_BROADCAST_IDS
+
+    def keep(self, rows: DataFrame, reference: str) -> DataFrame:
+        """The rows where an SQL expression is one of the ids; all rows unless it `narrows`."""
+        if not self.narrows:
+            return rows
+        return rows.join(F.broadcast(self._ids), F.expr(f"{reference} = _wanted_id"), "left_semi")
+
+
+def books_under_leases(books: Books, lease_ids: DataFrame) -> Books:
+    """Keep the cash flows, VAT rows and invoices that are booked under some leases."""
+    sieve = Sieve(lease_ids)
     return books.replace(
-        cashflows=cashflows,
-        vat=referring(books.vat, "idcf", cashflows, "idtotalleasecf"),
-        invoices=invoices,
-        payments=referring(books.payments, "invoice_id", invoices, "id"),
+        cashflows=sieve.keep(books.cashflows, "idlease"),
+        vat=sieve.keep(books.vat, "idlease"),
+        invoices=sieve.keep(books.invoices, "lease_id"),
     )
 
 
-def referring(rows: DataFrame, column: str, targets: DataFrame, target_id: str) -> DataFrame:
-    """The rows whose column holds the id of one of the targets."""
-    return lookup(rows, targets.select(F.col(target_id).alias(column)), [column], "left_semi")
+def books_of_cashflows(books: Books, cashflows: DataFrame) -> Books:
+    """Keep just some cash flows, with their VAT rows under any lease, invoices and payments."""
+    books = books.replace(cashflows=cashflows)
+    sieve = Sieve(cashflows.select("idtotalleasecf"))
+    if not sieve.narrows:
+        return books
+    invoices = sieve.keep(books.invoices, "cashflow_id")
+    return books.replace(
+        vat=sieve.keep(books.vat, "idcf"),
+        invoices=invoices,
+        payments=Sieve(invoices.select("id")).keep(books.payments, "invoice_id"),
+    )

@@ -1,10 +1,11 @@
 """Running sums, minima and maxima within groups that may be too large for one task.
 
 A window function sorts each group in a single task, and one lease or funder can hold a third of
-all rows. Here the rows are first cut into slices by range, so a hot group spans many slices. The
-window runs within each slice, and what the group's other slices contribute is carried in.
+all rows. So the groups are counted first. If one is hot, the rows are cut into slices by range and
+it spans many of them. The window then runs within each slice, and what the group's other slices
+contribute is carried in.
 
-Where a group has already been reduced to a row per day or month, a plain window is the better tool.
+Where a group has been reduced to a row per day or month, a plain window needs no such care.
 """
 
 from collections.abc import Callable, Sequence
@@ -19,6 +20,10 @@ from pledgebook.sinks.scratch import materialize
 
 SLICE = "_slice"
 
+# A group is hot if it has more rows than this, or more than this share of all rows.
+HOT_GROUP_ROWS = 1_000_000
+HOT_GROUP_SHARE = 0.2
+
 
 class Reach(Enum):
     """Which rows of its group a row's running value covers."""
@@ -38,11 +43,20 @@ class Running:
     aggregate: Callable[[Column], Column]
     merge: Callable[[Column, Column], Column]
 
-    def window(self, group: Sequence[str], order: Sequence[str], own_row: bool) -> WindowSpec:
+    def within(self, group: Sequence[str], order: Sequence[str]) -> Column:
+        """The running value as a window function."""
+        last_row = 0 if self.reach in (Reach.THROUGH, Reach.FROM) else -1
+        return self.aggregate(self.value).over(self._window(group, order, last_row))
+
+    def across_slices(self, subtotal: str, group: Sequence[str]) -> Column:
+        """What a group's other slices within reach contribute, from a subtotal per slice."""
+        return self.aggregate(F.col(subtotal)).over(self._window(group, [SLICE], -1))
+
+    def _window(self, group: Sequence[str], order: Sequence[str], last_row: int) -> WindowSpec:
         """A frame that only grows, since Spark recomputes a shrinking one for every row."""
         direction = F.desc if self.reach in (Reach.FROM, Reach.AFTER) else F.asc
         ordered = Window.partitionBy(*group).orderBy(*map(direction, order))
-        return ordered.rowsBetween(Window.unboundedPreceding, 0 if own_row else -1)
+        return ordered.rowsBetween(Window.unboundedPreceding, last_row)
 
 
 def running_sum(value: Column, reach: Reach = Reach.THROUGH) -> Running:
@@ -67,30 +81,42 @@ class GroupOrder:
     group: Sequence[str]
     order: Sequence[str]
 
-    def slice(self, rows: DataFrame) -> DataFrame:
-        """Cut the rows into ranges of similar size, numbered in the column `SLICE`.
+    def has_hot_group(self, rows: DataFrame) -> bool:
+        """Whether one of the groups should not be left to a single task."""
+        largest, total = rows.groupBy(*self.group).count().agg(F.max("count"), F.sum("count")).first()
+        return bool(total) and largest > min(HOT_GROUP_ROWS, HOT_GROUP_SHARE * total)
+
+    def slice(self, rows: DataFrame, sized_like: DataFrame | None = None) -> DataFrame:
+        """If a group is hot, cut the rows into ranges of similar size, numbered in `SLICE`.
 
         The cuts come from a sample, so the result is stored: all later steps must see the same.
+
+        Args:
+            rows: The rows to prepare for `scan`.
+            sized_like: Rows that are cheaper to count and have groups of about the same sizes.
         """
+        if not self.has_hot_group(rows if sized_like is None else sized_like):
+            return rows
         ranges = rows.repartitionByRange(*self.group, *self.order)
         return materialize(ranges.withColumn(SLICE, F.spark_partition_id()), "slices")
 
-    def scan(self, sliced: DataFrame, **columns: Running) -> DataFrame:
+    def scan(self, rows: DataFrame, **columns: Running) -> DataFrame:
         """Add running columns to rows from `slice`, which may since have been filtered."""
+        if SLICE not in rows.columns:
+            windows = {name: run.within(self.group, self.order) for name, run in columns.items()}
+            return rows.withColumns(windows)
+
         piece = [*self.group, SLICE]
-        subtotals = sliced.groupBy(*piece).agg(
+        subtotals = rows.groupBy(*piece).agg(
             *(run.aggregate(run.value).alias(name) for name, run in columns.items())
         )
         carries, results = {}, {}
         for name, run in columns.items():
-            carry = f"_carry_{name}"
-            across = run.window(self.group, [SLICE], own_row=False)
-            within = run.window(piece, self.order, run.reach in (Reach.THROUGH, Reach.FROM))
-            carries[carry] = run.aggregate(F.col(name)).over(across)
-            results[name] = run.merge(run.aggregate(run.value).over(within), F.col(carry))
+            carries[f"_carry_{name}"] = run.across_slices(name, self.group)
+            results[name] = run.merge(run.within(piece, self.order), F.col(f"_carry_{name}"))
 
         # Only a group that crosses a cut has anything to carry. That leaves at most two rows per
         # slice, and there are no more slices than shuffle partitions, so it is safe to broadcast.
         carried = subtotals.withColumns(carries).drop(*columns).dropna("all", subset=list(carries))
-        joined = lookup(sliced, F.broadcast(carried), piece, "left")
+        joined = lookup(rows, F.broadcast(carried), piece, "left")
         return joined.withColumns(results).drop(*carries)

@@ -6,7 +6,6 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pledgebook.functions.rules import paid_by
 from pledgebook.session import run_concurrently
 from pledgebook.sinks import files
 from pledgebook.sinks.report_archive import month_folder, read_archive, write_report
@@ -15,12 +14,10 @@ from pledgebook.sources.books import Books, read_checked_books, read_table
 from pledgebook.sources.catalogue import RUN_REQUESTS
 from pledgebook.sources.run_requests import check_requests
 from pledgebook.terms import DEFAULT_TERMS, ValuationTerms
-from pledgebook.valuation.dues import dues_by_cutoff
+from pledgebook.valuation.dues import COLLATERAL_DUES
+from pledgebook.valuation.periods import dues_over_time, period_of
 from pledgebook.valuation.report import value_leases, with_scheduled_principal
 
-# Months whose balances come from one pass over the books. Each adds columns to that pass.
-MONTHS_PER_PASS = 12
-
 
 @dataclass(frozen=True)
 class Run:
@@ -51,8 +48,8 @@ def backfill_archive(
 
     runs = _deciding_runs(checked, clock)
     pending = [run for run in runs if not files.exists(spark, run.receipt(archive))]
-    for start in range(0, len(pending), MONTHS_PER_PASS):
-        _write_months(spark, books, pending[start : start + MONTHS_PER_PASS], archive)
+    if pending:
+        _write_months(spark, books, pending, archive)
     return [run.request_id for run in pending]
 
 
@@ -75,18 +72,17 @@ def _deciding_runs(checked: DataFrame, clock: date) -> list[Run]:
 
 
 def _write_months(spark: SparkSession, books: Books, runs: Sequence[Run], archive: str) -> None:
-    by_cutoff = {f"due_{run.terms.as_of:%Y_%m}": run for run in runs}
-    dues = dues_by_cutoff(books, {name: paid_by(r.terms.as_of) for name, r in by_cutoff.items()})
-    dues = dues.selectExpr("lease_id", *(f"{name}.curr_dmd_prin AS {name}" for name in by_cutoff))
-    balances = materialize(with_scheduled_principal(dues, books), "balances")
-
-    def write_month(cutoff: str) -> None:
-        run = by_cutoff[cutoff]
-        report = value_leases(books, balances.withColumnRenamed(cutoff, "curr_dmd_prin"), run.terms)
-        write_report(report, archive, run.terms.as_of)
+    """Take the balances of all months from one pass over the books, then write their reports."""
+    dues = dues_over_time(books, period_of([run.terms.as_of for run in runs]))
+    balances = materialize(with_scheduled_principal(dues.drop(*COLLATERAL_DUES), books), "balances")
+
+    def write_month(period: int) -> None:
+        run = runs[period]
+        standing = balances.where(f"period <= {period} AND (next_period > {period}) IS NOT FALSE")
+        write_report(value_leases(books, standing, run.terms), archive, run.terms.as_of)
         files.touch(spark, run.receipt(archive))
 
-    run_concurrently(spark, write_month, by_cutoff)
+    run_concurrently(spark, write_month, range(len(runs)))
 
 
 def requested_reports(

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pledgebook.operators.changes import changed_lease_ids, deciding_changes, standing_leases
-from pledgebook.operators.narrowing import books_of_leases
 from pledgebook.sinks.keyed_table import KeyedTable
 from pledgebook.sinks.scratch import new_folder
 from pledgebook.sources.books import Books, read_books, read_table
@@ -32,12 +31,9 @@ def refresh_valuation(
     A lease that was deleted or is no longer eligible leaves no row. For each lease that it names,
     `changes` must include the latest change.
     """
-    changed_ids = changed_lease_ids(changes)
-    changed_books = books_of_leases(books, changed_ids).replace(
-        leases=standing_leases(deciding_changes(changes))
-    )
+    changed_books = books.replace(leases=standing_leases(deciding_changes(changes)))
     rows = value_books(changed_books, terms).withColumn("refreshed", F.lit(True))
-    store.commit(store.last_version() + 1, rows, cleared=changed_ids)
+    store.commit(store.last_version() + 1, rows, cleared=changed_lease_ids(changes))
 
 
 def valuation_incremental_refresh(

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from pledgebook.operators.ordered import GroupOrder, Reach, running_sum
 from pledgebook.portfolio.pool import exposed_pool
+from pledgebook.sinks.scratch import materialize
 from pledgebook.sources.books import read_books
 from pledgebook.terms import DEFAULT_TERMS, ValuationTerms
 
@@ -25,7 +26,7 @@ def draw_sample(pool: DataFrame, points: int = SAMPLE_POINTS) -> DataFrame:
 
     exposure = F.col("exposure")
     leases = _END_TO_END.scan(
-        _END_TO_END.slice(pool.select("lease_id", "funder", "exposure")),
+        _END_TO_END.slice(materialize(pool.select("lease_id", "funder", "exposure"), "pool")),
         through=running_sum(exposure),
         later=running_sum(exposure, Reach.AFTER),
     )

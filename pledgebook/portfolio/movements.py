@@ -7,13 +7,12 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pledgebook.functions.money import TOTAL, exact_cents, in_dollars, or_zero, total
-from pledgebook.functions.rules import paid_by
 from pledgebook.plans.backfill import requested_reports
 from pledgebook.portfolio.pool import pledged_leases
 from pledgebook.sources.books import Books, read_books
 from pledgebook.terms import DEFAULT_TERMS, ValuationTerms
-from pledgebook.valuation.dues import dues_by_cutoff
-from pledgebook.valuation.report import lease_balances
+from pledgebook.valuation.periods import first_and_final_dues, period_of
+from pledgebook.valuation.report import eligible_books, lease_balances
 
 SHOCKS_PCT = (-20, -10, -5, 0, 5, 10, 20)
 
@@ -63,16 +62,17 @@ def roll_forward(
     if previous_as_of > terms.as_of:
         raise ValueError(f"the previous run of {previous_as_of} lies after {terms.as_of}")
 
-    def dollars(cutoff: str, rate: float) -> Column:
-        return or_zero(in_dollars(f"{cutoff}.curr_dmd_prin", F.lit(rate)).cast(TOTAL))
+    def dollars(due: str, rate: float) -> Column:
+        return or_zero(in_dollars(due, F.lit(rate)).cast(TOTAL))
 
-    dues = dues_by_cutoff(books, {"before": paid_by(previous_as_of), "now": paid_by(terms.as_of)})
+    period = period_of([previous_as_of, terms.as_of])
+    dues = first_and_final_dues(eligible_books(books, terms), period)
     leases = pledged_leases(books, dues, terms).select(
         "funder",
         (F.col("closingdate") > previous_as_of).alias("is_new"),
-        dollars("before", previous_rate).alias("at_opening"),
-        dollars("now", previous_rate).alias("at_old_rate"),
-        dollars("now", terms.run_rate).alias("at_closing"),
+        dollars("first_due", previous_rate).alias("at_opening"),
+        dollars("final_due", previous_rate).alias("at_old_rate"),
+        dollars("final_due", terms.run_rate).alias("at_closing"),
     )
     amounts = {
         "opening": "if(is_new, 0, at_opening)",

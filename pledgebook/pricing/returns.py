@@ -29,7 +29,7 @@ def contractual_returns(books: Books) -> DataFrame:
         .withColumn("amount", owed() + or_zero("vatkept"))
         .where("amount > 0")
         .groupBy("lease_id", "ddate")
-        .agg(F.count("*").alias("inflows"), F.sum("amount").alias("amount"))
+        .agg(F.count("*").alias("inflows"), F.expr("sum(double(amount))").alias("amount"))
         .join(leases.select("lease_id", "closingdate"), "lease_id")
         .withColumn("days", F.datediff("ddate", "closingdate"))
         .where("days > 0")

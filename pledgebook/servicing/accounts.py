@@ -19,7 +19,7 @@ from pledgebook.servicing.settlement import SCHEDULE_ORDER, due_instalments
 from pledgebook.sources.books import Books, read_books
 from pledgebook.terms import DEFAULT_AS_OF
 
-_MONEY_LINE = GroupOrder(["lease_id"], ["ends_at", "cashflow_id"])
+_MONEY_LINE = GroupOrder(["lease_id"], ["cut", "cashflow_id"])
 
 
 def build_ledger(books: Books, as_of: date) -> DataFrame:
@@ -43,30 +43,34 @@ def allocate_oldest_first(debts: DataFrame, receipts: DataFrame) -> DataFrame:
     """Let each day's cash fill a lease's debts in order. What is left has a null `cashflow_id`.
 
     Debts and days of cash are each laid end to end along one line of money. Their ends cut it into
-    pieces, and a piece belongs to the next debt and the next day that end at or after it. So the
-    work is a sort of both together, and no debt is ever compared with every day.
+    pieces, and the piece after a cut belongs to the next debt and the next day to end. So the work
+    is a sort of both together, and no debt is ever compared with every day.
 
     Args:
         debts: `lease_id`, `cashflow_id`, `ddate` and a positive `owed`.
         receipts: `lease_id`, `payment_date` and `net_amount`. A day that nets nothing is ignored.
     """
-    debt_ends = SCHEDULE_ORDER.scan(
-        SCHEDULE_ORDER.slice(debts), ends_at=running_sum(F.col("owed"))
-    ).select("lease_id", "ends_at", "cashflow_id")
+    debt_cuts = SCHEDULE_ORDER.scan(
+        SCHEDULE_ORDER.slice(debts), cut=running_sum(F.col("owed"))
+    ).select("lease_id", "cut", "cashflow_id")
     days_so_far = Window.partitionBy("lease_id").orderBy("payment_date")
-    cash_ends = (
+    day_end, line_start = "struct(cut, payment_date)", "struct(0 AS cut, NULL AS payment_date)"
+    cash_cuts = (
         receipts.groupBy("lease_id", "payment_date")
         .agg(total("net_amount").alias("cash"))
         .where("cash > 0")
-        .select("lease_id", F.sum("cash").over(days_so_far).alias("ends_at"), "payment_date")
+        .withColumn("cut", F.sum("cash").over(days_so_far))
+        .selectExpr(
+            "lease_id", f"inline(if(cut = cash, array({line_start}, {day_end}), array({day_end})))"
+        )
     )
 
     def next_end(of: str) -> Running:
-        return running_min(F.when(F.col(of).isNotNull(), F.struct("ends_at", of)), Reach.FROM)
+        return running_min(F.when(F.col(of).isNotNull(), F.struct("cut", of)), Reach.AFTER)
 
+    cuts = debt_cuts.unionByName(cash_cuts, allowMissingColumns=True)
     pieces = _MONEY_LINE.scan(
-        _MONEY_LINE.slice(debt_ends.unionByName(cash_ends, allowMissingColumns=True)),
-        starts_at=running_max(F.col("ends_at"), Reach.BEFORE),
+        _MONEY_LINE.slice(cuts, sized_like=debts),
         debt=next_end("cashflow_id"),
         day=next_end("payment_date"),
     )
@@ -74,8 +78,8 @@ def allocate_oldest_first(debts: DataFrame, receipts: DataFrame) -> DataFrame:
         "lease_id",
         "day.payment_date",
         "debt.cashflow_id",
-        "ends_at - coalesce(starts_at, 0) AS allocated",
-        "ends_at <=> debt.ends_at AS completes",
+        "least(debt.cut, day.cut) - cut AS allocated",
+        "(debt.cut <= day.cut) IS TRUE AS completes",
     ).where("payment_date IS NOT NULL AND allocated > 0")
 
 

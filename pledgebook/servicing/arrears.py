@@ -13,6 +13,7 @@ from pledgebook.servicing.settlement import (
     LATE_DAYS,
     SCHEDULE_ORDER,
     SERIOUSLY_LATE_DAYS,
+    due_instalments,
     settle_instalments,
 )
 from pledgebook.sources.books import Books, read_books
@@ -55,7 +56,8 @@ def find_streaks(books: Books, as_of: date, shortest: int = SHORTEST_STREAK) ->
     instalments = settle_instalments(books, as_of).drop("owed", "paid", "settled_on")
     is_late = F.col("days_late") > LATE_DAYS
     numbered = SCHEDULE_ORDER.scan(
-        SCHEDULE_ORDER.slice(instalments), punctual_before=running_sum((~is_late).cast("int"))
+        SCHEDULE_ORDER.slice(instalments, sized_like=due_instalments(books, as_of)),
+        punctual_before=running_sum((~is_late).cast("int")),
     )
     streaks = (
         numbered.where(is_late)

@@ -3,20 +3,19 @@
 The waterfall applies to all of a line's payments together, so a batch cannot simply be subtracted.
 But it changes only the lines that it pays. Those are run through the waterfall with and without
 the batch, and the difference moves the lease's stored sums. A fleet lease that is paid in every
-batch is thus never valued whole again.
+batch is thus not valued whole again, and the tables that stand still are scanned but not shuffled.
 """
 
 from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from pledgebook.functions.money import TOTAL, total
+from pledgebook.functions.money import TOTAL
 from pledgebook.functions.rules import is_cleared, is_live, paid_by
-from pledgebook.operators.joins import lookup
 from pledgebook.operators.matching import lease_master
-from pledgebook.operators.narrowing import books_of_cashflows, referring
+from pledgebook.operators.narrowing import Sieve, books_of_cashflows
 from pledgebook.sinks import files
 from pledgebook.sinks.batch_log import BatchLog
 from pledgebook.sinks.keyed_table import KeyedTable
@@ -24,22 +23,14 @@ from pledgebook.sinks.scratch import materialized
 from pledgebook.sources.books import Books
 from pledgebook.sources.catalogue import PAYMENTS, Table
 from pledgebook.streaming.feeds import start_job
-from pledgebook.valuation.dues import COLLATERAL_DUES, line_dues, rounded_dues
-from pledgebook.valuation.payments import paid_lines
+from pledgebook.valuation.dues import REPORTED_DUES
+from pledgebook.valuation.periods import DUE_TOTALS, due_movements, due_totals, reported_dues
 
-REPORTED = (*COLLATERAL_DUES, "curr_dmd_prin")
-
-# Beside the rounded figures, each due keeps its exact sum and how many lines have a value for it.
-# Without any such line the reported figure is null.
-RUNNING = {
-    **{f"{due}_sum": TOTAL for due in COLLATERAL_DUES},
-    **{f"{due}_lines": "bigint" for due in COLLATERAL_DUES},
-}
 STORED_DUES = Table(
     "amounts_due",
     {"lease_id": "bigint", "currency": "string", "fx": "double"}
-    | dict.fromkeys(REPORTED, TOTAL)
-    | RUNNING,
+    | dict.fromkeys(REPORTED_DUES, TOTAL)
+    | DUE_TOTALS,
 )
 
 
@@ -50,65 +41,48 @@ def _stored_dues(spark: SparkSession, folder: str) -> KeyedTable:
 def read_amounts_due(spark: SparkSession, folder: str) -> DataFrame:
     """The same rows as `amounts_due` would give over all the payments received so far."""
     stored = _stored_dues(spark, folder).read()
-    return stored.selectExpr("lease_id AS idleaseparameters", "currency", "fx", *REPORTED)
+    return stored.selectExpr("lease_id AS idleaseparameters", "currency", "fx", *REPORTED_DUES)
 
 
 def start_amounts_due(
     payments: DataFrame, books: Books, as_of: date, folder: str, every: timedelta | None = None
 ) -> StreamingQuery:
-    """Start from the dues without any payment and apply each batch. The other tables stand still."""
+    """Start from the dues without any payment and apply each batch. The books stand still."""
     spark = payments.sparkSession
     dues = _stored_dues(spark, folder)
     received = BatchLog(spark, files.child(folder, "received"), PAYMENTS)
     if dues.last_version() < 0:
-        dues.write_snapshot(0, _opening_dues(books.replace(payments=PAYMENTS.empty(spark))))
+        opening = due_totals(books.replace(payments=PAYMENTS.empty(spark)), as_of)
+        dues.write_snapshot(0, _with_reported(opening.join(lease_master(books), "lease_id")))
 
     def apply(batch: DataFrame, version: int) -> None:
         received.write(version, batch.where(is_cleared() & paid_by(as_of)))
-        so_far = books.replace(payments=received.read_numbered())
-        is_new, is_earlier = F.col("batch") == version, F.col("batch") < version
-        touched = _touched_cashflows(books, so_far.payments.where(is_new))
+        so_far, is_new = received.read_numbered(), F.col("batch") == version
+        touched = _touched_cashflows(books, so_far.where(is_new))
         with materialized(touched, "touched-cashflows") as cashflows:
-            cutoffs = {"before": is_earlier, "after": is_earlier | is_new}
-            lines = paid_lines(books_of_cashflows(so_far, cashflows), cutoffs)
-            dues.commit(version, _moved_dues(dues.read(), lines))
+            narrowed = books_of_cashflows(books.replace(payments=so_far), cashflows)
+            movements = due_movements(narrowed, is_new.cast("int")).where("period = 1")
+            dues.commit(version, _moved(dues.read(), movements))
 
     return start_job(payments, folder, apply, every)
 
 
 def _touched_cashflows(books: Books, payments: DataFrame) -> DataFrame:
-    """The live cash flows that the payments are for, and all that could share a line with them."""
-    invoices = referring(books.invoices, "id", payments.select("invoice_id").distinct(), "invoice_id")
+    """At least the live cash flows that the payments are for, each with all its twins."""
     live = books.cashflows.where(is_live())
-    paid = referring(live, "idtotalleasecf", invoices.select("cashflow_id").distinct(), "cashflow_id")
-    alike = ["idlease", "dmonth", "ddate", "pmt"]
-    return lookup(live, paid.select(*alike).distinct(), alike, "left_semi")
-
-
-def _running(cutoff: str) -> dict[str, Column]:
-    """Aggregates of `paid_lines` for the `RUNNING` columns."""
-    dues = line_dues(cutoff)
-    return {
-        **{f"{due}_sum": total(dues[due]) for due in COLLATERAL_DUES},
-        **{f"{due}_lines": F.count(dues[due]) for due in COLLATERAL_DUES},
-    }
+    named = Sieve(payments.select("invoice_id"))
+    # Invoices and cash flows have unique ids, so no step yields more rows than the one before it.
+    invoices = named.keep(books.invoices, "id")
+    paid = Sieve(invoices.select("cashflow_id"), named.size).keep(live, "idtotalleasecf")
+    likeness = "xxhash64(idlease, dmonth, ddate, pmt)"
+    return Sieve(paid.selectExpr(likeness), named.size).keep(live, likeness)
 
 
 def _with_reported(leases: DataFrame) -> DataFrame:
-    sums = {due: F.expr(f"if({due}_lines > 0, {due}_sum, NULL)") for due in COLLATERAL_DUES}
-    return leases.select("lease_id", "currency", "fx", *RUNNING, *rounded_dues(sums))
-
-
-def _opening_dues(unpaid: Books) -> DataFrame:
-    lines = paid_lines(unpaid, {"opening": F.lit(True)})
-    sums = lines.groupBy("lease_id").agg(*(v.alias(name) for name, v in _running("opening").items()))
-    return _with_reported(sums.join(lease_master(unpaid), "lease_id"))
+    return leases.select("lease_id", "currency", "fx", *DUE_TOTALS, *reported_dues())
 
 
-def _moved_dues(stored: DataFrame, lines: DataFrame) -> DataFrame:
-    before, after = _running("before"), _running("after")
-    moves = lines.groupBy("lease_id").agg(
-        F.struct(*((after[name] - before[name]).alias(name) for name in RUNNING)).alias("move")
-    )
-    moved = {name: F.expr(f"{name} + move.{name}") for name in RUNNING}
+def _moved(stored: DataFrame, movements: DataFrame) -> DataFrame:
+    moves = movements.select("lease_id", F.struct(*DUE_TOTALS).alias("move"))
+    moved = {name: F.expr(f"{name} + move.{name}") for name in DUE_TOTALS}
     return _with_reported(stored.join(moves, "lease_id").withColumns(moved))

@@ -11,6 +11,7 @@ from pledgebook.functions.money import TOTAL, or_zero
 from pledgebook.functions.rules import is_cleared
 from pledgebook.operators.joins import bulk_join, lookup
 from pledgebook.operators.matching import lease_master
+from pledgebook.operators.narrowing import Sieve
 from pledgebook.sinks import files
 from pledgebook.sinks.keyed_table import KeyedTable
 from pledgebook.sources.books import Books
@@ -40,7 +41,8 @@ def start_daily_collections(
 
     def add(batch: DataFrame, version: int) -> None:
         cleared = batch.where(is_cleared() & F.col("payment_date").isNotNull())
-        invoices = books.invoices.selectExpr("id AS invoice_id", "lease_id")
+        named = Sieve(cleared.select("invoice_id")).keep(books.invoices, "id")
+        invoices = named.selectExpr("id AS invoice_id", "lease_id")
         invoiced = bulk_join(cleared, invoices, ["invoice_id"], "left")
         amounts = lookup(invoiced, lease_master(books), ["lease_id"], "left").withColumns(
             {

@@ -15,7 +15,8 @@ from pyspark.sql.streaming import StreamingQuery
 from pledgebook.functions.dates import period_number, plus_elapsed
 from pledgebook.functions.money import TOTAL
 from pledgebook.functions.rules import fails, is_cleared
-from pledgebook.operators.joins import lookup
+from pledgebook.operators.joins import bulk_join, lookup
+from pledgebook.operators.narrowing import Sieve
 from pledgebook.sinks import files
 from pledgebook.sinks.batch_log import BatchLog
 from pledgebook.sinks.keyed_table import KeyedTable
@@ -40,30 +41,37 @@ def stored_bursts(spark: SparkSession, folder: str) -> KeyedTable:
 
 def paid_slots(payments: DataFrame, invoices: DataFrame) -> DataFrame:
     """Summarise cleared, positive payments per invoice and slot of booking time."""
-    leased = invoices.where("lease_id IS NOT NULL").selectExpr("id AS invoice_id", "lease_id")
-    return (
-        payments.where(is_cleared())
-        .where("amount > 0 AND created_at IS NOT NULL")
-        .groupBy("invoice_id", period_number("created_at", BURST_GAP).alias("slot"))
-        .agg(
-            F.min("created_at").alias("started_at"),
-            F.max("created_at").alias("ended_at"),
-            F.count("*").alias("payments"),
-            F.sum("amount").alias("amount"),
-        )
-        .join(leased, "invoice_id")
+    counted = payments.where(is_cleared()).where("amount > 0 AND created_at IS NOT NULL")
+    named = Sieve(counted.select("invoice_id")).keep(invoices, "id")
+    leased = named.where("lease_id IS NOT NULL").selectExpr("id AS invoice_id", "lease_id")
+    slots = counted.groupBy("invoice_id", period_number("created_at", BURST_GAP).alias("slot")).agg(
+        F.min("created_at").alias("started_at"),
+        F.max("created_at").alias("ended_at"),
+        F.count("*").alias("payments"),
+        F.sum("amount").alias("amount"),
     )
+    return bulk_join(slots, leased, ["invoice_id"])
 
 
 def find_bursts(slots: DataFrame) -> DataFrame:
-    """Chain a lease's `paid_slots` into bursts wherever they are at most the gap apart."""
+    """Chain a lease's `paid_slots` into bursts wherever they are at most the gap apart.
+
+    Most bursts have too few rows to pay enough invoices. Only the others have theirs counted.
+    """
     in_order = Window.partitionBy("lease_id").orderBy("slot")
     continues = F.col("first") <= plus_elapsed(F.lag("last").over(in_order), BURST_GAP)
     burst_of_slot = (
         slots.groupBy("lease_id", "slot")
-        .agg(F.min("started_at").alias("first"), F.max("ended_at").alias("last"))
+        .agg(
+            F.min("started_at").alias("first"),
+            F.max("ended_at").alias("last"),
+            F.count("*").alias("rows"),
+        )
         .withColumn("opens", F.when(fails(continues), F.col("first")))
-        .select("lease_id", "slot", F.max("opens").over(in_order).alias("burst_start"))
+        .withColumn("burst_start", F.max("opens").over(in_order))
+        .withColumn("rows", F.sum("rows").over(Window.partitionBy("lease_id", "burst_start")))
+        .where(F.col("rows") >= FEWEST_INVOICES)
+        .select("lease_id", "slot", "burst_start")
     )
     return (
         lookup(slots, burst_of_slot, ["lease_id", "slot"])
@@ -90,6 +98,6 @@ def start_payoff_bursts(
         history.write(version, paid_slots(batch, invoices))
         slots = history.read_numbered()
         paying = slots.where(F.col("batch") == version).select("lease_id").distinct()
-        bursts.commit(version, find_bursts(lookup(slots, paying, ["lease_id"], "left_semi")), paying)
+        bursts.commit(version, find_bursts(Sieve(paying).keep(slots, "lease_id")), cleared=paying)
 
     return start_job(payments, folder, apply, every)

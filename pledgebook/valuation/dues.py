@@ -7,56 +7,48 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pledgebook.functions.money import TOTAL
-from pledgebook.functions.rules import paid_by
 from pledgebook.functions.waterfall import remaining_dues
 from pledgebook.operators.matching import lease_master, of_known_leases
 from pledgebook.sources.books import Books, read_books
 from pledgebook.terms import DEFAULT_AS_OF
-from pledgebook.valuation.payments import LINE_VALUES, paid_lines
+from pledgebook.valuation.payments import paid_lines
 
 # The dues that count as collateral. Interest does not.
 COLLATERAL_DUES = ("ppmt_due", "vat_due", "rv_due")
+REPORTED_DUES = (*COLLATERAL_DUES, "curr_dmd_prin")
 
 
-def line_dues(cutoff: str) -> dict[str, Column]:
-    """The waterfall of a row of `paid_lines` under the named cutoff."""
-    return remaining_dues(F.col(f"{cutoff}.total_payment"), F.col(f"{cutoff}.total_payment_vat"))
+def rounded_dues(sums: Mapping[str, str]) -> list[Column]:
+    """The `REPORTED_DUES` in whole units, from an SQL expression for each of a lease's sums.
 
+    `curr_dmd_prin` adds the sums up before it rounds, and is null if any of them is.
+    """
+    amounts = {**sums, "curr_dmd_prin": " + ".join(sums.values())}
+    return [F.expr(f"CAST(round({x}) AS {TOTAL}) AS {name}") for name, x in amounts.items()]
 
-def rounded_dues(sums: Mapping[str, Column]) -> list[Column]:
-    """Round a lease's sums to whole units. `curr_dmd_prin` adds them up before it rounds."""
-    principal, vat, residual = (sums[name] for name in COLLATERAL_DUES)
-    amounts = {**sums, "curr_dmd_prin": principal + vat + residual}
-    return [F.round(amount).cast(TOTAL).alias(name) for name, amount in amounts.items()]
 
-
-def dues_by_cutoff(books: Books, cutoffs: Mapping[str, Column]) -> DataFrame:
-    """Per `lease_id` with a live cash flow, a struct of `rounded_dues` under each cutoff's name."""
-
-    def lease_dues(cutoff: str) -> Column:
-        dues = line_dues(cutoff)
-        return F.struct(*rounded_dues({name: F.sum(dues[name]) for name in COLLATERAL_DUES}))
-
-    lines = paid_lines(books, cutoffs)
-    return lines.groupBy("lease_id").agg(*(lease_dues(name).alias(name) for name in cutoffs))
+def lease_dues(books: Books, as_of: date) -> DataFrame:
+    """The `REPORTED_DUES` per `lease_id` with a live cash flow, whether or not the lease exists."""
+    lines = paid_lines(books, as_of).withColumns(remaining_dues())
+    return lines.groupBy("lease_id").agg(*rounded_dues({d: f"sum({d})" for d in COLLATERAL_DUES}))
 
 
 def apply_waterfall(books: Books, as_of: date) -> DataFrame:
     """The schedule lines of all known leases, with what remains due of each part."""
-    lines = of_known_leases(paid_lines(books, {"paid": paid_by(as_of)}), books)
-    return lines.select(
-        F.col("lease_id").alias("idleaseparameters"),
-        *LINE_VALUES,
-        *(due.cast(TOTAL).alias(name) for name, due in line_dues("paid").items()),
+    return (
+        of_known_leases(paid_lines(books, as_of), books)
+        .withColumns(remaining_dues())
+        .drop("total_payment", "total_payment_vat")
+        .withColumnRenamed("lease_id", "idleaseparameters")
     )
 
 
 def amounts_due(books: Books, as_of: date) -> DataFrame:
     """Principal, VAT and residual value due on each lease, past and future, in its currency."""
     return (
-        dues_by_cutoff(books, {"due": paid_by(as_of)})
+        lease_dues(books, as_of)
         .join(lease_master(books), "lease_id")
-        .selectExpr("lease_id AS idleaseparameters", "currency", "fx", "due.*")
+        .selectExpr("lease_id AS idleaseparameters", "currency", "fx", *REPORTED_DUES)
     )
 
 

@@ -5,15 +5,12 @@ their payments, so repeated rows multiply. Those combinations are never built. E
 reduced to sums and counts first, and the counts supply the multiplication.
 """
 
-from collections.abc import Mapping
 from datetime import date
-from functools import reduce
-from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pledgebook.functions.money import TOTAL, or_zero
+from pledgebook.functions.money import TOTAL
 from pledgebook.functions.rules import paid_by
 from pledgebook.operators import matching
 from pledgebook.operators.joins import bulk_join, lookup
@@ -38,28 +35,52 @@ LINE_VALUES = (
 # Cash flows that are equal in all of these are twins. Only twins can share a line.
 TWIN_VALUES = ("lease_id", "dmonth", "ipmt", "ppmt", "pmt", "rv", "is_residualvalue", "ddate")
 
+# What is kept of an invoice's payments: how many there are, how many carry each amount, the sums.
+TALLY = {
+    "entries": "count(*)",
+    "with_amount": "count(amount)",
+    "with_vat": "count(amount_vat)",
+    "amount": "sum(amount)",
+    "vat": "sum(amount_vat)",
+}
+
+# What a tally adds to its line, once per copy of the VAT row. On an invoice flagged initial, each
+# payment counts as the scheduled amount, whatever was paid.
+LINE_SUMS = {
+    "amount": "if(is_initial = 1, nullif(with_amount, 0) * pmt, amount) * vat_copies",
+    "vat": "if(is_initial = 1, nullif(with_vat, 0) * (pmt + financed_vat), vat) * vat_copies",
+    "without_amount": "entries - with_amount",
+    "without_vat": "entries - with_vat",
+}
 
-def paid_lines(books: Books, cutoffs: Mapping[str, Column]) -> DataFrame:
-    """Total what was paid on each line of the schedules, under several cutoffs in one pass.
 
-    Args:
-        books: The source tables. Whether a line's lease exists is not checked here.
-        cutoffs: Conditions on a payment row, by name. Each selects the payments that count.
+def residual_value() -> Column:
+    """What a cash flow asks for at the end of the term; null if either part is unknown."""
+    return F.expr("residualval + buyout").cast(TOTAL)
+
+
+def tally_payments(payments: DataFrame, *by: str) -> DataFrame:
+    """The `TALLY` of each invoice's payments, kept apart by any further columns."""
+    tally = (F.expr(f"{aggregate} AS {name}") for name, aggregate in TALLY.items())
+    return payments.groupBy("invoice_id", *by).agg(*tally)
+
+
+def sum_per_line(books: Books, tallies: DataFrame, *by: str) -> DataFrame:
+    """Carry the result of `tally_payments` to the lines of the schedules.
+
+    An invoice without a tally, or a cash flow without an invoice, counts as one entry without
+    amounts, with 0 in the further columns. Whether a line's lease exists is not checked here.
 
     Returns:
-        `lease_id`, the `LINE_VALUES`, and under each cutoff's name a struct of `total_payment`
-        and `total_payment_vat`. `is_initial` is the flag of the invoices.
+        `lease_id`, the `LINE_VALUES`, the further columns and the `LINE_SUMS`. `is_initial` is the
+        flag of the invoices.
     """
-    per_invoice = (
-        matching.cleared_payments(books)
-        .where(reduce(or_, cutoffs.values()))
-        .groupBy("invoice_id")
-        .agg(*(_tally(counts).alias(name) for name, counts in cutoffs.items()))
-    )
+    unpaid = {"entries": 1, "with_amount": 0, "with_vat": 0} | dict.fromkeys(by, 0)
     billed = (
-        bulk_join(matching.valid_invoices(books), per_invoice, ["invoice_id"], "left")
-        .groupBy(*CASHFLOW_KEY, "is_initial")
-        .agg(*(_merged_tally(F.col(name)).alias(name) for name in cutoffs))
+        bulk_join(matching.valid_invoices(books), tallies, ["invoice_id"], "left")
+        .fillna(unpaid)
+        .groupBy(*CASHFLOW_KEY, "is_initial", *by)
+        .agg(*(F.expr(f"sum({name}) AS {name}") for name in TALLY))
     )
     vat = (
         matching.vat_rows(books)
@@ -67,63 +88,38 @@ def paid_lines(books: Books, cutoffs: Mapping[str, Column]) -> DataFrame:
         .agg(F.count("*").alias("vat_copies"))
     )
     taxed = bulk_join(matching.live_cashflows(books), vat, CASHFLOW_KEY, "left")
-    kept_vat = F.when(F.col("is_residualvalue") == 1, 0).otherwise(F.col("financed_vat"))
+    kept_vat = F.expr("if(is_residualvalue = 1, 0, financed_vat)")
     return (
         bulk_join(taxed, billed, CASHFLOW_KEY, "left")
+        .fillna(unpaid | {"vat_copies": 1})
         .withColumns({"vatkept": kept_vat, "rv": residual_value()})
-        .groupBy("lease_id", *LINE_VALUES)
-        .agg(*(_line_totals(F.col(name)).alias(name) for name in cutoffs))
+        .groupBy("lease_id", *LINE_VALUES, *by)
+        .agg(*(F.expr(f"sum({term}) AS {name}") for name, term in LINE_SUMS.items()))
     )
 
 
-def residual_value() -> Column:
-    """What a cash flow asks for at the end of the term; null if either part is unknown."""
-    return (F.col("residualval") + F.col("buyout")).cast(TOTAL)
-
-
-def _tally(counts: Column) -> Column:
-    """Aggregate an invoice's payments: how many, how many carry each amount, and the sums."""
-    amount, vat = F.when(counts, F.col("amount")), F.when(counts, F.col("amount_vat"))
-    return F.struct(
-        F.count_if(counts).alias("entries"),
-        F.count(amount).alias("with_amount"),
-        F.count(vat).alias("with_vat"),
-        F.sum(amount).alias("amount"),
-        F.sum(vat).alias("vat"),
-    )
-
-
-def _merged_tally(tally: Column) -> Column:
-    """Aggregate the tallies of invoices. An unpaid invoice is one entry without amounts."""
-    return F.struct(
-        F.sum(F.greatest(tally["entries"], F.lit(1))).alias("entries"),
-        *(F.sum(tally[part]).alias(part) for part in ("with_amount", "with_vat", "amount", "vat")),
-    )
-
+def with_totals(lines: DataFrame) -> DataFrame:
+    """Turn the `LINE_SUMS` into `total_payment` and `total_payment_vat`.
 
-def _line_totals(tally: Column) -> Column:
-    """Aggregate the tallies of a line, each once per copy of its VAT row.
-
-    On an invoice flagged initial, a payment counts as the scheduled amount whatever was paid. If
-    that amount is unknown the total is null, unless an entry without an amount adds its 0.
+    An entry without an amount adds 0. So a total is null only if every entry counts as a scheduled
+    amount that is itself unknown.
     """
+    totals = {
+        "total_payment": F.expr("coalesce(amount, if(without_amount > 0, 0, NULL))"),
+        "total_payment_vat": F.expr("coalesce(vat, if(without_vat > 0, 0, NULL))"),
+    }
+    return lines.withColumns(totals).drop(*LINE_SUMS)
 
-    def line_total(part: str, scheduled: Column) -> Column:
-        filled = or_zero(tally[f"with_{part}"])
-        as_scheduled = F.coalesce(filled * scheduled, F.when(tally["entries"] > filled, 0))
-        once = F.when(F.col("is_initial") == 1, as_scheduled).otherwise(or_zero(tally[part]))
-        return F.sum(once * F.coalesce("vat_copies", F.lit(1)))
 
-    return F.struct(
-        line_total("amount", F.col("pmt")).alias("total_payment"),
-        line_total("vat", F.col("pmt") + F.col("financed_vat")).alias("total_payment_vat"),
-    )
+def paid_lines(books: Books, as_of: date) -> DataFrame:
+    """Every line of the schedules, by `lease_id` and `LINE_VALUES`, with its totals by `as_of`."""
+    payments = matching.cleared_payments(books).where(paid_by(as_of))
+    return with_totals(sum_per_line(books, tally_payments(payments)))
 
 
 def match_payments(books: Books, as_of: date) -> DataFrame:
-    """The schedule lines of all known leases, with the amount and VAT paid by `as_of`."""
-    lines = paid_lines(books, {"paid": paid_by(as_of)})
-    return lookup(lines, matching.lease_master(books), ["lease_id"]).selectExpr(
+    """The `paid_lines` of all known leases, with the lease's name, draw, currency and rate."""
+    return lookup(paid_lines(books, as_of), matching.lease_master(books), ["lease_id"]).selectExpr(
         "lease_id AS idleaseparameters",
         "leasename",
         "draw",
@@ -138,7 +134,8 @@ def match_payments(books: Books, as_of: date) -> DataFrame:
         "is_residualvalue",
         "is_initial",
         "ddate",
-        "paid.*",
+        "total_payment",
+        "total_payment_vat",
     )
 
 

@@ -19,14 +19,14 @@ def scheduled_principal(books: Books) -> DataFrame:
         .groupBy("cashflow_id")
         .agg(F.count("*").alias("vat_rows"), F.sum("vatkept").alias("vat"))
     )
-    times = F.coalesce("vat_rows", F.lit(1))
-    principal, residual, buyout = (
-        F.sum(F.col(part) * times) for part in ("ppmt", "residualval", "buyout")
-    )
+    without_vat = """
+        if(least(count(ppmt), count(residualval), count(buyout)) > 0,
+           sum((nvl(ppmt, 0) + nvl(residualval, 0) + nvl(buyout, 0)) * nvl(vat_rows, 1)),
+           NULL)"""
     return (
         bulk_join(live_cashflows(books), vat, ["cashflow_id"], "left")
         .groupBy(F.col("lease_id").alias("idlease"))
-        .agg((principal + residual + buyout).alias("prin_no_vat"), F.sum("vat").alias("prin_vat"))
+        .agg(F.expr(without_vat).alias("prin_no_vat"), F.sum("vat").alias("prin_vat"))
         .selectExpr("idlease", "prin_no_vat + prin_vat AS dmd_prin", "prin_no_vat", "prin_vat")
     )
 

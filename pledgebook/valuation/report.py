@@ -4,13 +4,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pledgebook.functions.money import DOLLAR, in_dollars
-from pledgebook.functions.rules import is_eligible, paid_by
+from pledgebook.functions.rules import is_eligible
 from pledgebook.operators.joins import lookup
 from pledgebook.operators.matching import lease_master, metrics_in_force
+from pledgebook.operators.narrowing import books_under_leases
 from pledgebook.sources.books import Books, read_books
 from pledgebook.sources.catalogue import Table
 from pledgebook.terms import DEFAULT_TERMS, ValuationTerms
-from pledgebook.valuation.dues import dues_by_cutoff
+from pledgebook.valuation.dues import lease_dues
 from pledgebook.valuation.principal import scheduled_principal
 
 REPORT = Table(
@@ -75,7 +76,7 @@ def _whole_months(months: Column) -> Column:
 
 
 def with_scheduled_principal(dues: DataFrame, books: Books) -> DataFrame:
-    """Add `dmd_prin` to rows of `dues_by_cutoff`.
+    """Add `dmd_prin` to the dues of the same books.
 
     Both sides hold the same leases. The join is an outer one so that Spark can leave it out, scans
     and all, of any report that does not use the column.
@@ -84,10 +85,18 @@ def with_scheduled_principal(dues: DataFrame, books: Books) -> DataFrame:
     return dues.join(principal, "lease_id", "left")
 
 
+def eligible_books(books: Books, terms: ValuationTerms) -> Books:
+    """The books narrowed to what the dues of the eligible leases depend on."""
+    eligible = books.leases.where(is_eligible(terms))
+    return books_under_leases(books, eligible.select("idleaseparameters"))
+
+
 def lease_balances(books: Books, terms: ValuationTerms) -> DataFrame:
-    """`dmd_prin` and `curr_dmd_prin` per `lease_id`. Neither depends on the lease master."""
-    dues = dues_by_cutoff(books, {"due": paid_by(terms.as_of)})
-    return with_scheduled_principal(dues.select("lease_id", "due.curr_dmd_prin"), books)
+    """`dmd_prin` and `curr_dmd_prin` per `lease_id`, for the eligible leases at least."""
+    narrowed = eligible_books(books, terms)
+    dues = lease_dues(narrowed, terms.as_of).select("lease_id", "curr_dmd_prin")
+    # The principal also counts VAT that was booked under another lease, eligible or not.
+    return with_scheduled_principal(dues, narrowed.replace(vat=books.vat))
 
 
 def value_leases(books: Books, balances: DataFrame, terms: ValuationTerms) -> DataFrame:
