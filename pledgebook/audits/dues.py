@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pledgebook.functions.dates import utc_date
-from pledgebook.functions.money import TOTAL, or_zero, total, vat_falling_due
+from pledgebook.functions.money import TOTAL, or_zero, principal_owed, total, vat_falling_due
 from pledgebook.functions.rules import fails, is_cleared, paid_by
 from pledgebook.operators import matching
 from pledgebook.operators.joins import bulk_join
@@ -30,8 +30,7 @@ def plain_dues(books: Books, as_of: date) -> DataFrame:
         .agg(F.sum("net_amount").alias("net"), F.sum("amount_vat").alias("tax"))
     )
     cashflows = matching.with_greatest_vat(matching.live_cashflows(books), books)
-    principal = or_zero("ppmt") + or_zero("residualval") + or_zero("buyout")
-    principal_due = _positive(principal - _positive(or_zero("net") - or_zero("ipmt")))
+    principal_due = _positive(principal_owed() - _positive(or_zero("net") - or_zero("ipmt")))
     vat_due = _positive(vat_falling_due() - _positive(F.col("tax")))
     return (
         bulk_join(cashflows, paid, CASHFLOW_KEY, "left")

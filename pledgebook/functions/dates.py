@@ -1,6 +1,6 @@
 """Calendar arithmetic that gives the same answer in every session time zone."""
 
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -16,6 +16,14 @@ def month_end(number: Column | str) -> Column:
     return F.last_day(F.add_months(F.date_from_unix_date(F.lit(0)), number))
 
 
+def month_ends_through(day: date, count: int) -> list[date]:
+    """So many dates in rising order: the ends of the months before a day's, then the day itself."""
+    days = [day]
+    while len(days) < count:
+        days.append(days[-1].replace(day=1) - timedelta(days=1))
+    return days[::-1]
+
+
 def period_number(moment: Column | str, length: timedelta) -> Column:
     """Which of the equally long periods since 1970-01-01 00:00 UTC a timestamp falls in."""
     return F.floor(F.unix_seconds(moment) / length.total_seconds()).cast("int")

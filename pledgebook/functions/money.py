@@ -30,6 +30,11 @@ def owed() -> Column:
     return or_zero("pmt") + or_zero("residualval") + or_zero("buyout")
 
 
+def principal_owed() -> Column:
+    """What a cash flow repays of the amount financed, VAT aside, nulls as 0."""
+    return or_zero("ppmt") + or_zero("residualval") + or_zero("buyout")
+
+
 def vat_falling_due() -> Column:
     """A cash flow's `vatkept`, null as 0. None falls due with the residual value."""
     return F.when(F.col("is_residualvalue") == 1, 0).otherwise(or_zero("vatkept"))

@@ -7,9 +7,28 @@ from pledgebook.audits import closing_rates, exclusions, exports, keys, profile,
 from pledgebook.audits import dues as due_audits
 from pledgebook.models import anomalies, lease_models, payment_models, segments
 from pledgebook.plans import backfill, export_load, lease_master, refresh, resume, status_history
-from pledgebook.portfolio import audit_sample, concentration, movements, runoff, summary
-from pledgebook.pricing import present_value, reamortization, returns
-from pledgebook.servicing import accounts, arrears, billing, cash, delinquency, payers, settlement
+from pledgebook.portfolio import (
+    audit_sample,
+    certificate,
+    concentration,
+    covenants,
+    history,
+    movements,
+    runoff,
+    summary,
+)
+from pledgebook.pricing import credit_loss, present_value, reamortization, returns
+from pledgebook.servicing import (
+    accounts,
+    arrears,
+    billing,
+    cash,
+    delinquency,
+    payers,
+    prepayments,
+    settlement,
+    unapplied,
+)
 from pledgebook.sources import lease_exports, run_requests
 from pledgebook.valuation import dues, metrics_history, payments, principal, report
 
@@ -44,6 +63,8 @@ _ALL = (
     due_audits.duplicate_payment_suspects,
     closing_rates.closing_fx_audit,
     profile.source_column_profile,
+    certificate.borrowing_base_certificate,
+    covenants.covenant_compliance,
     summary.funder_collateral_summary,
     summary.portfolio_stratification,
     concentration.industry_concentration,
@@ -52,6 +73,7 @@ _ALL = (
     movements.fx_sensitivity,
     movements.collateral_rollforward,
     movements.report_archive_trend,
+    history.collateral_history,
     audit_sample.collateral_audit_sample,
     runoff.runoff_ladder,
     settlement.instalment_settlement,
@@ -63,10 +85,13 @@ _ALL = (
     accounts.lease_ledger,
     accounts.oldest_first_allocation,
     billing.unbilled_cashflows,
+    unapplied.unapplied_cash_matches,
+    prepayments.prepayment_speeds,
     cash.monthly_collections_usd,
     cash.vat_monthly_position,
     payers.approx_payment_delay_quantiles,
     payers.approx_paying_leases,
+    credit_loss.expected_credit_loss,
     present_value.lease_present_value,
     returns.lease_irr,
     returns.realised_pool_irr,

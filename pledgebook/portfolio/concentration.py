@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pledgebook.operators.joins import lookup
-from pledgebook.portfolio.pool import exposed_pool
+from pledgebook.portfolio.pool import exposed_pool, lessee
 from pledgebook.sinks.scratch import materialize
 from pledgebook.sources.books import read_books
 from pledgebook.terms import DEFAULT_TERMS, ValuationTerms
@@ -81,22 +81,19 @@ def cap_industries(pool: DataFrame, limit: Decimal = INDUSTRY_LIMIT) -> DataFram
 
 
 def rank_lessees(pool: DataFrame, top: int = TOP_LESSEES) -> DataFrame:
-    """Each funder's largest lessees. A lease's name is its lessee's plus a running number."""
-    spaced = F.trim(F.regexp_replace("lease_name", r"[ \t\r\n]+", " "))
-    lessee = F.regexp_replace(spaced, r" [0-9]+\z", "")
-
+    """Each funder's largest lessees, and their share of its whole pool."""
     # The funder's total travels as a row of its own. Each task then passes on only its top rows,
     # and no window ever holds all the lessees of a funder.
     ranking = Window.partitionBy("funder", "is_total").orderBy(F.desc("exposure"), "lessee")
     leaders = (
-        pool.withColumn("lessee", lessee)
+        pool.withColumn("lessee", lessee())
         .groupingSets([["funder", "lessee"], ["funder"]], "funder", "lessee")
         .agg(
             F.count("*").alias("leases"),
             F.sum("exposure").alias("exposure"),
             (F.grouping("lessee") == 1).alias("is_total"),
         )
-        .where("is_total OR lessee != ''")
+        .where("is_total OR lessee IS NOT NULL")
         .withColumn("place", F.row_number().over(ranking))
         .where(F.col("place") <= top)
     )

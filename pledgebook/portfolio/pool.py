@@ -1,14 +1,15 @@
 """The pool that the portfolio reports describe: each lease of the valuation once."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pledgebook.functions.money import exact_cents
 from pledgebook.functions.rules import is_eligible
 from pledgebook.operators.matching import lease_master, metrics_per_lease
+from pledgebook.servicing.arrears import age_arrears
 from pledgebook.sources.books import Books
 from pledgebook.terms import ValuationTerms
-from pledgebook.valuation.report import lease_balances, report_columns
+from pledgebook.valuation.report import eligible_books, lease_balances, report_columns
 
 
 def pledged_leases(books: Books, balances: DataFrame, terms: ValuationTerms) -> DataFrame:
@@ -30,3 +31,16 @@ def valued_pool(books: Books, terms: ValuationTerms) -> DataFrame:
 def exposed_pool(books: Books, terms: ValuationTerms) -> DataFrame:
     """The leases of `valued_pool` on which something is still due."""
     return valued_pool(books, terms).where(F.col("exposure") > 0)
+
+
+def aged_pool(books: Books, terms: ValuationTerms) -> DataFrame:
+    """The `exposed_pool` with each lease's `days_past_due`, 0 if nothing is overdue."""
+    arrears = age_arrears(eligible_books(books, terms), terms.as_of)
+    overdue = arrears.select("lease_id", "days_past_due")
+    return exposed_pool(books, terms).join(overdue, "lease_id", "left").fillna({"days_past_due": 0})
+
+
+def lessee() -> Column:
+    """Who owes a lease: its `lease_name` less extra spaces and the running number, if anything."""
+    spaced = F.trim(F.regexp_replace("lease_name", r"[ \t\r\n]+", " "))
+    return F.nullif(F.regexp_replace(spaced, r" [0-9]+\z", ""), F.lit(""))

@@ -19,6 +19,11 @@ BUCKETS = range(WORST_BUCKET + 1)
 HORIZON_MONTHS = 36
 
 
+def bucket_of(days_past_due: Column) -> Column:
+    """The delinquency bucket of a lease whose oldest open instalment is so many days old."""
+    return F.least(F.ceil(days_past_due / BUCKET_DAYS), F.lit(WORST_BUCKET)).cast("int")
+
+
 def monthly_buckets(books: Books, as_of: date) -> DataFrame:
     """Each lease's `bucket` at the end of every `month` from its first instalment to its last.
 
@@ -38,8 +43,7 @@ def monthly_buckets(books: Books, as_of: date) -> DataFrame:
     months_covered = """
         sequence(due_month,
                  least(last_month, greatest(due_month, settled_month - 1, next_month - 1)))"""
-    days_past_due = or_zero(F.datediff(month_end("month"), "oldest_open"))
-    bucket = F.least(F.ceil(days_past_due / BUCKET_DAYS), F.lit(WORST_BUCKET)).cast("int")
+    bucket = bucket_of(or_zero(F.datediff(month_end("month"), "oldest_open")))
     return (
         due_days.withColumn("next_month", F.lead("due_month").over(lease.orderBy("ddate")))
         .withColumn("last_month", F.max("due_month").over(lease))
@@ -50,13 +54,18 @@ def monthly_buckets(books: Books, as_of: date) -> DataFrame:
     )
 
 
+def bucket_moves(buckets: DataFrame) -> DataFrame:
+    """Per lease and `month` but its first, the `from_bucket` before and the `to_bucket` after."""
+    previous = F.lag("bucket").over(Window.partitionBy("lease_id").orderBy("month"))
+    moves = buckets.withColumn("from_bucket", previous).withColumnRenamed("bucket", "to_bucket")
+    return moves.where("from_bucket IS NOT NULL")
+
+
 def count_rolls(buckets: DataFrame) -> DataFrame:
     """Per month end, the leases that moved from one bucket to another, and their `roll_rate`."""
-    previous = F.lag("bucket").over(Window.partitionBy("lease_id").orderBy("month"))
     started_alike = F.sum("leases").over(Window.partitionBy("month_end", "from_bucket"))
     return (
-        buckets.select("month", previous.alias("from_bucket"), F.col("bucket").alias("to_bucket"))
-        .where("from_bucket IS NOT NULL")
+        bucket_moves(buckets)
         .groupBy(month_end("month").alias("month_end"), "from_bucket", "to_bucket")
         .agg(F.count("*").alias("leases"))
         .withColumn("roll_rate", F.col("leases") / started_alike)

@@ -29,12 +29,11 @@ def due_instalments(books: Books, as_of: date) -> DataFrame:
     )
 
 
-def settle_instalments(books: Books, as_of: date) -> DataFrame:
-    """The `due_instalments` with `paid`, `settled_on`, `open_amount` and `days_late`.
+def with_settlement(instalments: DataFrame, books: Books, as_of: date) -> DataFrame:
+    """Add what was `paid` by `as_of` on cash flows with an `owed`, and when they were settled.
 
-    An instalment is settled at the end of the first day on which its receipts cover it; a later
-    reversal does not reopen it. Whether its lease exists is not checked here, since that is
-    cheaper once the rows have been reduced to one per lease.
+    `settled_on` is the first day at whose end the receipts cover what is owed; a later reversal
+    does not reopen an instalment. Its window runs over days, not over payment rows.
     """
     so_far = Window.partitionBy(*CASHFLOW_KEY).orderBy("payment_date")
     days = (
@@ -43,20 +42,28 @@ def settle_instalments(books: Books, as_of: date) -> DataFrame:
         .agg(F.sum("net_amount").alias("received"))
         .withColumn("received_so_far", F.sum("received").over(so_far))
     )
-    days_open = F.datediff(F.coalesce("settled_on", F.lit(as_of)), "ddate")
     return (
-        bulk_join(due_instalments(books, as_of), days, CASHFLOW_KEY, "left")
-        .groupBy(*CASHFLOW_KEY, "ddate", "owed")
+        bulk_join(instalments, days, CASHFLOW_KEY, "left")
+        .groupBy(*instalments.columns)
         .agg(
             total("received").alias("paid"),
             F.expr("min(if(received_so_far >= owed, payment_date, NULL))").alias("settled_on"),
         )
-        .withColumns(
-            {
-                "open_amount": F.expr("if(settled_on IS NULL, owed - paid, 0)"),
-                "days_late": F.greatest(days_open, F.lit(0)),
-            }
-        )
+    )
+
+
+def settle_instalments(books: Books, as_of: date) -> DataFrame:
+    """The `due_instalments` with `paid`, `settled_on`, `open_amount` and `days_late`.
+
+    Whether an instalment's lease exists is not checked here, since that is cheaper once the rows
+    have been reduced to one per lease.
+    """
+    days_open = F.datediff(F.coalesce("settled_on", F.lit(as_of)), "ddate")
+    return with_settlement(due_instalments(books, as_of), books, as_of).withColumns(
+        {
+            "open_amount": F.expr("if(settled_on IS NULL, owed - paid, 0)"),
+            "days_late": F.greatest(days_open, F.lit(0)),
+        }
     )
 
 

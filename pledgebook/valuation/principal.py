@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pledgebook.functions.money import principal_owed
 from pledgebook.operators.joins import bulk_join
 from pledgebook.operators.matching import live_cashflows, vat_rows
 from pledgebook.sources.books import Books, read_books
@@ -19,14 +20,12 @@ def scheduled_principal(books: Books) -> DataFrame:
         .groupBy("cashflow_id")
         .agg(F.count("*").alias("vat_rows"), F.sum("vatkept").alias("vat"))
     )
-    without_vat = """
-        if(least(count(ppmt), count(residualval), count(buyout)) > 0,
-           sum((nvl(ppmt, 0) + nvl(residualval, 0) + nvl(buyout, 0)) * nvl(vat_rows, 1)),
-           NULL)"""
+    has_each_part = F.expr("least(count(ppmt), count(residualval), count(buyout)) > 0")
+    without_vat = F.when(has_each_part, F.sum(principal_owed() * F.expr("nvl(vat_rows, 1)")))
     return (
         bulk_join(live_cashflows(books), vat, ["cashflow_id"], "left")
         .groupBy(F.col("lease_id").alias("idlease"))
-        .agg(F.expr(without_vat).alias("prin_no_vat"), F.sum("vat").alias("prin_vat"))
+        .agg(without_vat.alias("prin_no_vat"), F.sum("vat").alias("prin_vat"))
         .selectExpr("idlease", "prin_no_vat + prin_vat AS dmd_prin", "prin_no_vat", "prin_vat")
     )
 
