@@ -10,7 +10,8 @@ WITH gaps AS (
 )
 SELECT invoice_id, amount, min(payment_date) AS first_date, max(payment_date) AS last_date,
        count(*) AS payments,
-       count(*) - count(DISTINCT (status_id, payment_date, amount_vat, created_at)) AS exact_repeats,
+       count(*) - count(DISTINCT (status_id, payment_date, amount_vat, created_at))
+           AS exact_repeats,
        sum(amount) - amount AS excess
 FROM clustered
 GROUP BY invoice_id, amount, n

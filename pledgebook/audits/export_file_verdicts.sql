@@ -3,7 +3,8 @@ WITH actual AS (
            * EXCLUDE (file_name, line_no, reject_reason)
     FROM {{lease_export_load}} WHERE reject_reason IS NULL
 ), expected AS (
-    SELECT file_name, row_number() OVER (PARTITION BY file_name ORDER BY idleaseparameters) AS place,
+    SELECT file_name,
+           row_number() OVER (PARTITION BY file_name ORDER BY idleaseparameters) AS place,
            l.*
     FROM (SELECT DISTINCT file_name, idleaseparameters FROM actual)
     JOIN leaseparameters l USING (idleaseparameters)

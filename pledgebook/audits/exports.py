@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from pledgebook.functions.rules import all_labels, first_label
 from pledgebook.operators.compare import compare_sequences, tally_rows
 from pledgebook.operators.joins import lookup
-from pledgebook.sinks.scratch import materialize
+from pledgebook.scratch import materialize
 from pledgebook.sources.books import read_table
 from pledgebook.sources.catalogue import LEASE_EXPORTS, LEASES
 from pledgebook.sources.lease_exports import accepted_files, parse_lines

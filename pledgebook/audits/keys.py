@@ -11,7 +11,7 @@ from pledgebook.operators import matching
 from pledgebook.operators.joins import bulk_join, lookup
 from pledgebook.operators.matching import CASHFLOW_KEY
 from pledgebook.operators.narrowing import Sieve
-from pledgebook.sinks.scratch import materialize
+from pledgebook.scratch import materialize
 from pledgebook.sources.books import Books, read_books
 from pledgebook.valuation.payments import TWIN_VALUES, residual_value
 
@@ -85,7 +85,8 @@ def find_broken_links(books: Books) -> DataFrame:
 
 
 def _broken(links: Sequence[DataFrame], targets: DataFrame) -> DataFrame:
-    counted = reduce(DataFrame.unionByName, links).groupBy("link_name", "ref_value", "lease").count()
+    rows = reduce(DataFrame.unionByName, links)
+    counted = rows.groupBy("link_name", "ref_value", "lease").count()
     problem = first_label(
         {
             "missing": F.isnull("ref_value"),

@@ -3,7 +3,8 @@ WITH leases AS (
            (SELECT count(*) FROM keymetrics
             WHERE idlease = idleaseparameters AND deleted_at IS NULL) AS versions,
            (SELECT count(*) FROM totalleasecf
-            WHERE idlease = idleaseparameters AND re_sync_status = 'Active' AND is_initial = 0) live,
+            WHERE idlease = idleaseparameters
+              AND re_sync_status = 'Active' AND is_initial = 0) AS live,
            status, status_detail, closingdate
     FROM leaseparameters
 )

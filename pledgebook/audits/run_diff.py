@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from pledgebook.functions.rules import first_label
 from pledgebook.operators.changes import deciding_changes, standing_leases
 from pledgebook.operators.compare import SIDES_DIFFER, tally_rows
-from pledgebook.sinks.scratch import materialize
+from pledgebook.scratch import materialize
 from pledgebook.sources.books import Books, read_books, read_table
 from pledgebook.sources.catalogue import LEASE_CHANGES, LEASES
 from pledgebook.terms import DEFAULT_TERMS, ValuationTerms

@@ -8,7 +8,8 @@ sets AS (
     GROUP BY is_new, lease_id
 )
 SELECT lease_id,
-       CASE WHEN a.n IS NULL THEN 'added' WHEN b.n IS NULL THEN 'removed' ELSE 'changed' END movement,
+       CASE WHEN a.n IS NULL THEN 'added' WHEN b.n IS NULL THEN 'removed'
+            ELSE 'changed' END AS movement,
        coalesce(a.n, 0) AS old_rows, coalesce(b.n, 0) AS new_rows,
        a.base_curr_as_of_fx_date[1] AS old_base, b.base_curr_as_of_fx_date[1] AS new_base,
        [entry.key FOR entry IN map_entries(MAP {

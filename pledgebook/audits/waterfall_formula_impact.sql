@@ -4,7 +4,8 @@ WITH paid AS (
 ), plain AS (
     SELECT lease_id,
            sum(greatest(0, coalesce(ppmt, 0)::DECIMAL(38, 2) + coalesce(residualval, 0)
-                           + coalesce(buyout, 0) - greatest(0, coalesce(net, 0) - coalesce(ipmt, 0)))
+                           + coalesce(buyout, 0)
+                           - greatest(0, coalesce(net, 0) - coalesce(ipmt, 0)))
                + greatest(0, if(is_residualvalue = 1, 0, greatest_vat)
                              - greatest(0, coalesce(tax, 0)))) AS plain_due
     FROM {{live_cashflows}} LEFT JOIN paid USING (cashflow_id) GROUP BY ALL

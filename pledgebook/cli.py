@@ -6,16 +6,18 @@ import os
 from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Sequence
 from datetime import date, timedelta
+from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 
 from pledgebook import terms as defaults
+from pledgebook import files
 from pledgebook.jobs import JOBS
 from pledgebook.plans.month_end import run_month_end
 from pledgebook.plans.snapshot import control_totals, snapshot_database, snapshot_extracts
+from pledgebook.portfolio.certificate import Facility
+from pledgebook.scratch import new_folder
 from pledgebook.session import build_session
-from pledgebook.sinks import files
-from pledgebook.sinks.scratch import new_folder
 from pledgebook.sources.books import Books, read_books, read_checked_books
 from pledgebook.sources.catalogue import INVOICES, LEASE_CHANGES, PAYMENTS, Table
 from pledgebook.sources.database import Database
@@ -54,48 +56,58 @@ def build_parser() -> ArgumentParser:
     """The parser of all four commands."""
     parser = ArgumentParser(prog="pledgebook", description="Value leases pledged as collateral.")
     commands = parser.add_subparsers(required=True)
+    _define_value(commands.add_parser("value", help="run the month-end valuation"))
+    _define_snapshot(commands.add_parser("snapshot", help="copy the source tables into Parquet"))
+    _define_run(commands.add_parser("run", help="run another job or a report"))
+    _define_stream(commands.add_parser("stream", help="keep a result current as files arrive"))
+    return parser
+
+
+def _define_value(parser: ArgumentParser) -> None:
+    parser.set_defaults(command=_value)
+    _add_terms(parser)
+    _add_source(parser, parquet=True)
+    add = parser.add_argument
+    add("--archive", required=True, help="folder of the monthly CSV reports")
+    add("--store", required=True, help="folder of the per-lease Parquet store")
+    add("--lease", nargs="*", type=int, help="replace only these leases in the store")
+    add("--preview", type=int, default=0, metavar="ROWS", help="print the first rows")
+    add("--report-parts", type=int, help="CSV files in the report; default: one per 10M rows")
+
 
-    value = commands.add_parser("value", help="run the month-end valuation")
-    value.set_defaults(command=_value)
-    _add_terms(value)
-    _add_source(value, parquet=True)
-    value.add_argument("--archive", required=True, help="folder of the monthly CSV reports")
-    value.add_argument("--store", required=True, help="folder of the per-lease Parquet store")
-    value.add_argument("--lease", nargs="*", type=int, help="replace only these leases in the store")
-    value.add_argument("--preview", type=int, default=0, metavar="ROWS", help="print the first rows")
-    value.add_argument("--report-parts", type=int, default=1, help="CSV files in the report")
-
-    snapshot = commands.add_parser("snapshot", help="copy the source tables into typed Parquet")
-    snapshot.set_defaults(command=_snapshot)
-    _add_source(snapshot, parquet=False)
-    snapshot.add_argument("--output", required=True, help="folder of the snapshot")
-
-    summaries = (f"  {name}\n      {inspect.getdoc(job).splitlines()[0]}" for name, job in JOBS.items())
-    run = commands.add_parser(
-        "run",
-        help="run another job or a report",
-        epilog="jobs:\n" + "\n".join(summaries),
-        formatter_class=RawDescriptionHelpFormatter,
+def _define_snapshot(parser: ArgumentParser) -> None:
+    parser.set_defaults(command=_snapshot)
+    _add_source(parser, parquet=False)
+    parser.add_argument("--output", required=True, help="folder of the snapshot")
+
+
+def _define_run(parser: ArgumentParser) -> None:
+    parser.set_defaults(command=_run)
+    parser.formatter_class = RawDescriptionHelpFormatter
+    parser.epilog = "jobs:\n" + "\n".join(
+        f"  {name}\n      {inspect.getdoc(job).splitlines()[0]}" for name, job in JOBS.items()
     )
-    run.set_defaults(command=_run)
-    run.add_argument("job", choices=JOBS, metavar="JOB")
-    _add_terms(run)
-    run.add_argument("--tables", required=True, help="folder of Parquet tables")
-    run.add_argument("--output", help="folder for the results; without it the first rows are shown")
-    run.add_argument("--previous-as-of", type=date.fromisoformat, help="date of the run before")
-    run.add_argument("--previous-rate", type=float, help="rate of the run before")
-    run.add_argument("--quarter-ends", nargs="+", type=date.fromisoformat, help="dates to look at")
-
-    stream = commands.add_parser("stream", help="keep a result current as files arrive")
-    stream.set_defaults(command=_stream)
-    stream.add_argument("job", choices=STREAMS)
-    _add_as_of(stream)
-    stream.add_argument("--feeds", required=True, help="folder with an inbox for each table")
-    stream.add_argument("--tables", help="folder of the Parquet tables that stand still")
-    stream.add_argument("--output", required=True, help="folder of the job's results and progress")
-    stream.add_argument("--every", type=float, metavar="SECONDS", help="default: catch up and stop")
-    stream.add_argument("--files-per-batch", type=int, help="default: all that have arrived")
-    return parser
+    add = parser.add_argument
+    add("job", choices=JOBS, metavar="JOB")
+    _add_terms(parser)
+    add("--tables", required=True, help="folder of Parquet tables")
+    add("--output", help="folder for the results; without it the first rows are shown")
+    add("--previous-as-of", type=date.fromisoformat, help="date of the run before")
+    add("--previous-rate", type=float, help="rate of the run before")
+    add("--quarter-ends", nargs="+", type=date.fromisoformat, help="dates to look at")
+    _add_facility(parser)
+
+
+def _define_stream(parser: ArgumentParser) -> None:
+    parser.set_defaults(command=_stream)
+    add = parser.add_argument
+    add("job", choices=STREAMS)
+    _add_as_of(parser)
+    add("--feeds", required=True, help="folder with an inbox for each table")
+    add("--tables", help="folder of the Parquet tables that stand still")
+    add("--output", required=True, help="folder of the job's results and progress")
+    add("--every", type=float, metavar="SECONDS", help="default: catch up and stop")
+    add("--files-per-batch", type=int, help="default: all that have arrived")
 
 
 def _add_as_of(parser: ArgumentParser) -> None:
@@ -137,6 +149,15 @@ def _add_source(parser: ArgumentParser, parquet: bool) -> None:
     parser.add_argument("--jdbc-connections", type=int, default=Database.connections)
 
 
+def _add_facility(parser: ArgumentParser) -> None:
+    add = parser.add_argument_group("terms of the credit agreement").add_argument
+    add("--max-days-past-due", type=int, default=Facility.max_days_past_due)
+    add("--max-ltv", type=float, default=Facility.max_ltv)
+    add("--max-life-months", type=int, default=Facility.max_life_months)
+    add("--lessee-limit", type=float, default=Facility.lessee_limit, help="share of the pool")
+    add("--advance-rate", type=float, default=Facility.advance_rate, help="share that is lent")
+
+
 def _required(args: Namespace, name: str):
     if getattr(args, name) is None:
         raise ValueError(f"--{name.replace('_', '-')} is required")
@@ -158,6 +179,16 @@ def _terms(args: Namespace) -> ValuationTerms:
     )
 
 
+def _facility(args: Namespace) -> Facility:
+    return Facility(
+        max_days_past_due=args.max_days_past_due,
+        max_ltv=args.max_ltv,
+        max_life_months=args.max_life_months,
+        lessee_limit=Decimal(str(args.lessee_limit)),
+        advance_rate=Decimal(str(args.advance_rate)),
+    )
+
+
 def _database(args: Namespace) -> Database:
     options = {"user": args.jdbc_user} if args.jdbc_user else {}
     if args.jdbc_password_env:
@@ -210,6 +241,7 @@ def _run(args: Namespace) -> None:
         "previous_as_of": lambda: _required(args, "previous_as_of"),
         "previous_rate": lambda: _required(args, "previous_rate"),
         "quarter_ends": lambda: _required(args, "quarter_ends"),
+        "facility": lambda: _facility(args),
     }
     arguments = {name: supply() for name, supply in suppliers.items() if name in parameters}
     result = job(build_session(f"pledgebook {args.job}"), args.tables, **arguments)

@@ -20,7 +20,8 @@ LAST_STEP = 1e-8
 def dated_flows(days: str, amount: str) -> Column:
     """Aggregate rows of one distinct day each into the array that `annual_factor` takes."""
     years = (F.col(days) / DAYS_PER_YEAR).alias("years")
-    return F.sort_array(F.collect_list(F.struct(years, F.col(amount).cast("double").alias("amount"))))
+    flow = F.struct(years, F.col(amount).cast("double").alias("amount"))
+    return F.sort_array(F.collect_list(flow))
 
 
 def annual_factor(flows: Column, outlay: Column) -> Column:

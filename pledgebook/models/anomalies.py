@@ -9,7 +9,7 @@ from pledgebook.functions.money import owed
 from pledgebook.operators.joins import lookup
 from pledgebook.operators.matching import applied_payments
 from pledgebook.operators.ordered import GroupOrder, running_sum
-from pledgebook.sinks.scratch import materialize
+from pledgebook.scratch import materialize
 from pledgebook.sources.books import Books, read_books
 from pledgebook.terms import DEFAULT_AS_OF
 
@@ -60,8 +60,8 @@ def score_payments(books: Books, as_of: date) -> DataFrame:
 
 
 def _moments(signal: str) -> Column:
-    moments = f"struct(count({signal}) AS n, sum({signal}) AS sum, sum(pow({signal}, 2)) AS squares)"
-    return F.expr(moments).alias(f"{signal}_habit")
+    moments = f"count({signal}) AS n, sum({signal}) AS sum, sum(pow({signal}, 2)) AS squares"
+    return F.expr(f"struct({moments}) AS {signal}_habit")
 
 
 def _deviation(signal: str, usual: float) -> Column:

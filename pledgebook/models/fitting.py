@@ -89,7 +89,8 @@ def _vectorise(rows: DataFrame, features: Features, summary: Row) -> DataFrame:
         mean, spread = summary[name]
         if spread:
             deviations = f"coalesce(({name} - {mean!r}d) / {spread!r}d, 0)"
-            scaled[f"_{name}"] = f"greatest(least({deviations}, {MAX_DEVIATIONS}), -{MAX_DEVIATIONS})"
+            capped = f"least({deviations}, {MAX_DEVIATIONS})"
+            scaled[f"_{name}"] = f"greatest({capped}, -{MAX_DEVIATIONS})"
     hasher = FeatureHasher(
         inputCols=list(features.categories), outputCol="_categories", numFeatures=CATEGORY_SLOTS
     )

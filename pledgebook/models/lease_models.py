@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pledgebook.functions.rules import first_label
 from pledgebook.models.fitting import Features, Scored, classification_quality, classify, regress
 from pledgebook.operators.matching import lease_master, metrics_per_lease
-from pledgebook.sinks.scratch import materialize
+from pledgebook.scratch import materialize
 from pledgebook.sources.books import Books, read_books
 
 CHARGE_OFF_TEST_FROM = date(2019, 1, 1)
@@ -53,7 +53,8 @@ def score_charge_offs(books: Books, test_from: date = CHARGE_OFF_TEST_FROM) -> S
     scored = classify(train, examples, SIGNING_FEATURES, "charged_off").select(
         "lease_id", "split_name", "charged_off", "probability"
     )
-    return Scored(scored, classification_quality(scored.where("split_name = 'test'"), "charged_off"))
+    held_out = scored.where("split_name = 'test'")
+    return Scored(scored, classification_quality(held_out, "charged_off"))
 
 
 def impute_irr(books: Books, test_from: date = IRR_TEST_FROM) -> Scored:

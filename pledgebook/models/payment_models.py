@@ -15,8 +15,8 @@ from pledgebook.functions.money import total
 from pledgebook.models.fitting import Features, Scored, classification_quality, classify
 from pledgebook.operators.joins import lookup
 from pledgebook.operators.matching import lease_master
+from pledgebook.scratch import materialize
 from pledgebook.servicing.settlement import LATE_DAYS, settle_instalments
-from pledgebook.sinks.scratch import materialize
 from pledgebook.sources.books import Books, read_books
 from pledgebook.terms import DEFAULT_AS_OF
 

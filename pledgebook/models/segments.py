@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pledgebook.operators.matching import of_known_leases
+from pledgebook.scratch import materialize
 from pledgebook.servicing.settlement import SERIOUSLY_LATE_DAYS, settle_instalments
-from pledgebook.sinks.scratch import materialize
 from pledgebook.sources.books import Books, read_books
 from pledgebook.terms import DEFAULT_AS_OF
 

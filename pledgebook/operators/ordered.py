@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from pledgebook.operators.joins import lookup
-from pledgebook.sinks.scratch import materialize
+from pledgebook.scratch import materialize
 
 SLICE = "_slice"
 
@@ -83,7 +83,8 @@ class GroupOrder:
 
     def has_hot_group(self, rows: DataFrame) -> bool:
         """Whether one of the groups should not be left to a single task."""
-        largest, total = rows.groupBy(*self.group).count().agg(F.max("count"), F.sum("count")).first()
+        sizes = rows.groupBy(*self.group).count()
+        largest, total = sizes.agg(F.max("count"), F.sum("count")).first()
         return bool(total) and largest > min(HOT_GROUP_ROWS, HOT_GROUP_SHARE * total)
 
     def slice(self, rows: DataFrame, sized_like: DataFrame | None = None) -> DataFrame:

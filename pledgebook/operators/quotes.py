@@ -48,7 +48,7 @@ def _usable(fx_rates: DataFrame) -> DataFrame:
 
 
 def _latest_quote() -> Column:
-    """Aggregate: the latest day's quote; of its corrections the last published, then the highest."""
+    """Aggregate: of the latest day's quotes, the last published and then the highest."""
     quote = F.struct(
         F.col("rate_date").alias("quote_date"),
         "published_at",

@@ -6,10 +6,11 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pledgebook import files
+from pledgebook.operators.matching import metrics_in_force
+from pledgebook.scratch import materialize, new_folder
 from pledgebook.session import run_concurrently
-from pledgebook.sinks import files
-from pledgebook.sinks.report_archive import month_folder, read_archive, write_report
-from pledgebook.sinks.scratch import materialize, new_folder
+from pledgebook.sinks.report_archive import month_folder, parts_for, read_archive, write_report
 from pledgebook.sources.books import Books, read_checked_books, read_table
 from pledgebook.sources.catalogue import RUN_REQUESTS
 from pledgebook.sources.run_requests import check_requests
@@ -75,11 +76,13 @@ def _write_months(spark: SparkSession, books: Books, runs: Sequence[Run], archiv
     """Take the balances of all months from one pass over the books, then write their reports."""
     dues = dues_over_time(books, period_of([run.terms.as_of for run in runs]))
     balances = materialize(with_scheduled_principal(dues.drop(*COLLATERAL_DUES), books), "balances")
+    # No report has more rows than there are metrics in force, so one count serves all months.
+    parts = parts_for(metrics_in_force(books))
 
     def write_month(period: int) -> None:
         run = runs[period]
         standing = balances.where(f"period <= {period} AND (next_period > {period}) IS NOT FALSE")
-        write_report(value_leases(books, standing, run.terms), archive, run.terms.as_of)
+        write_report(value_leases(books, standing, run.terms), archive, run.terms.as_of, parts)
         files.touch(spark, run.receipt(archive))
 
     run_concurrently(spark, write_month, range(len(runs)))

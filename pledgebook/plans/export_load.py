@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pledgebook.sinks import files
-from pledgebook.sinks.scratch import materialize, new_folder
+from pledgebook import files
+from pledgebook.scratch import materialize, new_folder
 from pledgebook.sources.books import read_table, table_path
 from pledgebook.sources.catalogue import LEASE_EXPORTS, LEASES, Table
 from pledgebook.sources.lease_exports import parse_lines

@@ -9,7 +9,8 @@ WITH split AS (
 ), typed AS (
     SELECT *,
            try_cast(regexp_extract(f[1], '^-?\d+$') AS BIGINT) AS idleaseparameters,
-           f[2] AS status_detail, f[3] AS leasename, f[4] AS funder, f[5] AS product, f[6] AS status,
+           f[2] AS status_detail, f[3] AS leasename, f[4] AS funder, f[5] AS product,
+           f[6] AS status,
            try_cast(regexp_extract(f[7], '^-?\d+(\.\d\d?)?$') AS DECIMAL(18, 2)) AS draw,
            f[8] AS currency,
            try_cast(regexp_extract(f[9], '^-?\d+(\.\d+)?([eE][-+]?\d+)?$') AS DOUBLE) AS fx,

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pledgebook.operators.changes import deciding_changes, is_delete
+from pledgebook.scratch import new_folder
 from pledgebook.sinks.keyed_table import KeyedTable
-from pledgebook.sinks.scratch import new_folder
 from pledgebook.sources.books import read_table
 from pledgebook.sources.catalogue import LEASE_CHANGES, LEASES
 

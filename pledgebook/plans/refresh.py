@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pledgebook.operators.changes import changed_lease_ids, deciding_changes, standing_leases
+from pledgebook.scratch import new_folder
 from pledgebook.sinks.keyed_table import KeyedTable
-from pledgebook.sinks.scratch import new_folder
 from pledgebook.sources.books import Books, read_books, read_table
 from pledgebook.sources.catalogue import LEASE_CHANGES, Table
 from pledgebook.terms import DEFAULT_TERMS, ValuationTerms

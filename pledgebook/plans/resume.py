@@ -5,10 +5,10 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pledgebook import files
+from pledgebook.scratch import materialize, new_folder
 from pledgebook.session import run_concurrently
-from pledgebook.sinks import files
 from pledgebook.sinks.report_archive import write_report
-from pledgebook.sinks.scratch import materialize, new_folder
 from pledgebook.sources.books import Books, read_checked_books
 from pledgebook.terms import DEFAULT_TERMS, ValuationTerms
 from pledgebook.valuation.dues import amounts_due

@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pledgebook import files
 from pledgebook.operators.changes import is_delete
 from pledgebook.operators.ordered import GroupOrder, Reach, running_max, running_min, running_sum
-from pledgebook.sinks import files
-from pledgebook.sinks.scratch import new_folder
+from pledgebook.scratch import new_folder
 from pledgebook.sources.books import read_table
 from pledgebook.sources.catalogue import LEASE_CHANGES, LEASES
 

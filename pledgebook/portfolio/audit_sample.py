@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from pledgebook.operators.ordered import GroupOrder, Reach, running_sum
 from pledgebook.portfolio.pool import exposed_pool
-from pledgebook.sinks.scratch import materialize
+from pledgebook.scratch import materialize
 from pledgebook.sources.books import read_books
 from pledgebook.terms import DEFAULT_TERMS, ValuationTerms
 

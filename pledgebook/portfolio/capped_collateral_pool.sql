@@ -19,5 +19,6 @@ WITH candidates AS (
 )
 SELECT lease_id, p.funder, p.industry, base_curr_as_of_fx_date AS exposure,
        base_curr_as_of_fx_date * least(1, 0.15 * pool / p.exposure) AS admitted, pool
-FROM {{pooled_leases}} l JOIN pools p ON p.funder IS NOT DISTINCT FROM l.funder AND p.industry = l.trade
+FROM {{pooled_leases}} l
+JOIN pools p ON p.funder IS NOT DISTINCT FROM l.funder AND p.industry = l.trade
 WHERE cents > 0

@@ -10,7 +10,7 @@ from pledgebook.functions.money import TOTAL, total
 from pledgebook.functions.rules import fails, first_label
 from pledgebook.operators.joins import lookup
 from pledgebook.portfolio.pool import aged_pool, lessee
-from pledgebook.sinks.scratch import materialize
+from pledgebook.scratch import materialize
 from pledgebook.sources.books import read_books
 from pledgebook.terms import DEFAULT_TERMS, ValuationTerms
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from pledgebook.operators.joins import lookup
 from pledgebook.portfolio.pool import exposed_pool, lessee
-from pledgebook.sinks.scratch import materialize
+from pledgebook.scratch import materialize
 from pledgebook.sources.books import read_books
 from pledgebook.terms import DEFAULT_TERMS, ValuationTerms
 
@@ -63,10 +63,11 @@ def cap_industries(pool: DataFrame, limit: Decimal = INDUSTRY_LIMIT) -> DataFram
     industries = F.count("*").over(funder)
     room = 1 - (industries - F.row_number().over(smallest_first)) * limit
     bound = F.when(F.col("room") > 0, F.col("rest").cast("double") / F.col("room"))
+    size = F.when(industries * limit < 1, 0.0).otherwise(F.min(bound).over(funder))
     pools = (
         _industry_totals(leases)
         .withColumns({"room": room, "rest": F.sum("held").over(smallest_first)})
-        .withColumn("pool", F.when(industries * limit < 1, 0.0).otherwise(F.min(bound).over(funder)))
+        .withColumn("pool", size)
     )
     exposure = F.col("exposure").cast("double")
     admitted_share = F.least(F.lit(1.0), F.col("pool") * limit / F.col("held"))

@@ -21,7 +21,9 @@ PREVIOUS_AS_OF = date(2023, 10, 31)
 PREVIOUS_RATE = 18.0421
 
 
-def shock_rate(books: Books, terms: ValuationTerms, shocks: Sequence[int] = SHOCKS_PCT) -> DataFrame:
+def shock_rate(
+    books: Books, terms: ValuationTerms, shocks: Sequence[int] = SHOCKS_PCT
+) -> DataFrame:
     """Revalue each funder's pool with the run rate moved by each percentage, and by 0.
 
     The balances are computed once. Each lease is converted and rounded as a run would do it.
@@ -145,7 +147,7 @@ def collateral_rollforward(
     previous_as_of: date = PREVIOUS_AS_OF,
     previous_rate: float = PREVIOUS_RATE,
 ) -> DataFrame:
-    """Bridge each funder's collateral between two runs through new leases, payments and the rate."""
+    """Bridge each funder's collateral between two runs: new leases, payments and the rate."""
     return roll_forward(read_books(spark, data_dir), terms, previous_as_of, previous_rate)
 
 

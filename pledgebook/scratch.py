@@ -7,7 +7,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pledgebook.sinks import files
+from pledgebook import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 

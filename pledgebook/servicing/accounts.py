@@ -7,14 +7,7 @@ from pyspark.sql import functions as F
 
 from pledgebook.functions.money import total
 from pledgebook.operators.matching import applied_payments, of_known_leases
-from pledgebook.operators.ordered import (
-    GroupOrder,
-    Reach,
-    Running,
-    running_max,
-    running_min,
-    running_sum,
-)
+from pledgebook.operators.ordered import GroupOrder, Reach, Running, running_min, running_sum
 from pledgebook.servicing.settlement import SCHEDULE_ORDER, due_instalments
 from pledgebook.sources.books import Books, read_books
 from pledgebook.terms import DEFAULT_AS_OF

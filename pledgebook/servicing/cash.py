@@ -39,7 +39,7 @@ def collections_in_dollars(books: Books, fx_rates: DataFrame, as_of: date) -> Da
 
 
 def vat_position(books: Books, as_of: date) -> DataFrame:
-    """Per currency and month, the financed VAT that fell due, the VAT collected, and the surplus."""
+    """Per currency and month, the financed VAT falling due, the VAT collected and the surplus."""
     cashflows = matching.live_cashflows(books).where(F.col("ddate") <= as_of)
     taxed = matching.with_greatest_vat(cashflows, books)
     due = lookup(taxed, matching.lease_master(books), ["lease_id"]).select(

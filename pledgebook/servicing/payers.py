@@ -45,7 +45,10 @@ def estimate_payers(books: Books) -> DataFrame:
     return (
         lookup(invoiced, matching.lease_master(books), ["lease_id"])
         .groupBy("funder", F.trunc("payment_date", "month").alias("month_start"))
-        .agg(F.count("*").alias("payments"), F.hll_sketch_agg("lease_id", SKETCH_BITS).alias("seen"))
+        .agg(
+            F.count("*").alias("payments"),
+            F.hll_sketch_agg("lease_id", SKETCH_BITS).alias("seen"),
+        )
         .withColumn("paying_leases", F.hll_sketch_estimate("seen"))
         .withColumn("seen", F.hll_union_agg("seen").over(trailing))
         .withColumn("paying_leases_12m", F.hll_sketch_estimate("seen"))

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from pledgebook.audits.exclusions import trace_payments
 from pledgebook.operators.joins import lookup
 from pledgebook.operators.matching import of_known_leases
+from pledgebook.scratch import materialize
 from pledgebook.servicing.settlement import settle_instalments
-from pledgebook.sinks.scratch import materialize
 from pledgebook.sources.books import read_books
 from pledgebook.terms import DEFAULT_AS_OF
 

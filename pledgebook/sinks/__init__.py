@@ -1 +1 @@
-"""Where results go: the report archive, the lease store, keyed tables and scratch space."""
+"""Where results go: the report archive, the lease store, keyed tables and batch logs."""

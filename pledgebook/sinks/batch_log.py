@@ -4,7 +4,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pledgebook.sinks import files
+from pledgebook import files
 from pledgebook.sources.catalogue import Table
 
 

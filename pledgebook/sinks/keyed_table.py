@@ -13,8 +13,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pledgebook import files
 from pledgebook.operators.joins import lookup
-from pledgebook.sinks import files
 from pledgebook.sources.catalogue import Table
 
 _COMMIT_NAME = re.compile(r"([0-9]{10})\.(snapshot|changes)")

@@ -4,8 +4,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pledgebook import files
 from pledgebook.functions.text import CSV_DIALECT, parse_as
-from pledgebook.sinks import files
 from pledgebook.sources.catalogue import SchemaError, Table
 
 

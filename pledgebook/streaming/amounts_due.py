@@ -12,14 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from pledgebook import files
 from pledgebook.functions.money import TOTAL
 from pledgebook.functions.rules import is_cleared, is_live, paid_by
 from pledgebook.operators.matching import lease_master
 from pledgebook.operators.narrowing import Sieve, books_of_cashflows
-from pledgebook.sinks import files
+from pledgebook.scratch import materialized
 from pledgebook.sinks.batch_log import BatchLog
 from pledgebook.sinks.keyed_table import KeyedTable
-from pledgebook.sinks.scratch import materialized
 from pledgebook.sources.books import Books
 from pledgebook.sources.catalogue import PAYMENTS, Table
 from pledgebook.streaming.feeds import start_job

@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from pledgebook import files
 from pledgebook.functions.dates import utc_date
 from pledgebook.functions.money import TOTAL, or_zero
 from pledgebook.functions.rules import is_cleared
 from pledgebook.operators.joins import bulk_join, lookup
 from pledgebook.operators.matching import lease_master
 from pledgebook.operators.narrowing import Sieve
-from pledgebook.sinks import files
 from pledgebook.sinks.keyed_table import KeyedTable
 from pledgebook.sources.books import Books
 from pledgebook.sources.catalogue import Table
@@ -21,10 +21,8 @@ from pledgebook.streaming.feeds import add_to_totals, start_job
 LATE_BOOKING_DAYS = 7
 
 DAY_KEY = {"payment_date": "date", "funder": "string", "currency": "string"}
-DAILY_TOTALS = Table(
-    "daily_collections",
-    {**DAY_KEY, "payments": "bigint", "amount": TOTAL, "amount_vat": TOTAL, "late_bookings": "bigint"},
-)
+DAY_SUMS = {"payments": "bigint", "amount": TOTAL, "amount_vat": TOTAL, "late_bookings": "bigint"}
+DAILY_TOTALS = Table("daily_collections", DAY_KEY | DAY_SUMS)
 
 
 def daily_totals(spark: SparkSession, folder: str) -> KeyedTable:

@@ -7,11 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from pledgebook import files
 from pledgebook.operators.joins import lookup
+from pledgebook.scratch import materialized
 from pledgebook.session import default_settings
-from pledgebook.sinks import files
 from pledgebook.sinks.keyed_table import KeyedTable
-from pledgebook.sinks.scratch import materialized
 from pledgebook.sources.catalogue import Table
 
 # No row may be dropped for being late, so no job sets a watermark and state is never evicted.

@@ -6,18 +6,19 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from pledgebook import files
 from pledgebook.functions.money import TOTAL
 from pledgebook.functions.rules import is_eligible
 from pledgebook.operators.changes import standing_leases
 from pledgebook.plans.lease_master import merge_changes, open_master
-from pledgebook.sinks import files
 from pledgebook.sinks.keyed_table import KeyedTable
 from pledgebook.sources.catalogue import LEASES, Table
 from pledgebook.streaming.feeds import add_to_totals, start_job
 from pledgebook.terms import DEFAULT_TERMS, ValuationTerms
 
 POSITIONS = Table(
-    "funder_positions", {"funder": "string", "currency": "string", "leases": "bigint", "draw": TOTAL}
+    "funder_positions",
+    {"funder": "string", "currency": "string", "leases": "bigint", "draw": TOTAL},
 )
 
 

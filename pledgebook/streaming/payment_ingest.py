@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from pledgebook import files
 from pledgebook.functions.rules import first_label
-from pledgebook.sinks import files
+from pledgebook.scratch import materialized
 from pledgebook.sinks.batch_log import BatchLog
-from pledgebook.sinks.scratch import materialized
 from pledgebook.sources.catalogue import PAYMENTS, Table
 from pledgebook.streaming.feeds import start_job
 

@@ -12,12 +12,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from pledgebook import files
 from pledgebook.functions.dates import period_number, plus_elapsed
 from pledgebook.functions.money import TOTAL
 from pledgebook.functions.rules import fails, is_cleared
 from pledgebook.operators.joins import bulk_join, lookup
 from pledgebook.operators.narrowing import Sieve
-from pledgebook.sinks import files
 from pledgebook.sinks.batch_log import BatchLog
 from pledgebook.sinks.keyed_table import KeyedTable
 from pledgebook.sources.catalogue import Table

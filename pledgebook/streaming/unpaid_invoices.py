@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from pledgebook import files
 from pledgebook.functions.dates import plus_elapsed
 from pledgebook.functions.rules import fails, is_cleared, is_valid
-from pledgebook.sinks import files
+from pledgebook.scratch import materialized
 from pledgebook.sinks.keyed_table import KeyedTable
-from pledgebook.sinks.scratch import materialized
 from pledgebook.sources.catalogue import Table
 from pledgebook.streaming.feeds import start_job
 

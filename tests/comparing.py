@@ -36,7 +36,8 @@ def by_key(result: DataFrame, key: str, *columns: str) -> dict:
 def assert_same_rows(actual: DataFrame, expected: DataFrame | pa.Table | Iterable[tuple]) -> None:
     """Equal as multisets. Doubles may differ by the noise of adding in another order."""
     got = rows_of(actual)
-    wanted = rows_of(expected) if isinstance(expected, DataFrame | pa.Table) else _in_order(expected)
+    is_table = isinstance(expected, DataFrame | pa.Table)
+    wanted = rows_of(expected) if is_table else _in_order(expected)
     for one, other in zip(got, wanted, strict=False):
         assert len(one) == len(other) and all(map(_same, one, other)), f"{one} != {other}"
     assert len(got) == len(wanted), f"{len(got)} rows, not {len(wanted)}"

@@ -133,6 +133,7 @@ class OddBooks:
 
     def invoices(self, cashflows: list[dict]) -> list[dict]:
         issued = ("2023-02-15", "2023-09-17", "2024-02-15 23:59:59", "2024-02-16")
+        billed = self.random.choices(cashflows, k=len(cashflows) * 3 // 2)
         return [
             building.invoice(
                 invoice_id,
@@ -142,7 +143,7 @@ class OddBooks:
                 is_initial=self.pick(0, 0, 0, 0, 1, 2),
                 created_at=self.pick(*issued),
             )
-            for invoice_id, row in enumerate(self.random.choices(cashflows, k=len(cashflows) * 3 // 2))
+            for invoice_id, row in enumerate(billed)
         ]
 
     def payments(self, invoices: list[dict], cashflows: list[dict]) -> list[dict]:
@@ -188,7 +189,9 @@ class OddBooks:
             run_month=self.mostly(self.pick("5", "05", "9", "11"), "13", "0", "1-1"),
             run_day=self.mostly(self.pick("30", "31", "1"), "001", "30\n"),
             fx=self.mostly(self.pick("17", "20.50"), "0.0", "17,5", "", "1e1", ".5", "5.", "-1"),
-            status_list=self.mostly(self.pick(["ACTIVE"] * 2, ["TERMINATED", "ACTIVE"]), [], [None]),
+            status_list=self.mostly(
+                self.pick(["ACTIVE"] * 2, ["TERMINATED", "ACTIVE"]), [], [None]
+            ),
             status_detail_ignore=self.mostly(self.pick([], ["PAID"]), ["PAID", None]),
             lease_id_list=self.mostly(self.pick([], [2, 2, 33], null=0.5), [1, None]),
         )

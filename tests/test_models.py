@@ -90,7 +90,8 @@ def test_lease_models_split_and_score_odd_books(spark, odd_dir):
                irr AS entered_irr
         FROM leaseparameters
         LEFT JOIN (SELECT idlease, max(irr) AS irr FROM keymetrics
-                   WHERE deleted_at IS NULL AND irr <> 0 GROUP BY ALL) ON idlease = idleaseparameters"""
+                   WHERE deleted_at IS NULL AND irr <> 0 GROUP BY ALL)
+               ON idlease = idleaseparameters"""
     assert_matches_sql(yields.drop("predicted_irr", "filled_irr"), odd_dir, expected)
 
 
@@ -139,13 +140,15 @@ def test_collections_are_forecast_from_the_past_alone(spark, sample_dir):
 
 def test_payment_models_cover_odd_books(spark, odd_dir):
     books = read_books(spark, odd_dir)
-    lateness = predict_late_instalments(books, LATENESS_DAY).rows.where("probability BETWEEN 0 AND 1")
+    lateness = predict_late_instalments(books, LATENESS_DAY).rows
+    lateness = lateness.where("probability BETWEEN 0 AND 1")
     expected = """
         SELECT cashflow_id, lease_id, ddate, (days_late > 30)::INT AS was_late
         FROM {{instalment_settlement}} WHERE ddate BETWEEN '2023-08-01' AND '2023-10-30'"""
     assert_matches_sql(lateness.drop("probability"), odd_dir, expand(expected))
 
-    forecasts = forecast_collections(books, FORECAST_DAY).rows.where("forecast BETWEEN 0 AND scheduled")
+    forecasts = forecast_collections(books, FORECAST_DAY).rows
+    forecasts = forecasts.where("forecast BETWEEN 0 AND scheduled")
     expected = """
         SELECT lease_id, sum(owed) AS scheduled, sum(if(settled_on IS NULL, 0, owed)) AS actual
         FROM {{instalment_settlement}} WHERE ddate >= '2023-09-01' GROUP BY ALL"""

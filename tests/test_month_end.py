@@ -8,6 +8,7 @@ from pathlib import Path
 import pytest
 
 from pledgebook.plans.month_end import run_month_end, valuation_job
+from pledgebook.sinks import report_archive
 from pledgebook.sinks.lease_store import read_store
 from pledgebook.sinks.report_archive import read_archive
 from pledgebook.sources.catalogue import PAYMENTS, SchemaError, Table
@@ -118,3 +119,10 @@ def test_a_folder_with_other_content_is_not_replaced(spark, folder_of, tmp_path)
     with pytest.raises(ValueError, match="minutes.txt"):
         valuation_job(spark, folder_of(**valued(lease())), str(tmp_path))
     assert [path.name for path in tmp_path.rglob("*")] == ["store", "minutes.txt"]
+
+
+def test_a_report_too_large_for_one_task_is_split(spark, folder_of, tmp_path, monkeypatch):
+    monkeypatch.setattr(report_archive, "MAX_ROWS_PER_FILE", 3)
+    valuation_job(spark, folder_of(**valued(*map(lease, range(5)))), str(tmp_path))
+    assert len(list(tmp_path.glob("reports/2023-11/*.csv"))) == 2
+    assert read_archive(spark, str(tmp_path / "reports")).count() == 5

@@ -37,7 +37,11 @@ def skewed(spark):
 
 @pytest.mark.parametrize("group", [["team"], []], ids=["groups", "one group"])
 def test_scans_equal_plain_windows(skewed, group):
-    aggregates = {ordered.running_sum: F.sum, ordered.running_min: F.min, ordered.running_max: F.max}
+    aggregates = {
+        ordered.running_sum: F.sum,
+        ordered.running_min: F.min,
+        ordered.running_max: F.max,
+    }
     scans, windows = {}, {}
     for running, aggregate in aggregates.items():
         for reach, frame in FRAMES.items():
@@ -46,7 +50,10 @@ def test_scans_equal_plain_windows(skewed, group):
             window = Window.partitionBy(*group).orderBy("turn").rowsBetween(*frame)
             windows[name] = aggregate("points").over(window)
     order = GroupOrder(group, ["turn"])
-    assert_same_rows(order.scan(order.slice(skewed), **scans).drop(SLICE), skewed.withColumns(windows))
+    sliced = order.slice(skewed)
+    assert SLICE in sliced.columns
+    assert_same_rows(order.scan(sliced, **scans).drop(SLICE), skewed.withColumns(windows))
+    assert_same_rows(order.scan(skewed, **scans), skewed.withColumns(windows))
 
 
 def test_a_hot_group_is_spread_over_even_slices(skewed):
@@ -93,7 +100,8 @@ def test_quotes_carry_over_gaps_and_years(spark, folder_of):
         {"rate_date": "2023-01-01", "mxn_per_usd": 18.0},
     ]
     fx_rates = read_table(spark, folder_of(quotes=quotes), FX_RATES)
-    days = [date(2020, 12, 29), date(2021, 1, 6), date(2021, 1, 7), date(2022, 12, 31), date(2023, 1, 1)]
+    days = [date(2020, 12, 29), date(2021, 1, 6), date(2021, 1, 7)]
+    days += [date(2022, 12, 31), date(2023, 1, 1)]
     rows = spark.range(1).select(F.explode(F.lit(days)).alias("paid"))
 
     def rates(calendar):

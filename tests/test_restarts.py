@@ -69,10 +69,10 @@ def test_a_backfill_runs_only_unfinished_months(spark, books_of, folder_of, tmp_
 
     write_report = backfill.write_report
 
-    def fail_in_june(report, folder, as_of):
+    def fail_in_june(report, folder, as_of, parts):
         if as_of.month == 6:
             raise OSError("stopped")
-        write_report(report, folder, as_of)
+        write_report(report, folder, as_of, parts)
 
     with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
         patch.setattr(backfill, "write_report", fail_in_june)

@@ -7,9 +7,9 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
+from pledgebook.scratch import materialize, materialized, shared_folder
 from pledgebook.sinks.batch_log import BatchLog
 from pledgebook.sinks.keyed_table import KeyedTable
-from pledgebook.sinks.scratch import materialize, materialized, shared_folder
 from pledgebook.sources.catalogue import Table
 from tests.comparing import rows_of
 

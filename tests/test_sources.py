@@ -10,7 +10,14 @@ from pyspark.sql import functions as F
 from pledgebook.functions.text import parse_as, split_record
 from pledgebook.plans.snapshot import control_totals, snapshot_database, snapshot_extracts
 from pledgebook.sources.books import read_table
-from pledgebook.sources.catalogue import EXTRACT_TABLES, MONEY, SOURCE_TABLES, VAT, SchemaError, Table
+from pledgebook.sources.catalogue import (
+    EXTRACT_TABLES,
+    MONEY,
+    SOURCE_TABLES,
+    VAT,
+    SchemaError,
+    Table,
+)
 from pledgebook.sources.csv_extracts import read_extract, write_extract
 from pledgebook.sources.database import Database, read_database_table
 from tests.comparing import assert_same_rows, by_key, rows_of
@@ -108,7 +115,8 @@ def test_a_missing_extract_leaves_no_snapshot(spark, tmp_path):
 @pytest.fixture(scope="module")
 def database(spark, odd_dir):
     """The odd books in Derby, embedded in the session's own memory: no server and no port."""
-    spark._jvm.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
+    no_log = "java.io.OutputStream.nullOutputStream"
+    spark._jvm.System.setProperty("derby.stream.error.method", no_log)
     url = f"jdbc:derby:memory:books{uuid4().hex};create=true"
     for table in SOURCE_TABLES:
         rows = read_table(spark, odd_dir, table).toDF(*map(str.upper, table.columns))

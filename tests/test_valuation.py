@@ -108,7 +108,8 @@ def test_only_exact_pesos_are_converted(books_of):
         **valued(*leases, lease(4, currency="MXN", fx=0.0)), payments=[payment(0, 60, 0)]
     )
     amounts = list(REPORT.columns)[5:12]
-    assert by_key(value_books(books, replace(DEFAULT_TERMS, run_rate=20)), "lease_id", *amounts) == {
+    report = value_books(books, replace(DEFAULT_TERMS, run_rate=20))
+    assert by_key(report, "lease_id", *amounts) == {
         0: (62.5, 5.8, 3.3, 7.25, 4.13, "MXN", 16.0),
         1: (1000, 116, 116, 116, 116, "USD", 0.0),
         2: (1000, 116, 116, 116, 116, "MXN", 16.0),
@@ -143,7 +144,8 @@ def test_eligibility(books_of):
 
 def test_age_and_life_are_whole_months_and_never_negative(books_of):
     first_payments = ["2023-01-14", "2023-01-15", "2024-02-29", "2020-01-30", None]
-    books = books_of(**valued(*(lease(n, firstpaymentdate=d) for n, d in enumerate(first_payments))))
+    leases = [lease(n, firstpaymentdate=first) for n, first in enumerate(first_payments)]
+    books = books_of(**valued(*leases))
     report = value_books(books, DEFAULT_TERMS)
     assert report.dtypes == list(REPORT.columns.items())
     assert by_key(report, "lease_id", "season", "life") == {
@@ -172,7 +174,8 @@ def test_metrics_are_withdrawn_by_the_utc_date(books_of):
         metric(ltvfacilityde=None),
     ]
     days = [date(2023, 3, 30), date(2023, 3, 31), date(2023, 4, 1)]
-    held = by_key(metrics_at(books_of(metrics=versions).metrics, days), "quarter_end", "ltv", "tied_rows")
+    metrics = books_of(metrics=versions).metrics
+    held = by_key(metrics_at(metrics, days), "quarter_end", "ltv", "tied_rows")
     assert [held[day] for day in days] == [(0.1, 1), (0.2, 1), (0.3, 2)]
 
 
