@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from pledgebook.functions.rules import first_label
 from pledgebook.operators.changes import deciding_changes, standing_leases
 from pledgebook.operators.compare import SIDES_DIFFER, tally_rows
+from pledgebook.operators.narrowing import books_of_leases
 from pledgebook.scratch import materialize
 from pledgebook.sources.books import Books, read_books, read_table
 from pledgebook.sources.catalogue import LEASE_CHANGES, LEASES
@@ -69,7 +70,8 @@ def diff_after_changes(books: Books, changes: DataFrame, terms: ValuationTerms)
     deciding = materialize(deciding_changes(changes), "deciding-changes")
     before = books.leases.join(deciding, LEASES.id_column, "left_semi")
     after = standing_leases(deciding)
-    either = books.replace(leases=before.unionByName(after))
+    changed_books = books_of_leases(books, deciding.select(LEASES.id_column))
+    either = changed_books.replace(leases=before.unionByName(after))
     balances = materialize(lease_balances(either, terms), "balances")
 
     def report(leases: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""The command line. Arguments are checked before Spark starts and before anything is written."""
+"""The command line. Arguments are checked before anything is written."""
 
 import inspect
 import logging
@@ -53,8 +53,12 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 
 def build_parser() -> ArgumentParser:
-    """The parser of all four commands."""
-    parser = ArgumentParser(prog="pledgebook", description="Value leases pledged as collateral.")
+    """The parser of all four commands. `@FILE` stands for the arguments in a file, one per line."""
+    parser = ArgumentParser(
+        prog="pledgebook",
+        description="Value leases pledged as collateral.",
+        fromfile_prefix_chars="@",
+    )
     commands = parser.add_subparsers(required=True)
     _define_value(commands.add_parser("value", help="run the month-end valuation"))
     _define_snapshot(commands.add_parser("snapshot", help="copy the source tables into Parquet"))

@@ -50,7 +50,10 @@ def is_peso() -> Column:
     return F.col("currency") == PESO
 
 
-def in_dollars(name: str, pesos_per_dollar: Column) -> Column:
-    """An amount in the row's `currency` as dollars, rounded to cents. A rate of 0 gives null."""
-    amount = F.col(name).cast("double")
-    return F.when(is_peso(), F.round(F.try_divide(amount, pesos_per_dollar), 2)).otherwise(amount)
+def in_dollars(name: str, pesos_per_dollar: float | str) -> Column:
+    """An amount in the row's `currency` as dollars, rounded to cents.
+
+    The rate is a number or the name of a column. A rate of 0 gives null.
+    """
+    converted = f"round(try_divide(double({name}), double({pesos_per_dollar})), 2)"
+    return F.expr(f"if(currency = '{PESO}', {converted}, double({name}))")

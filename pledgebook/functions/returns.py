@@ -5,17 +5,17 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from pledgebook.functions.money import or_zero
+
 DAYS_PER_YEAR = 365
 
 # A yearly growth factor outside this range says more about the data than about the lease.
 FACTOR_RANGE = (0.1, 11.0)
 
+FIRST_STEP = 1e-4
 MAX_STEPS = 60
 TOLERANCE = 1e-12
 
-# Each step of Newton's method squares the error, so after one this small the root is reached.
-LAST_STEP = 1e-8
-
 
 def dated_flows(days: str, amount: str) -> Column:
     """Aggregate rows of one distinct day each into the array that `annual_factor` takes."""
@@ -28,35 +28,40 @@ def annual_factor(flows: Column, outlay: Column) -> Column:
     """One plus the yearly rate at which the flows are worth the outlay; null if out of range.
 
     All amounts and times must be positive. The logarithm of their worth is then a falling, convex
-    function of the logarithm of the factor, so there is one root and Newton's method reaches it
-    from any start, usually in four steps. Steps after that cost nothing.
+    and nearly straight function of the logarithm of the factor. So there is one root, and the
+    secant method climbs to it from any two points below, usually in six steps. Later steps cost
+    nothing. It starts from the rate that holds if all is paid at the mean time, which by Jensen's
+    inequality is never too high.
     """
 
-    def newton_step(state: Column, _: Column) -> Column:
-        rate = state["rate"]
-        # Discounting to the time of the flow that weighs most keeps every power at or below 1.
-        pivot = F.element_at(flows, F.when(rate < 0, -1).otherwise(1))["years"]
+    def secant_step(state: Column, _: Column) -> Column:
+        rate, pivot = state["rate"], state["pivot"]
 
-        def add_flow(sums: Column, flow: Column) -> Column:
-            worth = flow["amount"] * F.exp(rate * (pivot - flow["years"]))
-            return _pair(worth=sums["worth"] + worth, timed=sums["timed"] + worth * flow["years"])
+        def add_flow(worth: Column, flow: Column) -> Column:
+            return worth + flow["amount"] * F.exp(rate * (pivot - flow["years"]))
 
-        def move(sums: Column) -> Column:
-            gap = F.log(sums["worth"] / outlay) - rate * pivot
-            step = gap * sums["worth"] / sums["timed"]
-            return _pair(rate=rate + step, step=step)
+        def move(worth: Column) -> Column:
+            gap = F.log(worth / outlay) - rate * pivot
+            along_secant = or_zero(F.try_divide(gap * state["step"], state["gap"] - gap))
+            step = F.when(state["gap"].isNull(), FIRST_STEP).otherwise(along_secant)
+            return state_at(rate + step, step, gap)
 
-        moved = F.aggregate(flows, _pair(worth=F.lit(0.0), timed=F.lit(0.0)), add_flow, move)
-        return F.when(F.abs(state["step"]) > LAST_STEP, moved).otherwise(state)
+        moved = F.aggregate(flows, F.lit(0.0), add_flow, move)
+        return F.when(F.abs(state["step"]) > TOLERANCE, moved).otherwise(state)
+
+    def state_at(rate: Column, step: Column, gap: Column) -> Column:
+        # Discounting to the time of the flow that weighs most keeps every power at or below 1.
+        pivot = F.element_at(flows, F.when(rate < 0, -1).otherwise(1))["years"]
+        fields = {"rate": rate, "pivot": pivot, "step": step, "gap": gap}
+        return F.struct(*(value.alias(name) for name, value in fields.items()))
 
     def within_range(state: Column) -> Column:
         lowest, highest = map(math.log, FACTOR_RANGE)
         rate = state["rate"]
         return F.when(rate.between(lowest - TOLERANCE, highest + TOLERANCE), F.exp(rate))
 
-    start = _pair(rate=F.lit(0.0), step=F.lit(1.0))
-    return F.aggregate(F.sequence(F.lit(1), F.lit(MAX_STEPS)), start, newton_step, within_range)
-
-
-def _pair(**fields: Column) -> Column:
-    return F.struct(*(value.alias(name) for name, value in fields.items()))
+    paid = F.aggregate(flows["amount"], F.lit(0.0), lambda total, amount: total + amount)
+    timed = F.aggregate(flows, F.lit(0.0), lambda total, f: total + f["amount"] * f["years"])
+    guess = F.log(paid / outlay) * paid / timed
+    start = state_at(guess - FIRST_STEP, step=F.lit(1.0), gap=F.lit(None).cast("double"))
+    return F.aggregate(F.sequence(F.lit(1), F.lit(MAX_STEPS)), start, secant_step, within_range)

@@ -22,8 +22,3 @@ def deciding_changes(changes: DataFrame) -> DataFrame:
 def standing_leases(deciding: DataFrame) -> DataFrame:
     """The master rows that `deciding_changes` leave behind."""
     return deciding.where(~is_delete()).select(*LEASES.columns)
-
-
-def changed_lease_ids(changes: DataFrame) -> DataFrame:
-    """Each `lease_id` that the changes name, once."""
-    return changes.select(F.col(LEASES.id_column).alias("lease_id")).distinct()

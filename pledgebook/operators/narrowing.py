@@ -43,6 +43,11 @@ def books_under_leases(books: Books, lease_ids: DataFrame) -> Books:
     )
 
 
+def books_of_leases(books: Books, lease_ids: DataFrame) -> Books:
+    """Keep the cash flows of some leases and all that refers to them, payments included."""
+    return books_of_cashflows(books, Sieve(lease_ids).keep(books.cashflows, "idlease"))
+
+
 def books_of_cashflows(books: Books, cashflows: DataFrame) -> Books:
     """Keep just some cash flows, with their VAT rows under any lease, invoices and payments."""
     books = books.replace(cashflows=cashflows)

@@ -1,7 +1,7 @@
 """Fill the archive of monthly reports from the queue of run requests."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,9 +15,8 @@ from pledgebook.sources.books import Books, read_checked_books, read_table
 from pledgebook.sources.catalogue import RUN_REQUESTS
 from pledgebook.sources.run_requests import check_requests
 from pledgebook.terms import DEFAULT_TERMS, ValuationTerms
-from pledgebook.valuation.dues import COLLATERAL_DUES
 from pledgebook.valuation.periods import dues_over_time, period_of
-from pledgebook.valuation.report import value_leases, with_scheduled_principal
+from pledgebook.valuation.report import balances_from, value_leases
 
 
 @dataclass(frozen=True)
@@ -72,10 +71,20 @@ def _deciding_runs(checked: DataFrame, clock: date) -> list[Run]:
     return sorted(runs, key=lambda run: run.terms.as_of)
 
 
+def _balances_by_run(books: Books, runs: Sequence[ValuationTerms]) -> DataFrame:
+    """The balances of every lease that some run takes, with the runs as its periods."""
+    widest = replace(
+        runs[-1],
+        statuses=tuple({status for terms in runs for status in terms.statuses}),
+        ignored_details=tuple(set.intersection(*(set(terms.ignored_details) for terms in runs))),
+    )
+    period = period_of([terms.as_of for terms in runs])
+    return balances_from(lambda narrowed: dues_over_time(narrowed, period), books, widest)
+
+
 def _write_months(spark: SparkSession, books: Books, runs: Sequence[Run], archive: str) -> None:
     """Take the balances of all months from one pass over the books, then write their reports."""
-    dues = dues_over_time(books, period_of([run.terms.as_of for run in runs]))
-    balances = materialize(with_scheduled_principal(dues.drop(*COLLATERAL_DUES), books), "balances")
+    balances = materialize(_balances_by_run(books, [run.terms for run in runs]), "balances")
     # No report has more rows than there are metrics in force, so one count serves all months.
     parts = parts_for(metrics_in_force(books))
 

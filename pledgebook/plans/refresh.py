@@ -3,7 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pledgebook.operators.changes import changed_lease_ids, deciding_changes, standing_leases
+from pledgebook.operators.changes import deciding_changes, standing_leases
+from pledgebook.operators.narrowing import books_of_leases
+from pledgebook.scratch import materialize
 from pledgebook.scratch import new_folder
 from pledgebook.sinks.keyed_table import KeyedTable
 from pledgebook.sources.books import Books, read_books, read_table
@@ -31,9 +33,11 @@ def refresh_valuation(
     A lease that was deleted or is no longer eligible leaves no row. For each lease that it names,
     `changes` must include the latest change.
     """
-    changed_books = books.replace(leases=standing_leases(deciding_changes(changes)))
+    deciding = materialize(deciding_changes(changes), "deciding-changes")
+    changed_ids = deciding.selectExpr("idleaseparameters AS lease_id")
+    changed_books = books_of_leases(books, changed_ids).replace(leases=standing_leases(deciding))
     rows = value_books(changed_books, terms).withColumn("refreshed", F.lit(True))
-    store.commit(store.last_version() + 1, rows, cleared=changed_lease_ids(changes))
+    store.commit(store.last_version() + 1, rows, cleared=changed_ids)
 
 
 def valuation_incremental_refresh(

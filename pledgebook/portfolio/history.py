@@ -36,7 +36,7 @@ def trace_collateral(
     previous = F.lag("exposure").over(Window.partitionBy("funder").orderBy("valued_on"))
     return (
         with_quote(held, "valued_on", standing_quotes(fx_rates, terms.as_of))
-        .withColumn("exposure", in_dollars("curr_dmd_prin", F.col("market_rate")).cast(TOTAL))
+        .withColumn("exposure", in_dollars("curr_dmd_prin", "market_rate").cast(TOTAL))
         .groupBy("funder", "valued_on", "market_rate")
         .agg(
             F.count("*").alias("leases"),

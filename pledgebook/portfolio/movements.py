@@ -30,7 +30,7 @@ def shock_rate(
     """
 
     def dollars(balance: str, rate: str) -> Column:
-        return in_dollars(balance, F.col(rate)).cast(TOTAL)
+        return in_dollars(balance, rate).cast(TOTAL)
 
     exposure = dollars("curr_dmd_prin", "run_rate")
     unshocked = F.expr("max(if(shock_pct = 0, exposure, NULL))").over(Window.partitionBy("funder"))
@@ -65,7 +65,7 @@ def roll_forward(
         raise ValueError(f"the previous run of {previous_as_of} lies after {terms.as_of}")
 
     def dollars(due: str, rate: float) -> Column:
-        return or_zero(in_dollars(due, F.lit(rate)).cast(TOTAL))
+        return or_zero(in_dollars(due, rate).cast(TOTAL))
 
     period = period_of([previous_as_of, terms.as_of])
     dues = first_and_final_dues(eligible_books(books, terms), period)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pledgebook.functions.money import TOTAL
 from pledgebook.functions.rules import has_usable_coupon
 from pledgebook.operators.matching import lease_master, live_cashflows
+from pledgebook.session import spread
 from pledgebook.sources.books import Books, read_books
 from pledgebook.terms import DEFAULT_AS_OF
 
@@ -39,7 +40,7 @@ def reamortize(books: Books, as_of: date, step_up: Decimal = COUPON_STEP_UP) ->
     rate = (F.col("coupon").cast(_RATE) + step_up).cast(_RATE)
     leases = lease_master(books).where(has_usable_coupon()).select("lease_id", rate.alias("rate"))
     periods = (
-        remaining.join(leases, "lease_id")
+        spread(remaining.join(leases, "lease_id"))
         .withColumn("level", _level_payment())
         .withColumn("openings", _opening_balances())
         .select("lease_id", "rate", "openings", F.posexplode("months").alias("n", "month_start"))

@@ -13,6 +13,7 @@ from pledgebook.functions.money import or_zero, owed, total
 from pledgebook.functions.returns import annual_factor, dated_flows
 from pledgebook.operators import matching
 from pledgebook.operators.joins import lookup
+from pledgebook.session import spread
 from pledgebook.sources.books import Books, read_books
 from pledgebook.terms import DEFAULT_AS_OF
 
@@ -30,6 +31,7 @@ def contractual_returns(books: Books) -> DataFrame:
         .where("amount > 0")
         .groupBy("lease_id", "ddate")
         .agg(F.count("*").alias("inflows"), F.expr("sum(double(amount))").alias("amount"))
+        .transform(spread, "lease_id")
         .join(leases.select("lease_id", "closingdate"), "lease_id")
         .withColumn("days", F.datediff("ddate", "closingdate"))
         .where("days > 0")

@@ -38,16 +38,25 @@ def monthly_buckets(books: Books, as_of: date) -> DataFrame:
         .withColumn("due_month", month_number("ddate"))
     )
     lease = Window.partitionBy("lease_id")
-
-    # A due day speaks for the month ends at which it is open, and for those before the next one.
-    months_covered = """
-        sequence(due_month,
-                 least(last_month, greatest(due_month, settled_month - 1, next_month - 1)))"""
+    earlier_days = lease.orderBy("ddate").rowsBetween(Window.unboundedPreceding, -1)
+    neighbours = {
+        "earlier_settled": F.max("settled_month").over(earlier_days),
+        "next_month": F.lead("due_month").over(lease.orderBy("ddate")),
+        "last_month": F.max("due_month").over(lease),
+    }
+
+    # A due day speaks for the month ends at which it is open and for those before the next one,
+    # but only once no earlier day is open. So a lease that stops paying gives each month once.
+    span = {
+        "first": F.expr("greatest(due_month, earlier_settled)"),
+        "last": F.expr("least(last_month, greatest(due_month, settled_month - 1, next_month - 1))"),
+    }
     bucket = bucket_of(or_zero(F.datediff(month_end("month"), "oldest_open")))
     return (
-        due_days.withColumn("next_month", F.lead("due_month").over(lease.orderBy("ddate")))
-        .withColumn("last_month", F.max("due_month").over(lease))
-        .withColumn("month", F.explode(F.expr(months_covered)))
+        due_days.withColumns(neighbours)
+        .withColumns(span)
+        .where("first <= last")
+        .withColumn("month", F.explode(F.sequence("first", "last")))
         .groupBy("lease_id", "month")
         .agg(F.expr("min(if(month < settled_month, ddate, NULL))").alias("oldest_open"))
         .select("lease_id", "month", bucket.alias("bucket"))

@@ -6,7 +6,7 @@ from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 T = TypeVar("T")
 
@@ -39,6 +39,16 @@ def run_concurrently(spark: SparkSession, job: Callable[[T], None], items: Itera
         finished.result()
 
 
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Deal rows out to every core, by any keys, before a step that does much work on few bytes.
+
+    Adaptive execution sizes partitions by their bytes and would merge such rows into a few tasks.
+    """
+    spark = rows.sparkSession
+    shuffle_width = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(max(shuffle_width, spark.sparkContext.defaultParallelism), *keys)
+
+
 @contextmanager
 def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply SQL settings within a block, except those that the session already sets."""

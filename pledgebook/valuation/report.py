@@ -1,5 +1,7 @@
 """The valuation report: what each eligible lease is worth as collateral, in dollars."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,7 +13,7 @@ from pledgebook.operators.narrowing import books_under_leases
 from pledgebook.sources.books import Books, read_books
 from pledgebook.sources.catalogue import Table
 from pledgebook.terms import DEFAULT_TERMS, ValuationTerms
-from pledgebook.valuation.dues import lease_dues
+from pledgebook.valuation.dues import COLLATERAL_DUES, lease_dues
 from pledgebook.valuation.principal import scheduled_principal
 
 REPORT = Table(
@@ -50,17 +52,16 @@ def report_columns(terms: ValuationTerms) -> list[Column]:
     `curr_dmd_prin`. Each is given at the run's rate and at the rate of the lease's closing.
     `season` and `life` are the whole months since the first payment and until the term ends.
     """
-    run_rate, closing_rate = F.lit(float(terms.run_rate)), F.col("fx")
     age = F.months_between(F.lit(terms.clock), "firstpaymentdate")
     derived = {
         "lease_name": F.upper("leasename"),
-        "draw": in_dollars("draw", closing_rate),
-        "base_as_of_fx_date": in_dollars("dmd_prin", run_rate),
-        "base_curr_as_of_fx_date": in_dollars("curr_dmd_prin", run_rate),
-        "base_as_of_closing_fx": in_dollars("dmd_prin", closing_rate),
-        "base_curr_as_of_closing_fx": in_dollars("curr_dmd_prin", closing_rate),
+        "draw": in_dollars("draw", "fx"),
+        "base_as_of_fx_date": in_dollars("dmd_prin", terms.run_rate),
+        "base_curr_as_of_fx_date": in_dollars("curr_dmd_prin", terms.run_rate),
+        "base_as_of_closing_fx": in_dollars("dmd_prin", "fx"),
+        "base_curr_as_of_closing_fx": in_dollars("curr_dmd_prin", "fx"),
         "currency": F.upper("currency"),
-        "closing_fx": F.when(F.col("currency") == DOLLAR, 0.0).otherwise(closing_rate),
+        "closing_fx": F.when(F.col("currency") == DOLLAR, 0.0).otherwise(F.col("fx")),
         "equipment_type": F.col("equipmenttype"),
         "first_payment_date": F.col("firstpaymentdate"),
         "term": F.col("duration"),
@@ -75,28 +76,30 @@ def _whole_months(months: Column) -> Column:
     return F.when(months < 0, 0.0).otherwise(F.round(months))
 
 
-def with_scheduled_principal(dues: DataFrame, books: Books) -> DataFrame:
-    """Add `dmd_prin` to the dues of the same books.
-
-    Both sides hold the same leases. The join is an outer one so that Spark can leave it out, scans
-    and all, of any report that does not use the column.
-    """
-    principal = scheduled_principal(books).selectExpr("idlease AS lease_id", "dmd_prin")
-    return dues.join(principal, "lease_id", "left")
-
-
 def eligible_books(books: Books, terms: ValuationTerms) -> Books:
     """The books narrowed to what the dues of the eligible leases depend on."""
     eligible = books.leases.where(is_eligible(terms))
     return books_under_leases(books, eligible.select("idleaseparameters"))
 
 
-def lease_balances(books: Books, terms: ValuationTerms) -> DataFrame:
-    """`dmd_prin` and `curr_dmd_prin` per `lease_id`, for the eligible leases at least."""
+def balances_from(
+    dues_of: Callable[[Books], DataFrame], books: Books, terms: ValuationTerms
+) -> DataFrame:
+    """Compute dues by `lease_id` from the `eligible_books`, and add each lease's `dmd_prin`.
+
+    Both sides hold the same leases. The join is an outer one so that Spark can leave it out, scans
+    and all, of any report that does not use the column.
+    """
     narrowed = eligible_books(books, terms)
-    dues = lease_dues(narrowed, terms.as_of).select("lease_id", "curr_dmd_prin")
     # The principal also counts VAT that was booked under another lease, eligible or not.
-    return with_scheduled_principal(dues, narrowed.replace(vat=books.vat))
+    principal = scheduled_principal(narrowed.replace(vat=books.vat))
+    scheduled = principal.selectExpr("idlease AS lease_id", "dmd_prin")
+    return dues_of(narrowed).drop(*COLLATERAL_DUES).join(scheduled, "lease_id", "left")
+
+
+def lease_balances(books: Books, terms: ValuationTerms) -> DataFrame:
+    """`dmd_prin` and `curr_dmd_prin` per `lease_id`, for the eligible leases at least."""
+    return balances_from(lambda narrowed: lease_dues(narrowed, terms.as_of), books, terms)
 
 
 def value_leases(books: Books, balances: DataFrame, terms: ValuationTerms) -> DataFrame:

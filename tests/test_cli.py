@@ -53,8 +53,10 @@ def test_value_takes_its_terms_from_the_arguments(spark, run, tables, tmp_path,
     assert "LESSEE 1" in capsys.readouterr().out
 
 
-def test_value_reads_extracts(spark, run, extracts, tmp_path):
-    run(f"value {MONTH_END} --extracts {extracts} --archive {tmp_path}/a --store {tmp_path}/s")
+def test_value_reads_extracts_named_in_a_file(spark, run, extracts, tmp_path):
+    places = tmp_path / "test.args"
+    places.write_text(f"--extracts={extracts}\n--archive={tmp_path}/a\n--store={tmp_path}/s\n")
+    run(f"value {MONTH_END} @{places}")
     stored = read_store(spark, f"{tmp_path}/s")
     assert by_key(stored, "lease_id", "base_curr_as_of_fx_date") == {1: 6.6, 2: 116, 3: 116}
 
