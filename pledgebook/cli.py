@@ -18,7 +18,7 @@ from pledgebook.plans.snapshot import control_totals, snapshot_database, snapsho
 from pledgebook.portfolio.certificate import Facility
 from pledgebook.scratch import new_folder
 from pledgebook.session import build_session
-from pledgebook.sources.books import Books, read_books, read_checked_books
+from pledgebook.sources.books import Books, check_folder, read_books, read_checked_books
 from pledgebook.sources.catalogue import INVOICES, LEASE_CHANGES, PAYMENTS, Table
 from pledgebook.sources.database import Database
 from pledgebook.streaming.amounts_due import start_amounts_due
@@ -248,7 +248,9 @@ def _run(args: Namespace) -> None:
         "facility": lambda: _facility(args),
     }
     arguments = {name: supply() for name, supply in suppliers.items() if name in parameters}
-    result = job(build_session(f"pledgebook {args.job}"), args.tables, **arguments)
+    spark = build_session(f"pledgebook {args.job}")
+    check_folder(spark, args.tables)
+    result = job(spark, args.tables, **arguments)
     if not args.output:
         result.show()
     elif "output_dir" not in parameters:
@@ -263,7 +265,8 @@ def _stream(args: Namespace) -> None:
         return read_feed(spark, files.child(args.feeds, table.name), table, args.files_per_batch)
 
     def books() -> Books:
-        return read_books(spark, _required(args, "tables"))
+        check_folder(spark, _required(args, "tables"))
+        return read_books(spark, args.tables)
 
     match args.job:
         case "payment_ingest":

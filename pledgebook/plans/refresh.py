@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pledgebook import files
 from pledgebook.operators.changes import deciding_changes, standing_leases
 from pledgebook.operators.narrowing import books_of_leases
 from pledgebook.scratch import materialize
 from pledgebook.scratch import new_folder
 from pledgebook.sinks.keyed_table import KeyedTable
-from pledgebook.sources.books import Books, read_books, read_table
+from pledgebook.sources.books import Books, read_checked_books, read_table
 from pledgebook.sources.catalogue import LEASE_CHANGES, Table
 from pledgebook.terms import DEFAULT_TERMS, ValuationTerms
 from pledgebook.valuation.report import REPORT, value_books
@@ -19,9 +20,17 @@ REFRESHED_REPORT = Table("refreshed_valuation", {**REPORT.columns, "refreshed":
 def open_valuation(
     spark: SparkSession, books: Books, terms: ValuationTerms, folder: str
 ) -> KeyedTable:
-    """Open the stored valuation, which starts with a full run if the folder is new."""
+    """Open the stored valuation, which starts with a full run if the folder is new.
+
+    A store is tied to the terms of that run, so that a refresh cannot mix dates or rates.
+    """
+    marker = f"_terms_{terms.fingerprint}"
+    if any(name.startswith("_terms_") and name != marker for name in files.names_in(spark, folder)):
+        raise ValueError(f"{folder} holds a valuation under other terms")
+    files.touch(spark, files.child(folder, marker))
     store = KeyedTable(spark, folder, REFRESHED_REPORT, ["lease_id"])
-    store.write_snapshot(0, value_books(books, terms).withColumn("refreshed", F.lit(False)))
+    if store.last_version() < 0:
+        store.write_snapshot(0, value_books(books, terms).withColumn("refreshed", F.lit(False)))
     return store
 
 
@@ -47,7 +56,7 @@ def valuation_incremental_refresh(
     terms: ValuationTerms = DEFAULT_TERMS,
 ) -> DataFrame:
     """Apply the change log to the valuation stored in `output_dir`, and read it back."""
-    books = read_books(spark, data_dir)
+    books = read_checked_books(spark, data_dir)
     store = open_valuation(spark, books, terms, output_dir or new_folder(spark, "valuation-store"))
     refresh_valuation(store, books, read_table(spark, data_dir, LEASE_CHANGES), terms)
     return store.read()

@@ -1,13 +1,17 @@
 """The six source tables of a valuation, and reading them from Parquet."""
 
+import logging
 from collections.abc import Callable
 from functools import cached_property
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
+from pledgebook import files
 from pledgebook.sources import catalogue
-from pledgebook.sources.catalogue import SchemaError, Table
+from pledgebook.sources.catalogue import BOOKING_TIME, SchemaError, Table
+
+log = logging.getLogger(__name__)
 
 
 class Books:
@@ -83,6 +87,16 @@ def read_checked_books(spark: SparkSession, data_dir: str) -> Books:
             stored = spark.read.parquet(table_path(data_dir, table))
         except AnalysisException as error:
             raise SchemaError(f"table {table.name} cannot be read from {data_dir}") from error
-        return table.without(catalogue.BOOKING_TIME).conform(stored)
+        return table.without(BOOKING_TIME).conform(stored)
 
     return Books(open_checked)
+
+
+def check_folder(spark: SparkSession, data_dir: str) -> None:
+    """Raise `SchemaError` if any table that the folder holds differs from the catalogue."""
+    for table in catalogue.ALL_TABLES:
+        if files.exists(spark, table_path(data_dir, table)):
+            stored = spark.read.parquet(table_path(data_dir, table))
+            table.without(BOOKING_TIME).conform(stored)
+            if BOOKING_TIME in table.columns.keys() - map(str.lower, stored.columns):
+                log.warning("table %s has no %s, which reads as null", table.name, BOOKING_TIME)

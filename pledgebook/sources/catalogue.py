@@ -174,3 +174,4 @@ RUN_REQUESTS = Table(
 
 SOURCE_TABLES = (LEASES, METRICS, CASHFLOWS, VAT, INVOICES, PAYMENTS)
 EXTRACT_TABLES = tuple(table.without(BOOKING_TIME) for table in SOURCE_TABLES)
+ALL_TABLES = (*SOURCE_TABLES, LEASE_CHANGES, LEASE_EXPORTS, FX_RATES, RUN_REQUESTS)

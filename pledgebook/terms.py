@@ -1,5 +1,6 @@
 """The arguments that decide what a valuation reports."""
 
+import hashlib
 import math
 from dataclasses import dataclass, field
 from datetime import UTC, date, datetime
@@ -49,6 +50,13 @@ class ValuationTerms:
         if not self.statuses:
             raise ValueError("statuses must name at least one status")
 
+    @property
+    def fingerprint(self) -> str:
+        """A short text that is equal for terms which give the same rows, the clock aside."""
+        lists = sorted(set(self.statuses)), sorted(set(self.ignored_details))
+        deciding = (self.as_of, float(self.run_rate), self.first_closing, *lists)
+        return hashlib.sha256(repr(deciding).encode()).hexdigest()[:16]
+
 
 # The month end that reports describe when the caller names no other.
 DEFAULT_AS_OF = date(2023, 11, 30)

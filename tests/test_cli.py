@@ -2,6 +2,7 @@
 
 from datetime import date
 from decimal import Decimal
+from pathlib import Path
 
 import pytest
 
@@ -79,6 +80,21 @@ def test_run_shows_the_result_without_an_output(run, tables, capsys):
     assert "116.00" in capsys.readouterr().out
 
 
+def test_run_refuses_a_table_that_lacks_a_column(run, folder_of, capsys):
+    data_dir = folder_of(**valued(lease()))
+    write_rows(Path(data_dir, "payment.parquet"), PAYMENTS.without("amount_vat"), [])
+    with pytest.raises(SystemExit, match="2"):
+        run(f"run lease_amounts_due {MONTH_END} --tables {data_dir}")
+    assert "amount_vat is missing" in capsys.readouterr().err
+
+
+def test_run_warns_of_missing_booking_times(run, folder_of, caplog):
+    data_dir = folder_of()
+    write_rows(Path(data_dir, "payment.parquet"), PAYMENTS.without("created_at"), [])
+    run(f"run run_request_check --tables {data_dir}")
+    assert caplog.messages == ["table payment has no created_at, which reads as null"]
+
+
 def test_stream_catches_up_and_stops(spark, run, tables, tmp_path):
     for name in ("a", "b"):
         write_rows(tmp_path / "feeds" / "payment" / f"{name}.parquet", PAYMENTS, [payment(2)])

@@ -9,7 +9,7 @@ import pytest
 from pledgebook.plans import backfill
 from pledgebook.plans.export_load import QUARANTINE, lease_export_load
 from pledgebook.plans.lease_master import current_leases, merge_changes, open_master
-from pledgebook.plans.refresh import valuation_incremental_refresh
+from pledgebook.plans.refresh import open_valuation, valuation_incremental_refresh
 from pledgebook.plans.resume import finish_valuation, save_stages, stage_folder
 from pledgebook.plans.status_history import lease_status_history
 from pledgebook.sinks.report_archive import read_archive
@@ -135,6 +135,15 @@ def test_refreshing_twice_changes_nothing_more(spark, folder_of, tmp_path):
         }
 
 
+def test_a_store_is_not_refreshed_under_other_terms(spark, books_of, tmp_path):
+    books = books_of(**valued(lease()))
+    open_valuation(spark, books, DEFAULT_TERMS, str(tmp_path))
+    alike = replace(DEFAULT_TERMS, statuses=DEFAULT_TERMS.statuses[::-1], clock=date(2024, 1, 5))
+    assert still_due(open_valuation(spark, books, alike, str(tmp_path)).read()) == {1: 116}
+    with pytest.raises(ValueError, match="other terms"):
+        open_valuation(spark, books, replace(DEFAULT_TERMS, run_rate=18.0), str(tmp_path))
+
+
 def test_loading_a_file_again_adds_nothing(spark, folder_of, tmp_path):
     # The broken line is made up for the test.
     first = export_file("a.csv", export_line(lease(1)), export_line(lease(1)), '2,"open\r')
