@@ -12,12 +12,14 @@ from pledgebook.portfolio import (
     certificate,
     concentration,
     covenants,
+    cross_default,
     history,
     movements,
     runoff,
     summary,
+    transfers,
 )
-from pledgebook.pricing import credit_loss, present_value, reamortization, returns
+from pledgebook.pricing import credit_loss, present_value, reamortization, residuals, returns
 from pledgebook.servicing import (
     accounts,
     arrears,
@@ -70,10 +72,12 @@ _ALL = (
     concentration.industry_concentration,
     concentration.capped_collateral_pool,
     concentration.top_lessee_exposures,
+    cross_default.cross_default_exposure,
     movements.fx_sensitivity,
     movements.collateral_rollforward,
     movements.report_archive_trend,
     history.collateral_history,
+    transfers.pledge_transfers,
     audit_sample.collateral_audit_sample,
     runoff.runoff_ladder,
     settlement.instalment_settlement,
@@ -95,6 +99,7 @@ _ALL = (
     present_value.lease_present_value,
     returns.lease_irr,
     returns.realised_pool_irr,
+    residuals.residual_value_realisation,
     reamortization.schedule_reamortization,
     lease_models.charge_off_model,
     lease_models.irr_imputation,

@@ -1,10 +1,15 @@
 """The effect of the change log on the lease master."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pledgebook.operators.ordered import GroupOrder, Reach, running_max
 from pledgebook.sources.catalogue import LEASE_CHANGES, LEASES
 
+TIMELINE = GroupOrder(["lease_id"], ["valid_from"])
+
 
 def is_delete() -> Column:
     """A change that removes its lease. Any other kind sets the lease's whole row."""
@@ -22,3 +27,23 @@ def deciding_changes(changes: DataFrame) -> DataFrame:
 def standing_leases(deciding: DataFrame) -> DataFrame:
     """The master rows that `deciding_changes` leave behind."""
     return deciding.where(~is_delete()).select(*LEASES.columns)
+
+
+def state_turns(leases: DataFrame, changes: DataFrame, tracked: Sequence[str]) -> DataFrame:
+    """Each moment `valid_from` at which a lease's `state` came to differ from the `previous` one.
+
+    A state is a struct of the tracked columns, or null while the lease is absent. The master row
+    opens a lease's history with a null `valid_from`. Of changes made at the same moment, the last
+    in the log counts. The rows are ready for another scan along the `TIMELINE`.
+    """
+    lease_id, state = F.col(LEASES.id_column).alias("lease_id"), F.struct(*tracked)
+    changed = changes.groupBy(lease_id, F.col("changed_at").alias("valid_from")).agg(
+        F.max_by(F.when(~is_delete(), state), "change_id").alias("state")
+    )
+    opening = leases.select(lease_id, state.alias("state"))
+    states = TIMELINE.slice(changed.unionByName(opening, allowMissingColumns=True))
+    return (
+        TIMELINE.scan(states, previous=running_max(F.struct("valid_from", "state"), Reach.BEFORE))
+        .withColumn("previous", F.col("previous.state"))
+        .where("state IS DISTINCT FROM previous")
+    )

@@ -4,37 +4,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pledgebook import files
-from pledgebook.operators.changes import is_delete
-from pledgebook.operators.ordered import GroupOrder, Reach, running_max, running_min, running_sum
+from pledgebook.operators.changes import TIMELINE, state_turns
+from pledgebook.operators.ordered import Reach, running_min, running_sum
 from pledgebook.scratch import new_folder
 from pledgebook.sources.books import read_table
 from pledgebook.sources.catalogue import LEASE_CHANGES, LEASES
 
 TRACKED = ("funder", "status", "status_detail")
 
-_TIMELINE = GroupOrder(["lease_id"], ["valid_from"])
-
 
 def status_periods(leases: DataFrame, changes: DataFrame) -> DataFrame:
     """One row per lease and longest period in which its `TRACKED` columns stayed the same.
 
-    The master row opens a lease's history with a null `valid_from`, and a period that still lasts
-    has a null `valid_to`. A delete ends a period and has no row. Of changes made at the same
-    moment, the last in the log counts.
+    The period of the master row has a null `valid_from`, and one that still lasts has a null
+    `valid_to`. A delete ends a period and has no row.
     """
-    lease_id, state = F.col(LEASES.id_column).alias("lease_id"), F.struct(*TRACKED)
-    changed = changes.groupBy(lease_id, F.col("changed_at").alias("valid_from")).agg(
-        F.max_by(F.when(~is_delete(), state), "change_id").alias("state")
-    )
-    states = changed.unionByName(
-        leases.select(lease_id, state.alias("state")), allowMissingColumns=True
-    )
-    previous = running_max(F.struct("valid_from", "state"), Reach.BEFORE)
-    turns = _TIMELINE.scan(_TIMELINE.slice(states), previous=previous).where(
-        "state IS DISTINCT FROM previous.state"
-    )
-    periods = _TIMELINE.scan(
-        turns,
+    periods = TIMELINE.scan(
+        state_turns(leases, changes, TRACKED),
         version_no=running_sum(F.col("state").isNotNull().cast("int")),
         valid_to=running_min(F.col("valid_from"), Reach.AFTER),
     )

@@ -10,15 +10,18 @@ from pytest import approx
 from pledgebook.portfolio.certificate import Facility, borrowing_base_certificate
 from pledgebook.portfolio.concentration import capped_collateral_pool
 from pledgebook.portfolio.covenants import covenant_compliance
+from pledgebook.portfolio.cross_default import cross_default_exposure
 from pledgebook.portfolio.history import collateral_history
+from pledgebook.portfolio.transfers import pledge_transfers
 from pledgebook.pricing.credit_loss import expect_losses
 from pledgebook.pricing.reamortization import schedule_reamortization
+from pledgebook.pricing.residuals import residual_value_realisation
 from pledgebook.pricing.returns import lease_irr
 from pledgebook.servicing.accounts import oldest_first_allocation
 from pledgebook.servicing.prepayments import prepayment_speeds
 from pledgebook.servicing.unapplied import unapplied_cash_matches
 from pledgebook.terms import DEFAULT_TERMS
-from tests.building import cashflow, invoice, lease, metric, payment, valued, vat_row
+from tests.building import cashflow, change, invoice, lease, metric, payment, valued, vat_row
 from tests.comparing import by_key, rows_of
 
 
@@ -113,6 +116,48 @@ def test_a_lease_that_stops_paying_trips_both_covenants(spark, folder_of):
     }
 
 
+def test_a_default_taints_the_other_leases_of_its_lessee(spark, folder_of):
+    tables = valued(
+        lease(1, leasename="Acme 1"),
+        lease(2, leasename="ACME 2"),
+        lease(3, leasename="Acme 3", funder=None),
+        lease(4, leasename="Other 1"),
+        lease(5, leasename=""),
+        lease(6, leasename=""),
+    )
+    for sound in (2, 3, 4, 5):
+        tables["cashflows"][sound - 1]["ddate"] = "2023-09-01"
+    tainted = cross_default_exposure(spark, folder_of(**tables))
+    assert by_key(tainted, "lease_id", "defaulted_exposure", "visible_to_funder") == {
+        2: (116, True),
+        3: (116, False),
+    }
+
+
+def test_only_a_standing_lease_is_transferred(spark, folder_of):
+    changes = [
+        change(1, "2024-04-30 23:59", funder="West"),
+        change(2, "2024-04-30 23:59", funder="South", draw=900),
+        change(3, "2024-05-01", funder="North"),
+        change(4, "2024-05-02", funder="North", draw=5),
+        change(5, "2024-05-03", "D"),
+        change(6, "2024-05-04", "I", funder="South"),
+    ]
+    assert rows_of(pledge_transfers(spark, folder_of(leases=[lease()], changes=changes * 2))) == [
+        (date(2024, 4, 1), "North", "South", "USD", 1, 900),
+        (date(2024, 5, 1), "South", "North", "USD", 1, 1000),
+    ]
+
+
+def test_a_residual_is_realised_between_nothing_and_what_is_owed(spark, folder_of):
+    tables = monthly(1, 2, 3, 4, 12)
+    for end_of_term in tables["cashflows"][1:]:
+        end_of_term |= {"is_residualvalue": 1, "pmt": 0, "residualval": 190, "buyout": 10}
+    payments = [payment(1), payment(2, 500, 0), payment(3, 100, 0), payment(4, -50, 0)]
+    realised = residual_value_realisation(spark, folder_of(**tables, payments=payments))
+    assert rows_of(realised) == [("TRUE LEASE", "USD", 2023, 3, 1, 600, 300, 0.5)]
+
+
 def test_the_stage_decides_how_far_a_loss_is_looked_for(spark):
     pool = spark.sql(
         """SELECT *, 'North' AS funder, 1000 AS exposure
