@@ -151,6 +151,17 @@ def test_a_database_table_is_read_in_parallel_and_checked(spark, database):
         read_database_table(spark, database, Table("vat", {"idlease": "int", "rate": "double"}))
 
 
+@pytest.mark.parametrize("stray", [9_000_000_000, 2**63 - 1, -(2**63) + 1])
+def test_a_stray_id_does_not_unbalance_the_ranges(spark, database, stray):
+    table = Table(f"t{uuid4().hex}", {"id": "bigint"})
+    ids = spark.range(3000).selectExpr(f"CASE id WHEN 0 THEN {stray} WHEN 1 THEN NULL ELSE id END")
+    ids.toDF("ID").write.jdbc(database.url, table.name)
+    rows = read_database_table(spark, database, table)
+    sizes = [task["count"] for task in rows.groupBy(F.spark_partition_id()).count().collect()]
+    assert sizes == pytest.approx([1000] * 3, abs=50)
+    assert_same_rows(rows, ids)
+
+
 def test_connection_settings_are_never_shown():
     # The address and password are made up for the test.
     database = Database("jdbc:mysql://host.invalid/books?password=hush", {"password": "hush"})
