@@ -18,15 +18,22 @@ class BatchLog:
 
     def write(self, batch: int, rows: DataFrame) -> None:
         """Store the rows of one batch."""
-        files.replacing(self.table.cast(rows)).parquet(files.child(self.folder, f"batch={batch}"))
+        files.replacing(self.table.cast(rows)).parquet(self._path(batch))
 
     def read(self) -> DataFrame:
         """The rows of all batches."""
         return self.read_numbered().drop("batch")
 
+    def written_in(self, batch: int) -> DataFrame:
+        """The rows of one batch."""
+        return self.spark.read.schema(self.table.schema).parquet(self._path(batch))
+
     def read_numbered(self) -> DataFrame:
         """All rows with their `batch`. A filter on that column skips the other folders."""
         numbered = Table(self.table.name, {**self.table.columns, "batch": "bigint"})
         if not files.exists(self.spark, self.folder):
             return numbered.empty(self.spark)
         return self.spark.read.schema(numbered.schema).parquet(self.folder)
+
+    def _path(self, batch: int) -> str:
+        return files.child(self.folder, f"batch={batch}")

@@ -1,9 +1,9 @@
 """Keep each lease's amounts due current as payments arrive.
 
 The waterfall applies to all of a line's payments together, so a batch cannot simply be subtracted.
-But it changes only the lines that it pays. Those are run through the waterfall with and without
-the batch, and the difference moves the lease's stored sums. A fleet lease that is paid in every
-batch is thus not valued whole again, and the tables that stand still are scanned but not shuffled.
+The job logs what each batch adds to the lines that it pays. Only those lines are run through the
+waterfall again, and the difference moves their lease's stored sums. So a fleet lease that is paid
+in every batch is never valued whole again.
 """
 
 from datetime import date, timedelta
@@ -14,9 +14,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from pledgebook import files
 from pledgebook.functions.money import TOTAL
-from pledgebook.functions.rules import is_cleared, is_live, paid_by
+from pledgebook.functions.rules import is_cleared, paid_by
 from pledgebook.operators.matching import lease_master
-from pledgebook.operators.narrowing import Sieve, books_of_cashflows
+from pledgebook.operators.narrowing import Sieve
 from pledgebook.scratch import materialized
 from pledgebook.sinks.batch_log import BatchLog
 from pledgebook.sinks.keyed_table import KeyedTable
@@ -24,7 +24,13 @@ from pledgebook.sources.books import Books
 from pledgebook.sources.catalogue import PAYMENTS, Table
 from pledgebook.streaming.feeds import start_job
 from pledgebook.valuation.dues import REPORTED_DUES
-from pledgebook.valuation.periods import DUE_TOTALS, due_movements, due_totals, reported_dues
+from pledgebook.valuation.periods import (
+    DUE_TOTALS,
+    due_movements,
+    line_increments,
+    opening_totals,
+    reported_dues,
+)
 
 STORED_DUES = Table(
     "amounts_due",
@@ -49,33 +55,41 @@ def start_amounts_due(
 ) -> StreamingQuery:
     """Start from the dues without any payment and apply each batch. The books stand still."""
     spark = payments.sparkSession
-    dues = _stored_dues(spark, folder)
+    unpaid = line_increments(books.replace(payments=PAYMENTS.empty(spark)), F.lit(0))
     received = BatchLog(spark, files.child(folder, "received"), PAYMENTS)
+    lines = BatchLog(spark, files.child(folder, "lines"), Table("lines", dict(unpaid.dtypes)))
+    dues = _stored_dues(spark, folder)
     if dues.last_version() < 0:
-        opening = due_totals(books.replace(payments=PAYMENTS.empty(spark)), as_of)
-        dues.write_snapshot(0, _with_reported(opening.join(lease_master(books), "lease_id")))
+        with materialized(unpaid, "unpaid-lines") as opening:
+            lines.write(0, opening.where("is_initial = 1"))
+            totals = opening_totals(opening).join(lease_master(books), "lease_id")
+            dues.write_snapshot(0, _with_reported(totals))
 
     def apply(batch: DataFrame, version: int) -> None:
+        is_new = F.col("period") == version
         received.write(version, batch.where(is_cleared() & paid_by(as_of)))
-        so_far, is_new = received.read_numbered(), F.col("batch") == version
-        touched = _touched_cashflows(books, so_far.where(is_new))
-        with materialized(touched, "touched-cashflows") as cashflows:
-            narrowed = books_of_cashflows(books.replace(payments=so_far), cashflows)
-            movements = due_movements(narrowed, is_new.cast("int")).where("period = 1")
-            dues.commit(version, _moved(dues.read(), movements))
+        so_far = books.replace(payments=received.read_numbered())
+        narrowed = _books_of_payments(so_far, received.written_in(version))
+        lines.write(version, line_increments(narrowed, F.col("batch")).where(is_new))
+
+        paid_now = Sieve(lines.written_in(version).select("line_hash"))
+        movements = due_movements(paid_now.keep(lines.read(), "line_hash")).where(is_new)
+        dues.commit(version, _moved(dues.read(), movements))
 
     return start_job(payments, folder, apply, every)
 
 
-def _touched_cashflows(books: Books, payments: DataFrame) -> DataFrame:
-    """At least the live cash flows that the payments are for, each with all its twins."""
-    live = books.cashflows.where(is_live())
+def _books_of_payments(books: Books, payments: DataFrame) -> Books:
+    """Keep the invoices that the payments name, with all their payments, cash flows and VAT."""
     named = Sieve(payments.select("invoice_id"))
-    # Invoices and cash flows have unique ids, so no step yields more rows than the one before it.
     invoices = named.keep(books.invoices, "id")
-    paid = Sieve(invoices.select("cashflow_id"), named.size).keep(live, "idtotalleasecf")
-    likeness = "xxhash64(idlease, dmonth, ddate, pmt)"
-    return Sieve(paid.selectExpr(likeness), named.size).keep(live, likeness)
+    billed = Sieve(invoices.select("cashflow_id"), at_most=named.size)
+    return books.replace(
+        payments=named.keep(books.payments, "invoice_id"),
+        invoices=invoices,
+        cashflows=billed.keep(books.cashflows, "idtotalleasecf"),
+        vat=billed.keep(books.vat, "idcf"),
+    )
 
 
 def _with_reported(leases: DataFrame) -> DataFrame:

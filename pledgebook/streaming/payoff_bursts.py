@@ -96,8 +96,8 @@ def start_payoff_bursts(
 
     def apply(batch: DataFrame, version: int) -> None:
         history.write(version, paid_slots(batch, invoices))
-        slots = history.read_numbered()
-        paying = slots.where(F.col("batch") == version).select("lease_id").distinct()
-        bursts.commit(version, find_bursts(Sieve(paying).keep(slots, "lease_id")), cleared=paying)
+        paying = history.written_in(version).select("lease_id").distinct()
+        slots = Sieve(paying).keep(history.read(), "lease_id")
+        bursts.commit(version, find_bursts(slots), cleared=paying)
 
     return start_job(payments, folder, apply, every)

@@ -13,8 +13,8 @@ from pledgebook.sources.books import Books, read_books
 from pledgebook.terms import DEFAULT_AS_OF
 from pledgebook.valuation.payments import paid_lines
 
-# The dues that count as collateral. Interest does not.
-COLLATERAL_DUES = ("ppmt_due", "vat_due", "rv_due")
+# The dues that count as collateral, each with what it is before any payment. Interest does not.
+COLLATERAL_DUES = {"ppmt_due": "ppmt", "vat_due": "vatkept", "rv_due": "rv"}
 REPORTED_DUES = (*COLLATERAL_DUES, "curr_dmd_prin")
 
 

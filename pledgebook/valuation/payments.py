@@ -105,8 +105,8 @@ def with_totals(lines: DataFrame) -> DataFrame:
     amount that is itself unknown.
     """
     totals = {
-        "total_payment": F.expr("coalesce(amount, if(without_amount > 0, 0, NULL))"),
-        "total_payment_vat": F.expr("coalesce(vat, if(without_vat > 0, 0, NULL))"),
+        "total_payment": F.expr("nvl(amount, if(is_initial = 1 AND without_amount = 0, NULL, 0))"),
+        "total_payment_vat": F.expr("nvl(vat, if(is_initial = 1 AND without_vat = 0, NULL, 0))"),
     }
     return lines.withColumns(totals).drop(*LINE_SUMS)
 

@@ -22,7 +22,6 @@ from pledgebook.valuation.payments import (
     LINE_SUMS,
     LINE_VALUES,
     TALLY,
-    paid_lines,
     sum_per_line,
     tally_payments,
     with_totals,
@@ -41,14 +40,6 @@ def reported_dues() -> list[Column]:
     return rounded_dues({due: f"if({due}_lines > 0, {due}_sum, NULL)" for due in COLLATERAL_DUES})
 
 
-def due_totals(books: Books, as_of: date) -> DataFrame:
-    """The `DUE_TOTALS` on one day, per `lease_id` with a live cash flow."""
-    sums = (f"nvl(sum({due}), 0) AS {due}_sum" for due in COLLATERAL_DUES)
-    counts = (f"count({due}) AS {due}_lines" for due in COLLATERAL_DUES)
-    lines = paid_lines(books, as_of).withColumns(remaining_dues())
-    return lines.groupBy("lease_id").agg(*map(F.expr, [*sums, *counts]))
-
-
 def period_of(cutoffs: Sequence[date]) -> Column:
     """The position of the first of the rising cutoffs by which a payment was made, if any."""
     if not cutoffs or list(cutoffs) != sorted(cutoffs):
@@ -57,28 +48,16 @@ def period_of(cutoffs: Sequence[date]) -> Column:
     return F.expr(f"CASE {' '.join(cases)} END")
 
 
-def due_movements(books: Books, period: Column) -> DataFrame:
-    """What each `period` adds to the `DUE_TOTALS` of a `lease_id`.
+def line_increments(books: Books, period: Column) -> DataFrame:
+    """What each `period` adds to the `LINE_SUMS` of a line, which also gets a `line_hash`.
 
     Args:
-        books: The source tables. Every lease id with a live cash flow gets a row for period 0.
+        books: The source tables. Every line gets a row for period 0.
         period: The period of a payment row, or null for one that never counts.
     """
     payments = cleared_payments(books).withColumn("period", period).where("period IS NOT NULL")
-    line = ["lease_id", *LINE_VALUES]
-    # With a hash in front, sorting compares one number per row instead of ten columns.
-    so_far = Window.partitionBy("line_hash", *line).orderBy("period")
-    lines = (
-        sum_per_line(books, _with_waits(tally_payments(payments, "period")), "period")
-        .withColumn("line_hash", F.xxhash64(*line))
-        .withColumns({name: F.sum(name).over(so_far) for name in LINE_SUMS})
-        .transform(with_totals)
-        .withColumns(remaining_dues())
-        .withColumns({f"{due}_before": F.lag(due).over(so_far) for due in COLLATERAL_DUES})
-    )
-    sums = (f"sum(nvl({d}, 0) - nvl({d}_before, 0)) AS {d}_sum" for d in COLLATERAL_DUES)
-    counts = (f"count({d}) - count({d}_before) AS {d}_lines" for d in COLLATERAL_DUES)
-    return lines.groupBy("lease_id", "period").agg(*map(F.expr, [*sums, *counts]))
+    increments = sum_per_line(books, _with_waits(tally_payments(payments, "period")), "period")
+    return increments.withColumn("line_hash", F.xxhash64("lease_id", *LINE_VALUES))
 
 
 def _with_waits(tallies: DataFrame) -> DataFrame:
@@ -96,6 +75,38 @@ def _with_waits(tallies: DataFrame) -> DataFrame:
     )
 
 
+def opening_totals(increments: DataFrame) -> DataFrame:
+    """The `DUE_TOTALS` per `lease_id` after period 0 of some `line_increments`."""
+    lines = with_totals(increments.where("period = 0")).withColumns(remaining_dues())
+    sums = (f"nvl(sum({due}), 0) AS {due}_sum" for due in COLLATERAL_DUES)
+    counts = (f"count({due}) AS {due}_lines" for due in COLLATERAL_DUES)
+    return lines.groupBy("lease_id").agg(*map(F.expr, [*sums, *counts]))
+
+
+def due_movements(increments: DataFrame) -> DataFrame:
+    """What each `period` of some `line_increments` adds to the `DUE_TOTALS` of a `lease_id`.
+
+    An unpaid row for period 0 may be left out if only later periods matter, except on a line of
+    initial invoices, where it counts those that still wait.
+    """
+    # With the hash in front, sorting compares one number per row instead of ten columns.
+    so_far = Window.partitionBy("line_hash", "lease_id", *LINE_VALUES).orderBy("period")
+    was_unpaid = (F.row_number().over(so_far) == 1) & (F.col("period") > 0)
+    before = {
+        f"{due}_before": F.when(was_unpaid, F.col(unpaid)).otherwise(F.lag(due).over(so_far))
+        for due, unpaid in COLLATERAL_DUES.items()
+    }
+    lines = (
+        increments.withColumns({name: F.sum(name).over(so_far) for name in LINE_SUMS})
+        .transform(with_totals)
+        .withColumns(remaining_dues())
+        .withColumns(before)
+    )
+    sums = (f"sum(nvl({d}, 0) - nvl({d}_before, 0)) AS {d}_sum" for d in COLLATERAL_DUES)
+    counts = (f"count({d}) - count({d}_before) AS {d}_lines" for d in COLLATERAL_DUES)
+    return lines.groupBy("lease_id", "period").agg(*map(F.expr, [*sums, *counts]))
+
+
 def dues_over_time(books: Books, period: Column) -> DataFrame:
     """The `REPORTED_DUES` of a `lease_id` from a `period` up to the `next_period` that moves them.
 
@@ -104,7 +115,7 @@ def dues_over_time(books: Books, period: Column) -> DataFrame:
     so_far = Window.partitionBy("lease_id").orderBy("period")
     totals = {name: F.sum(name).over(so_far) for name in DUE_TOTALS}
     return (
-        due_movements(books, period)
+        due_movements(line_increments(books, period))
         .withColumns({**totals, "next_period": F.lead("period").over(so_far)})
         .select("lease_id", "period", "next_period", *reported_dues())
     )
