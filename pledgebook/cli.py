@@ -4,7 +4,8 @@ import inspect
 import logging
 import os
 from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from datetime import date, timedelta
 from decimal import Decimal
 
@@ -16,7 +17,7 @@ from pledgebook.jobs import JOBS
 from pledgebook.plans.month_end import run_month_end
 from pledgebook.plans.snapshot import control_totals, snapshot_database, snapshot_extracts
 from pledgebook.portfolio.certificate import Facility
-from pledgebook.scratch import new_folder
+from pledgebook.scratch import temporary_folder
 from pledgebook.session import build_session
 from pledgebook.sources.books import Books, check_folder, read_books, read_checked_books
 from pledgebook.sources.catalogue import INVOICES, LEASE_CHANGES, PAYMENTS, Table
@@ -208,22 +209,29 @@ def _take_snapshot(spark: SparkSession, args: Namespace, folder: str) -> Books:
     return snapshot_database(spark, _database(args), folder)
 
 
+@contextmanager
+def _open_books(spark: SparkSession, args: Namespace) -> Iterator[Books]:
+    """Parquet tables where they lie; any other source through a snapshot that lasts for the run."""
+    if args.tables:
+        yield read_checked_books(spark, args.tables)
+        return
+    with temporary_folder(spark, "snapshot") as folder:
+        yield _take_snapshot(spark, args, folder)
+
+
 def _value(args: Namespace) -> None:
     terms = _terms(args)
     spark = build_session(f"pledgebook value {terms.as_of}")
-    if args.tables:
-        books = read_checked_books(spark, args.tables)
-    else:
-        books = _take_snapshot(spark, args, new_folder(spark, "snapshot"))
-    run_month_end(
-        books,
-        terms,
-        args.archive,
-        args.store,
-        lease_ids=args.lease,
-        preview_rows=args.preview,
-        report_parts=args.report_parts,
-    )
+    with _open_books(spark, args) as books:
+        run_month_end(
+            books,
+            terms,
+            args.archive,
+            args.store,
+            lease_ids=args.lease,
+            preview_rows=args.preview,
+            report_parts=args.report_parts,
+        )
 
 
 def _snapshot(args: Namespace) -> None:

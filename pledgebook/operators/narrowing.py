@@ -26,11 +26,11 @@ class Sieve:
         self.size = ids.count() if at_most is None else at_most
         self.narrows = self.size <= MAX_BROADCAST_IDS
 
-    def keep(self, rows: DataFrame, reference: str) -> DataFrame:
+    def keep(self, rows: DataFrame, id_of_row: str) -> DataFrame:
         """The rows where an SQL expression is one of the ids; all rows unless it `narrows`."""
         if not self.narrows:
             return rows
-        return rows.join(F.broadcast(self._ids), F.expr(f"{reference} = _wanted_id"), "left_semi")
+        return rows.join(F.broadcast(self._ids), F.expr(f"{id_of_row} = _wanted_id"), "left_semi")
 
 
 def books_under_leases(books: Books, lease_ids: DataFrame) -> Books:

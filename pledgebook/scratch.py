@@ -30,12 +30,25 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return files.child(shared_folder(spark), f"{label}-{uuid4().hex}")
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession, label: str) -> Iterator[str]:
+    """A `new_folder` that is removed at the end of the block."""
+    folder = new_folder(spark, label)
+    file_system, location = files.locate(spark, folder)
+    file_system.mkdirs(location)
+    try:
+        yield folder
+    finally:
+        file_system.delete(location, True)
+
+
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute the rows once and read them back from a new folder, kept until the application ends.
 
     This cuts their lineage, and every later step sees the same rows even if executors are lost.
     """
-    stored, folder = _store(rows, label)
+    folder = new_folder(rows.sparkSession, label)
+    stored = _store(rows, folder)
     file_system, location = files.locate(rows.sparkSession, folder)
     file_system.deleteOnExit(location)
     return stored
@@ -44,16 +57,10 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
 @contextmanager
 def materialized(rows: DataFrame, label: str) -> Iterator[DataFrame]:
     """Like `materialize`, but the new folder goes at the end of the block. Streams never end."""
-    stored, folder = _store(rows, label)
-    try:
-        yield stored
-    finally:
-        file_system, location = files.locate(rows.sparkSession, folder)
-        file_system.delete(location, True)
+    with temporary_folder(rows.sparkSession, label) as folder:
+        yield _store(rows, files.child(folder, "rows"))
 
 
-def _store(rows: DataFrame, label: str) -> tuple[DataFrame, str]:
-    """The write fails if the folder exists, so the folder returned is always one made here."""
-    folder = new_folder(rows.sparkSession, label)
+def _store(rows: DataFrame, folder: str) -> DataFrame:
     rows.write.mode("errorifexists").parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder), folder
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)

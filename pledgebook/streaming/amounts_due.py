@@ -83,6 +83,7 @@ def _books_of_payments(books: Books, payments: DataFrame) -> Books:
     """Keep the invoices that the payments name, with all their payments, cash flows and VAT."""
     named = Sieve(payments.select("invoice_id"))
     invoices = named.keep(books.invoices, "id")
+    # Invoice ids are unique, so no more invoices are named than there are payments.
     billed = Sieve(invoices.select("cashflow_id"), at_most=named.size)
     return books.replace(
         payments=named.keep(books.payments, "invoice_id"),

@@ -8,6 +8,7 @@ import pytest
 
 from pledgebook import cli
 from pledgebook.jobs import JOBS
+from pledgebook.scratch import shared_folder
 from pledgebook.sinks.lease_store import read_store
 from pledgebook.sinks.report_archive import read_archive
 from pledgebook.sources.books import read_table
@@ -60,6 +61,7 @@ def test_value_reads_extracts_named_in_a_file(spark, run, extracts, tmp_path):
     run(f"value {MONTH_END} @{places}")
     stored = read_store(spark, f"{tmp_path}/s")
     assert by_key(stored, "lease_id", "base_curr_as_of_fx_date") == {1: 6.6, 2: 116, 3: 116}
+    assert not list(Path(shared_folder(spark)).glob("snapshot-*"))
 
 
 def test_snapshot_prints_control_totals(spark, run, extracts, tmp_path, capsys):
