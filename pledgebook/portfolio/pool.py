@@ -1,5 +1,7 @@
 """The pool that the portfolio reports describe: each lease of the valuation once."""
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -33,11 +35,15 @@ def exposed_pool(books: Books, terms: ValuationTerms) -> DataFrame:
     return valued_pool(books, terms).where(F.col("exposure") > 0)
 
 
+def with_days_past_due(pool: DataFrame, books: Books, as_of: date) -> DataFrame:
+    """Add each lease's `days_past_due`, 0 if nothing is overdue."""
+    overdue = age_arrears(books, as_of).select("lease_id", "days_past_due")
+    return pool.join(overdue, "lease_id", "left").fillna({"days_past_due": 0})
+
+
 def aged_pool(books: Books, terms: ValuationTerms) -> DataFrame:
-    """The `exposed_pool` with each lease's `days_past_due`, 0 if nothing is overdue."""
-    arrears = age_arrears(eligible_books(books, terms), terms.as_of)
-    overdue = arrears.select("lease_id", "days_past_due")
-    return exposed_pool(books, terms).join(overdue, "lease_id", "left").fillna({"days_past_due": 0})
+    """The `exposed_pool` with `days_past_due`, looking only at the arrears of eligible leases."""
+    return with_days_past_due(exposed_pool(books, terms), eligible_books(books, terms), terms.as_of)
 
 
 def lessee() -> Column:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pledgebook.portfolio.pool import aged_pool
+from pledgebook.portfolio.pool import exposed_pool, with_days_past_due
 from pledgebook.servicing.delinquency import (
     HORIZON_MONTHS,
     bucket_of,
@@ -26,7 +26,7 @@ LEAST_SEVERITY = 0.1
 
 
 def expect_losses(pool: DataFrame, projection: DataFrame) -> DataFrame:
-    """Per lease of an `aged_pool`, its `stage` and its `expected_loss` in dollars, not discounted.
+    """Per lease of the pool, its `stage` and its `expected_loss` in dollars, not discounted.
 
     Stage 1 is not late and looks a year ahead. Stage 2 is late and looks as far as the projection
     reaches. Neither looks beyond the lease's life. Stage 3 is seriously late and has defaulted.
@@ -71,4 +71,6 @@ def expected_credit_loss(
     """Estimate the loss on each pledged lease from its arrears and the book's own roll rates."""
     books = read_books(spark, data_dir)
     projection = project_rolls(count_rolls(monthly_buckets(books, terms.as_of)))
-    return expect_losses(aged_pool(books, terms), projection)
+    # Arrears come from the whole books too, so that both share the shuffles of the settlement.
+    pool = with_days_past_due(exposed_pool(books, terms), books, terms.as_of)
+    return expect_losses(pool, projection)
