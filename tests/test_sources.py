@@ -162,6 +162,15 @@ def test_a_stray_id_does_not_unbalance_the_ranges(spark, database, stray):
     assert_same_rows(rows, ids)
 
 
+def test_ids_too_close_for_a_double_to_tell_apart_are_split(spark, database):
+    table = Table(f"t{uuid4().hex}", {"id": "bigint"})
+    ids = spark.range(2**62, 2**62 + 90, 3)
+    ids.toDF("ID").write.jdbc(database.url, table.name)
+    rows = read_database_table(spark, database, table)
+    assert rows.select(F.spark_partition_id()).distinct().count() == database.connections
+    assert_same_rows(rows, ids)
+
+
 def test_connection_settings_are_never_shown():
     # The address and password are made up for the test.
     database = Database("jdbc:mysql://host.invalid/books?password=hush", {"password": "hush"})
