@@ -34,11 +34,11 @@ def shuffle_width(spark: SparkSession) -> int:
 def look_up(rows: DataFrame, key: Column, table: DataFrame, into: str, salt: Column) -> DataFrame:
     """Add the row of `table` with the given key as the struct `into`, or null if there is none.
 
-    `table` has a unique string or binary `key`, the number `n_rows` of rows that ask for it, and
-    a few short fields. It is broadcast if it measures small. Otherwise each key that over a
-    thousandth of the rows ask for is spread over all tasks by a hash of `salt`.
+    `table` has a unique `key`, the number `n_rows` of rows that ask for it, and a few short
+    fields. It is broadcast if it measures small. Otherwise each key that over a thousandth of the
+    rows ask for is spread over all tasks by a hash of `salt`.
     """
-    size = F.sum(F.octet_length("key") + LOOKUP_ROW_BYTES)
+    size = F.sum(F.octet_length(F.col("key").cast("string")) + LOOKUP_ROW_BYTES)
     n_bytes, n_rows = table.agg(size, F.sum("n_rows")).first()
     entries = table.select(F.struct("*").alias(into))
     same_key = key == F.col(into)["key"]

@@ -19,8 +19,10 @@ def words_of(text: Column) -> Column:
 
 
 def document_key() -> Column:
-    """What tells documents apart even if ids repeat. As a struct it joins null with null."""
-    return F.struct(F.col("doc_id").cast("long").alias("id"), F.xxhash64("text").alias("variant"))
+    """What tells documents apart even if ids repeat. It sorts null ids last, and joins them."""
+    doc_id = F.col("doc_id").cast("long")
+    variant = F.xxhash64("text").alias("variant")
+    return F.struct(doc_id.isNull().alias("unnamed"), doc_id.alias("id"), variant)
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -49,3 +51,13 @@ def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
     rows = rows.withColumn(name, struct)
     fields = rows.schema[name].dataType.names
     return rows.withColumns({field: F.col(name)[field] for field in fields}).drop(name)
+
+
+def packed(docs: DataFrame, *inputs: str) -> DataFrame:
+    """An operator's inputs beside the whole row as one struct, where nothing can replace it."""
+    return docs.select(*inputs, F.struct("*").alias("row"))
+
+
+def unpacked(rows: DataFrame) -> DataFrame:
+    """The rows as they were before `packed`."""
+    return rows.select("row.*")
