@@ -14,6 +14,7 @@ from pledgebook.llm.arrays import GOLDEN, bounds_of, bytes_of, mix, portions, ra
 
 # Tasks work on about this much text at a time, or on one text if that is longer.
 CHUNK_BYTES = 1 << 20
+STEM_BYTES = (4, 5, 6, 7)
 
 _IS_WORD_BYTE = bytes(chr(byte) not in string.whitespace for byte in range(256))
 _IS_TERM_BYTE = bytes(byte > 127 or chr(byte).isalnum() for byte in range(256))
@@ -78,10 +79,9 @@ class Words:
         """The text that each word is in."""
         return np.repeat(np.arange(len(self.counts)), self.counts)
 
-    def hashes(self, first: int | None = None, last: int | None = None) -> np.ndarray:
-        """A 64-bit hash of each word, or of only its first or last so many bytes."""
-        starts = self.starts if last is None else np.maximum(self.starts, self.ends - last)
-        sizes = self.ends - starts if first is None else np.minimum(self.ends - starts, first)
+    def hashes(self) -> np.ndarray:
+        """A 64-bit hash of each word."""
+        starts, sizes = self.starts, self.ends - self.starts
         head = self._eights[starts] & _LOW_BYTES[np.minimum(sizes, 8)]
         hashes = mix(head + sizes.astype(np.uint64) * GOLDEN)
         longer = np.flatnonzero(sizes > 8)
@@ -95,6 +95,15 @@ class Words:
             hashes[word] = int.from_bytes(blake2b(whole, digest_size=8).digest())
         return hashes
 
+    def forms(self) -> np.ndarray:
+        """A row of hashes for the words, and one for their stems of each of `STEM_BYTES`.
+
+        A word too short to go on after a stem stands for itself in that row.
+        """
+        whole, heads, sizes = self.hashes(), self._eights[self.starts], self.ends - self.starts
+        stems = (np.where(sizes > n, mix(heads & _LOW_BYTES[n]), whole) + n for n in STEM_BYTES)
+        return np.stack([whole, *stems]).view(np.int64)
+
     def strings(self) -> pa.Array:
         """The words themselves."""
         sizes = self.ends - self.starts
