@@ -16,6 +16,8 @@ from pledgebook.session import default_settings
 MAX_BROADCAST_BYTES = 32 << 20
 LOOKUP_ROW_BYTES = 128
 MAX_HOT_KEYS = 1000
+# Shares reach tasks by a hash, so it takes several per task to load them evenly.
+SHARES_PER_TASK = 8
 
 _RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
@@ -49,7 +51,8 @@ def look_up(rows: DataFrame, key: Column, table: DataFrame, into: str, salt: Col
     hot = [row[0] for row in hot_keys.collect()]
 
     def n_shares(of: Column) -> Column:
-        return F.when(F.xxhash64(of).isin(hot), shuffle_width(rows.sparkSession)).otherwise(1)
+        many = SHARES_PER_TASK * shuffle_width(rows.sparkSession)
+        return F.when(F.xxhash64(of).isin(hot), many).otherwise(1)
 
     share = unused_name(rows, "share")
     shares = F.sequence(F.lit(0), n_shares(F.col(into)["key"]) - 1)

@@ -5,6 +5,7 @@ import zlib
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
@@ -81,7 +82,8 @@ class _PrefetchedFile:
 @contextmanager
 def open_archive(uri: str, start: int, end: int) -> Iterator[Archive]:
     """Open a file, by the address that Spark lists it under, for work mostly within a range."""
-    file_system, path = FileSystem.from_uri(re.sub("^s3[an]:", "s3:", uri))
+    address = quote(re.sub("^s3[an]:", "s3:", uri), safe="%/:@[]")
+    file_system, path = FileSystem.from_uri(address)
     with file_system.open_input_file(path) as source:
         yield Archive(_PrefetchedFile(source, start, end))
 
