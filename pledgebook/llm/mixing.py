@@ -19,6 +19,7 @@ from pledgebook.llm.domains import DomainClassifier, fit_classifier
 from pledgebook.llm.tables import read_table
 
 LANGUAGE_WEIGHTS = {"en": 0.5, "de": 0.2, "fr": 0.2, "es": 0.1}
+MAX_LABELLED = 500_000
 RIDGE = 1e-6
 
 
@@ -66,11 +67,13 @@ def draw_copies(rated: DataFrame) -> DataFrame:
     return rated.withColumn(copy, F.explode(F.array_repeat(F.lit(0), F.col("copies")))).drop(copy)
 
 
-def language_classifier(spark: SparkSession, data_dir: str) -> DomainClassifier:
-    """A classifier of languages, learnt from the documents that have been labelled."""
-    labelled = read_table(spark, data_dir, "documents").join(
-        read_table(spark, data_dir, "labels"), "doc_id", "left_semi"
-    )
+def language_classifier(
+    spark: SparkSession, data_dir: str, max_labelled: int = MAX_LABELLED
+) -> DomainClassifier:
+    """A classifier of languages, learnt from up to `max_labelled` of the documents in `labels`."""
+    ids = read_table(spark, data_dir, "labels").select("doc_id")
+    drawn = F.broadcast(ids.orderBy(F.xxhash64("doc_id")).limit(max_labelled))
+    labelled = read_table(spark, data_dir, "documents").join(drawn, "doc_id", "left_semi")
     examples = labelled.select("text", F.col("lang").alias("domain"))
     return fit_classifier(examples, list(LANGUAGE_WEIGHTS))
 
