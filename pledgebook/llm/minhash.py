@@ -1,6 +1,7 @@
 """Shingle sets and MinHash signatures of texts, and the search for similar pairs within a tile."""
 
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
 from hashlib import blake2b
@@ -64,19 +65,25 @@ class Similarity:
         distinct = changes(hashes) | changes(owners)
         return lists_of(hashes[distinct], np.bincount(owners[distinct], minlength=len(texts)))
 
-    def sketch(self, texts: pa.Array) -> pa.StructArray:
-        """Each set's size, digest and signature, whose items each hash a coordinate and value."""
-        hashes, bounds = _flat(self.shingles(texts))
+    def sketch(self, texts: pa.Array, fields: Sequence[str] = ("signature",)) -> pa.StructArray:
+        """Any of each set's `shingles`, `n_shingles`, `digest` and `signature`.
+
+        An item of the signature is a hash of a coordinate and its least value.
+        """
+        shingles = self.shingles(texts)
+        hashes, bounds = _flat(shingles)
         hashes, sizes = hashes.view(np.uint64), np.diff(bounds)
         seeds = mix(np.arange(1, self.coordinates + 1, dtype=np.uint64)) | 1
         least = [np.minimum.reduceat(hashes * seed, bounds[:-1][sizes > 0]) for seed in seeds]
         signatures = mix(np.stack(least, axis=1) + seeds).view(np.int64)
         digests = [blake2b(hashes[a:b], digest_size=16).digest() for a, b in pairwise(bounds)]
-        return structs_of(
-            n_shingles=sizes,
-            digest=pa.array(digests, pa.binary()),
-            signature=lists_of(signatures.ravel(), (sizes > 0) * self.coordinates),
-        )
+        parts = {
+            "shingles": shingles,
+            "n_shingles": sizes,
+            "digest": pa.array(digests, pa.binary()),
+            "signature": lists_of(signatures.ravel(), (sizes > 0) * self.coordinates),
+        }
+        return structs_of(**{field: parts[field] for field in fields})
 
     def link_tile(self, tile: pa.Table) -> pa.Table:
         """Links that connect the labels of all near copies between a tile's two sides.

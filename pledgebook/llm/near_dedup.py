@@ -16,11 +16,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pledgebook.llm.cluster import look_up, ship_package, store
-from pledgebook.llm.columns import document_key, unused_name
+from pledgebook.llm.columns import document_key, unused_name, with_fields
 from pledgebook.llm.components import connected_components
 from pledgebook.llm.minhash import Similarity
 from pledgebook.llm.tables import read_table
 from pledgebook.llm.words import in_chunks
+from pledgebook.scratch import materialized
 from pledgebook.session import spread
 
 # A side of a tile holds about this many shingles. A node counts as some more than it has.
@@ -29,6 +30,13 @@ NODE_OVERHEAD = 500
 
 STRICT = Similarity(shingle_words=3, min_percent=85)
 
+_SKETCH = {
+    "n_shingles": "long",
+    "digest": "binary",
+    "signature": "array<long>",
+    "shingles": "array<long>",
+}
+
 
 def near_duplicate_groups(
     docs: DataFrame, similarity: Similarity = Similarity(), block_shingles: int = BLOCK_SHINGLES
@@ -41,18 +49,8 @@ def near_duplicate_groups(
     rows with equal id and text get one answer. No rows give no rows.
     """
     ship_package(docs.sparkSession)
-
-    @F.arrow_udf("n_shingles long, digest binary, signature array<long>")
-    def sketch(texts: pa.Array) -> pa.Array:
-        return in_chunks(similarity.sketch, texts)
-
     texts = docs.select(document_key().alias("key"), "text")
-    sketched = texts.select("key", sketch("text").alias("sketch"))
-    sketches = store(sketched.select("key", "sketch.*"), "sketches")
-    nodes = sketches.where(F.col("n_shingles") > 0).groupBy("digest", "n_shingles")
-    nodes = nodes.agg(F.min("key").alias("key"), F.first("signature").alias("signature"))
-    nodes = store(nodes.withColumn("node", F.monotonically_increasing_id()), "distinct-sets")
-
+    sets, nodes = _sketch(texts, similarity)
     members = _with_sets(_with_hubs(_prefixes(nodes, similarity)), nodes, texts, similarity)
     pooled = _held_against_hubs(members, similarity)
     to_hubs = pooled.where(F.col("pool.linked") & (F.col("node") != F.col("pool.hub")))
@@ -64,7 +62,7 @@ def near_duplicate_groups(
     firsts = store(rooted.groupBy("root").agg(F.min("key").alias("first")), "first-documents")
     first = F.coalesce("first", "key")
     first_by_set = rooted.select("root", "digest").join(firsts, "root")
-    return sketches.join(first_by_set, "digest", "left").select(
+    return sets.join(first_by_set, "digest", "left").select(
         F.col("key.id").alias("doc_id"),
         "n_shingles",
         first["id"].alias("component_id"),
@@ -86,6 +84,27 @@ def minhash_near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicate_groups(read_table(spark, data_dir, "documents"), STRICT).drop("key")
 
 
+def _sketched(similarity: Similarity, *fields: str) -> Column:
+    @F.arrow_udf(", ".join(f"{field} {_SKETCH[field]}" for field in fields))
+    def sketch(texts: pa.Array) -> pa.Array:
+        return in_chunks(lambda chunk: similarity.sketch(chunk, fields), texts)
+
+    return sketch("text")
+
+
+def _sketch(texts: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame]:
+    """The set of each text, and a numbered node with a signature for each distinct set."""
+    sketched = with_fields(texts, _sketched(similarity, "n_shingles", "digest", "signature"))
+    with materialized(sketched.drop("text"), "sketches") as sketches:
+        nodes = (
+            sketches.where(F.col("n_shingles") > 0)
+            .groupBy("digest")
+            .agg(F.min("key").alias("key"), F.first("signature").alias("signature"))
+            .withColumn("node", F.monotonically_increasing_id())
+        )
+        return store(sketches.drop("signature"), "sets"), store(nodes, "distinct-sets")
+
+
 def _prefixes(nodes: DataFrame, similarity: Similarity) -> DataFrame:
     """The items of each node's prefix that others have too, and how `typical` the node is."""
     postings = nodes.select("node", F.explode("signature").alias("item"))
@@ -109,36 +128,40 @@ def _with_hubs(prefixes: DataFrame) -> DataFrame:
     lists = store(lists.where(F.col("n_rows") > 1), "prefix-lists")
     posted = look_up(postings, F.col("item"), lists, "list", F.col("node"))
     met = posted.where(F.col("list").isNotNull()).groupBy("node")
-    return met.agg(F.collect_list("item").alias("prefix"), F.max("list.best")["node"].alias("hub"))
+    hub = F.max("list.best")["node"].alias("hub")
+    members = store(met.agg(F.collect_list("item").alias("prefix"), hub), "hubs")
+    hubs = members.select(F.col("hub").alias("node"), F.lit(True).alias("is_hub")).distinct()
+    return members.join(hubs, "node", "left")
 
 
 def _with_sets(
     members: DataFrame, nodes: DataFrame, texts: DataFrame, similarity: Similarity
 ) -> DataFrame:
-    @F.arrow_udf("array<long>")
-    def shingles(texts: pa.Array) -> pa.Array:
-        return in_chunks(similarity.shingles, texts)
-
-    found = members.join(nodes, "node").join(texts.dropDuplicates(["key"]), "key")
-    columns = "node", "hub", "prefix", "signature", "n_shingles"
-    return store(found.select(*columns, shingles("text").alias("shingles")), "candidate-sets")
+    keyed = members.join(nodes.select("node", "key"), "node")
+    found = keyed.join(texts.dropDuplicates(["key"]), "key")
+    sets = with_fields(found, _sketched(similarity, "n_shingles", "signature", "shingles"))
+    return store(sets.drop("key", "text"), "candidate-sets")
 
 
 def _held_against_hubs(members: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each member's `pool`: its hub, and whether it is a near copy of it."""
-    hubs = members.select(
-        F.col("node").alias("hub"), F.struct("signature", "n_shingles", "shingles").alias("theirs")
-    )
+    """Each member's `pool`: its hub, and whether it is a near copy of it.
+
+    Both sides of the join come straight from a table, so adaptive execution can split a hot hub.
+    """
+    theirs = F.struct("signature", "n_shingles", "shingles").alias("theirs")
+    hubs = members.where("is_hub").select(F.col("node").alias("hub"), theirs)
 
     def shared(column: str) -> Column:
         return F.size(F.array_intersect(column, f"theirs.{column}")).cast("long")
 
-    linked = (F.col("node") == F.col("hub")) | (
-        (shared("signature") >= similarity.min_matches)
-        & similarity.holds(shared("shingles"), F.col("n_shingles"), F.col("theirs.n_shingles"))
+    linked = (shared("signature") >= similarity.min_matches) & similarity.holds(
+        shared("shingles"), F.col("n_shingles"), F.col("theirs.n_shingles")
     )
-    pool = F.struct("hub", linked.alias("linked")).alias("pool")
-    return store(members.join(hubs, "hub").select("node", "prefix", "n_shingles", pool), "pools")
+    leads = F.col("node") == F.col("hub")
+    followers = members.where(~leads).join(hubs, "hub").withColumn("linked", linked).drop("theirs")
+    judged = followers.unionByName(members.where(leads).withColumn("linked", F.lit(True)))
+    pool = F.struct("hub", "linked").alias("pool")
+    return store(judged.select("node", "prefix", "n_shingles", pool), "pools")
 
 
 def _tile_links(
