@@ -1,6 +1,7 @@
 """Paths and folders, on whichever file system the cluster's Hadoop settings name."""
 
 from fnmatch import fnmatch
+from urllib.parse import quote, unquote
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -61,3 +62,24 @@ def require_only(spark: SparkSession, folder: str, pattern: str) -> None:
         name = entries.next().getPath().getName()
         if not name.startswith(("_", ".")) and not fnmatch(name, pattern):
             raise ValueError(f"will not replace {folder}: {name} in it is not this job's output")
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a file or folder, if there is one, to a path that is still free."""
+    file_system, old = locate(spark, source)
+    _, new = locate(spark, target)
+    if not file_system.exists(old):
+        return
+    file_system.mkdirs(new.getParent())
+    if file_system.exists(new) or not file_system.rename(old, new):
+        raise OSError(f"could not move {source} to {target}")
+
+
+def pinned(spark: SparkSession, folder: str, setting: str, value: str) -> str:
+    """The value that a setting had when it was first given for the folder, kept in a file name."""
+    prefix = f"_{setting}_"
+    for name in names_in(spark, folder):
+        if name.startswith(prefix):
+            return unquote(name.removeprefix(prefix))
+    touch(spark, child(folder, prefix + quote(value, safe="")))
+    return value

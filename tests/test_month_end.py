@@ -6,15 +6,18 @@ from datetime import date
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
+from pledgebook import files
+from pledgebook.plans.backfill import valuation_requested_runs
 from pledgebook.plans.month_end import run_month_end, valuation_job
-from pledgebook.sinks import report_archive
-from pledgebook.sinks.lease_store import read_store
+from pledgebook.plans.resume import valuation_resume
+from pledgebook.sinks.lease_store import read_store, replace_leases, replace_store
 from pledgebook.sinks.report_archive import read_archive
 from pledgebook.sources.catalogue import PAYMENTS, SchemaError, Table
 from pledgebook.terms import DEFAULT_TERMS
 from pledgebook.valuation.report import REPORT
-from tests.building import lease, metric, valued, write_rows
+from tests.building import lease, metric, request, valued, write_rows
 from tests.comparing import assert_same_rows, by_key, rows_of
 from tests.odd_books import AWKWARD_TEXTS
 
@@ -121,8 +124,41 @@ def test_a_folder_with_other_content_is_not_replaced(spark, folder_of, tmp_path)
     assert [path.name for path in tmp_path.rglob("*")] == ["store", "minutes.txt"]
 
 
-def test_a_report_too_large_for_one_task_is_split(spark, folder_of, tmp_path, monkeypatch):
-    monkeypatch.setattr(report_archive, "MAX_ROWS_PER_FILE", 3)
-    valuation_job(spark, folder_of(**valued(*map(lease, range(5)))), str(tmp_path))
-    assert len(list(tmp_path.glob("reports/2023-11/*.csv"))) == 2
-    assert read_archive(spark, str(tmp_path / "reports")).count() == 5
+@pytest.mark.parametrize("job", [valuation_job, valuation_resume, valuation_requested_runs])
+@pytest.mark.usefixtures("like_a_cluster")
+def test_the_report_is_one_file(spark, folder_of, tmp_path, job):
+    job(spark, folder_of(**valued(*map(lease, range(30))), requests=[request()]), str(tmp_path))
+    assert len(report_lines(tmp_path)) == 30
+
+
+def test_each_lease_is_one_file(spark, folder_of, tmp_path):
+    tables = valued(lease(1), lease(2)) | {"metrics": [metric(1), metric(2)] * 9}
+    assert valuation_job(spark, folder_of(**tables), str(tmp_path)).count() == 18
+    assert len(list(tmp_path.glob("store/*/*/*.parquet"))) == 2
+
+
+def test_a_rerun_of_some_leases_does_not_list_the_store(spark, folder_of, tmp_path, monkeypatch):
+    data_dir = folder_of(**valued(*map(lease, (1, 2, 3))))
+    valuation_job(spark, data_dir, str(tmp_path))
+    for listing in ("require_only", "names_in"):
+        monkeypatch.setattr(files, listing, lambda *_: pytest.fail("the store was listed"))
+    rerun = valuation_job(spark, data_dir, str(tmp_path), lease_ids=[1, 2])
+    assert {Path(part).parts[-3] for part in rerun.inputFiles()} == {"lease_id=1", "lease_id=2"}
+
+
+def test_a_failed_write_leaves_the_store_as_it_was(spark, folder_of, tmp_path):
+    stored = valuation_job(spark, folder_of(**valued(lease(1), lease(2))), str(tmp_path))
+    before, store = rows_of(stored), str(tmp_path / "store")
+    failing = stored.withColumn("funder", F.expr("if(lease_id = 2, raise_error('lost'), 'South')"))
+    with pytest.raises(Exception, match="lost"):
+        replace_store(failing, store)
+    with pytest.raises(Exception, match="lost"):
+        replace_leases(failing, store, [1, 2])
+    assert rows_of(read_store(spark, store)) == before
+
+
+def test_an_interrupted_month_is_not_passed_over(spark, folder_of, tmp_path):
+    valuation_job(spark, folder_of(**valued(lease())), str(tmp_path))
+    (tmp_path / "reports" / "2023-10" / "_temporary").mkdir(parents=True)
+    with pytest.raises(ValueError, match="unfinished reports for 2023-10"):
+        read_archive(spark, str(tmp_path / "reports"))
