@@ -1,10 +1,10 @@
-"""Drop the rows that a job does not need at the scan, before they are shuffled.
+"""Drop the rows that a job does not need, at the scan where that is possible."""
 
-Narrowing saves work and never changes what a job computes for the rows that it asks about. It
-broadcasts a set of ids, so it counts them first, and with too many it leaves the tables whole.
-"""
+from collections.abc import Sequence
+from functools import cached_property
+from itertools import pairwise
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pledgebook.sources.books import Books
@@ -12,34 +12,78 @@ from pledgebook.sources.books import Books
 # Ids are 8 bytes wide, so a hash table of this many takes some tens of megabytes.
 MAX_BROADCAST_IDS = 1_000_000
 
+# To tell a scan where to look, ids are summed up by zones, and zones merged into ranges.
+ZONE_BITS = 10
+MAX_ZONES = 10_000
+MAX_RANGES = 64
+
 
 class Sieve:
-    """Lets through at least the rows that refer to some ids.
+    """Picks the rows that refer to a column of ids. Their number decides only how it joins."""
 
-    Args:
-        ids: A single column of ids.
-        at_most: A proven bound on the number of ids, which saves counting them.
-    """
+    def __init__(self, ids: DataFrame):
+        self._ids = ids.toDF("_wanted_id").where("_wanted_id IS NOT NULL")
+        self._size: int | None = None
 
-    def __init__(self, ids: DataFrame, at_most: int | None = None):
-        self._ids = ids.toDF("_wanted_id")
-        self.size = ids.count() if at_most is None else at_most
-        self.narrows = self.size <= MAX_BROADCAST_IDS
+    @property
+    def is_small(self) -> bool:
+        """Whether the ids are few enough to broadcast."""
+        if self._size is None:
+            self._size = self._ids.count()
+        return self._size <= MAX_BROADCAST_IDS
 
     def keep(self, rows: DataFrame, id_of_row: str) -> DataFrame:
-        """The rows where an SQL expression is one of the ids; all rows unless it `narrows`."""
-        if not self.narrows:
-            return rows
-        return rows.join(F.broadcast(self._ids), F.expr(f"{id_of_row} = _wanted_id"), "left_semi")
+        """Exactly the rows where an SQL expression is one of the ids."""
+        if self.is_small:
+            return rows.join(F.broadcast(self._ids), F.expr(f"{id_of_row} = _wanted_id"), "semi")
+        # A null-safe join shares no shuffle with the `distinct`, so a hot id can be split.
+        return rows.join(self._ids.distinct(), F.expr(f"{id_of_row} <=> _wanted_id"), "semi")
+
+    def thin(self, rows: DataFrame, id_of_row: str) -> DataFrame:
+        """Like `keep`, for rows that a later join drops anyway: it is never worth a shuffle."""
+        return self.keep(rows, id_of_row) if self.is_small else rows
+
+    def seek(self, rows: DataFrame, column: str) -> DataFrame:
+        """Like `keep`, for a table that is `clustered` by the column."""
+        return self.keep(rows.where(self.near(column)), column)
+
+    def near(self, column: str) -> Column:
+        """A condition that every id meets, by which a scan skips the pages that hold none."""
+        if self._ranges is None:
+            return F.lit(True)
+        spans = (f"({column} >= {low}L AND {column} <= {high}L)" for low, high in self._ranges)
+        return F.expr(" OR ".join(spans) or "false")
+
+    @cached_property
+    def _ranges(self) -> list[tuple[int, int]] | None:
+        """None if the ids are so scattered that hardly a page could be skipped."""
+        ids = F.col("_wanted_id")
+        summary = F.min(ids).alias("low"), F.max(ids).alias("high"), F.count("*").alias("held")
+        by_zone = self._ids.groupBy(F.shiftright(ids, ZONE_BITS)).agg(*summary)
+        zones = by_zone.orderBy("low").take(MAX_ZONES + 1)
+        if len(zones) > MAX_ZONES:
+            return None
+        self._size = sum(zone.held for zone in zones)
+        return _bridged([(zone.low, zone.high) for zone in zones])
+
+
+def _bridged(spans: Sequence[tuple[int, int]]) -> list[tuple[int, int]]:
+    """Sorted spans merged into at most `MAX_RANGES`, leaving only the widest gaps open."""
+    if not spans:
+        return []
+    gaps = {at: spans[at][0] - spans[at - 1][1] for at in range(1, len(spans))}
+    widest = sorted(gaps, key=gaps.get, reverse=True)[: MAX_RANGES - 1]
+    edges = [0, *sorted(at for at in widest if gaps[at] >> ZONE_BITS), len(spans)]
+    return [(spans[first][0], spans[after - 1][1]) for first, after in pairwise(edges)]
 
 
 def books_under_leases(books: Books, lease_ids: DataFrame) -> Books:
-    """Keep the cash flows, VAT rows and invoices that are booked under some leases."""
+    """Keep at least the cash flows, VAT rows and invoices that are booked under some leases."""
     sieve = Sieve(lease_ids)
     return books.replace(
-        cashflows=sieve.keep(books.cashflows, "idlease"),
-        vat=sieve.keep(books.vat, "idlease"),
-        invoices=sieve.keep(books.invoices, "lease_id"),
+        cashflows=sieve.thin(books.cashflows, "idlease"),
+        vat=sieve.thin(books.vat, "idlease"),
+        invoices=sieve.thin(books.invoices, "lease_id"),
     )
 
 
@@ -50,12 +94,10 @@ def books_of_leases(books: Books, lease_ids: DataFrame) -> Books:
 
 def books_of_cashflows(books: Books, cashflows: DataFrame) -> Books:
     """Keep just some cash flows, with their VAT rows under any lease, invoices and payments."""
-    books = books.replace(cashflows=cashflows)
     sieve = Sieve(cashflows.select("idtotalleasecf"))
-    if not sieve.narrows:
-        return books
     invoices = sieve.keep(books.invoices, "cashflow_id")
     return books.replace(
+        cashflows=cashflows,
         vat=sieve.keep(books.vat, "idcf"),
         invoices=invoices,
         payments=Sieve(invoices.select("id")).keep(books.payments, "invoice_id"),

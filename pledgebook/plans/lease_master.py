@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pledgebook.operators.changes import deciding_changes, is_delete
+from pledgebook.operators.narrowing import Sieve
 from pledgebook.scratch import new_folder
 from pledgebook.sinks.keyed_table import KeyedTable
 from pledgebook.sources.books import read_table
@@ -25,13 +26,19 @@ def open_master(leases: DataFrame, folder: str) -> KeyedTable:
     return master
 
 
+def stored_rows_of(master: KeyedTable, leases: DataFrame, before: int | None = None) -> DataFrame:
+    """What the master holds for some leases, without reading its other pages."""
+    named = Sieve(leases.select(LEASES.id_column))
+    return named.keep(master.read(before, named.near(LEASES.id_column)), LEASES.id_column)
+
+
 def merge_changes(master: KeyedTable, changes: DataFrame, version: int | None = None) -> None:
     """Commit those changes of a batch that are newer than what the master holds.
 
     Repeats, replays, the order of arrival and the cut into batches make no difference.
     """
     position = F.struct("changed_at", "change_id")
-    stored = master.read().where("change_id IS NOT NULL")
+    stored = stored_rows_of(master, changes).where("change_id IS NOT NULL")
     newer = (
         deciding_changes(changes)
         .join(stored.select(LEASES.id_column, position.alias("stored")), LEASES.id_column, "left")

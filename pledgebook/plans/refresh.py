@@ -1,13 +1,15 @@
 """Bring a stored valuation up to date after changes to the lease master."""
 
+from dataclasses import replace
+from datetime import date, datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pledgebook import files
 from pledgebook.operators.changes import deciding_changes, standing_leases
 from pledgebook.operators.narrowing import books_of_leases
-from pledgebook.scratch import materialize
-from pledgebook.scratch import new_folder
+from pledgebook.scratch import materialize, new_folder
 from pledgebook.sinks.keyed_table import KeyedTable
 from pledgebook.sources.books import Books, read_checked_books, read_table
 from pledgebook.sources.catalogue import LEASE_CHANGES, Table
@@ -17,17 +19,22 @@ from pledgebook.valuation.report import REPORT, value_books
 REFRESHED_REPORT = Table("refreshed_valuation", {**REPORT.columns, "refreshed": "boolean"})
 
 
-def open_valuation(
-    spark: SparkSession, books: Books, terms: ValuationTerms, folder: str
-) -> KeyedTable:
-    """Open the stored valuation, which starts with a full run if the folder is new.
+def stored_terms(spark: SparkSession, folder: str, terms: ValuationTerms) -> ValuationTerms:
+    """The terms with the clock of the folder's first run, so that all its rows age alike.
 
-    A store is tied to the terms of that run, so that a refresh cannot mix dates or rates.
+    Terms that differ from that run's in anything else are refused.
     """
-    marker = f"_terms_{terms.fingerprint}"
-    if any(name.startswith("_terms_") and name != marker for name in files.names_in(spark, folder)):
+    if files.pinned(spark, folder, "terms", terms.fingerprint) != terms.fingerprint:
         raise ValueError(f"{folder} holds a valuation under other terms")
-    files.touch(spark, files.child(folder, marker))
+    clock = files.pinned(spark, folder, "clock", terms.clock.isoformat())
+    return replace(terms, clock=(datetime if "T" in clock else date).fromisoformat(clock))
+
+
+def open_valuation(
+    spark: SparkSession, books: Books, terms: ValuationTerms, folder: str
+) -> KeyedTable:
+    """Open the stored valuation, which starts with a full run if the folder is new."""
+    terms = stored_terms(spark, folder, terms)
     store = KeyedTable(spark, folder, REFRESHED_REPORT, ["lease_id"])
     if store.last_version() < 0:
         store.write_snapshot(0, value_books(books, terms).withColumn("refreshed", F.lit(False)))
@@ -42,6 +49,7 @@ def refresh_valuation(
     A lease that was deleted or is no longer eligible leaves no row. For each lease that it names,
     `changes` must include the latest change.
     """
+    terms = stored_terms(store.spark, store.folder, terms)
     deciding = materialize(deciding_changes(changes), "deciding-changes")
     changed_ids = deciding.selectExpr("idleaseparameters AS lease_id")
     changed_books = books_of_leases(books, changed_ids).replace(leases=standing_leases(deciding))

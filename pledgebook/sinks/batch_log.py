@@ -1,24 +1,46 @@
 """A Parquet table that only grows, by one `batch=…` folder for each batch of a stream."""
 
+import re
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pledgebook import files
+from pledgebook.sinks.clustered import write_clustered, write_sorted
 from pledgebook.sources.catalogue import Table
 
+_BATCH_NAME = re.compile("batch=([0-9]+)")
+_MERGED_NAME = re.compile("_merged-([0-9]+)-([0-9]+)")
+
 
 @dataclass(frozen=True)
 class BatchLog:
-    """A batch that is replayed replaces its own folder, so no row is stored twice."""
+    """A batch that is replayed replaces its own folder, so no row is stored twice.
+
+    Attributes:
+        sorted_by: The columns by which rows are looked up; by default the first.
+        merge_every: So many batches are merged into one folder, and so many of those again. A
+            reader therefore opens a number of folders that is logarithmic in the batches.
+    """
 
     spark: SparkSession
     folder: str
     table: Table
+    sorted_by: tuple[str, ...] = ()
+    merge_every: int = 10
 
     def write(self, batch: int, rows: DataFrame) -> None:
-        """Store the rows of one batch."""
-        files.replacing(self.table.cast(rows)).parquet(self._path(batch))
+        """Store the rows of one batch. Earlier batches must not be written again after it."""
+        keys = self.sorted_by or [self.table.id_column]
+        write_sorted(self.table.cast(rows), self._path(batch), keys)
+        span = 1
+        while batch and batch % (span * self.merge_every) == 0:
+            span *= self.merge_every
+        merged = self._merged_path(range(batch - span, batch))
+        if span > 1 and not files.is_complete(self.spark, merged):
+            earlier = self.read_numbered().where(F.col("batch").between(batch - span, batch - 1))
+            write_clustered(earlier, merged, keys)
 
     def read(self) -> DataFrame:
         """The rows of all batches."""
@@ -29,11 +51,29 @@ class BatchLog:
         return self.spark.read.schema(self.table.schema).parquet(self._path(batch))
 
     def read_numbered(self) -> DataFrame:
-        """All rows with their `batch`. A filter on that column skips the other folders."""
-        numbered = Table(self.table.name, {**self.table.columns, "batch": "bigint"})
-        if not files.exists(self.spark, self.folder):
-            return numbered.empty(self.spark)
-        return self.spark.read.schema(numbered.schema).parquet(self.folder)
+        """All rows with their `batch`."""
+        names = files.names_in(self.spark, self.folder)
+        merges = self._widest_merges(names)
+        batches = (int(found[1]) for found in map(_BATCH_NAME.fullmatch, names) if found)
+        unmerged = [self._path(n) for n in batches if not any(n in merge for merge in merges)]
+        schema = f"{self.table.schema}, batch bigint"
+        rows = self.spark.read.schema(schema).parquet(*map(self._merged_path, merges))
+        if not unmerged:
+            return rows
+        recent = self.spark.read.schema(schema).option("basePath", self.folder).parquet(*unmerged)
+        return rows.unionByName(recent) if merges else recent
+
+    def _widest_merges(self, names: list[str]) -> list[range]:
+        found = filter(None, map(_MERGED_NAME.fullmatch, names))
+        merges = []
+        for span in sorted((range(*map(int, m.groups())) for m in found), key=len, reverse=True):
+            is_covered = any(span.start in wider for wider in merges)
+            if not is_covered and files.is_complete(self.spark, self._merged_path(span)):
+                merges.append(span)
+        return merges
+
+    def _merged_path(self, span: range) -> str:
+        return files.child(self.folder, f"_merged-{span.start}-{span.stop}", "rows")
 
     def _path(self, batch: int) -> str:
         return files.child(self.folder, f"batch={batch}")

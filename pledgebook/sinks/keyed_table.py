@@ -10,11 +10,12 @@ import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pledgebook import files
 from pledgebook.operators.joins import lookup
+from pledgebook.sinks.clustered import write_clustered, write_sorted
 from pledgebook.sources.catalogue import Table
 
 _COMMIT_NAME = re.compile(r"([0-9]{10})\.(snapshot|changes)")
@@ -41,19 +42,22 @@ class KeyedTable:
         commits = self._current_commits()
         return commits[0][0] if commits else -1
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The current rows, or the rows as they were before a version was committed."""
+    def read(self, before: int | None = None, where: Column | str = "true") -> DataFrame:
+        """The current rows, or the rows as they were before a version was committed.
+
+        `where` is a condition on the keys. It reaches every scan, and files are sorted by key.
+        """
         commits = self._current_commits(before)
         snapshots = [self._path(*commit) for commit in commits if commit[1] == "snapshot"]
         versions = [version for version, kind in commits if kind == "changes"]
         if snapshots:
-            rows = self.spark.read.schema(self.table.schema).parquet(*snapshots)
+            rows = self.spark.read.schema(self.table.schema).parquet(*snapshots).where(where)
         else:
             rows = self.table.empty(self.spark)
         if not versions:
             return rows
 
-        changes = self._read_changes(versions)
+        changes = self._read_changes(versions).where(where)
         last = changes.groupBy(*self.keys).agg(F.max("_version").alias("_version"))
         if len(versions) > 1:
             changes = lookup(changes, last, [*self.keys, "_version"], "left_semi")
@@ -67,7 +71,7 @@ class KeyedTable:
     def write_snapshot(self, version: int, rows: DataFrame) -> None:
         """Commit a whole new state, unless that version or a later one is already there."""
         if version > self.last_version():
-            self._write(self.table.cast(rows), version, "snapshot")
+            write_clustered(self.table.cast(rows), self._path(version, "snapshot"), self.keys)
 
     def commit(self, version: int, rows: DataFrame, cleared: DataFrame | None = None) -> None:
         """Replace all that is stored under the keys of `rows` and of `cleared` by `rows`.
@@ -81,9 +85,10 @@ class KeyedTable:
         if cleared is not None:
             markers = cleared.selectExpr(*self.keys, "true AS _cleared")
             changes = changes.unionByName(markers, allowMissingColumns=True)
-        self._write(changes.withColumn("_version", F.lit(version).cast("long")), version, "changes")
+        changes = changes.withColumn("_version", F.lit(version).cast("long"))
+        write_sorted(changes, self._path(version, "changes"), self.keys)
         if sum(kind == "changes" for _, kind in commits) + 1 >= self.snapshot_every:
-            self._write(self.read(), version, "snapshot")
+            write_clustered(self.read(), self._path(version, "snapshot"), self.keys)
 
     def _current_commits(self, before: int | None = None) -> list[tuple[int, str]]:
         """Version and kind of the complete commits, from the newest back to the last snapshot."""
@@ -102,8 +107,5 @@ class KeyedTable:
         reader = self.spark.read.schema(f"{self.table.schema}, _cleared boolean, _version bigint")
         return reader.parquet(*(self._path(version, "changes") for version in versions))
 
-    def _write(self, rows: DataFrame, version: int, kind: str) -> None:
-        files.replacing(rows).parquet(self._path(version, kind))
-
     def _path(self, version: int, kind: str) -> str:
         return files.child(self.folder, f"{version:010d}.{kind}")

@@ -3,7 +3,8 @@
 The waterfall applies to all of a line's payments together, so a batch cannot simply be subtracted.
 The job logs what each batch adds to the lines that it pays. Only those lines are run through the
 waterfall again, and the difference moves their lease's stored sums. So a fleet lease that is paid
-in every batch is never valued whole again.
+in every batch is never valued whole again. The books and the logs are stored in the order of the
+ids by which a batch looks into them, so a small batch reads only a few of their pages.
 """
 
 from datetime import date, timedelta
@@ -18,7 +19,9 @@ from pledgebook.functions.rules import is_cleared, paid_by
 from pledgebook.operators.matching import lease_master
 from pledgebook.operators.narrowing import Sieve
 from pledgebook.scratch import materialized
+from pledgebook.session import run_concurrently
 from pledgebook.sinks.batch_log import BatchLog
+from pledgebook.sinks.clustered import clustered
 from pledgebook.sinks.keyed_table import KeyedTable
 from pledgebook.sources.books import Books
 from pledgebook.sources.catalogue import PAYMENTS, Table
@@ -38,6 +41,7 @@ STORED_DUES = Table(
     | dict.fromkeys(REPORTED_DUES, TOTAL)
     | DUE_TOTALS,
 )
+SOUGHT_BY = {"invoices": "id", "cashflows": "idtotalleasecf", "vat": "idcf"}
 
 
 def _stored_dues(spark: SparkSession, folder: str) -> KeyedTable:
@@ -53,11 +57,18 @@ def read_amounts_due(spark: SparkSession, folder: str) -> DataFrame:
 def start_amounts_due(
     payments: DataFrame, books: Books, as_of: date, folder: str, every: timedelta | None = None
 ) -> StreamingQuery:
-    """Start from the dues without any payment and apply each batch. The books stand still."""
+    """Start from the dues without any payment and apply each batch.
+
+    A folder keeps the books of its first start, and refuses another `as_of`.
+    """
     spark = payments.sparkSession
+    if (stored_date := files.pinned(spark, folder, "as_of", str(as_of))) != str(as_of):
+        raise ValueError(f"{folder} holds the amounts due as of {stored_date}, not {as_of}")
+    standing = _clustered_books(books, files.child(folder, "books"))
     unpaid = line_increments(books.replace(payments=PAYMENTS.empty(spark)), F.lit(0))
     received = BatchLog(spark, files.child(folder, "received"), PAYMENTS)
-    lines = BatchLog(spark, files.child(folder, "lines"), Table("lines", dict(unpaid.dtypes)))
+    line_table = Table("lines", dict(unpaid.dtypes))
+    lines = BatchLog(spark, files.child(folder, "lines"), line_table, ("lease_id", "line_hash"))
     dues = _stored_dues(spark, folder)
     if dues.last_version() < 0:
         with materialized(unpaid, "unpaid-lines") as opening:
@@ -68,28 +79,39 @@ def start_amounts_due(
     def apply(batch: DataFrame, version: int) -> None:
         is_new = F.col("period") == version
         received.write(version, batch.where(is_cleared() & paid_by(as_of)))
-        so_far = books.replace(payments=received.read_numbered())
+        so_far = standing.replace(payments=received.read_numbered())
         narrowed = _books_of_payments(so_far, received.written_in(version))
         lines.write(version, line_increments(narrowed, F.col("batch")).where(is_new))
 
-        paid_now = Sieve(lines.written_in(version).select("line_hash"))
-        movements = due_movements(paid_now.keep(lines.read(), "line_hash")).where(is_new)
-        dues.commit(version, _moved(dues.read(), movements))
+        paid_now = lines.written_in(version)
+        of_paid_leases = Sieve(paid_now.select("lease_id")).near("lease_id")
+        logged = Sieve(paid_now.select("line_hash")).seek(lines.read(), "line_hash")
+        movements = due_movements(logged.where(of_paid_leases)).where(is_new)
+        dues.commit(version, _moved(dues.read(where=of_paid_leases), movements))
 
     return start_job(payments, folder, apply, every)
 
 
+def _clustered_books(books: Books, folder: str) -> Books:
+    copies = {}
+
+    def copy(name: str) -> None:
+        copies[name] = clustered(getattr(books, name), files.child(folder, name), SOUGHT_BY[name])
+
+    run_concurrently(books.leases.sparkSession, copy, SOUGHT_BY)
+    return books.replace(**copies)
+
+
 def _books_of_payments(books: Books, payments: DataFrame) -> Books:
     """Keep the invoices that the payments name, with all their payments, cash flows and VAT."""
     named = Sieve(payments.select("invoice_id"))
-    invoices = named.keep(books.invoices, "id")
-    # Invoice ids are unique, so no more invoices are named than there are payments.
-    billed = Sieve(invoices.select("cashflow_id"), at_most=named.size)
+    invoices = named.seek(books.invoices, "id")
+    billed = Sieve(invoices.select("cashflow_id"))
     return books.replace(
-        payments=named.keep(books.payments, "invoice_id"),
+        payments=named.seek(books.payments, "invoice_id"),
         invoices=invoices,
-        cashflows=billed.keep(books.cashflows, "idtotalleasecf"),
-        vat=billed.keep(books.vat, "idcf"),
+        cashflows=billed.seek(books.cashflows, "idtotalleasecf"),
+        vat=billed.seek(books.vat, "idcf"),
     )
 
 

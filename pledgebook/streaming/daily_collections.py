@@ -13,6 +13,7 @@ from pledgebook.functions.rules import is_cleared
 from pledgebook.operators.joins import bulk_join, lookup
 from pledgebook.operators.matching import lease_master
 from pledgebook.operators.narrowing import Sieve
+from pledgebook.sinks.clustered import clustered
 from pledgebook.sinks.keyed_table import KeyedTable
 from pledgebook.sources.books import Books
 from pledgebook.sources.catalogue import Table
@@ -33,16 +34,21 @@ def daily_totals(spark: SparkSession, folder: str) -> KeyedTable:
 def start_daily_collections(
     payments: DataFrame, books: Books, folder: str, every: timedelta | None = None
 ) -> StreamingQuery:
-    """Add each cleared payment to the `daily_totals` of its value date, however late it comes."""
+    """Add each cleared payment to the `daily_totals` of its value date, however late it comes.
+
+    Each invoice's funder and currency are stored at the first start, in the order of its id.
+    """
     totals = daily_totals(payments.sparkSession, folder)
     is_late = F.datediff(utc_date("created_at"), "payment_date") > LATE_BOOKING_DAYS
+    invoices = books.invoices.selectExpr("id AS invoice_id", "lease_id")
+    leases = lease_master(books).select("lease_id", "funder", "currency")
+    owners = lookup(invoices, leases, ["lease_id"], "left").drop("lease_id")
+    owners = clustered(owners, files.child(folder, "invoices"), "invoice_id")
 
     def add(batch: DataFrame, version: int) -> None:
         cleared = batch.where(is_cleared() & F.col("payment_date").isNotNull())
-        named = Sieve(cleared.select("invoice_id")).keep(books.invoices, "id")
-        invoices = named.selectExpr("id AS invoice_id", "lease_id")
-        invoiced = bulk_join(cleared, invoices, ["invoice_id"], "left")
-        amounts = lookup(invoiced, lease_master(books), ["lease_id"], "left").withColumns(
+        named = Sieve(cleared.select("invoice_id")).seek(owners, "invoice_id")
+        amounts = bulk_join(cleared, named, ["invoice_id"], "left").withColumns(
             {
                 "payments": F.lit(1),
                 "amount": or_zero("amount"),

@@ -10,9 +10,9 @@ from pledgebook import files
 from pledgebook.functions.money import TOTAL
 from pledgebook.functions.rules import is_eligible
 from pledgebook.operators.changes import standing_leases
-from pledgebook.plans.lease_master import merge_changes, open_master
+from pledgebook.plans.lease_master import merge_changes, open_master, stored_rows_of
 from pledgebook.sinks.keyed_table import KeyedTable
-from pledgebook.sources.catalogue import LEASES, Table
+from pledgebook.sources.catalogue import Table
 from pledgebook.streaming.feeds import add_to_totals, start_job
 from pledgebook.terms import DEFAULT_TERMS, ValuationTerms
 
@@ -52,7 +52,7 @@ def start_funder_positions(
         # The master keeps its earlier versions, so a stop between the two commits loses nothing.
         merge_changes(master, batch, version)
         after = master.written_in(version)
-        before = master.read(before=version).join(after, LEASES.id_column, "left_semi")
+        before = stored_rows_of(master, after, before=version)
         moves = contributions(after, 1).unionByName(contributions(before, -1))
         add_to_totals(positions, version, moves, count="leases")
 

@@ -1,8 +1,8 @@
 """Spot bursts of payments on one lease, which signal an early payoff or a catch-up on arrears.
 
 A session window would need a watermark, but here a payment of any age may still join two bursts
-into one. So the job keeps a summary of all payments and rebuilds the bursts of the leases that a
-batch pays. Time is cut into slots as long as the gap: the payments of one slot always share a
+into one. So the job keeps a summary of all payments, and rebuilds the bursts that a batch comes
+near. Time is cut into slots as long as the gap: the payments of one slot always share a
 burst, so a lease's window runs over slots and is bounded by the calendar.
 """
 
@@ -18,7 +18,9 @@ from pledgebook.functions.money import TOTAL
 from pledgebook.functions.rules import fails, is_cleared
 from pledgebook.operators.joins import bulk_join, lookup
 from pledgebook.operators.narrowing import Sieve
+from pledgebook.scratch import materialized
 from pledgebook.sinks.batch_log import BatchLog
+from pledgebook.sinks.clustered import clustered
 from pledgebook.sinks.keyed_table import KeyedTable
 from pledgebook.sources.catalogue import Table
 from pledgebook.streaming.feeds import start_job
@@ -34,15 +36,19 @@ PAID_SLOTS = Table(
 BURSTS = Table("bursts", {"lease_id": "bigint", **_SPAN, "invoices": "bigint", "amount": TOTAL})
 
 
-def stored_bursts(spark: SparkSession, folder: str) -> KeyedTable:
+def _stored_bursts(spark: SparkSession, folder: str) -> KeyedTable:
+    return KeyedTable(spark, files.child(folder, "bursts"), BURSTS, ["lease_id", "started_at"])
+
+
+def read_bursts(spark: SparkSession, folder: str) -> DataFrame:
     """The bursts that pay several invoices, including those that may still go on."""
-    return KeyedTable(spark, files.child(folder, "bursts"), BURSTS, ["lease_id"])
+    return _stored_bursts(spark, folder).read().where(F.col("invoices") >= FEWEST_INVOICES)
 
 
 def paid_slots(payments: DataFrame, invoices: DataFrame) -> DataFrame:
     """Summarise cleared, positive payments per invoice and slot of booking time."""
     counted = payments.where(is_cleared()).where("amount > 0 AND created_at IS NOT NULL")
-    named = Sieve(counted.select("invoice_id")).keep(invoices, "id")
+    named = Sieve(counted.select("invoice_id")).seek(invoices, "id")
     leased = named.where("lease_id IS NOT NULL").selectExpr("id AS invoice_id", "lease_id")
     slots = counted.groupBy("invoice_id", period_number("created_at", BURST_GAP).alias("slot")).agg(
         F.min("created_at").alias("started_at"),
@@ -54,24 +60,14 @@ def paid_slots(payments: DataFrame, invoices: DataFrame) -> DataFrame:
 
 
 def find_bursts(slots: DataFrame) -> DataFrame:
-    """Chain a lease's `paid_slots` into bursts wherever they are at most the gap apart.
-
-    Most bursts have too few rows to pay enough invoices. Only the others have theirs counted.
-    """
+    """Chain a lease's `paid_slots` into bursts wherever they are at most the gap apart."""
     in_order = Window.partitionBy("lease_id").orderBy("slot")
     continues = F.col("first") <= plus_elapsed(F.lag("last").over(in_order), BURST_GAP)
     burst_of_slot = (
         slots.groupBy("lease_id", "slot")
-        .agg(
-            F.min("started_at").alias("first"),
-            F.max("ended_at").alias("last"),
-            F.count("*").alias("rows"),
-        )
+        .agg(F.min("started_at").alias("first"), F.max("ended_at").alias("last"))
         .withColumn("opens", F.when(fails(continues), F.col("first")))
-        .withColumn("burst_start", F.max("opens").over(in_order))
-        .withColumn("rows", F.sum("rows").over(Window.partitionBy("lease_id", "burst_start")))
-        .where(F.col("rows") >= FEWEST_INVOICES)
-        .select("lease_id", "slot", "burst_start")
+        .select("lease_id", "slot", F.max("opens").over(in_order).alias("burst_start"))
     )
     return (
         lookup(slots, burst_of_slot, ["lease_id", "slot"])
@@ -82,22 +78,38 @@ def find_bursts(slots: DataFrame) -> DataFrame:
             F.count_distinct("invoice_id").alias("invoices"),
             F.sum("amount").alias("amount"),
         )
-        .where(F.col("invoices") >= FEWEST_INVOICES)
     )
 
 
 def start_payoff_bursts(
     payments: DataFrame, invoices: DataFrame, folder: str, every: timedelta | None = None
 ) -> StreamingQuery:
-    """Keep the `stored_bursts` current. The invoices stand still."""
+    """Keep the bursts current. A folder keeps the invoices of its first start."""
     spark = payments.sparkSession
-    bursts = stored_bursts(spark, folder)
-    history = BatchLog(spark, files.child(folder, "paid_slots"), PAID_SLOTS)
+    bursts = _stored_bursts(spark, folder)
+    history = BatchLog(spark, files.child(folder, "paid_slots"), PAID_SLOTS, ("lease_id", "slot"))
+    invoices = clustered(invoices.select("id", "lease_id"), files.child(folder, "invoices"), "id")
 
     def apply(batch: DataFrame, version: int) -> None:
         history.write(version, paid_slots(batch, invoices))
-        paying = history.written_in(version).select("lease_id").distinct()
-        slots = Sieve(paying).keep(history.read(), "lease_id")
-        bursts.commit(version, find_bursts(slots), cleared=paying)
+        new = history.written_in(version)
+        of_paying_leases = Sieve(new.select("lease_id")).near("lease_id")
+        touched = _near(bursts.read(version, of_paying_leases), new, BURST_GAP)
+        with materialized(touched, "touched-bursts") as outdated:
+            stretches = new.unionByName(outdated, allowMissingColumns=True)
+            earliest = stretches.agg(F.min(period_number("started_at", BURST_GAP))).first()[0]
+            recent = history.read().where(of_paying_leases & (F.col("slot") >= earliest))
+            rebuilt = find_bursts(_near(recent, stretches, timedelta(0)))
+            bursts.commit(version, rebuilt, cleared=outdated)
 
     return start_job(payments, folder, apply, every)
+
+
+def _near(rows: DataFrame, others: DataFrame, gap: timedelta) -> DataFrame:
+    """The rows within a gap of the stretch of time that their lease's `others` span."""
+    stretches = others.groupBy("lease_id").agg(
+        plus_elapsed(F.min("started_at"), -gap).alias("since"),
+        plus_elapsed(F.max("ended_at"), gap).alias("until"),
+    )
+    beside = lookup(rows, stretches, ["lease_id"])
+    return beside.where("ended_at >= since AND started_at <= until").drop("since", "until")

@@ -17,6 +17,7 @@ from pledgebook.sources.books import Books, read_books, read_table
 from pledgebook.sources.catalogue import LEASE_CHANGES, RUN_REQUESTS
 from pledgebook.sql import statement
 from pledgebook.terms import DEFAULT_AS_OF, DEFAULT_TERMS
+from pledgebook.valuation.report import lease_valuation
 from tests.building import change, export_file, lease, moment, payment, request, valued
 from tests.comparing import assert_matches_sql, by_key, rows_of
 from tests.odd_books import export_line
@@ -69,10 +70,10 @@ def test_a_backfill_runs_only_unfinished_months(spark, books_of, folder_of, tmp_
 
     write_report = backfill.write_report
 
-    def fail_in_june(report, folder, as_of, parts):
+    def fail_in_june(report, folder, as_of):
         if as_of.month == 6:
             raise OSError("stopped")
-        write_report(report, folder, as_of, parts)
+        write_report(report, folder, as_of)
 
     with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
         patch.setattr(backfill, "write_report", fail_in_june)
@@ -144,6 +145,17 @@ def test_a_store_is_not_refreshed_under_other_terms(spark, books_of, tmp_path):
         open_valuation(spark, books, replace(DEFAULT_TERMS, run_rate=18.0), str(tmp_path))
 
 
+@pytest.mark.parametrize("clock", [date(2023, 11, 30), moment("2023-11-14 23:59:59.5")])
+def test_a_later_refresh_equals_a_full_run_at_the_first_clock(spark, folder_of, tmp_path, clock):
+    terms, moved = replace(DEFAULT_TERMS, clock=clock), {"funder": "South"}
+    valuation_incremental_refresh(spark, folder_of(**valued(lease(1))), str(tmp_path), terms)
+    changed = folder_of(**valued(lease(1)), changes=[change(1, "2024-04-01", **moved)])
+    later = replace(terms, clock=date(2024, 4, 30))
+    stored = valuation_incremental_refresh(spark, changed, str(tmp_path), later)
+    full_run = lease_valuation(spark, folder_of(**valued(lease(1, **moved))), terms)
+    assert rows_of(stored.drop("refreshed")) == rows_of(full_run)
+
+
 def test_loading_a_file_again_adds_nothing(spark, folder_of, tmp_path):
     # The broken line is made up for the test.
     first = export_file("a.csv", export_line(lease(1)), export_line(lease(1)), '2,"open\r')

@@ -9,7 +9,7 @@ from pledgebook.audits.keys import find_broken_links, find_duplicate_keys
 from pledgebook.functions.dates import month_ends_through
 from pledgebook.operators import narrowing
 from pledgebook.operators.matching import applied_payments
-from pledgebook.operators.narrowing import Sieve
+from pledgebook.operators.narrowing import Sieve, books_of_leases
 from pledgebook.pricing.present_value import discount_leases
 from pledgebook.pricing.returns import contractual_returns
 from pledgebook.servicing.settlement import settle_instalments
@@ -143,4 +143,22 @@ def test_ids_are_broadcast_only_within_the_limit(hot_books, monkeypatch):
     assert "Broadcast" not in plan_text(value_books(hot_books, DEFAULT_TERMS))
 
     monkeypatch.setattr(narrowing, "MAX_BROADCAST_IDS", 1)
-    assert Sieve(ids).keep(hot_books.metrics, "idlease").count() == LEASES
+    assert Sieve(ids).thin(hot_books.metrics, "idlease").count() == LEASES
+
+
+def test_untouched_leases_are_not_valued_however_many_are_touched(hot_books, monkeypatch):
+    monkeypatch.setattr(narrowing, "MAX_BROADCAST_IDS", 0)
+    ids = hot_books.leases.where("idleaseparameters IN (1, 2)").select("idleaseparameters")
+    touched = books_of_leases(hot_books, ids)
+    tables = touched.cashflows, touched.vat, touched.invoices, touched.payments
+    assert [table.count() for table in tables] == [40] * 4
+    assert "Broadcast" not in plan_text(touched.payments)
+
+
+def test_seeking_finds_every_id_however_scattered(spark, monkeypatch):
+    rows = spark.range(3000).selectExpr("xxhash64(id) AS id").union(spark.range(-5, 5))
+    ids = rows.where("id % 3 = 0").union(spark.sql("SELECT NULL"))
+    for zones in (10, narrowing.MAX_ZONES):
+        monkeypatch.setattr(narrowing, "MAX_ZONES", zones)
+        assert Sieve(ids).seek(rows, "id").count() == ids.count() - 1
+    assert Sieve(ids.where("false")).seek(rows, "id").count() == 0

@@ -62,6 +62,15 @@ def test_a_replayed_batch_replaces_itself(spark, pairs, tmp_path):
     assert rows_of(log.read_numbered()) == [("a", 1, 1), ("a", 1, 2)]
 
 
+def test_merged_batches_bound_what_a_reader_opens(spark, pairs, tmp_path):
+    log = BatchLog(spark, str(tmp_path), PAIRS, merge_every=2)
+    for batch in (1, 2, 3, 4, 4, 5, 6, 7):
+        log.write(batch, pairs(f"('a', {batch})"))
+        assert rows_of(log.read_numbered()) == [("a", n, n) for n in range(1, batch + 1)]
+    folders = {part.split(f"{tmp_path}/")[1].split("/")[0] for part in log.read().inputFiles()}
+    assert folders == {"_merged-0-4", "_merged-4-6", "batch=6", "batch=7"}
+
+
 def test_materialized_rows_are_fixed_and_lie_in_the_shared_folder(spark):
     rows = materialize(spark.range(5).select(F.current_timestamp().alias("now")), "test")
     assert rows.collect() == rows.collect()
