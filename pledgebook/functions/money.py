@@ -56,4 +56,4 @@ def in_dollars(name: str, pesos_per_dollar: float | str) -> Column:
     The rate is a number or the name of a column. A rate of 0 gives null.
     """
     converted = f"round(try_divide(double({name}), double({pesos_per_dollar})), 2)"
-    return F.expr(f"if(currency = '{PESO}', {converted}, double({name}))")
+    return F.expr(f"if(currency = '{PESO}', {converted}, double(round({name}, 2)))")

@@ -75,11 +75,12 @@ def read_books(spark: SparkSession, data_dir: str) -> Books:
     return Books(lambda table: read_table(spark, data_dir, table))
 
 
-def read_checked_books(spark: SparkSession, data_dir: str) -> Books:
+def read_checked_books(spark: SparkSession, data_dir: str, fine_money: bool = False) -> Books:
     """Open the books so that using a missing or ill-typed table raises `SchemaError`.
 
     A declared schema reads a missing column as nulls. Jobs that publish a valuation therefore
     compare the stored schema with the catalogue first. Booking times are not required or read.
+    Money with three or four decimals, or in floating point, is refused unless `fine_money`.
     """
 
     def open_checked(table: Table) -> DataFrame:
@@ -87,7 +88,7 @@ def read_checked_books(spark: SparkSession, data_dir: str) -> Books:
             stored = spark.read.parquet(table_path(data_dir, table))
         except AnalysisException as error:
             raise SchemaError(f"table {table.name} cannot be read from {data_dir}") from error
-        return table.without(BOOKING_TIME).conform(stored)
+        return table.without(BOOKING_TIME).with_money(fine_money).conform(stored)
 
     return Books(open_checked)
 

@@ -7,16 +7,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DataType, DecimalType
 
 MONEY = "decimal(18,2)"
+# On request money may have four decimals. A floating amount then counts as rounded to four.
+FINE_MONEY = "decimal(20,4)"
 
 # When a row was booked. The valuation itself never reads it, so extracts leave it out.
 BOOKING_TIME = "created_at"
 
-# Source types that convert to a catalogue type without losing anything.
-_NARROWER_TYPES = {
+# Other source types that are accepted for a catalogue type.
+_ACCEPTED_TYPES = {
     "bigint": ("tinyint", "smallint", "int"),
     "int": ("boolean", "tinyint", "smallint"),
     "double": ("float",),
+    FINE_MONEY: ("float", "double"),
 }
+_MONEY_SCALES = {MONEY: 2, FINE_MONEY: 4}
 
 
 class SchemaError(ValueError):
@@ -54,6 +58,11 @@ class Table:
         """The same table less one column."""
         return Table(self.name, {c: kind for c, kind in self.columns.items() if c != dropped})
 
+    def with_money(self, fine: bool) -> "Table":
+        """The same table, with its amounts as `FINE_MONEY` if `fine`."""
+        amounts = [c for c, kind in self.columns.items() if fine and kind == MONEY]
+        return Table(self.name, {**self.columns, **dict.fromkeys(amounts, FINE_MONEY)})
+
     def empty(self, spark: SparkSession) -> DataFrame:
         """The table without any rows."""
         nulls = (f"CAST(NULL AS {kind}) AS {column}" for column, kind in self.columns.items())
@@ -78,9 +87,9 @@ class Table:
 
 
 def _fits(found: DataType, kind: str) -> bool:
-    if kind == MONEY and isinstance(found, DecimalType):
-        return found.scale <= 2 and found.precision - found.scale <= 16
-    return found.simpleString() in (kind, *_NARROWER_TYPES.get(kind, ()))
+    if kind in _MONEY_SCALES and isinstance(found, DecimalType):
+        return found.scale <= _MONEY_SCALES[kind] and found.precision - found.scale <= 16
+    return found.simpleString() in (kind, *_ACCEPTED_TYPES.get(kind, ()))
 
 
 LEASES = Table(
@@ -171,7 +180,34 @@ RUN_REQUESTS = Table(
         "lease_id_list": "array<bigint>",
     },
 )
+FACILITIES = Table(
+    "facility",
+    {
+        "terms_id": "bigint",
+        "funder": "string",
+        "effective_from": "date",
+        "advance_rate": "double",
+        "max_days_past_due": "int",
+        "max_ltv": "double",
+        "max_life": "int",
+        "lessee_limit": "double",
+        "max_delinquency_ratio": "double",
+        "max_default_rate": "double",
+    },
+)
+DRAWINGS = Table(
+    "facility_drawing",
+    {
+        "drawing_id": "bigint",
+        "funder": "string",
+        "value_date": "date",
+        "amount": MONEY,
+        "currency": "string",
+        "status": "string",
+    },
+)
 
 SOURCE_TABLES = (LEASES, METRICS, CASHFLOWS, VAT, INVOICES, PAYMENTS)
 EXTRACT_TABLES = tuple(table.without(BOOKING_TIME) for table in SOURCE_TABLES)
-ALL_TABLES = (*SOURCE_TABLES, LEASE_CHANGES, LEASE_EXPORTS, FX_RATES, RUN_REQUESTS)
+OTHER_TABLES = (LEASE_CHANGES, LEASE_EXPORTS, FX_RATES, RUN_REQUESTS, FACILITIES, DRAWINGS)
+ALL_TABLES = (*SOURCE_TABLES, *OTHER_TABLES)

@@ -5,9 +5,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pledgebook import files
-from pledgebook.functions.text import CSV_DIALECT, parse_as
+from pledgebook.functions.text import CSV_DIALECT, format_as, parse_as, without_carriage_return
 from pledgebook.sources.catalogue import SchemaError, Table
 
+RECORD_END = "\r\n"
+
+# Spark numbers the rows of each partition from a multiple of this.
+_ROW_NUMBERS = 1 << 33
+
 
 def extract_path(folder: str, table: Table) -> str:
     """Where a table's extract lies: a single file or a folder of parts, each with the header."""
@@ -15,13 +20,18 @@ def extract_path(folder: str, table: Table) -> str:
 
 
 def write_extract(rows: DataFrame, folder: str, table: Table) -> None:
-    """Write a table as an extract. Line feeds are CRLF, also within text; reading undoes that."""
-    files.replacing(table.cast(rows).toDF(*table.header)).options(
-        **CSV_DIALECT,
-        lineSep="\r\n",
-        dateFormat="dd/MM/yy",
-        timestampFormat="yyyy-MM-dd HH:mm:ss.SSSSSSXXX",
-    ).csv(extract_path(folder, table))
+    """Write a table as an extract. Records end in CRLF, and line breaks within text stay as is.
+
+    The records are put together here, because Spark's CSV writer would rewrite those line breaks.
+    One part holds only the header, so that even an empty table has one.
+    """
+    fields = (format_as(F.col(column), kind) for column, kind in table.columns.items())
+    header = F.lit(",".join(table.header))
+    opens_part = F.monotonically_increasing_id() % _ROW_NUMBERS == 0
+    records = F.concat_ws(RECORD_END, F.when(opens_part, header), F.concat_ws(",", *fields))
+    only_header = rows.sparkSession.range(1, numPartitions=1).select(header)
+    lines = only_header.union(table.cast(rows).select(records))
+    files.replacing(lines).text(extract_path(folder, table), lineSep=RECORD_END)
 
 
 def read_extract(spark: SparkSession, folder: str, table: Table) -> DataFrame:
@@ -29,17 +39,34 @@ def read_extract(spark: SparkSession, folder: str, table: Table) -> DataFrame:
 
     The job fails on any part whose header is not the table's, letter case aside, on a line with
     too many or too few fields, and on a value that does not fit its type. Text may hold line
-    breaks, so one task reads a whole file: deliver a large table in many parts.
+    breaks, so one task reads a whole file of a table with text: deliver it in many parts, whose
+    records all end in LF or all in CRLF. The files of other tables are split among tasks.
     """
-    reader = spark.read.schema(", ".join(f"`{name}` string" for name in table.header))
-    reader = reader.options(**CSV_DIALECT, multiLine=True, enforceSchema=False, mode="FAILFAST")
     try:
-        texts = reader.csv(extract_path(folder, table)).toDF(*table.columns)
+        texts = _read_fields(spark, extract_path(folder, table), table)
     except AnalysisException as error:
         raise SchemaError(f"table {table.name} cannot be read from {folder}") from error
     return texts.select(*(_typed(table, column) for column in table.columns))
 
 
+def _read_fields(spark: SparkSession, path: str, table: Table) -> DataFrame:
+    """Left to detect the record end, Spark would turn CRLF within quotes into LF as well.
+
+    So records with text are cut at LF, and a carriage return is taken off their last field.
+    """
+    options, ending = CSV_DIALECT, ""
+    if "string" in table.columns.values():
+        options = {**CSV_DIALECT, "multiLine": True, "lineSep": "\n"}
+        first_header = spark.read.options(**options).csv(path).columns
+        ending = "\r" if ",".join(first_header).endswith("\r") else ""
+    *names, last = table.header
+    reader = spark.read.schema(", ".join(f"`{name}` string" for name in [*names, last + ending]))
+    texts = reader.options(**options, enforceSchema=False, mode="FAILFAST").csv(path)
+    *_, column = table.columns
+    stripped = F.nullif(without_carriage_return(column), F.lit(""))
+    return texts.toDF(*table.columns).withColumn(column, stripped)
+
+
 def _typed(table: Table, column: str) -> Column:
     text, kind = F.col(column), table.columns[column]
     if kind == "string":

@@ -1,13 +1,13 @@
 SELECT l.idleaseparameters, l.leasename, l.draw, t.dmonth, t.ipmt, t.ppmt, t.pmt,
-       if(t.is_residualvalue = 1, 0, v.vatkept)::DECIMAL(18, 2) AS vatkept,
+       if(t.is_residualvalue = 1, 0, v.vatkept) AS vatkept,
        l.currency, l.fx,
-       t.residualval::DECIMAL(38, 2) + t.buyout AS rv,
+       0::DECIMAL(38, 2) + t.residualval + t.buyout AS rv,
        t.is_residualvalue, i.is_initial, t.ddate,
        sum(CASE WHEN p.amount IS NULL THEN 0
                 WHEN i.is_initial = 1 THEN t.pmt
                 ELSE p.amount END) AS total_payment,
        sum(CASE WHEN p.amount_vat IS NULL THEN 0
-                WHEN i.is_initial = 1 THEN t.pmt::DECIMAL(38, 2) + v.vatkept
+                WHEN i.is_initial = 1 THEN 0::DECIMAL(38, 2) + t.pmt + v.vatkept
                 ELSE p.amount_vat END) AS total_payment_vat
 FROM totalleasecf t
 JOIN leaseparameters l ON l.idleaseparameters = t.idlease

@@ -55,8 +55,11 @@ LINE_SUMS = {
 
 
 def residual_value() -> Column:
-    """What a cash flow asks for at the end of the term; null if either part is unknown."""
-    return F.expr("residualval + buyout").cast(TOTAL)
+    """What a cash flow asks for at the end of the term; null if either part is unknown.
+
+    Adding a wide zero gives the type of a total, without cutting finer money to cents.
+    """
+    return F.expr(f"residualval + buyout + CAST(0 AS {TOTAL})")
 
 
 def tally_payments(payments: DataFrame, *by: str) -> DataFrame:

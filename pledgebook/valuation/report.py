@@ -102,13 +102,15 @@ def lease_balances(books: Books, terms: ValuationTerms) -> DataFrame:
     return balances_from(lambda narrowed: lease_dues(narrowed, terms.as_of), books, terms)
 
 
-def value_leases(books: Books, balances: DataFrame, terms: ValuationTerms) -> DataFrame:
+def value_leases(books: Books, balances: DataFrame, terms: ValuationTerms, *more: str) -> DataFrame:
     """Build the report from `lease_balances`, reading only the master and the credit metrics.
 
-    An eligible lease has one row for each version of its metrics in force.
+    An eligible lease has one row for each version of its metrics in force. Any `more` columns of
+    the balances follow the report's.
     """
     leases = lease_master(books).where(is_eligible(terms)).join(balances, "lease_id")
-    return lookup(metrics_in_force(books), leases, ["lease_id"]).select(*report_columns(terms))
+    rows = lookup(metrics_in_force(books), leases, ["lease_id"])
+    return rows.select(*report_columns(terms), *more)
 
 
 def value_books(books: Books, terms: ValuationTerms) -> DataFrame:
@@ -116,6 +118,11 @@ def value_books(books: Books, terms: ValuationTerms) -> DataFrame:
     return value_leases(books, lease_balances(books, terms), terms)
 
 
+def value_with_balances(books: Books, terms: ValuationTerms) -> DataFrame:
+    """`value_books`, with the exact `dmd_prin` and `curr_dmd_prin` in each lease's currency."""
+    return value_leases(books, lease_balances(books, terms), terms, "dmd_prin", "curr_dmd_prin")
+
+
 def lease_valuation(
     spark: SparkSession, data_dir: str, terms: ValuationTerms = DEFAULT_TERMS
 ) -> DataFrame:

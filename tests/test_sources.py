@@ -1,5 +1,6 @@
 """Reading the books from CSV extracts and from a database, and parsing text strictly."""
 
+import csv
 from datetime import date
 from decimal import Decimal
 from uuid import uuid4
@@ -9,18 +10,17 @@ from pyspark.sql import functions as F
 
 from pledgebook.functions.text import parse_as, split_record
 from pledgebook.plans.snapshot import control_totals, snapshot_database, snapshot_extracts
+from pledgebook.session import default_settings
 from pledgebook.sources.books import read_table
-from pledgebook.sources.catalogue import (
-    EXTRACT_TABLES,
-    MONEY,
-    SOURCE_TABLES,
-    VAT,
-    SchemaError,
-    Table,
-)
+from pledgebook.sources.catalogue import EXTRACT_TABLES, MONEY, VAT, SchemaError, Table
 from pledgebook.sources.csv_extracts import read_extract, write_extract
 from pledgebook.sources.database import Database, read_database_table
 from tests.comparing import assert_same_rows, by_key, rows_of
+from tests.databases import embedded_database
+from tests.odd_books import AWKWARD_TEXTS
+
+NOTES = Table("notes", {"id": "bigint", "note": "string", "pages": "int"})
+NOTE_ROWS = [(n, text, n if n % 2 else None) for n, text in enumerate(AWKWARD_TEXTS)]
 
 # All malformed values and lines in this file are made up for the tests.
 PARSED = {
@@ -76,8 +76,34 @@ def test_extracts_keep_everything_but_empty_text_and_centuries(spark, odd_dir, t
             moved = "if(year(closingdate) < 2000, add_months(closingdate, 1200), closingdate)"
             expected = expected.withColumn("closingdate", F.expr(moved))
         assert_same_rows(read_table(spark, snapshot, table), expected)
-    part = next(tmp_path.glob("extracts/vat.csv/*.csv"))
-    assert part.read_bytes().startswith(b"v.idcf,v.idlease,v.vatkept\r\n")
+    parts = [part.read_bytes() for part in tmp_path.glob("extracts/vat.csv/part-*")]
+    assert parts and all(part.startswith(b"v.idcf,v.idlease,v.vatkept\r\n") for part in parts)
+
+
+@pytest.mark.parametrize("quoting", [csv.QUOTE_MINIMAL, csv.QUOTE_ALL, csv.QUOTE_NONNUMERIC])
+@pytest.mark.parametrize(("end", "encoding"), [("\n", "utf-8"), ("\r\n", "utf-8-sig")])
+def test_text_from_another_writer_is_read_unchanged(spark, tmp_path, end, encoding, quoting):
+    with (tmp_path / "notes.csv").open("w", newline="", encoding=encoding) as file:
+        csv.writer(file, lineterminator=end, quoting=quoting).writerows([NOTES.header, *NOTE_ROWS])
+    expected = [(n, text or None, number) for n, text, number in NOTE_ROWS]
+    assert rows_of(read_extract(spark, str(tmp_path), NOTES)) == expected
+
+
+def test_another_reader_gets_the_text_unchanged(spark, tmp_path):
+    write_extract(spark.createDataFrame(NOTE_ROWS, NOTES.schema), str(tmp_path), NOTES)
+    texts = {}
+    for part in tmp_path.glob("notes.csv/part-*"):
+        with part.open(newline="", encoding="utf-8") as file:
+            texts |= {int(record["n.id"]): record["n.note"] for record in csv.DictReader(file)}
+    assert texts == dict(enumerate(AWKWARD_TEXTS))
+
+
+def test_one_file_without_text_is_split_among_tasks(spark, tmp_path):
+    (tmp_path / "vat.csv").write_text("v.idcf,v.idlease,v.vatkept\r\n" + "1,2,3.5\r\n" * 1000)
+    with default_settings(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
+        tasks = read_extract(spark, str(tmp_path), VAT).groupBy(F.spark_partition_id())
+        totals = [total for _, total in tasks.agg(F.sum("vatkept")).collect()]
+    assert len(totals) == 5 and sum(totals) == 3500
 
 
 @pytest.mark.parametrize("start", ["", "\ufeff"])
@@ -114,14 +140,7 @@ def test_a_missing_extract_leaves_no_snapshot(spark, tmp_path):
 
 @pytest.fixture(scope="module")
 def database(spark, odd_dir):
-    """The odd books in Derby, embedded in the session's own memory: no server and no port."""
-    no_log = "java.io.OutputStream.nullOutputStream"
-    spark._jvm.System.setProperty("derby.stream.error.method", no_log)
-    url = f"jdbc:derby:memory:books{uuid4().hex};create=true"
-    for table in SOURCE_TABLES:
-        rows = read_table(spark, odd_dir, table).toDF(*map(str.upper, table.columns))
-        rows.write.jdbc(url, table.name)
-    return Database(url, connections=3)
+    return Database(embedded_database(spark, odd_dir), connections=3)
 
 
 def test_a_database_snapshot_holds_every_row(spark, database, odd_dir, odd_rows, tmp_path):
