@@ -6,17 +6,18 @@ import os
 from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from dataclasses import fields
 from datetime import date, timedelta
 from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pledgebook import terms as defaults
 from pledgebook import files
+from pledgebook import terms as defaults
 from pledgebook.jobs import JOBS
 from pledgebook.plans.month_end import run_month_end
 from pledgebook.plans.snapshot import control_totals, snapshot_database, snapshot_extracts
-from pledgebook.portfolio.certificate import Facility
+from pledgebook.portfolio.facilities import Facility
 from pledgebook.scratch import temporary_folder
 from pledgebook.session import build_session
 from pledgebook.sources.books import Books, check_folder, read_books, read_checked_books
@@ -77,7 +78,7 @@ def _define_value(parser: ArgumentParser) -> None:
     add("--store", required=True, help="folder of the per-lease Parquet store")
     add("--lease", nargs="*", type=int, help="replace only these leases in the store")
     add("--preview", type=int, default=0, metavar="ROWS", help="print the first rows")
-    add("--report-parts", type=int, help="CSV files in the report; default: one per 10M rows")
+    add("--report-parts", type=int, default=1, help="CSV files in the report; default: 1")
 
 
 def _define_snapshot(parser: ArgumentParser) -> None:
@@ -152,15 +153,21 @@ def _add_source(parser: ArgumentParser, parquet: bool) -> None:
     parser.add_argument("--jdbc-user", help="database user")
     parser.add_argument("--jdbc-password-env", metavar="NAME", help="variable with the password")
     parser.add_argument("--jdbc-connections", type=int, default=Database.connections)
+    parser.add_argument(
+        "--fine-money", action="store_true", help="accept four decimals and floating point"
+    )
 
 
 def _add_facility(parser: ArgumentParser) -> None:
-    add = parser.add_argument_group("terms of the credit agreement").add_argument
-    add("--max-days-past-due", type=int, default=Facility.max_days_past_due)
-    add("--max-ltv", type=float, default=Facility.max_ltv)
-    add("--max-life-months", type=int, default=Facility.max_life_months)
-    add("--lessee-limit", type=float, default=Facility.lessee_limit, help="share of the pool")
-    add("--advance-rate", type=float, default=Facility.advance_rate, help="share that is lent")
+    def share(text: str) -> Decimal:
+        return Decimal(str(float(text)))
+
+    add = parser.add_argument_group("terms to try instead of each funder's own").add_argument
+    add("--max-days-past-due", type=int)
+    add("--max-ltv", type=float)
+    add("--max-life-months", type=int)
+    add("--lessee-limit", type=share, help="share of the pool")
+    add("--advance-rate", type=share, help="share that is lent")
 
 
 def _required(args: Namespace, name: str):
@@ -184,14 +191,10 @@ def _terms(args: Namespace) -> ValuationTerms:
     )
 
 
-def _facility(args: Namespace) -> Facility:
-    return Facility(
-        max_days_past_due=args.max_days_past_due,
-        max_ltv=args.max_ltv,
-        max_life_months=args.max_life_months,
-        lessee_limit=Decimal(str(args.lessee_limit)),
-        advance_rate=Decimal(str(args.advance_rate)),
-    )
+def _facility(args: Namespace) -> Facility | None:
+    values = {field.name: getattr(args, field.name) for field in fields(Facility)}
+    given = {name: value for name, value in values.items() if value is not None}
+    return Facility(**given) if given else None
 
 
 def _database(args: Namespace) -> Database:
@@ -205,15 +208,15 @@ def _database(args: Namespace) -> Database:
 
 def _take_snapshot(spark: SparkSession, args: Namespace, folder: str) -> Books:
     if args.extracts:
-        return snapshot_extracts(spark, args.extracts, folder)
-    return snapshot_database(spark, _database(args), folder)
+        return snapshot_extracts(spark, args.extracts, folder, args.fine_money)
+    return snapshot_database(spark, _database(args), folder, args.fine_money)
 
 
 @contextmanager
 def _open_books(spark: SparkSession, args: Namespace) -> Iterator[Books]:
     """Parquet tables where they lie; any other source through a snapshot that lasts for the run."""
     if args.tables:
-        yield read_checked_books(spark, args.tables)
+        yield read_checked_books(spark, args.tables, args.fine_money)
         return
     with temporary_folder(spark, "snapshot") as folder:
         yield _take_snapshot(spark, args, folder)

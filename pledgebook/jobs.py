@@ -6,13 +6,23 @@ Each takes a session and a folder of Parquet tables, and returns a DataFrame.
 from pledgebook.audits import closing_rates, exclusions, exports, keys, profile, run_diff, schedules
 from pledgebook.audits import dues as due_audits
 from pledgebook.models import anomalies, lease_models, payment_models, segments
-from pledgebook.plans import backfill, export_load, lease_master, refresh, resume, status_history
+from pledgebook.plans import (
+    backfill,
+    delivery,
+    export_load,
+    lease_master,
+    refresh,
+    resume,
+    status_history,
+)
 from pledgebook.portfolio import (
     audit_sample,
+    availability,
     certificate,
     concentration,
     covenants,
     cross_default,
+    cure,
     history,
     movements,
     runoff,
@@ -45,6 +55,7 @@ _ALL = (
     lease_exports.export_header_check,
     resume.valuation_resume,
     backfill.valuation_requested_runs,
+    delivery.funder_report_delivery,
     refresh.valuation_incremental_refresh,
     lease_master.lease_master_upsert,
     status_history.lease_status_history,
@@ -66,6 +77,8 @@ _ALL = (
     closing_rates.closing_fx_audit,
     profile.source_column_profile,
     certificate.borrowing_base_certificate,
+    availability.facility_availability,
+    cure.deficiency_cure_plan,
     covenants.covenant_compliance,
     summary.funder_collateral_summary,
     summary.portfolio_stratification,

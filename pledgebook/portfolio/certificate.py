@@ -1,86 +1,74 @@
 """The borrowing base certificate: how much each funder lends against the leases pledged to it."""
 
-from dataclasses import dataclass
-from decimal import Decimal
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pledgebook.functions.money import TOTAL, total
+from pledgebook.functions.money import TOTAL, or_zero, total
 from pledgebook.functions.rules import fails, first_label
 from pledgebook.operators.joins import lookup
+from pledgebook.portfolio.facilities import Facility, with_agreed_terms
 from pledgebook.portfolio.pool import aged_pool, lessee
 from pledgebook.scratch import materialize
-from pledgebook.sources.books import read_books
+from pledgebook.sources.books import read_books, read_table
+from pledgebook.sources.catalogue import FACILITIES
 from pledgebook.terms import DEFAULT_TERMS, ValuationTerms
 
 STANDINGS = ("past_due", "high_ltv", "long_life", "eligible")
 
 
-@dataclass(frozen=True)
-class Facility:
-    """What a credit agreement accepts as collateral, and what it lends against that.
+def standing() -> Column:
+    """The first of the `LENDING_TERMS` that a lease of an `aged_pool` fails, or `eligible`."""
 
-    Attributes:
-        max_days_past_due: How old a lease's oldest open instalment may be.
-        max_ltv: The highest loan to value. A lease without one is not accepted.
-        max_life_months: The longest remaining term. A lease without one is not accepted.
-        lessee_limit: The share of the eligible pool that one lessee may make up.
-        advance_rate: The share of the net pool that is lent.
-    """
+    def beyond(value: str, limit: str) -> Column:
+        return F.col(limit).isNotNull() & fails(F.col(value) <= F.col(limit))
 
-    max_days_past_due: int = 60
-    max_ltv: float = 0.9
-    max_life_months: int = 60
-    lessee_limit: Decimal = Decimal("0.05")
-    advance_rate: Decimal = Decimal("0.80")
+    faults = {
+        "past_due": beyond("days_past_due", "max_days_past_due"),
+        "high_ltv": beyond("ltv", "max_ltv"),
+        "long_life": beyond("life", "max_life"),
+    }
+    return first_label(faults, otherwise="eligible")
 
-    def __post_init__(self) -> None:
-        for name in ("lessee_limit", "advance_rate"):
-            if not 0 < getattr(self, name) <= 1:
-                raise ValueError(f"{name} must be above 0 and at most 1")
 
+def obligor() -> Column:
+    """Whom the lessee limit applies to. A lease without a name is a lessee of its own."""
+    unnamed = F.when(lessee().isNull(), F.col("lease_id"))
+    return F.struct(lessee().alias("lessee"), unnamed.alias("unnamed_lease"))
 
-USUAL_FACILITY = Facility()
 
-
-def screen_leases(pool: DataFrame, facility: Facility) -> DataFrame:
-    """Add the `standing` of each lease of an `aged_pool`: its first failed test, or `eligible`."""
-    faults = {
-        "past_due": F.col("days_past_due") > facility.max_days_past_due,
-        "high_ltv": fails(F.col("ltv") <= facility.max_ltv),
-        "long_life": fails(F.col("life") <= facility.max_life_months),
-    }
-    return pool.withColumn("standing", first_label(faults, otherwise="eligible"))
+def share_of(amount: Column, share: Column) -> Column:
+    """A share of an amount, rounded once, to the cent."""
+    return (amount.cast("decimal(26,2)") * share).cast(TOTAL)
 
 
-def certify(pool: DataFrame, facility: Facility) -> DataFrame:
-    """Per funder, the steps from its gross pool to its `borrowing_base`, in dollars to the cent.
+def certify(pool: DataFrame) -> DataFrame:
+    """Per funder, the steps from an `aged_pool` with `LENDING_TERMS` to its `borrowing_base`.
 
     The `STANDINGS` add up to `gross`. `lessee_excess` is what single lessees hold of `eligible`
-    beyond the limit; a lease without a name is a lessee of its own. The rest is `net_pool`.
+    beyond the limit, and the rest is `net_pool`. A null limit is no limit, and without an advance
+    rate nothing is lent. All are dollars to the cent.
     """
     by_standing = (
-        total(F.when(F.col("standing") == name, F.col("exposure"))).alias(name)
-        for name in STANDINGS
+        total(F.when(standing() == name, F.col("exposure"))).alias(name) for name in STANDINGS
     )
     lessees = materialize(
-        screen_leases(pool, facility)
-        .withColumn("lessee", lessee())
-        .groupBy("funder", "lessee", F.expr("if(lessee IS NULL, lease_id, NULL) AS unnamed_lease"))
-        .agg(F.count("*").alias("leases"), total("exposure").alias("gross"), *by_standing),
+        pool.groupBy("funder", "lessee_limit", "advance_rate", obligor().alias("obligor")).agg(
+            F.count("*").alias("leases"), total("exposure").alias("gross"), *by_standing
+        ),
         "lessees",
     )
-    cap = (F.sum("eligible") * facility.lessee_limit).cast(TOTAL)
+    cap = share_of(F.sum("eligible"), F.max("lessee_limit"))
+    excess = F.expr("sum(greatest(eligible - cap, 0))")
+    net_pool = F.sum("eligible") - excess
     return (
         lookup(lessees, lessees.groupBy("funder").agg(cap.alias("cap")), ["funder"])
         .groupBy("funder")
         .agg(
             *(F.sum(name).alias(name) for name in ("leases", "gross", *STANDINGS)),
-            F.expr("sum(greatest(eligible - cap, 0))").alias("lessee_excess"),
+            excess.alias("lessee_excess"),
+            net_pool.alias("net_pool"),
+            or_zero(share_of(net_pool, F.max("advance_rate"))).alias("borrowing_base"),
         )
-        .withColumn("net_pool", F.expr("eligible - lessee_excess"))
-        .withColumn("borrowing_base", (F.col("net_pool") * facility.advance_rate).cast(TOTAL))
     )
 
 
@@ -88,7 +76,13 @@ def borrowing_base_certificate(
     spark: SparkSession,
     data_dir: str,
     terms: ValuationTerms = DEFAULT_TERMS,
-    facility: Facility = USUAL_FACILITY,
+    facility: Facility | None = None,
 ) -> DataFrame:
-    """Work out what each funder lends, after ineligible leases, lessee limits and its margin."""
-    return certify(aged_pool(read_books(spark, data_dir), terms), facility)
+    """Work out what each funder lends, after ineligible leases, lessee limits and its margin.
+
+    Each funder has its own terms of the as-of date, unless one `facility` is tried for all.
+    """
+    pool = aged_pool(read_books(spark, data_dir), terms)
+    if facility:
+        return certify(facility.imposed_on(pool))
+    return certify(with_agreed_terms(pool, read_table(spark, data_dir, FACILITIES), terms.as_of))

@@ -1,6 +1,5 @@
 """The monthly performance tests that each funder's pool has to pass."""
 
-from collections.abc import Mapping
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -10,26 +9,26 @@ from pledgebook.functions.dates import month_end
 from pledgebook.functions.money import or_zero
 from pledgebook.functions.rules import all_labels
 from pledgebook.operators.matching import lease_master
+from pledgebook.portfolio.facilities import TRIGGERS, term_versions
 from pledgebook.servicing.delinquency import WORST_BUCKET, bucket_moves, monthly_buckets
-from pledgebook.sources.books import Books, read_books
+from pledgebook.sources.books import Books, read_books, read_table
+from pledgebook.sources.catalogue import FACILITIES
 from pledgebook.terms import DEFAULT_AS_OF
 
-# A ratio above its trigger is a breach. Both are taken over this month and the two before it.
-TRIGGERS = {"delinquency_ratio": 0.05, "default_rate": 0.15}
+# Both ratios are taken over this month and the two before it.
 TESTED_MONTHS = 3
 
 
-def check_covenants(
-    books: Books, as_of: date, triggers: Mapping[str, float] = TRIGGERS
-) -> DataFrame:
+def check_covenants(books: Books, facilities: DataFrame, as_of: date) -> DataFrame:
     """Per funder and month end, both ratios, their `breaches`, and for how long some have stood.
 
     A lease is `performing` if it began the month at most ninety days past due. It is `delinquent`
     if it ended the month 31 to 90 days past due, and `defaulted` beyond that. `default_rate` is a
     yearly rate. `months_in_breach` counts the failed tests since the last one that was passed.
+    A breach is a ratio above the trigger that the funder's terms set at that month end, if any.
     """
     months = (
-        bucket_moves(monthly_buckets(books, as_of))
+        bucket_moves(monthly_buckets(books, as_of, until_settled=True))
         .where(F.col("from_bucket") < WORST_BUCKET)
         .join(lease_master(books), "lease_id")
         .groupBy("funder", "month")
@@ -48,10 +47,15 @@ def check_covenants(
         "delinquency_ratio": delinquent / performing,
         "default_rate": 12 * defaulted / performing,
     }
-    breaches = all_labels({name: F.col(name) > trigger for name, trigger in triggers.items()})
+    versions = term_versions(facilities).groupBy("funder")
+    agreed = versions.agg(F.collect_list(F.struct("effective_from", "terms")).alias("versions"))
+    begun = F.filter("versions", lambda version: version["effective_from"] <= month_end("month"))
+    terms = F.array_max(begun)["terms"]
+    breaches = all_labels({name: F.col(name) > terms[limit] for name, limit in TRIGGERS.items()})
     last_passed = F.max(F.when(F.size("breaches") == 0, F.col("test_no"))).over(so_far)
     return (
-        months.withColumns({**ratios, "test_no": F.row_number().over(so_far)})
+        months.join(agreed, "funder", "left")
+        .withColumns({**ratios, "test_no": F.row_number().over(so_far)})
         .withColumn("breaches", breaches)
         .select(
             "funder",
@@ -70,4 +74,5 @@ def covenant_compliance(
     spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF
 ) -> DataFrame:
     """Test each funder's pool, month by month, against its delinquency and default triggers."""
-    return check_covenants(read_books(spark, data_dir), as_of)
+    facilities = read_table(spark, data_dir, FACILITIES)
+    return check_covenants(read_books(spark, data_dir), facilities, as_of)

@@ -3,34 +3,54 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pledgebook.functions.money import TOTAL, in_dollars, total
 from pledgebook.operators.joins import lookup
-from pledgebook.portfolio.pool import aged_pool, lessee
+from pledgebook.operators.matching import lease_master
+from pledgebook.portfolio.pool import exposed_pool, lessee
 from pledgebook.scratch import materialize
+from pledgebook.servicing.arrears import AGING_BUCKETS, age_arrears
 from pledgebook.servicing.settlement import SERIOUSLY_LATE_DAYS
-from pledgebook.sources.books import read_books
+from pledgebook.sources.books import Books, read_books
 from pledgebook.terms import DEFAULT_TERMS, ValuationTerms
 
 
-def find_cross_defaults(pool: DataFrame) -> DataFrame:
-    """The leases of an `aged_pool` that are not seriously late, though others of their lessee are.
+def find_cross_defaults(books: Books, terms: ValuationTerms) -> DataFrame:
+    """The leases of the pool that are not seriously late, though others of their lessee are.
 
-    `visible_to_funder` is false if all those defaults are pledged elsewhere, so that nothing in the
-    funder's own reports shows them. Defaults are summed per lessee; leases are never paired.
+    A default counts on any lease of the master, pledged or not. `defaulted_arrears` is what is
+    overdue on those leases, in dollars, and `defaulted_exposure` what they are worth in the pool.
+    `visible_to_funder` is false if none of them is in the funder's own pool, so that its reports
+    show nothing. Defaults are summed per lessee; leases are never paired.
     """
-    named = pool.select("lease_id", "funder", lessee().alias("lessee"), "exposure", "days_past_due")
-    leases = materialize(named.where("lessee IS NOT NULL"), "named-leases")
+    overdue = age_arrears(books, terms.as_of).withColumn("open", F.expr(" + ".join(AGING_BUCKETS)))
+    arrears = in_dollars("open", terms.run_rate).cast(TOTAL).alias("arrears")
+    named = lease_master(books).withColumn("lease_name", F.upper("leasename"))
+    leases = materialize(
+        named.select("lease_id", "funder", lessee().alias("lessee"))
+        .where("lessee IS NOT NULL")
+        .join(exposed_pool(books, terms).select("lease_id", "exposure"), "lease_id", "left")
+        .join(overdue.select("lease_id", "days_past_due", arrears), "lease_id", "left")
+        .fillna({"days_past_due": 0}),
+        "named-leases",
+    )
     has_defaulted = F.col("days_past_due") > SERIOUSLY_LATE_DAYS
-    defaults = leases.where(has_defaulted)
-    per_lessee = defaults.groupBy("lessee").agg(
-        F.count("*").alias("defaulted_leases"), F.sum("exposure").alias("defaulted_exposure")
+    per_lessee = (
+        leases.where(has_defaulted)
+        .groupBy("lessee")
+        .agg(
+            F.count("*").alias("defaulted_leases"),
+            total("exposure").alias("defaulted_exposure"),
+            total("arrears").alias("defaulted_arrears"),
+        )
     )
-    per_funder = defaults.selectExpr("lessee", "funder", "true AS visible_to_funder").distinct()
-    tainted = lookup(leases.where(~has_defaulted), per_lessee, ["lessee"])
-    return lookup(tainted, per_funder, ["lessee", "funder"], "left").fillna(False)
+    pool = leases.where("exposure IS NOT NULL").drop("arrears")
+    seen = pool.where(has_defaulted).selectExpr("lessee", "funder", "true AS visible_to_funder")
+    tainted = lookup(pool.where(~has_defaulted), per_lessee, ["lessee"])
+    return lookup(tainted, seen.distinct(), ["lessee", "funder"], "left").fillna(False)
 
 
 def cross_default_exposure(
     spark: SparkSession, data_dir: str, terms: ValuationTerms = DEFAULT_TERMS
 ) -> DataFrame:
     """List the pledged leases whose lessee is over ninety days past due on another one."""
-    return find_cross_defaults(aged_pool(read_books(spark, data_dir), terms))
+    return find_cross_defaults(read_books(spark, data_dir), terms)

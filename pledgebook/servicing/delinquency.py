@@ -24,9 +24,10 @@ def bucket_of(days_past_due: Column) -> Column:
     return F.least(F.ceil(days_past_due / BUCKET_DAYS), F.lit(WORST_BUCKET)).cast("int")
 
 
-def monthly_buckets(books: Books, as_of: date) -> DataFrame:
+def monthly_buckets(books: Books, as_of: date, until_settled: bool = False) -> DataFrame:
     """Each lease's `bucket` at the end of every `month` from its first instalment to its last.
 
+    `until_settled` follows a lease further, to the month in which it is paid up or that of `as_of`.
     Instalments are reduced to due days first, so a lease's window is bounded by the calendar.
     """
     settled_month = month_number(F.max(F.coalesce("settled_on", F.lit(date.max))))
@@ -39,17 +40,19 @@ def monthly_buckets(books: Books, as_of: date) -> DataFrame:
     )
     lease = Window.partitionBy("lease_id")
     earlier_days = lease.orderBy("ddate").rowsBetween(Window.unboundedPreceding, -1)
+    last_month = month_number(F.lit(as_of)) if until_settled else F.max("due_month").over(lease)
     neighbours = {
         "earlier_settled": F.max("settled_month").over(earlier_days),
         "next_month": F.lead("due_month").over(lease.orderBy("ddate")),
-        "last_month": F.max("due_month").over(lease),
+        "last_month": last_month,
     }
 
     # A due day speaks for the month ends at which it is open and for those before the next one,
     # but only once no earlier day is open. So a lease that stops paying gives each month once.
+    watched = "settled_month" if until_settled else "settled_month - 1"
     span = {
         "first": F.expr("greatest(due_month, earlier_settled)"),
-        "last": F.expr("least(last_month, greatest(due_month, settled_month - 1, next_month - 1))"),
+        "last": F.expr(f"least(last_month, greatest(due_month, {watched}, next_month - 1))"),
     }
     bucket = bucket_of(or_zero(F.datediff(month_end("month"), "oldest_open")))
     return (

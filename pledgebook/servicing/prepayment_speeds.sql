@@ -15,12 +15,17 @@ WITH receipts AS (
     SELECT *, 'scheduled', greatest(closingdate, ddate) FROM instalments WHERE prepaid_on IS NULL
     UNION ALL
     SELECT *, 'prepaid', greatest(closingdate, prepaid_on) FROM instalments WHERE prepaid_on NOTNULL
+), calendar AS (
+    SELECT funder, currency, 0 AS amount, 'added' AS flow,
+           unnest(generate_series(date_trunc('month', min(dated)), DATE '2023-11-01',
+                                  INTERVAL 1 MONTH))::DATE AS dated
+    FROM flows GROUP BY funder, currency
 ), months AS (
     SELECT funder, currency, date_trunc('month', dated)::DATE AS month_start,
            sum(if(flow = 'added', amount, 0)) AS added,
            sum(if(flow = 'scheduled', amount, 0)) AS scheduled,
            sum(if(flow = 'prepaid', amount, 0)) AS prepaid
-    FROM flows WHERE dated <= DATE '2023-11-30' GROUP BY ALL
+    FROM (FROM flows UNION ALL BY NAME FROM calendar) WHERE dated <= DATE '2023-11-30' GROUP BY ALL
 )
 SELECT *,
        sum(added - scheduled - prepaid) OVER (PARTITION BY funder, currency ORDER BY month_start)
@@ -28,3 +33,4 @@ SELECT *,
        prepaid / nullif(closing + prepaid, 0) AS monthly_rate,
        1 - pow(1 - monthly_rate, 12) AS annual_rate
 FROM months
+QUALIFY closing + scheduled + prepaid > 0

@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from pledgebook.functions.dates import month_number
 from pledgebook.functions.money import owed, principal_owed, total
 from pledgebook.operators.joins import lookup
 from pledgebook.operators.matching import CASHFLOW_KEY, lease_master, live_cashflows
@@ -16,6 +17,7 @@ from pledgebook.terms import DEFAULT_AS_OF
 PREPAID_DAYS = 30
 
 FLOWS = ("added", "scheduled", "prepaid")
+_BALANCE = "sum(added - scheduled - prepaid)"
 
 
 def principal_flows(books: Books, as_of: date) -> DataFrame:
@@ -44,6 +46,21 @@ def principal_flows(books: Books, as_of: date) -> DataFrame:
     )
 
 
+def with_quiet_months(flows: DataFrame, as_of: date) -> DataFrame:
+    """Add to `principal_flows` a row of zeros for each month in which a balance stood still."""
+    so_far = Window.partitionBy("funder", "currency").orderBy("month_start")
+    month = month_number("month_start")
+    next_month = F.coalesce(F.lead(month).over(so_far), month_number(F.lit(as_of)) + 1)
+    n_quiet = F.when(F.expr(_BALANCE).over(so_far) > 0, next_month - month - 1).otherwise(0)
+    return (
+        flows.withColumn("n_quiet", n_quiet)
+        .withColumn("later", F.expr("explode(sequence(0, n_quiet))"))
+        .withColumns({flow: F.expr(f"if(later = 0, {flow}, 0)") for flow in FLOWS})
+        .withColumn("month_start", F.add_months("month_start", "later"))
+        .drop("n_quiet", "later")
+    )
+
+
 def measure_prepayments(flows: DataFrame) -> DataFrame:
     """Add the `closing` balance of each month of `principal_flows`, and its prepayment rates.
 
@@ -52,7 +69,7 @@ def measure_prepayments(flows: DataFrame) -> DataFrame:
     """
     so_far = Window.partitionBy("funder", "currency").orderBy("month_start")
     return (
-        flows.withColumn("closing", F.expr("sum(added - scheduled - prepaid)").over(so_far))
+        flows.withColumn("closing", F.expr(_BALANCE).over(so_far))
         .withColumn("monthly_rate", F.expr("try_divide(double(prepaid), closing + prepaid)"))
         .withColumn("annual_rate", 1 - F.pow(1 - F.col("monthly_rate"), 12))
     )
@@ -60,4 +77,5 @@ def measure_prepayments(flows: DataFrame) -> DataFrame:
 
 def prepayment_speeds(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """Measure by month how much of each funder's principal is repaid ahead of schedule."""
-    return measure_prepayments(principal_flows(read_books(spark, data_dir), as_of))
+    flows = principal_flows(read_books(spark, data_dir), as_of)
+    return measure_prepayments(with_quiet_months(flows, as_of))

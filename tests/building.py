@@ -22,6 +22,8 @@ TABLES = {
     "exports": catalogue.LEASE_EXPORTS,
     "quotes": catalogue.FX_RATES,
     "requests": catalogue.RUN_REQUESTS,
+    "facilities": catalogue.FACILITIES,
+    "drawings": catalogue.DRAWINGS,
 }
 HEADER = ",".join(catalogue.LEASES.header)
 
@@ -121,6 +123,16 @@ def request(request_id: int = 1, as_of: str = "2023-11-30", **values) -> dict:
     } | values
 
 
+def facility(terms_id: int = 1, funder: str | None = "North", **values) -> dict:
+    agreed = {"effective_from": "2020-01-01", "advance_rate": 0.5}
+    return {"terms_id": terms_id, "funder": funder} | agreed | values
+
+
+def drawing(drawing_id: int = 1, amount=100, funder: str | None = "North", **values) -> dict:
+    moved = {"value_date": "2023-11-30", "currency": "USD", "status": "SETTLED"}
+    return {"drawing_id": drawing_id, "funder": funder, "amount": amount} | moved | values
+
+
 def export_file(name: str, *lines: str, header: str | None = HEADER) -> list[dict]:
     numbered = enumerate([header, *lines], start=1)
     return [{"file_name": name, "line_no": n, "line_text": t} for n, t in numbered if t is not None]
@@ -138,6 +150,24 @@ def valued(*leases: dict) -> dict[str, list[dict]]:
     }
 
 
+def worth(*leases_and_amounts: tuple[dict, int]) -> dict[str, list[dict]]:
+    """Tables in which each lease is worth its amount, none of which is due yet."""
+    amounts = {row["idleaseparameters"]: amount for row, amount in leases_and_amounts}
+    return valued(*(row for row, _ in leases_and_amounts)) | {
+        "cashflows": [cashflow(n, n, ppmt=amounts[n], ddate="2024-06-01") for n in amounts],
+        "vat": [vat_row(n, n, 0) for n in amounts],
+    }
+
+
+def monthly(*months: int) -> dict[str, list[dict]]:
+    """A lease that owes 110 on the first of some months of 2023. Each month is also the id."""
+    return {
+        "leases": [lease()],
+        "cashflows": [cashflow(month, ddate=date(2023, month, 1)) for month in months],
+        "invoices": [invoice(month, month) for month in months],
+    }
+
+
 def write_rows(path: Path, table: Table, rows: Sequence[dict]) -> None:
     """Write one Parquet file. Dates and times may be text, and money any kind of number."""
     unknown = {name for row in rows for name in row} - set(table.columns)

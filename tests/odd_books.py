@@ -37,7 +37,7 @@ DUE_DATES = (
 
 
 class OddBooks:
-    """Draws the rows of all ten tables from a seed."""
+    """Draws the rows of all tables from a seed."""
 
     def __init__(self, seed: int):
         self.random = Random(seed)
@@ -57,8 +57,34 @@ class OddBooks:
             "exports": self.exports(leases),
             "quotes": self.repeated([self.quote() for _ in range(60)]),
             "requests": [self.request(n) for n in range(40)],
+            "facilities": [self.facility(n) for n in range(30)],
+            "drawings": self.repeated([self.drawing(n) for n in range(60)]),
         }
 
+    def facility(self, terms_id: int) -> dict:
+        return building.facility(
+            terms_id,
+            self.pick("North", "", "South, B", "North ", null=0.1),
+            effective_from=self.pick("2020-01-01", "2023-06-30", "2023-11-30", "2023-12-01"),
+            advance_rate=self.pick(0.0, 0.5, 0.825, 0.9),
+            max_days_past_due=self.pick(29, 90, 700, null=0.3),
+            max_ltv=self.pick(0.8, 2.0, null=0.3),
+            max_life=self.pick(12, 60, null=0.3),
+            lessee_limit=self.pick(0.075, 0.5, null=0.3),
+            max_delinquency_ratio=self.pick(0.05, 0.5, null=0.3),
+            max_default_rate=self.pick(0.15, 3.0, null=0.3),
+        )
+
+    def drawing(self, drawing_id: int) -> dict:
+        return building.drawing(
+            drawing_id,
+            self.pick(-300, 0.01, 55.55, 4000),
+            self.pick("North", "north", "South, B", "Elsewhere", null=0.2),
+            value_date=self.mostly("2023-11-30", "2023-12-01"),
+            currency=self.pick("MXN", "mxn", "USD"),
+            status=self.mostly("SETTLED", "Settled"),
+        )
+
     def pick(self, *values, null: float = 0.04):
         return None if self.random.random() < null else self.random.choice(values)
 

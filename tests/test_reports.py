@@ -7,10 +7,11 @@ from decimal import Decimal
 import pytest
 from pytest import approx
 
-from pledgebook.portfolio.certificate import Facility, borrowing_base_certificate
+from pledgebook.portfolio.certificate import borrowing_base_certificate
 from pledgebook.portfolio.concentration import capped_collateral_pool
 from pledgebook.portfolio.covenants import covenant_compliance
 from pledgebook.portfolio.cross_default import cross_default_exposure
+from pledgebook.portfolio.facilities import Facility
 from pledgebook.portfolio.history import collateral_history
 from pledgebook.portfolio.transfers import pledge_transfers
 from pledgebook.pricing.credit_loss import expect_losses
@@ -21,28 +22,20 @@ from pledgebook.servicing.accounts import oldest_first_allocation
 from pledgebook.servicing.prepayments import prepayment_speeds
 from pledgebook.servicing.unapplied import unapplied_cash_matches
 from pledgebook.terms import DEFAULT_TERMS
-from tests.building import cashflow, change, invoice, lease, metric, payment, valued, vat_row
+from tests.building import (
+    cashflow,
+    change,
+    facility,
+    lease,
+    metric,
+    monthly,
+    payment,
+    valued,
+    worth,
+)
 from tests.comparing import by_key, rows_of
 
 
-def worth(*leases_and_amounts: tuple[dict, int]) -> dict[str, list[dict]]:
-    """Tables in which each lease is worth its amount, none of which is due yet."""
-    amounts = {row["idleaseparameters"]: amount for row, amount in leases_and_amounts}
-    return valued(*(row for row, _ in leases_and_amounts)) | {
-        "cashflows": [cashflow(n, n, ppmt=amounts[n], ddate="2024-06-01") for n in amounts],
-        "vat": [vat_row(n, n, 0) for n in amounts],
-    }
-
-
-def monthly(*months: int) -> dict[str, list[dict]]:
-    """A lease that owes 110 on the first of some months of 2023. Each month is also the id."""
-    return {
-        "leases": [lease()],
-        "cashflows": [cashflow(month, ddate=date(2023, month, 1)) for month in months],
-        "invoices": [invoice(month, month) for month in months],
-    }
-
-
 def test_the_certificate_deducts_step_by_step(spark, folder_of):
     tables = worth(
         (lease(1, leasename="Acme 1"), 400),
@@ -58,8 +51,8 @@ def test_the_certificate_deducts_step_by_step(spark, folder_of):
         cashflow(11, 1, ppmt=0, ddate="2023-10-01"),
         cashflow(15, 5, ppmt=0, ddate="2023-09-30"),
     ]
-    facility = Facility(lessee_limit=Decimal("0.25"))
-    certificate = borrowing_base_certificate(spark, folder_of(**tables), facility=facility)
+    tried = Facility(lessee_limit=Decimal("0.25"))
+    certificate = borrowing_base_certificate(spark, folder_of(**tables), facility=tried)
     assert certificate.first().asDict() == {
         "funder": "North",
         "leases": 7,
@@ -107,7 +100,9 @@ def test_history_uses_the_payments_and_the_quote_of_each_day(spark, folder_of):
 
 def test_a_lease_that_stops_paying_trips_both_covenants(spark, folder_of):
     paid = [payment(1, payment_date="2023-01-01")]
-    tests = covenant_compliance(spark, folder_of(**monthly(1, 2, 3, 4, 5, 6), payments=paid))
+    agreed = [facility(max_delinquency_ratio=0.05, max_default_rate=0.15)]
+    data_dir = folder_of(**monthly(1, 2, 3, 4, 5, 6), payments=paid, facilities=agreed)
+    tests = covenant_compliance(spark, data_dir)
     assert by_key(tests, "month_end", "default_rate", "breaches", "months_in_breach") == {
         date(2023, 2, 28): (0, [], 0),
         date(2023, 3, 31): (0, ["delinquency_ratio"], 1),
@@ -116,6 +111,29 @@ def test_a_lease_that_stops_paying_trips_both_covenants(spark, folder_of):
     }
 
 
+def test_a_last_instalment_is_followed_until_it_defaults_or_is_paid(spark, folder_of):
+    def months(payments):
+        tests = covenant_compliance(spark, folder_of(**monthly(3), payments=payments))
+        return by_key(tests, "month_end", "performing", "delinquent", "defaulted")
+
+    assert months([]) == {date(2023, 4, 30): (1, 1, 0), date(2023, 5, 31): (1, 0, 1)}
+    paid = [payment(3, payment_date="2023-05-31")]
+    assert months(paid) == {date(2023, 4, 30): (1, 1, 0), date(2023, 5, 31): (1, 0, 0)}
+
+
+def test_a_default_outside_the_pool_taints_too(spark, folder_of):
+    tables = valued(
+        lease(1, leasename="Acme 1"),
+        lease(2, leasename="Acme 2", status_detail="RESTRUCTURED"),
+        lease(3, leasename="Acme 3", closingdate="2016-01-01", currency="MXN"),
+    )
+    tables["cashflows"][0]["ddate"] = "2024-01-01"
+    terms = replace(DEFAULT_TERMS, run_rate=20.0)
+    assert rows_of(cross_default_exposure(spark, folder_of(**tables), terms)) == [
+        (1, "North", "ACME", 116, 0, 2, 0, Decimal("115.50"), False)
+    ]
+
+
 def test_a_default_taints_the_other_leases_of_its_lessee(spark, folder_of):
     tables = valued(
         lease(1, leasename="Acme 1"),
@@ -181,8 +199,10 @@ def test_principal_is_prepaid_only_over_thirty_days_early(spark, folder_of):
     speeds = prepayment_speeds(spark, folder_of(**monthly(4, 5, 6, 12), payments=paid))
     assert by_key(speeds, "month_start", *speeds.columns[3:]) == {
         date(2023, 1, 1): (400, 0, 0, 400, 0, 0),
+        **{date(2023, month, 1): (0, 0, 0, 400, 0, 0) for month in (2, 3)},
         date(2023, 4, 1): (0, 100, 100, 200, approx(1 / 3), approx(1 - (2 / 3) ** 12)),
         date(2023, 5, 1): (0, 100, 0, 100, 0, 0),
+        **{date(2023, month, 1): (0, 0, 0, 100, 0, 0) for month in range(6, 12)},
     }
 
 
