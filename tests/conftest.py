@@ -7,9 +7,11 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from pledgebook.jobs import JOBS
 from pledgebook.session import build_session, default_settings
 from pledgebook.sources.books import Books, read_books
 from tests.building import write_books
+from tests.comparing import assert_same_rows
 from tests.odd_books import OddBooks
 
 # Plan tiny tables the way large ones are planned: no broadcast by size, no merged partitions.
@@ -41,14 +43,21 @@ def like_a_cluster(spark: SparkSession) -> Iterator[None]:
         yield
 
 
+def folder_from(variable: str, holding: str) -> Path:
+    """The folder that an environment variable has to name."""
+    if not os.environ.get(variable):
+        pytest.fail(f"set {variable} to the folder that holds {holding}", pytrace=False)
+    return Path(os.environ[variable])
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    return str(folder_from("TEST_DATA_DIR", "sf0.01 and sf0.1") / "sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_sample_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.1"))
+    return str(folder_from("TEST_DATA_DIR", "sf0.01 and sf0.1") / "sf0.1")
 
 
 @pytest.fixture(scope="session")
@@ -76,3 +85,14 @@ def folder_of(tmp_path_factory: pytest.TempPathFactory) -> Callable[..., str]:
 def books_of(spark: SparkSession, folder_of: Callable[..., str]) -> Callable[..., Books]:
     """Open the given rows as books."""
     return lambda **rows: read_books(spark, folder_of(**rows))
+
+
+@pytest.fixture(scope="session")
+def expect(spark: SparkSession, folder_of: Callable[..., str]) -> Callable[..., Callable]:
+    """`expect(job, *columns, **tables)(*rows)` runs a job on the tables and compares its rows."""
+
+    def run(job: str, *columns: str, **tables: list[dict]) -> Callable:
+        result = JOBS[job](spark, folder_of(**tables)).select(*columns or ["*"])
+        return lambda *rows: assert_same_rows(result, rows)
+
+    return run
