@@ -70,7 +70,7 @@ def cut_repeats(docs: DataFrame, width: int = WINDOW_WORDS) -> DataFrame:
     )
     firsts = _first_occurrences(undecided, partial(_undecided_windows, width))
     firsts = firsts.groupBy("text").agg(F.collect_list("span").alias("first_windows"))
-    keyed = attach(keyed, firsts, verified)
+    keyed = attach(keyed, store(firsts, "first-windows"), verified)
 
     @F.arrow_udf(_CUT)
     def cut(texts: pa.Array, new_spans: pa.Array) -> pa.Array:
