@@ -6,7 +6,9 @@
    other has, as most do, is done.
 3. Each other node is compared with one hub, the most typical node on its prefix lists. That
    connects a large family of copies with one comparison per member.
-4. Whatever still shares a list without being connected meets in tiles of bounded size.
+4. Members with too many shingles of their own, like pages of one template, cannot be near copies
+   of any other with that hub, and are set apart.
+5. Whatever still shares a list without being connected meets in tiles of bounded size.
 
 A comparison counts collisions first, and then confirms the pair on its full sets.
 """
@@ -21,6 +23,7 @@ from pledgebook.llm.components import connected_components
 from pledgebook.llm.minhash import Similarity
 from pledgebook.llm.tables import read_table
 from pledgebook.llm.words import in_chunks
+from pledgebook.operators.joins import lookup
 from pledgebook.scratch import materialized
 from pledgebook.session import spread
 
@@ -52,7 +55,7 @@ def near_duplicate_groups(
     texts = docs.select(document_key().alias("key"), "text")
     sets, nodes = _sketch(texts, similarity)
     members = _with_sets(_with_hubs(_prefixes(nodes, similarity)), nodes, texts, similarity)
-    pooled = _held_against_hubs(members, similarity)
+    pooled = _pools(_held_against_hubs(members, similarity), similarity)
     to_hubs = pooled.where(F.col("pool.linked") & (F.col("node") != F.col("pool.hub")))
     links = _tile_links(members, pooled, similarity, block_shingles)
     roots = connected_components(links.union(to_hubs.select("node", "pool.hub")))
@@ -144,7 +147,7 @@ def _with_sets(
 
 
 def _held_against_hubs(members: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each member's `pool`: its hub, and whether it is a near copy of it.
+    """Whether each member is `linked` with its hub, and its `extras`, which the hub lacks.
 
     Both sides of the join come straight from a table, so adaptive execution can split a hot hub.
     """
@@ -158,16 +161,40 @@ def _held_against_hubs(members: DataFrame, similarity: Similarity) -> DataFrame:
         shared("shingles"), F.col("n_shingles"), F.col("theirs.n_shingles")
     )
     leads = F.col("node") == F.col("hub")
-    followers = members.where(~leads).join(hubs, "hub").withColumn("linked", linked).drop("theirs")
-    judged = followers.unionByName(members.where(leads).withColumn("linked", F.lit(True)))
-    pool = F.struct("hub", "linked").alias("pool")
-    return store(judged.select("node", "prefix", "n_shingles", pool), "pools")
+    compared = {"linked": linked, "extras": F.array_except("shingles", "theirs.shingles")}
+    followers = members.where(~leads).join(hubs, "hub").withColumns(compared)
+    leaders = members.where(leads).withColumn("linked", F.lit(True))
+    judged = followers.unionByName(leaders, allowMissingColumns=True)
+    return store(judged.select("node", "hub", "prefix", "n_shingles", *compared), "hub-comparisons")
+
+
+def _pools(judged: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each member's `pool`: its hub, and whether it is `linked` with it or `apart` from the rest.
+
+    No other follower of a hub has the extras that are a member's own. That bounds what the member
+    can share, and the smallest follower bounds what the other side must add to the union.
+    """
+    extras = judged.select("hub", "node", F.explode("extras").alias("shingle"))
+    holders = extras.groupBy("hub", "shingle").agg(
+        F.count("*").alias("n"), F.min("node").alias("node")
+    )
+    owned = holders.where("n = 1").groupBy("node").agg(F.count("*").alias("n_own"))
+    sized = store(judged.drop("extras").join(owned, "node", "left").fillna({"n_own": 0}), "owned")
+    least = (F.min(name).alias(f"least_{name}") for name in ("n_shingles", "n_own"))
+    followers = sized.where(F.col("node") != F.col("hub")).groupBy("hub").agg(*least)
+
+    shared = F.col("n_shingles") - F.col("n_own")
+    other = F.greatest("least_n_shingles", shared + F.col("least_n_own"))
+    apart = ~F.col("linked") & ~similarity.holds(shared, F.col("n_shingles"), other)
+    pool = F.struct("hub", "linked", apart.alias("apart")).alias("pool")
+    pooled = lookup(sized, followers, ["hub"], "left").select("node", "prefix", "n_shingles", pool)
+    return store(pooled, "pools")
 
 
 def _tile_links(
     members: DataFrame, pooled: DataFrame, similarity: Similarity, block_shingles: int
 ) -> DataFrame:
-    """Send each node to the blocks of every pool on its lists, unless that is its linked pool."""
+    """Send each node to the blocks of every pool on its lists that it could yet be linked with."""
     weight = F.sum(F.col("n_shingles") + NODE_OVERHEAD)
     n_blocks = F.least(F.ceil(weight / block_shingles), F.count("*")).alias("n_blocks")
     sizes = store(pooled.groupBy("pool").agg(n_blocks), "pool-sizes")
@@ -175,14 +202,14 @@ def _tile_links(
         "node", F.struct("pool.*", "n_blocks").alias("own"), F.explode("prefix").alias("item")
     )
     pools_on_list = postings.select("item", F.col("own").alias("other")).distinct()
-    meetings = postings.join(pools_on_list, "item")
-    meetings = meetings.where((F.col("own") != F.col("other")) | ~F.col("own.linked"))
+    is_settled = "own.hub = other.hub AND (own.apart OR other.apart OR own.linked AND other.linked)"
+    meetings = postings.join(pools_on_list, "item").where(~F.expr(is_settled))
     meetings = meetings.select("node", "own", "other").distinct()
 
     blocks = F.explode(F.sequence(F.lit(0), F.col("other.n_blocks") - 1))
     own_block = F.pmod(F.xxhash64("node"), "own.n_blocks").alias("block")
-    here = F.struct("own.hub", "own.linked", own_block)
-    there = F.struct("other.hub", "other.linked", "block")
+    here = F.struct(F.col("own").alias("pool"), own_block)
+    there = F.struct(F.col("other").alias("pool"), "block")
     tiled = meetings.join(members, "node").withColumn("block", blocks).select(
         F.concat_ws(" ", F.sort_array(F.array(here, there)).cast("array<string>")).alias("tile"),
         (here <= there).alias("probes"),
