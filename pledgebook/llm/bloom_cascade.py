@@ -5,6 +5,7 @@ the members that pass the second, and so on until a level lets no wrong key pass
 if it passes an odd number of levels. Keys are 16-byte digests.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -37,14 +38,22 @@ class Cascade:
         return member
 
 
+def expected_bytes(members: DataFrame, universe: DataFrame) -> int:
+    """About how large a cascade would be: 1.5 bytes per member, and 1 per 200 other keys."""
+    n_members, n_keys = (
+        keys.agg(F.approx_count_distinct("key")).first()[0] for keys in (members, universe)
+    )
+    mistaken_share = (1 - math.exp(-PROBES / BITS_PER_KEY)) ** PROBES
+    return math.ceil((n_members + mistaken_share * n_keys) * BITS_PER_KEY / 8)
+
+
 def build_cascade(
     members: DataFrame, universe: DataFrame, max_bytes: int = MAX_CASCADE_BYTES
 ) -> Cascade:
     """Encode the distinct `key` values of `members` against all those of `universe`.
 
-    The universe is scanned once, and only the keys that pass the first level are shuffled. The
-    cascade takes about 1.5 bytes per member and 1 per 200 other keys. One that would outgrow
-    `max_bytes` is refused before it is collected.
+    The universe is scanned once, and only the keys that pass the first level are shuffled. A
+    cascade that would outgrow `max_bytes` is refused before it is collected.
     """
     ship_package(members.sparkSession)
     members = store(members.select("key").distinct(), "cascade-members")

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pledgebook.llm.arrays import lists_of
-from pledgebook.llm.bloom_cascade import build_cascade
+from pledgebook.llm.bloom_cascade import MAX_CASCADE_BYTES, build_cascade, expected_bytes
 from pledgebook.llm.cluster import store
 from pledgebook.llm.columns import let, number_array, text_or_empty, unused_name
 from pledgebook.llm.tables import read_table
@@ -25,12 +25,15 @@ SITE_RULES = (
 )
 # A shape is a number of host labels with a length of path. Lists of any size have few of them.
 MAX_RULE_SHAPES = 50_000
+PART_BYTES = MAX_CASCADE_BYTES // 4
 
 _HOST_AND_PATH = "://([^/?#]*)([^?#]*)"
 _UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 
-def judge_urls(pages: DataFrame, rules: DataFrame, unlisted: str = "allow") -> DataFrame:
+def judge_urls(
+    pages: DataFrame, rules: DataFrame, unlisted: str = "allow", part_bytes: int = PART_BYTES
+) -> DataFrame:
     """Add each `url`'s `host` and `path`, the `rule` that decides it, and the `verdict`.
 
     A rule (`verdict`, `host`, `path`) fits its host and all subdomains if the URL's path starts
@@ -38,7 +41,10 @@ def judge_urls(pages: DataFrame, rules: DataFrame, unlisted: str = "allow") -> D
     block wins. A rule without a path fits all paths; one without a host or a known verdict is
     ignored. If none fits, the rule is null and the verdict is `unlisted`. A null URL, or one
     without `://`, has an empty host and path. Repeated rows are judged alike, and no rows give no
-    rows. `pages` is read twice and must give the same URLs both times.
+    rows.
+
+    `pages` is read more than once and must give the same URLs each time. If one cascade would be
+    larger than `part_bytes`, the keys are split by hash and the pages are passed once per part.
     """
     url = text_or_empty("url")
     host, path = (F.regexp_extract(url, _HOST_AND_PATH, group) for group in (1, 2))
@@ -49,26 +55,17 @@ def judge_urls(pages: DataFrame, rules: DataFrame, unlisted: str = "allow") -> D
     digests = F.transform(keys, _digest)
 
     listed = rules.select(_digest(F.concat("host", "path")).alias("key"), "verdict")
-    cascades = pages.sparkSession.sparkContext.broadcast(
-        (
-            build_cascade(listed, keyed.select(F.explode(digests).alias("key"))),
-            build_cascade(listed.where(F.col("verdict") == "block"), listed),
-        )
-    )
-
-    @F.arrow_udf("array<string>")
-    def verdicts(digests: pa.Array) -> pa.Array:
-        is_listed, blocks = (cascade.contains(digests.flatten()) for cascade in cascades.value)
-        named = pc.if_else(pa.array(blocks, mask=~is_listed), "block", "allow")
-        return lists_of(named, digests.value_lengths().to_numpy())
+    universe = keyed.select(F.explode(digests).alias("key"))
+    n_parts = expected_bytes(listed, universe) // part_bytes + 1
 
-    fitting = F.filter(F.arrays_zip(keys, found), lambda pair: pair[found].isNotNull())
-    best = F.get(fitting, 0)
-    return (
-        keyed.withColumn(found, verdicts(digests))
-        .withColumns({"rule": best[keys], "verdict": F.coalesce(best[found], F.lit(unlisted))})
-        .drop(keys, found)
-    )
+    keyed = keyed.withColumn(found, F.array().cast("array<string>"))
+    for part in range(n_parts):
+        keyed = store(keyed, "judged-urls") if part else keyed
+        verdicts = _verdicts(digests, listed, universe, part, n_parts)
+        keyed = keyed.withColumn(found, F.zip_with(found, verdicts, F.nvl))
+    best = F.get(F.filter(F.arrays_zip(keys, found), lambda pair: pair[found].isNotNull()), 0)
+    decided = {"rule": best[keys], "verdict": F.coalesce(best[found], F.lit(unlisted))}
+    return keyed.withColumns(decided).drop(keys, found)
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,6 +75,29 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return judge_urls(pages, rules).select("page_id", "host", "path", "rule", "verdict")
 
 
+def _verdicts(
+    digests: Column, listed: DataFrame, universe: DataFrame, part: int, n_parts: int
+) -> Column:
+    """For each digest, the verdict that it is listed with in one part of the keys, else null."""
+
+    def in_part(key: Column) -> Column:
+        return F.pmod(F.hash(key), n_parts) == part
+
+    listed, universe = (keys.where(in_part(F.col("key"))) for keys in (listed, universe))
+    blocking = listed.where(F.col("verdict") == "block")
+    cascades = listed.sparkSession.sparkContext.broadcast(
+        (build_cascade(listed, universe), build_cascade(blocking, listed))
+    )
+
+    @F.arrow_udf("array<string>")
+    def probe(digests: pa.Array) -> pa.Array:
+        is_listed, blocks = (cascade.contains(digests.flatten()) for cascade in cascades.value)
+        named = pc.if_else(pa.array(blocks, mask=~is_listed), "block", "allow")
+        return lists_of(named, digests.value_lengths().to_numpy())
+
+    return F.zip_with(digests, probe(digests), lambda key, verdict: F.when(in_part(key), verdict))
+
+
 def _usable(rules: DataFrame) -> DataFrame:
     host, path = _ascii_lower(F.col("host")), text_or_empty("path")
     usable = F.col("verdict").isin("allow", "block") & (host != "") & ~path.rlike("^[^/]")

@@ -34,9 +34,9 @@ def plain_verdict(url, rules):
     return url, host, path, rule, verdict
 
 
-def judged(spark, urls, rules):
+def judged(spark, urls, rules, **options):
     pages = with_clashing(frame(spark, [(url, "old") for url in urls], "url string, host string"))
-    return judge_urls(pages, frame(spark, rules, RULE_SCHEMA))
+    return judge_urls(pages, frame(spark, rules, RULE_SCHEMA), **options)
 
 
 def assert_plain_verdicts(result, urls, rules):
@@ -63,7 +63,8 @@ def test_odd_and_repeated_urls_are_judged_without_a_join(spark):
     assert "Join" not in plan_text(result)
 
 
-def test_a_long_list_of_nested_and_contrary_rules(spark):
+@pytest.mark.parametrize("part_bytes", [10_000, 700], ids=["one cascade", "two parts"])
+def test_a_long_list_of_nested_and_contrary_rules(spark, part_bytes):
     pick = random.Random(2)
 
     def place(fewest):
@@ -72,7 +73,7 @@ def test_a_long_list_of_nested_and_contrary_rules(spark):
 
     rules = [(pick.choice(["allow", "block"]), *place(2)) for _ in range(700)]
     urls = ["http://" + "".join(place(1)) for _ in range(3000)]
-    assert_plain_verdicts(judged(spark, urls, rules), urls, rules)
+    assert_plain_verdicts(judged(spark, urls, rules, part_bytes=part_bytes), urls, rules)
 
 
 @pytest.mark.parametrize(("urls", "rules"), [([], SITE_RULES), (["x://net/"], [])])
