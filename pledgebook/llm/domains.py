@@ -51,7 +51,7 @@ class DomainClassifier:
 def fit_classifier(labelled: DataFrame, domains: list[str]) -> DomainClassifier:
     """Count the words of all rows (`text`, `domain`) whose domain is one of `domains`.
 
-    The driver gets at most `BUCKETS` counts per domain. A domain without any labelled word is
+    At most `BUCKETS` counts per domain are collected. A domain without any labelled word is
     left out of the classifier.
     """
     if len(domains) > MAX_DOMAINS:

@@ -12,7 +12,8 @@ WITH judged AS (
                / nullif(sum(n) - sum(n * n) / sum(n) - (count(*) - 1), 0) AS correlation
     FROM hosts
 ), rates AS (
-    SELECT source, if(correlation > 0, least(greatest(1 / correlation - 1, 2), 1000), 1000) AS prior,
+    SELECT source,
+           if(correlation > 0, least(greatest(1 / correlation - 1, 2), 1000), 1000) AS prior,
            (failed + mean * prior) / (n + prior) AS rate
     FROM hosts, spread
 )

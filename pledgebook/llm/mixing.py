@@ -2,7 +2,7 @@
 
 A document with t tokens, posteriors p and rate r adds r·t·p to the domains' expected tokens. The
 rates minimise the squared miss of the targets, by projected gradient descent from equal rates.
-Each step is one aggregation over all documents, and the driver holds only a vector per step: a
+Each step is one aggregation over all documents, and only a vector per step is kept: a
 document's rate follows from replaying those vectors against its own posteriors.
 """
 

@@ -1,6 +1,6 @@
 """Parse texts by recompression, so that equal passages get equal symbols in their interior.
 
-Each round gives a new name to every run of one symbol, then deals the names into a left and a
+Each phase gives a new name to every run of one symbol, then deals the names into a left and a
 right half and names every left-right pair. A name is a hash of what it stands for, so all tasks
 agree on it without a dictionary. Each symbol carries its context: the stretch of words that forces
 it, so that any text with those words has the same symbol in the same place.
@@ -13,8 +13,8 @@ import numpy as np
 from pledgebook.llm.arrays import GOLDEN, MIXERS, changes, mix, ranges
 from pledgebook.llm.words import Fingerprints, Words
 
-# A round leaves three quarters of the symbols, so the last ones stand for about forty words each.
-ROUNDS = 13
+# A phase leaves three quarters of the symbols, so the last ones stand for about forty words each.
+PHASES = 13
 
 _NO_ANCHOR = np.iinfo(np.uint64).max
 
@@ -59,13 +59,13 @@ class Windows:
     def blocks_and_anchors(self) -> tuple[Spans, Spans]:
         """Two ways to group the windows, such that equal passages mostly give equal groups.
 
-        A block is the windows that start in one symbol of the last round. Equal blocks hold equal
+        A block is the windows that start in one symbol of the last phase. Equal blocks hold equal
         windows. A window's anchor is the highest symbol with a short context inside it. Equal
         windows have equal anchors, so the windows of an anchor that occurs once occur once.
         """
         places = np.arange(len(self._words), dtype=np.int32)
         symbols, levels = Symbols(self._hashes, places, places, places + 1), []
-        for level in range(ROUNDS):
+        for level in range(PHASES):
             symbols, is_new = self._name_pairs(self._name_runs(symbols), level)
             is_short = symbols.highs - symbols.lows <= self._width // 2
             levels.append(symbols[np.flatnonzero(is_new & is_short)])
@@ -109,7 +109,7 @@ class Windows:
     def _anchors(self, levels: list[Symbols]) -> Spans:
         columns = zip(*(vars(level).values() for level in levels), strict=True)
         symbols = Symbols(*map(np.concatenate, columns))
-        depths = np.arange(ROUNDS, 0, -1, np.int64).repeat([len(one.names) for one in levels])
+        depths = np.arange(PHASES, 0, -1, np.int64).repeat([len(one.names) for one in levels])
         numbers = np.arange(len(depths), dtype=np.uint64)
         ranks = depths.astype(np.uint64) << 56 | symbols.names >> 40 << 32 | numbers
 

@@ -45,6 +45,7 @@ def assign_shards(sized: DataFrame, n_shards: int = SHARDS) -> DataFrame:
     summed = store(summed.withColumn(local, _sums_before(size, F.lit(1), in_part)), "local-sums")
 
     totals = summed.groupBy(part).agg(F.sum(size).alias("bytes"), F.count("*").alias("rows"))
+    # This window is over one row per partition, and `MAX_ID_RANGES` bounds those.
     in_order = Window.orderBy(part)
     whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     carried = _sums_before(F.col("bytes"), F.col("rows"), in_order)

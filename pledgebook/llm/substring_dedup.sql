@@ -1,5 +1,6 @@
 WITH texts AS (
-    SELECT doc_id, regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+') AS words FROM documents
+    SELECT doc_id, regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+') AS words
+    FROM documents
 ), placed AS (
     SELECT doc_id, unnest(words) AS word, unnest(range(len(words))) AS place, len(words) AS n
     FROM texts
@@ -17,6 +18,7 @@ WITH texts AS (
     FROM repeats
 )
 SELECT doc_id, count(word) AS n_words, count(*) FILTER (removed) AS n_removed,
-       sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (NOT removed), '')) AS kept_sha256
+       sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (NOT removed), ''))
+           AS kept_sha256
 FROM documents LEFT JOIN covered USING (doc_id)
 GROUP BY doc_id

@@ -1,4 +1,4 @@
-"""Count tokens with a ready-made tokenizer, whose file only the driver has to see."""
+"""Count tokens with a ready-made tokenizer, whose file is sent to the executors."""
 
 import re
 from base64 import b64decode

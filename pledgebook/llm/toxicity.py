@@ -24,6 +24,7 @@ TELLING_PEAK = 5.0
 SPAN_THRESHOLD = 0.5
 DOCUMENT_THRESHOLD = 0.3
 SCALE_RIDGE = 0.2
+NEWTON_STEPS = 200
 
 _TAGGED = "peak double, spans array<struct<start: long, end: long, chance: double>>"
 
@@ -41,7 +42,7 @@ class Scale(NamedTuple):
 def fit_tagger(sequences: DataFrame, max_sequences: int = MAX_SEQUENCES) -> Crf:
     """Fit the field to sentence-sized rows of `tokens` with a boolean in `tags` for each.
 
-    The driver gets at most `max_sequences` rows, drawn by hash, a third of them with a toxic token.
+    At most `max_sequences` rows are collected, drawn by hash, a third of them with a toxic token.
     Rows whose two lists differ in length or hold nulls are ignored. Without any toxic token, the
     field finds none.
     """
@@ -63,20 +64,21 @@ def fit_tagger(sequences: DataFrame, max_sequences: int = MAX_SEQUENCES) -> Crf:
 def fit_scale(labelled: DataFrame, tagger: Crf) -> Scale:
     """Learn from rows of `text` and `toxic` how much toxic language makes a text toxic.
 
-    This is a logistic regression, drawn towards the default scale. The driver gets only the counts
-    of texts by their peak in hundredths.
+    This is a logistic regression, drawn towards the default scale. Only the counts of texts by
+    their peak in hundredths are collected.
     """
     judged = score_toxicity(labelled.where(F.col("toxic").isNotNull()), tagger)
     counts = judged.groupBy(F.round(_evidence(), 2)).agg(F.count("*"), F.count_if("toxic"))
     levels, n_texts, n_toxic = np.array(sorted(counts.collect())).reshape(-1, 3).T
     inputs, prior = np.stack([np.ones_like(levels), levels]), np.array(Scale())
-    # The curvature is never above this, so steps scaled by it cannot overshoot.
-    stride = np.linalg.inv((inputs * n_texts / 4) @ inputs.T + SCALE_RIDGE * np.eye(2))
-    fitted, step = prior, np.ones(2)
-    while abs(step).max() > 1e-6:
-        expected = n_texts / (1 + np.exp(-fitted @ inputs))
-        step = stride @ (inputs @ (n_toxic - expected) - SCALE_RIDGE * (fitted - prior))
-        fitted = fitted + step
+    fitted = prior
+    for _ in range(NEWTON_STEPS):
+        chances = 1 / (1 + np.exp(-fitted @ inputs))
+        pull = inputs @ (n_toxic - n_texts * chances) - SCALE_RIDGE * (fitted - prior)
+        curvature = (inputs * n_texts * chances * (1 - chances)) @ inputs.T
+        step = np.linalg.solve(curvature + SCALE_RIDGE * np.eye(2), pull)
+        # Damped so that no log odds move by more than one, within which a step cannot overshoot.
+        fitted = fitted + step / (1 + abs(step @ inputs).max(initial=0))
     return Scale(*fitted.round(4).tolist())
 
 

@@ -105,7 +105,7 @@ def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 def _reachable(origins: DataFrame, candidates: DataFrame, max_hops: int) -> DataFrame:
     """The offsets at which the chains from the origins enter each range.
 
-    After k rounds `reached` holds all within 2ᵏ − 1 hops, and a pointer leads 2ᵏ hops ahead.
+    After k passes `reached` holds all within 2ᵏ − 1 hops, and a pointer leads 2ᵏ hops ahead.
     """
     if not max_hops:
         return origins

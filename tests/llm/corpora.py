@@ -13,7 +13,8 @@ from pyspark.sql.types import StructType
 ODD_TEXTS = [None, "", " \t\r\n\x0b\x0c", "one", "Ünï cödé\u00a0wörds 😀\x00\x1f end", "x" * 70_000]
 
 # Names that operators use for their own working columns, and one that needs quoting.
-CLASHING = "key _key _fields _host _part _rank _share _symbols _keys _copy row count n_rows a.b".split()
+CLASHING = ["key", "row", "count", "n_rows", "a.b"]
+CLASHING += ["_key", "_keys", "_fields", "_host", "_part", "_rank", "_share", "_symbols", "_copy"]
 
 
 def words_in(text: str | None) -> list[str]:

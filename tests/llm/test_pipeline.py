@@ -9,6 +9,7 @@ from pledgebook.llm.tables import read_table
 from tests.llm.corpora import edited, frame, prose, records, with_clashing
 
 DOCUMENTS = "doc_id long, text string, lang string, source string"
+LABELS = "doc_id long, quality int, toxic int"
 OUTPUT_NAMES = ("kept", "n_words", "leaks", "rate", "copies", "posteriors")
 
 
@@ -16,7 +17,7 @@ def write_tables(spark, folder, docs, items):
     marked = with_clashing(frame(spark, docs, DOCUMENTS))
     tables = {
         "documents": marked.withColumns({name: F.lit(name) for name in OUTPUT_NAMES}),
-        "labels": frame(spark, [(row[0], 1, 0) for row in docs], "doc_id long, quality int, toxic int"),
+        "labels": frame(spark, [(row[0], 1, 0) for row in docs], LABELS),
         "benchmark": frame(spark, items, "item_id long, text string"),
     }
     for name, table in tables.items():

@@ -1,8 +1,6 @@
 """Totals kept from changes equal a recount, and every batch counts once."""
 
-import os
 from collections import Counter
-from pathlib import Path
 
 import pytest
 from pyspark.errors import PySparkException
@@ -13,12 +11,13 @@ from tokenizers import Tokenizer
 from pledgebook import files
 from pledgebook.llm.token_ledger import TokenLedger, roll_up
 from pledgebook.llm.tokenizer_files import TokenizerFile
+from tests.conftest import folder_from
 from tests.llm.corpora import ODD_TEXTS, frame, prose, with_clashing
 
 
 @pytest.fixture(scope="module")
 def folder():
-    return Path(os.environ["TOKENIZER_DIR"])
+    return folder_from("TOKENIZER_DIR", "the tokenizer files")
 
 
 @pytest.fixture(scope="module")
