@@ -16,12 +16,11 @@ from pledgebook.models.fitting import Features, Scored, classification_quality,
 from pledgebook.operators.joins import lookup
 from pledgebook.operators.matching import lease_master
 from pledgebook.scratch import materialize
-from pledgebook.servicing.settlement import LATE_DAYS, settle_instalments
+from pledgebook.servicing.settlement import LATE_DAYS, due_instalments, settle_instalments
 from pledgebook.sources.books import Books, read_books
 from pledgebook.terms import DEFAULT_AS_OF
 
 PERIOD = timedelta(days=91)
-TRAINING_PERIODS = 8
 HISTORY = timedelta(days=365)
 
 # Aggregates of a lease's instalments as they looked on the day `seen_on`: `age` is the days since
@@ -86,8 +85,11 @@ def _predict(examples: DataFrame, today: date, label: str, if_prepaid: float) ->
     return scored.withColumn("probability", F.coalesce(certain, "probability"))
 
 
-def _training_days(last_due: date) -> list[date]:
-    return [last_due - PERIOD * periods for periods in range(1, TRAINING_PERIODS + 1)]
+def _training_days(books: Books, last_due: date) -> list[date]:
+    """The day before each period in which anything fell due, back to the start of the books."""
+    periods_ago = F.floor(F.datediff(F.lit(last_due), "ddate") / PERIOD.days) + 1
+    due = due_instalments(books, last_due).where(F.col("ddate") > date.min + PERIOD + HISTORY)
+    return sorted(last_due - PERIOD * n for (n,) in due.select(periods_ago).distinct().collect())
 
 
 def predict_late_instalments(books: Books, today: date) -> Scored:
@@ -96,7 +98,7 @@ def predict_late_instalments(books: Books, today: date) -> Scored:
     `was_late` and the quality tell how it turned out, once the books reach that far.
     """
     wait = timedelta(days=LATE_DAYS + 1)
-    days = [today, *_training_days(today - wait)]
+    days = [today, *_training_days(books, today - wait)]
     examples = instalment_examples(books, days, today + PERIOD + wait).withColumn(
         "was_late", (F.col("days_late") > LATE_DAYS).cast("int")
     )
@@ -112,7 +114,7 @@ def forecast_collections(books: Books, today: date) -> Scored:
     `actual` and the quality tell how it turned out, once the books reach that far.
     """
     in_period = f"int((settled_on <= seen_on + {PERIOD.days}) IS TRUE)"
-    examples = instalment_examples(books, [today, *_training_days(today)], today + PERIOD)
+    examples = instalment_examples(books, [today, *_training_days(books, today)], today + PERIOD)
     examples = examples.withColumn("was_settled", F.expr(in_period))
     forecasts = (
         _predict(examples, today, "was_settled", if_prepaid=1.0)
