@@ -53,7 +53,9 @@ def score_payments(books: Books, as_of: date) -> DataFrame:
     )
     ranking = GroupOrder([], ["lowest_first", *_PAYMENT, "row_id"])
     ranked = ranking.scan(
-        ranking.slice(scored.withColumn("lowest_first", -F.col("score")), sized_like=payments),
+        ranking.slice(
+            scored.withColumn("lowest_first", -F.col("score")), ranking.has_hot_group(payments)
+        ),
         review_rank=running_sum(F.lit(1)),
     )
     return ranked.select("review_rank", "score", "main_signal", *_PAYMENT, *SIGNALS)

@@ -87,16 +87,16 @@ class GroupOrder:
         largest, total = sizes.agg(F.max("count"), F.sum("count")).first()
         return bool(total) and largest > min(HOT_GROUP_ROWS, HOT_GROUP_SHARE * total)
 
-    def slice(self, rows: DataFrame, sized_like: DataFrame | None = None) -> DataFrame:
+    def slice(self, rows: DataFrame, is_hot: bool | None = None) -> DataFrame:
         """If a group is hot, cut the rows into ranges of similar size, numbered in `SLICE`.
 
         The cuts come from a sample, so the result is stored: all later steps must see the same.
 
         Args:
             rows: The rows to prepare for `scan`.
-            sized_like: Rows that are cheaper to count and have groups of about the same sizes.
+            is_hot: The answer of `has_hot_group`, if it is known for rows with like groups.
         """
-        if not self.has_hot_group(rows if sized_like is None else sized_like):
+        if not (self.has_hot_group(rows) if is_hot is None else is_hot):
             return rows
         ranges = rows.repartitionByRange(*self.group, *self.order)
         return materialize(ranges.withColumn(SLICE, F.spark_partition_id()), "slices")

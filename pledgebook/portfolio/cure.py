@@ -2,8 +2,8 @@
 
 Funders take turns, the one that is furthest short first. Each starts with all free leases that
 suit it, and then gives back as many as it can spare. The lessee limit makes a lease's worth depend
-on all the others, but only through the pool's total and its few largest lessees. So the driver
-holds just those, and the loss from giving back each lease is one expression over all of them.
+on all the others, but only through the pool's total and its few largest lessees. So just those
+are collected, and the loss from giving back each lease is one expression over all of them.
 """
 
 import math

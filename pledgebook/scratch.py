@@ -1,5 +1,6 @@
 """Working space in the folder that all executors share."""
 
+import atexit
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -21,7 +22,9 @@ def shared_folder(spark: SparkSession) -> str:
     if context.getCheckpointDir() is None:
         if not context.master.startswith("local"):
             raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder all executors can reach")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="pledgebook-"))
+        own = tempfile.TemporaryDirectory(prefix="pledgebook-", ignore_cleanup_errors=True)
+        atexit.register(own.cleanup)
+        context.setCheckpointDir(own.name)
     return context.getCheckpointDir()
 
 

@@ -43,8 +43,9 @@ def allocate_oldest_first(debts: DataFrame, receipts: DataFrame) -> DataFrame:
         debts: `lease_id`, `cashflow_id`, `ddate` and a positive `owed`.
         receipts: `lease_id`, `payment_date` and `net_amount`. A day that nets nothing is ignored.
     """
+    is_hot = SCHEDULE_ORDER.has_hot_group(debts)
     debt_cuts = SCHEDULE_ORDER.scan(
-        SCHEDULE_ORDER.slice(debts), cut=running_sum(F.col("owed"))
+        SCHEDULE_ORDER.slice(debts, is_hot), cut=running_sum(F.col("owed"))
     ).select("lease_id", "cut", "cashflow_id")
     days_so_far = Window.partitionBy("lease_id").orderBy("payment_date")
     day_end, line_start = "struct(cut, payment_date)", "struct(0 AS cut, NULL AS payment_date)"
@@ -63,7 +64,7 @@ def allocate_oldest_first(debts: DataFrame, receipts: DataFrame) -> DataFrame:
 
     cuts = debt_cuts.unionByName(cash_cuts, allowMissingColumns=True)
     pieces = _MONEY_LINE.scan(
-        _MONEY_LINE.slice(cuts, sized_like=debts),
+        _MONEY_LINE.slice(cuts, is_hot),
         debt=next_end("cashflow_id"),
         day=next_end("payment_date"),
     )

@@ -56,7 +56,9 @@ def find_streaks(books: Books, as_of: date, shortest: int = SHORTEST_STREAK) ->
     instalments = settle_instalments(books, as_of).drop("owed", "paid", "settled_on")
     is_late = F.col("days_late") > LATE_DAYS
     numbered = SCHEDULE_ORDER.scan(
-        SCHEDULE_ORDER.slice(instalments, sized_like=due_instalments(books, as_of)),
+        SCHEDULE_ORDER.slice(
+            instalments, SCHEDULE_ORDER.has_hot_group(due_instalments(books, as_of))
+        ),
         punctual_before=running_sum((~is_late).cast("int")),
     )
     streaks = (
