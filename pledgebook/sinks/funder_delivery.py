@@ -1,14 +1,14 @@
 """A CSV file per funder with its own leases, in the layout that its import expects."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from pledgebook import files
-from pledgebook.functions.money import exact_cents, total
+from pledgebook.functions.money import TOTAL, total
 from pledgebook.functions.text import CSV_DIALECT
 from pledgebook.valuation.report import REPORT
 
@@ -68,26 +68,28 @@ def _folder_name(funder: Column) -> Column:
 
 
 def _controls(spark: SparkSession, folder: str, number: int, layout: Layout) -> DataFrame:
-    """Read one layout's files. The reader fails on a file whose header is not the layout's."""
+    """Measure each file of one layout. One task reads a file, so its first row is its header."""
     path = files.child(folder, f"layout_no={number}")
-    schema = REPORT.empty(spark).select(*(F.col(c).alias(h) for c, h in layout.fields)).schema
-    strictly = {"multiLine": True, "enforceSchema": False, "mode": "FAILFAST"}
-    reader = spark.read.schema(schema).options(**CSV_DIALECT, **strictly, recursiveFileLookup=True)
-    records = reader.format("csv").load([path] if files.exists(spark, path) else [])
-    found = {c: F.col(f"`{heading.replace('`', '``')}`") for c, heading in layout.fields}
-    measured = records.select(
-        F.regexp_extract("_metadata.file_path", "[^/]*/[^/]*/[^/]*$", 0).alias("file_name"),
-        *(found.get(name, F.lit(None)).alias(name) for name in ("lease_id", CONTROL_COLUMN)),
-    )
-
-    def if_present(column: str, control: Column) -> Column:
-        return F.when(F.lit(column in found), control)
-
-    key = F.regexp_extract("file_name", "funder_key=([^/]*)", 1).alias("funder_key")
-    cents = total(exact_cents(CONTROL_COLUMN)).cast("double")
-    return measured.groupBy(key, "file_name").agg(
-        F.lit(layout.headings).alias("headings"),
+    fields = [f"field_{at}" for at in range(len(layout.fields))]
+    field_of = {column: F.col(fields[at]) for at, (column, _) in enumerate(layout.fields)}
+
+    def by_file(header: bool) -> GroupedData:
+        reader = spark.read.schema(", ".join(f"{name} string" for name in fields))
+        reader.options(**CSV_DIALECT, multiLine=True, mode="FAILFAST", recursiveFileLookup=True)
+        rows = reader.csv([path] if files.exists(spark, path) else [], header=header)
+        name = F.regexp_extract("_metadata.file_path", "[^/]*/[^/]*/[^/]*$", 0)
+        numbered = rows.withColumns({"file_name": name, "row": F.monotonically_increasing_id()})
+        return numbered.groupBy("file_name")
+
+    def control(column: str, measure: Callable[[Column], Column], kind: str) -> Column:
+        return (measure(field_of[column]) if column in field_of else F.lit(None)).cast(kind)
+
+    dollars = control(CONTROL_COLUMN, lambda text: total(text.cast(TOTAL)), "double")
+    totals = by_file(header=True).agg(
         F.count("*").alias("report_rows"),
-        if_present("lease_id", F.count_distinct("lease_id")).alias("leases"),
-        if_present(CONTROL_COLUMN, cents).alias("control_total"),
+        control("lease_id", F.count_distinct, "long").alias("leases"),
+        dollars.alias("control_total"),
     )
+    headers = by_file(header=False).agg(F.min_by(F.array(*fields), "row").alias("headings"))
+    key = F.regexp_extract("file_name", "funder_key=([^/]*)", 1)
+    return headers.join(totals, "file_name").withColumn("funder_key", key)
