@@ -53,11 +53,10 @@ def instalment_examples(books: Books, days: Sequence[date], as_of: date) -> Data
     The `PAYMENT_FEATURES` use only payments dated by `seen_on`. The outcome, `settled_on` and
     `days_late`, is as of `as_of`.
     """
-    relevant = books.replace(cashflows=books.cashflows.where(F.col("ddate") > min(days) - HISTORY))
-    settled = settle_instalments(relevant, as_of).drop("paid", "open_amount")
+    settled = settle_instalments(books, as_of).drop("paid", "open_amount")
     views = (
         materialize(settled, "settlement")
-        .withColumn("seen_on", F.explode(F.lit(list(days))))
+        .withColumn("seen_on", F.explode(F.lit(list(map(str, days))).cast("array<date>")))
         .withColumn("age", F.datediff("seen_on", "ddate"))
         .withColumn("is_open", F.expr("(settled_on <= seen_on) IS NOT TRUE"))
     )
@@ -88,7 +87,7 @@ def _predict(examples: DataFrame, today: date, label: str, if_prepaid: float) ->
 def _training_days(books: Books, last_due: date) -> list[date]:
     """The day before each period in which anything fell due, back to the start of the books."""
     periods_ago = F.floor(F.datediff(F.lit(last_due), "ddate") / PERIOD.days) + 1
-    due = due_instalments(books, last_due).where(F.col("ddate") > date.min + PERIOD + HISTORY)
+    due = due_instalments(books, last_due).where(f"ddate > DATE '{date.min + PERIOD}'")
     return sorted(last_due - PERIOD * n for (n,) in due.select(periods_ago).distinct().collect())
 
 
