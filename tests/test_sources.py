@@ -181,6 +181,16 @@ def test_a_stray_id_does_not_unbalance_the_ranges(spark, database, stray):
     assert_same_rows(rows, ids)
 
 
+def test_a_crowded_range_of_ids_is_split(spark, database):
+    table = Table(f"t{uuid4().hex}", {"id": "bigint"})
+    ids = spark.range(3000).selectExpr("if(id < 2000, id % 100, id - 2000) AS ID")
+    ids.write.jdbc(database.url, table.name)
+    rows = read_database_table(spark, database, table)
+    sizes = [task["count"] for task in rows.groupBy(F.spark_partition_id()).count().collect()]
+    fullest_bin = 11 * 21
+    assert sizes == pytest.approx([1000] * 3, abs=fullest_bin)
+
+
 def test_ids_too_close_for_a_double_to_tell_apart_are_split(spark, database):
     table = Table(f"t{uuid4().hex}", {"id": "bigint"})
     ids = spark.range(2**62, 2**62 + 90, 3)
