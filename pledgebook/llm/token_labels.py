@@ -33,7 +33,8 @@ _SEQUENCES = "array<struct<tokens: array<string>, tags: array<boolean>>>"
 def sample_labelled(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_LABELLED) -> DataFrame:
     """The `text` and `toxic` of at most `max_rows` labelled ids, an eighth of them toxic.
 
-    Ids are drawn by hash. Null labels and ids are ignored, and of contrary labels toxic wins.
+    Ids are drawn by hash. Null labels and ids are ignored, and of contrary labels toxic wins. Of
+    several texts under one id, the last in sort order is taken.
     """
     usable = labels.where(F.col("doc_id").isNotNull() & F.col("toxic").isNotNull())
     verdicts = usable.groupBy("doc_id").agg(F.max(F.col("toxic").cast("boolean")).alias("toxic"))
@@ -43,7 +44,8 @@ def sample_labelled(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_LABE
         for label, size in ((True, n_toxic), (False, max_rows - n_toxic))
     )
     sample = docs.select("doc_id", "text").join(F.broadcast(toxic.union(clean)), "doc_id")
-    return store(sample.dropDuplicates(["doc_id"]), "labelled-sample")
+    one_each = sample.groupBy("doc_id", "toxic").agg(F.max("text").alias("text"))
+    return store(one_each, "labelled-sample")
 
 
 def label_tokens(sample: DataFrame) -> DataFrame:
