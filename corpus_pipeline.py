@@ -1,8 +1,13 @@
 """From raw documents to the shards of a training mix.
 
 Each stage takes the session, the documents that the stage before kept, and the folder of tables.
+All columns pass through whatever their names, texts are read whole, and no rows give no rows.
+
+    spark-submit corpus_pipeline.py TABLES SHARDS
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,39 +23,56 @@ from pledgebook.llm.mixing import (
 )
 from pledgebook.llm.near_dedup import drop_near_duplicates
 from pledgebook.llm.quality import judge_by_host, measure_texts
-from pledgebook.llm.sharding import assign_shards, size_texts
+from pledgebook.llm.sharding import assign_shards, size_texts, write_shards
 from pledgebook.llm.tables import read_table
+from pledgebook.session import build_session
 
 # Copies were just removed, so the mix only thins out and repeats no document.
 MIXTURE = Mixture(LANGUAGE_WEIGHTS, budget=0.7, max_rate=1.0)
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop null, short and repetitive texts, and all texts of a source that mostly fails."""
+    """Drop null, short and repetitive texts, and all texts of a source that mostly fails.
+
+    A text without a source is judged alone. Repeated rows stay or go together.
+    """
     judged = judge_by_host(measure_texts(packed(docs, "doc_id", "source", "text")).drop("text"))
     return unpacked(judged.where("kept"))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of exact copies, near copies and repeated rows, keep the one with the smallest id."""
+    """Of exact copies, near copies and repeated rows, keep the one with the smallest id.
+
+    Near copies share 80% of their five-word shingles. A null id counts as the largest, and a null
+    or blank text is a copy of no other document.
+    """
     return drop_near_duplicates(docs)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that contain a benchmark item. Null and empty texts stay."""
+    """Drop the documents that contain a benchmark item anywhere in their text.
+
+    Null and empty texts stay. Repeated rows stay or go together.
+    """
     items = as_completions(read_table(spark, sf_dir, "benchmark"))
     return unpacked(find_leaks(packed(docs, "text"), items).where(F.size("leaks") == 0))
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Draw documents at rates that give each language its weight, judged by the text alone."""
+    """Draw documents at rates that give each language its weight, judged by the text alone.
+
+    A null or empty text is drawn like an average one. Repeated rows stay or go together.
+    """
     classifier = language_classifier(spark, sf_dir)
     classified = classifier.classify(packed(docs, "doc_id", "text")).drop("text")
     return unpacked(draw_copies(fit_rates(classified, classifier.domains, MIXTURE)))
 
 
 def cut_into_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add every document's `size`, `text_crc32`, `shard` and `slot`."""
+    """Add every document's `size`, `text_crc32`, `shard` and `slot`, in place of any it has.
+
+    A null text has size 1, null ids come first, and repeated rows each take a slot.
+    """
     return assign_shards(size_texts(docs))
 
 
@@ -69,3 +91,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = store(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = ArgumentParser(description="Turn raw documents into the shards of a training mix.")
+    parser.add_argument("tables", help="folder with documents, benchmark and labels in Parquet")
+    parser.add_argument("shards", help="new folder for the shards")
+    args = parser.parse_args()
+    write_shards(run(build_session("corpus pipeline"), args.tables), args.shards)
+
+
+if __name__ == "__main__":
+    main()
