@@ -19,10 +19,12 @@ def words_of(text: Column) -> Column:
 
 
 def document_key() -> Column:
-    """What tells documents apart even if ids repeat. It sorts null ids last, and joins them."""
-    doc_id = F.col("doc_id").cast("long")
-    variant = F.xxhash64("text").alias("variant")
-    return F.struct(doc_id.isNull().alias("unnamed"), doc_id.alias("id"), variant)
+    """What tells documents apart even if ids repeat. It sorts null ids last, and joins them.
+
+    Its fields are nullable, as in a stored copy. Else a join with one would shuffle it anew.
+    """
+    key = F.struct(F.col("doc_id").isNull(), "doc_id", F.xxhash64("text"))
+    return key.cast("struct<unnamed: boolean, id: long, variant: long>")
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
