@@ -191,6 +191,20 @@ def _pools(judged: DataFrame, similarity: Similarity) -> DataFrame:
     return store(pooled, "pools")
 
 
+def _meetings(postings: DataFrame) -> DataFrame:
+    """Each `node` with its `own` pool and every `other` on its lists that is not settled with it.
+
+    Most lists of a family hold the same crowd of pools, so a node looks into each crowd only once.
+    """
+    present = postings.select("item", F.col("own").alias("other")).distinct()
+    crowds = present.groupBy("item").agg(F.bit_xor(F.xxhash64("other")).alias("crowd"))
+    nodes, pools = (
+        lookup(rows, crowds, ["item"]).drop("item").distinct() for rows in (postings, present)
+    )
+    is_settled = "own.hub = other.hub AND (own.apart OR other.apart OR own.linked AND other.linked)"
+    return nodes.join(pools, "crowd").where(~F.expr(is_settled)).drop("crowd").distinct()
+
+
 def _tile_links(
     members: DataFrame, pooled: DataFrame, similarity: Similarity, block_shingles: int
 ) -> DataFrame:
@@ -201,10 +215,7 @@ def _tile_links(
     postings = pooled.join(sizes, "pool").select(
         "node", F.struct("pool.*", "n_blocks").alias("own"), F.explode("prefix").alias("item")
     )
-    pools_on_list = postings.select("item", F.col("own").alias("other")).distinct()
-    is_settled = "own.hub = other.hub AND (own.apart OR other.apart OR own.linked AND other.linked)"
-    meetings = postings.join(pools_on_list, "item").where(~F.expr(is_settled))
-    meetings = meetings.select("node", "own", "other").distinct()
+    meetings = _meetings(postings)
 
     blocks = F.explode(F.sequence(F.lit(0), F.col("other.n_blocks") - 1))
     own_block = F.pmod(F.xxhash64("node"), "own.n_blocks").alias("block")
