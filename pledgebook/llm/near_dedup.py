@@ -4,8 +4,8 @@
 2. Each node is posted under every coordinate and value of its signature. With the rarest items
    first, two nodes with enough collisions share an item in a short prefix. A node whose prefix no
    other has, as most do, is done.
-3. Each other node is compared with one hub, the most typical node on its prefix lists. That
-   connects a large family of copies with one comparison per member.
+3. Each other node is compared with one hub, the most typical node around its prefix lists.
+   That connects a large family of copies with one comparison per member.
 4. Members with too many shingles of their own, like pages of one template, cannot be near copies
    of any other with that hub, and are set apart.
 5. Whatever still shares a list without being connected meets in tiles of bounded size.
@@ -124,6 +124,7 @@ def _prefixes(nodes: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _with_hubs(prefixes: DataFrame) -> DataFrame:
+    """Step twice to the most typical node on the lists, so that a family's fringe finds its hub."""
     postings = prefixes.select("node", "typical", F.explode("prefix").alias("item"))
     lists = postings.groupBy(F.col("item").alias("key")).agg(
         F.count("*").alias("n_rows"), F.max(F.struct("typical", "node")).alias("best")
@@ -132,7 +133,9 @@ def _with_hubs(prefixes: DataFrame) -> DataFrame:
     posted = look_up(postings, F.col("item"), lists, "list", F.col("node"))
     met = posted.where(F.col("list").isNotNull()).groupBy("node")
     hub = F.max("list.best")["node"].alias("hub")
-    members = store(met.agg(F.collect_list("item").alias("prefix"), hub), "hubs")
+    nearest = store(met.agg(F.collect_list("item").alias("prefix"), hub), "nearest-hubs")
+    onward = nearest.select(F.col("node").alias("via"), "hub")
+    members = store(nearest.withColumnRenamed("hub", "via").join(onward, "via").drop("via"), "hubs")
     hubs = members.select(F.col("hub").alias("node"), F.lit(True).alias("is_hub")).distinct()
     return members.join(hubs, "node", "left")
 
