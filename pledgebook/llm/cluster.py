@@ -2,6 +2,9 @@
 
 import io
 import zipfile
+from collections.abc import Callable
+from contextlib import ExitStack
+from contextvars import ContextVar
 from functools import cache
 from pathlib import Path
 
@@ -10,7 +13,7 @@ from pyspark.sql import functions as F
 
 from pledgebook import files
 from pledgebook.llm.columns import unused_name
-from pledgebook.scratch import materialize, new_folder
+from pledgebook.scratch import materialize, materialized, new_folder
 from pledgebook.session import default_settings
 
 MAX_BROADCAST_BYTES = 32 << 20
@@ -20,14 +23,28 @@ MAX_HOT_KEYS = 1000
 SHARES_PER_TASK = 8
 
 _RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_passing_steps: ContextVar[ExitStack | None] = ContextVar("passing_steps", default=None)
 
 
 def store(rows: DataFrame, label: str) -> DataFrame:
     """Write a step's rows to the shared folder, and let Spark free the shuffles behind them."""
     with default_settings(rows.sparkSession, _RELEASE_SHUFFLES):
+        if steps := _passing_steps.get():
+            return steps.enter_context(materialized(rows, label))
         return materialize(rows, label)
 
 
+def store_result(compute: Callable[[], DataFrame], label: str) -> DataFrame:
+    """Store what `compute` returns, and then remove the steps that it stored on the way."""
+    with ExitStack() as steps:
+        outer = _passing_steps.set(steps)
+        try:
+            rows = compute()
+        finally:
+            _passing_steps.reset(outer)
+        return store(rows, label)
+
+
 def shuffle_width(spark: SparkSession) -> int:
     """The number of partitions that the session gives a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

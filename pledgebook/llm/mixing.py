@@ -17,6 +17,7 @@ from pledgebook.llm.cluster import store
 from pledgebook.llm.columns import number_array, unused_name
 from pledgebook.llm.domains import DomainClassifier, fit_classifier
 from pledgebook.llm.tables import read_table
+from pledgebook.scratch import materialized
 
 LANGUAGE_WEIGHTS = {"en": 0.5, "de": 0.2, "fr": 0.2, "es": 0.1}
 MAX_LABELLED = 500_000
@@ -45,24 +46,44 @@ class Mixture:
             raise ValueError("the budget must be positive and at most max_rate")
 
 
-def fit_rates(classified: DataFrame, domains: tuple[str, ...], mixture: Mixture) -> DataFrame:
-    """Add to rows from `DomainClassifier.classify` their `rate`, and the `copies` drawn at it.
+@dataclass(frozen=True)
+class FittedMix:
+    """A mixture with the steps of its descent, from which any document's rate follows."""
+
+    mixture: Mixture
+    steps: list[np.ndarray]
+
+    def rate(self, classified: DataFrame) -> DataFrame:
+        """Add to rows from `DomainClassifier.classify` their `rate`, and the `copies` drawn at it.
+
+        Copies are the rate rounded up or down by a hash of the row, so a rerun draws the same, and
+        so do repeated rows. No rows give no rows.
+        """
+        lot = F.xxhash64(F.lit(self.mixture.seed), "doc_id", "n_tokens", "posteriors")
+        uniform = F.shiftrightunsigned(lot, 32) / float(1 << 32)
+        rated = classified.withColumn("rate", _rate(self.steps, self.mixture))
+        return rated.withColumn("copies", F.floor(F.col("rate") + uniform).cast("int"))
+
+
+def fit_mix(classified: DataFrame, domains: tuple[str, ...], mixture: Mixture) -> FittedMix:
+    """Fit the rates to rows from `DomainClassifier.classify`, without storing their other columns.
 
     Weights are scaled to add up to one over the classifier's `domains`. Targets out of reach are
     approached as nearly as the bounds on rates allow. If there is no token or no weighted domain,
-    every rate is the budget. Copies are the rate rounded up or down by a hash of the row, so a
-    rerun draws the same, and so do repeated rows, which each count. No rows give no rows.
+    every rate is the budget. Repeated rows each count.
     """
-    stored = store(classified, "domain-posteriors")
-    rate = _rate(_descend(stored, domains, mixture), mixture)
-    lot = F.xxhash64(F.lit(mixture.seed), "doc_id", "n_tokens", "posteriors")
-    uniform = F.shiftrightunsigned(lot, 32) / float(1 << 32)
-    copies = F.floor(F.col("rate") + uniform).cast("int")
-    return stored.withColumn("rate", rate).withColumn("copies", copies)
+    with materialized(classified.select("n_tokens", "posteriors"), "domain-posteriors") as stored:
+        return FittedMix(mixture, _descend(stored, domains, mixture))
+
+
+def fit_rates(classified: DataFrame, domains: tuple[str, ...], mixture: Mixture) -> DataFrame:
+    """`fit_mix` and `FittedMix.rate` in one. The rows are stored whole and so classified once."""
+    stored = store(classified, "classified-documents")
+    return FittedMix(mixture, _descend(stored, domains, mixture)).rate(stored)
 
 
 def draw_copies(rated: DataFrame) -> DataFrame:
-    """The mix itself: each row of `fit_rates` as often as its `copies` says."""
+    """The mix itself: each rated row as often as its `copies` says."""
     copy = unused_name(rated, "copy")
     return rated.withColumn(copy, F.explode(F.array_repeat(F.lit(0), F.col("copies")))).drop(copy)
 

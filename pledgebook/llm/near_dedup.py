@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pledgebook.llm.cluster import look_up, ship_package, store
+from pledgebook.llm.cluster import look_up, ship_package, store, store_result
 from pledgebook.llm.columns import document_key, unused_name, with_fields
 from pledgebook.llm.components import connected_components
 from pledgebook.llm.minhash import Similarity
@@ -77,9 +77,12 @@ def near_duplicate_groups(
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Exactly one row of each group of `near_duplicate_groups`, with all its columns."""
     key = unused_name(docs, "key")
-    kept = near_duplicate_groups(docs, similarity).where("kept").select(F.col("key").alias(key))
+
+    def kept_keys() -> DataFrame:
+        return near_duplicate_groups(docs, similarity).where("kept").select(F.col("key").alias(key))
+
     distinct = docs.withColumn(key, document_key()).dropDuplicates([key])
-    return distinct.join(kept, key, "left_semi").drop(key)
+    return distinct.join(store_result(kept_keys, "kept-keys"), key, "left_semi").drop(key)
 
 
 def minhash_near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,6 +17,8 @@ MAX_SHARDS = 1_000_000
 MAX_ID_RANGES = 100_000
 SPLITS_OF_AN_ID = 16
 
+_ORDER = ("doc_id", "text_crc32", "size")
+
 
 def size_texts(docs: DataFrame) -> DataFrame:
     """Add `size`, the text's UTF-8 bytes plus one separator, and `text_crc32`. Null is empty."""
@@ -33,6 +35,9 @@ def assign_shards(sized: DataFrame, n_shards: int = SHARDS) -> DataFrame:
     at most the size of the largest text. A text longer than a target can leave shards empty. Null
     ids come first, and equal ids are ordered by checksum. Repeated rows each take a slot. No rows
     give no rows.
+
+    The cuts are found from the sizes alone, so no text is stored. Rows with further columns are
+    read a second time, and must be the same then.
     """
     if not 1 <= n_shards <= MAX_SHARDS:
         raise ValueError(f"n_shards must be from 1 to {MAX_SHARDS}, not {n_shards}")
@@ -40,11 +45,10 @@ def assign_shards(sized: DataFrame, n_shards: int = SHARDS) -> DataFrame:
         unused_name(sized, stem) for stem in ("part", "local", "before", "rank", "first")
     )
     size = F.col("size")
-    in_part = Window.partitionBy(part).orderBy("doc_id", "text_crc32", "size")
-    summed = sized.withColumn(part, _partition(sized))
-    summed = store(summed.withColumn(local, _sums_before(size, F.lit(1), in_part)), "local-sums")
+    sizes = store(sized.select(*_ORDER), "document-sizes")
+    partition = _partition(sizes).alias(part)
 
-    totals = summed.groupBy(part).agg(F.sum(size).alias("bytes"), F.count("*").alias("rows"))
+    totals = sizes.groupBy(partition).agg(F.sum(size).alias("bytes"), F.count("*").alias("rows"))
     # This window is over one row per partition, and `MAX_ID_RANGES` bounds those.
     in_order = Window.orderBy(part)
     whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -56,13 +60,19 @@ def assign_shards(sized: DataFrame, n_shards: int = SHARDS) -> DataFrame:
     shard = F.call_function(
         "div", twice_middle.cast("decimal(20,0)") * n_shards, 2 * F.col(before)["all_bytes"]
     )
-    placed = summed.join(F.broadcast(offsets), part).withColumns(
-        {"shard": shard.cast("int"), rank: F.col(before)["rows"] + F.col(local)["rows"]}
-    )
-    starts = placed.groupBy("shard").agg(F.min(rank).alias("rank"))
-    starts = starts.select(F.struct("*").alias(first))
+
+    def placed(rows: DataFrame) -> DataFrame:
+        local_sums = _sums_before(size, F.lit(1), Window.partitionBy(part).orderBy(*_ORDER))
+        summed = rows.select("*", partition).withColumn(local, local_sums)
+        return summed.join(F.broadcast(offsets), part).withColumns(
+            {"shard": shard.cast("int"), rank: F.col(before)["rows"] + F.col(local)["rows"]}
+        )
+
+    starts = placed(sizes).groupBy("shard").agg(F.min(rank).alias("rank"))
+    starts = store(starts, "shard-starts").select(F.struct("*").alias(first))
     return (
-        placed.join(F.broadcast(starts), F.col("shard") == F.col(first)["shard"])
+        placed(sized if len(sized.columns) > len(_ORDER) else sizes.select(sized.columns))
+        .join(F.broadcast(starts), F.col("shard") == F.col(first)["shard"])
         .withColumn("slot", F.col(rank) - F.col(first)["rank"])
         .drop(part, local, before, rank, first)
     )

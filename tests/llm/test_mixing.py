@@ -5,7 +5,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from pledgebook.llm.domains import fit_classifier
-from pledgebook.llm.mixing import LANGUAGE_WEIGHTS, Mixture, draw_copies, fit_rates, soft_domain_mix
+from pledgebook.llm.mixing import (
+    LANGUAGE_WEIGHTS,
+    Mixture,
+    draw_copies,
+    fit_mix,
+    fit_rates,
+    soft_domain_mix,
+)
 from pledgebook.llm.tables import read_table
 from tests.llm.corpora import ODD_TEXTS, documents, frame, records
 
@@ -72,6 +79,17 @@ def test_odd_rows_are_drawn_as_often_as_their_copies_say(spark, classifier):
     assert len(records(draw_copies(rated))) == sum(row["copies"] for row in records(rated))
 
 
+def test_a_fitted_mix_rates_unstored_rows_alike(spark, classifier):
+    texts = [*ODD_TEXTS, *("red " * (n % 7) + "ice " * (n % 3) for n in range(60))]
+    classified = classifier.classify(documents(spark, enumerate(texts)))
+    fit = classified, classifier.domains, Mixture({"warm": 1, "cold": 1})
+    stored, unstored = (
+        {row["doc_id"]: (round(row["rate"], 6), row["copies"]) for row in records(rated)}
+        for rated in (fit_rates(*fit), fit_mix(*fit).rate(classified))
+    )
+    assert stored == unstored and len(stored) == len(texts)
+
+
 @pytest.mark.parametrize("rows", [[], [(1, "red")]])
 def test_without_labels_every_rate_is_the_budget(spark, rows):
     blank = fit_classifier(frame(spark, [], "text string, domain string"), ["warm"])
