@@ -7,18 +7,19 @@ All columns pass through whatever their names, texts are read whole, and no rows
 """
 
 from argparse import ArgumentParser
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pledgebook.llm.cluster import store
+from pledgebook.llm.cluster import store_result
 from pledgebook.llm.columns import packed, unpacked
 from pledgebook.llm.decontamination import as_completions, find_leaks
 from pledgebook.llm.mixing import (
     LANGUAGE_WEIGHTS,
     Mixture,
     draw_copies,
-    fit_rates,
+    fit_mix,
     language_classifier,
 )
 from pledgebook.llm.near_dedup import drop_near_duplicates
@@ -65,7 +66,8 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     """
     classifier = language_classifier(spark, sf_dir)
     classified = classifier.classify(packed(docs, "doc_id", "text")).drop("text")
-    return unpacked(draw_copies(fit_rates(classified, classifier.domains, MIXTURE)))
+    # Classifying a second time spares a stored copy of all texts.
+    return unpacked(draw_copies(fit_mix(classified, classifier.domains, MIXTURE).rate(classified)))
 
 
 def cut_into_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -86,10 +88,13 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents. Each result is written and read back."""
+    """Apply the stages to the folder's documents. Each result is written and read back.
+
+    The working tables of a stage are removed as soon as its result is written.
+    """
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir), name)
+        docs = store_result(partial(stage, spark, docs, sf_dir), name)
     return docs
 
 
