@@ -48,10 +48,13 @@ def sample_labelled(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_LABE
     return store(one_each, "labelled-sample")
 
 
-def label_tokens(sample: DataFrame) -> DataFrame:
-    """Cut the texts of `sample_labelled` into short sequences of `tokens` with their `tags`."""
+def label_tokens(sample: DataFrame, max_cues: int = MAX_CUES) -> DataFrame:
+    """Cut the texts of `sample_labelled` into short sequences of `tokens` with their `tags`.
+
+    Cues are chosen among the `max_cues` candidates that the most toxic documents hold.
+    """
     ship_package(sample.sparkSession)
-    cues = _find_cues(sample)
+    cues = _find_cues(sample, max_cues)
 
     @F.arrow_udf(_SEQUENCES)
     def sequences(texts: pa.Array, toxic: pa.Array) -> pa.Array:
@@ -60,7 +63,7 @@ def label_tokens(sample: DataFrame) -> DataFrame:
     return sample.select(F.inline(sequences("text", "toxic")))
 
 
-def _find_cues(sample: DataFrame) -> np.ndarray:
+def _find_cues(sample: DataFrame, max_cues: int) -> np.ndarray:
     @F.arrow_udf("array<long>")
     def possible_cues(texts: pa.Array) -> pa.Array:
         return in_chunks(_possible_cues, texts)
@@ -74,7 +77,7 @@ def _find_cues(sample: DataFrame) -> np.ndarray:
     counts = counts.agg(F.count_if("toxic").alias("n_toxic"), F.count("*").alias("n_all"))
     n_toxic = F.col("n_toxic")
     likely = counts.where((n_toxic >= MIN_EVIDENCE) & (n_toxic >= MIN_PRECISION * F.col("n_all")))
-    likely = likely.orderBy(n_toxic.desc(), "cue").limit(MAX_CUES)
+    likely = likely.orderBy(n_toxic.desc(), "cue").limit(max_cues)
 
     toxic = sample.where("toxic")
     marks = toxic.select("doc_id", F.explode(family("text")).alias("mark")).toPandas()
