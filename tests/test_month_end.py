@@ -12,6 +12,7 @@ from pledgebook import files
 from pledgebook.plans.backfill import valuation_requested_runs
 from pledgebook.plans.month_end import run_month_end, valuation_job
 from pledgebook.plans.resume import valuation_resume
+from pledgebook.session import default_settings
 from pledgebook.sinks.lease_store import read_store, replace_leases, replace_store
 from pledgebook.sinks.report_archive import read_archive
 from pledgebook.sources.catalogue import PAYMENTS, SchemaError, Table
@@ -19,6 +20,7 @@ from pledgebook.terms import DEFAULT_TERMS
 from pledgebook.valuation.report import REPORT
 from tests.building import lease, metric, request, valued, write_rows
 from tests.comparing import assert_same_rows, by_key, rows_of
+from tests.costs import costs_of
 from tests.odd_books import AWKWARD_TEXTS
 
 
@@ -162,3 +164,28 @@ def test_an_interrupted_month_is_not_passed_over(spark, folder_of, tmp_path):
     (tmp_path / "reports" / "2023-10" / "_temporary").mkdir(parents=True)
     with pytest.raises(ValueError, match="unfinished reports for 2023-10"):
         read_archive(spark, str(tmp_path / "reports"))
+
+
+def test_the_driver_neither_writes_nor_lists_a_mounted_store(spark, tmp_path):
+    rows = spark.range(60).selectExpr(
+        "nullif(id % 20, 7) - 3 AS lease_id",
+        "if(id % 4 = 0, NULL, DATE '1500-01-01' + int(id % 3)) AS closing_date",
+        "if(id % 5 = 0, NULL, DATE '1500-01-01') AS first_payment_date",
+    )
+    rows = REPORT.empty(spark).unionByName(rows, allowMissingColumns=True)
+    store = str(tmp_path / "lease store")
+    with default_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "2"}):
+        with costs_of(spark) as costs:
+            replace_store(rows.union(rows).union(rows), store)
+    expected = rows_of(rows) * 3
+    # Hadoop writes only the checksums of two empty marker files.
+    assert costs.written == 16
+    assert read_store(spark, store).inputFiles() == []
+    assert_same_rows(read_store(spark, store), expected)
+    assert_same_rows(REPORT.cast(spark.read.schema(REPORT.schema).parquet(store)), expected)
+
+
+def test_a_store_from_the_standard_writer_is_read_alike(spark, folder_of, tmp_path):
+    stored = valuation_job(spark, folder_of(**valued(lease(1), lease(2, funder=None))))
+    stored.write.partitionBy("lease_id", "closing_date").parquet(str(tmp_path / "store"))
+    assert_same_rows(read_store(spark, str(tmp_path / "store")), stored)
