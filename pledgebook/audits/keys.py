@@ -13,7 +13,7 @@ from pledgebook.operators.matching import CASHFLOW_KEY
 from pledgebook.operators.narrowing import Sieve
 from pledgebook.scratch import materialize
 from pledgebook.sources.books import Books, read_books
-from pledgebook.valuation.payments import TWIN_VALUES, residual_value
+from pledgebook.valuation.parts import TWIN_VALUES, residual_value
 
 
 def find_duplicate_keys(books: Books) -> DataFrame:

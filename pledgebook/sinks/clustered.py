@@ -8,7 +8,11 @@ from pyspark.sql import functions as F
 from pledgebook import files
 
 # Readers skip pages by their least and greatest key. A dictionary would have to be read whole.
-SEEKABLE = {"parquet.page.row.count.limit": "2000", "parquet.enable.dictionary": "false"}
+SEEKABLE = {
+    "parquet.page.row.count.limit": "2000",
+    "parquet.enable.dictionary": "false",
+    "compression": "zstd",
+}
 
 
 def write_sorted(rows: DataFrame, folder: str, keys: Sequence[str]) -> None:

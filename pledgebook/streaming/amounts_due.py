@@ -1,39 +1,40 @@
 """Keep each lease's amounts due current as payments arrive.
 
 The waterfall applies to all of a line's payments together, so a batch cannot simply be subtracted.
-The job logs what each batch adds to the lines that it pays. Only those lines are run through the
-waterfall again, and the difference moves their lease's stored sums. So a fleet lease that is paid
-in every batch is never valued whole again. The books and the logs are stored in the order of the
-ids by which a batch looks into them, so a small batch reads only a few of their pages.
+The books are joined once, at the first start, into a table of the lines that each invoice pays. A
+batch runs only the lines of its invoices through the waterfall, with and without its payments, and
+the difference moves their lease's stored sums. So a fleet lease that is paid in every batch is
+never valued whole again. Where several invoices share a line, the job logs what each batch adds to
+it. The table and the logs are stored in the order of the ids by which a batch looks into them, so
+a small batch reads only a few of their pages.
 """
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pledgebook import files
 from pledgebook.functions.money import TOTAL
 from pledgebook.functions.rules import is_cleared, paid_by
-from pledgebook.operators.matching import lease_master
+from pledgebook.functions.waterfall import remaining_dues
+from pledgebook.operators.joins import bulk_join
+from pledgebook.operators.matching import lease_master, valid_invoices
 from pledgebook.operators.narrowing import Sieve
 from pledgebook.scratch import materialized
-from pledgebook.session import run_concurrently
 from pledgebook.sinks.batch_log import BatchLog
-from pledgebook.sinks.clustered import clustered
+from pledgebook.sinks.clustered import write_clustered
 from pledgebook.sinks.keyed_table import KeyedTable
 from pledgebook.sources.books import Books
-from pledgebook.sources.catalogue import PAYMENTS, Table
+from pledgebook.sources.catalogue import BOOKING_TIME, PAYMENTS, Table
 from pledgebook.streaming.feeds import start_job
-from pledgebook.valuation.dues import REPORTED_DUES
-from pledgebook.valuation.periods import (
-    DUE_TOTALS,
-    due_movements,
-    line_increments,
-    opening_totals,
-    reported_dues,
-)
+from pledgebook.valuation.dues import COLLATERAL_DUES, REPORTED_DUES
+from pledgebook.valuation.parts import PART, Parts
+from pledgebook.valuation.payments import LINE_SUMS, LINE_VALUES, TALLY, with_totals
+from pledgebook.valuation.periods import DUE_TOTALS, due_movements, reported_dues
 
 STORED_DUES = Table(
     "amounts_due",
@@ -41,7 +42,6 @@ STORED_DUES = Table(
     | dict.fromkeys(REPORTED_DUES, TOTAL)
     | DUE_TOTALS,
 )
-SOUGHT_BY = {"invoices": "id", "cashflows": "idtotalleasecf", "vat": "idcf"}
 
 
 def _stored_dues(spark: SparkSession, folder: str) -> KeyedTable:
@@ -64,57 +64,123 @@ def start_amounts_due(
     spark = payments.sparkSession
     if (stored_date := files.pinned(spark, folder, "as_of", str(as_of))) != str(as_of):
         raise ValueError(f"{folder} holds the amounts due as of {stored_date}, not {as_of}")
-    standing = _clustered_books(books, files.child(folder, "books"))
-    unpaid = line_increments(books.replace(payments=PAYMENTS.empty(spark)), F.lit(0))
-    received = BatchLog(spark, files.child(folder, "received"), PAYMENTS)
-    line_table = Table("lines", dict(unpaid.dtypes))
-    lines = BatchLog(spark, files.child(folder, "lines"), line_table, ("lease_id", "line_hash"))
-    dues = _stored_dues(spark, folder)
-    if dues.last_version() < 0:
-        with materialized(unpaid, "unpaid-lines") as opening:
-            lines.write(0, opening.where("is_initial = 1"))
-            totals = opening_totals(opening).join(lease_master(books), "lease_id")
-            dues.write_snapshot(0, _with_reported(totals))
+    received = BatchLog(spark, files.child(folder, "received"), PAYMENTS.without(BOOKING_TIME))
+    dues, billed_path = _stored_dues(spark, folder), files.child(folder, "billed")
+    if dues.last_version() < 0 or not files.is_complete(spark, billed_path):
+        with materialized(_entries(books), "entries") as entries:
+            write_clustered(entries.where("invoice_id IS NOT NULL"), billed_path, ["invoice_id"])
+            if dues.last_version() < 0:
+                with _movements(_unpaid(entries), folder, 0) as opening:
+                    leases = opening.join(lease_master(books), "lease_id")
+                    dues.write_snapshot(0, _with_reported(leases))
 
     def apply(batch: DataFrame, version: int) -> None:
-        is_new = F.col("period") == version
         received.write(version, batch.where(is_cleared() & paid_by(as_of)))
-        so_far = standing.replace(payments=received.read_numbered())
-        narrowed = _books_of_payments(so_far, received.written_in(version))
-        lines.write(version, line_increments(narrowed, F.col("batch")).where(is_new))
-
-        paid_now = lines.written_in(version)
-        of_paid_leases = Sieve(paid_now.select("lease_id")).near("lease_id")
-        logged = Sieve(paid_now.select("line_hash")).seek(lines.read(), "line_hash")
-        movements = due_movements(logged.where(of_paid_leases)).where(is_new)
-        dues.commit(version, _moved(dues.read(where=of_paid_leases), movements))
+        named = Sieve(received.written_in(version).select("invoice_id"))
+        billed, so_far = (
+            named.thin(rows.where(named.near("invoice_id")), "invoice_id")
+            for rows in (spark.read.parquet(billed_path), received.read_numbered())
+        )
+        with _movements(_before_and_after(billed, so_far, version), folder, version) as movements:
+            of_paid_leases = Sieve(movements.select("lease_id")).near("lease_id")
+            dues.commit(version, _moved(dues.read(where=of_paid_leases), movements))
 
     return start_job(payments, folder, apply, every)
 
 
-def _clustered_books(books: Books, folder: str) -> Books:
-    copies = {}
+def _entries(books: Books) -> DataFrame:
+    """A row per live cash flow, VAT amount and valid invoice, if any, with its `LINE_VALUES`.
+
+    A line with several entries is `shared`. The others keep only what the waterfall reads.
+    """
+    parts = Parts(books)
+    invoices = parts.deal(valid_invoices(books).withColumn("copies", F.lit(1)), "copies")
+    line = Window.partitionBy("lease_id", *LINE_VALUES, PART)
+    needed = dict.fromkeys(("dmonth", "ddate"), "shared")
+    needed |= {"pmt": "shared OR is_initial = 1", "financed_vat": "is_initial = 1"}
+    return (
+        parts.beside_cashflows(invoices)
+        .withColumn("shared", F.count("*").over(line) > 1)
+        .withColumn("vat_copies", F.expr("vat_copies * nvl(copies, 1)"))
+        .withColumns({name: F.when(F.expr(case), F.col(name)) for name, case in needed.items()})
+        .select("invoice_id", "lease_id", *LINE_VALUES, "financed_vat", "vat_copies", "shared")
+    )
+
+
+def _unpaid(entries: DataFrame) -> DataFrame:
+    """The entries with the `TALLY` of an invoice without payments, and the `sign` 1."""
+    tally = {"entries": 1, "with_amount": 0, "with_vat": 0, "amount": None, "vat": None}
+    return entries.withColumns({name: F.lit(n) for name, n in (tally | {"sign": 1}).items()})
+
 
-    def copy(name: str) -> None:
-        copies[name] = clustered(getattr(books, name), files.child(folder, name), SOUGHT_BY[name])
+def _before_and_after(entries: DataFrame, payments: DataFrame, version: int) -> DataFrame:
+    """Each entry that a batch pays, with its `TALLY` before (`sign` -1) and after (`sign` 1)."""
 
-    run_concurrently(books.leases.sparkSession, copy, SOUGHT_BY)
-    return books.replace(**copies)
+    def tally(sign: int, last: int) -> Column:
+        sums = (f"{sql} FILTER (WHERE batch <= {last}) AS {name}" for name, sql in TALLY.items())
+        return F.expr(f"struct({sign} AS sign, {', '.join(sums)})")
+
+    tallies = (
+        payments.groupBy("invoice_id")
+        .agg(tally(-1, version - 1).alias("before"), tally(1, version).alias("after"))
+        .where("after.entries > before.entries")
+    )
+    return (
+        bulk_join(entries, tallies, ["invoice_id"])
+        .select(*entries.columns, F.inline(F.array("before", "after")))
+        .withColumn("entries", F.expr("greatest(entries, 1)"))
+    )
 
 
-def _books_of_payments(books: Books, payments: DataFrame) -> Books:
-    """Keep the invoices that the payments name, with all their payments, cash flows and VAT."""
-    named = Sieve(payments.select("invoice_id"))
-    invoices = named.seek(books.invoices, "id")
-    billed = Sieve(invoices.select("cashflow_id"))
-    return books.replace(
-        payments=named.seek(books.payments, "invoice_id"),
-        invoices=invoices,
-        cashflows=billed.seek(books.cashflows, "idtotalleasecf"),
-        vat=billed.seek(books.vat, "idcf"),
+def _changes(entries: DataFrame) -> DataFrame:
+    """Add up tallied entries by their `sign`.
+
+    Returns:
+        Per shared `line` of a `lease_id` its `LINE_SUMS`, and under a null `line` the `DUE_TOTALS`
+        of the lease's other lines.
+    """
+    added = F.struct(*(F.expr(f"sign * {name} AS {name}") for name in LINE_SUMS))
+    totals = [
+        *(f"sum(added.{name}) AS {name}" for name in LINE_SUMS),
+        *(f"nvl(sum(sign * {due}), 0) AS {due}_sum" for due in COLLATERAL_DUES),
+        *(f"sum(if({due} IS NULL, 0, sign)) AS {due}_lines" for due in COLLATERAL_DUES),
+    ]
+    return (
+        entries.withColumns({name: F.expr(term) for name, term in LINE_SUMS.items()})
+        .withColumn("added", F.when(F.col("shared"), added))
+        .transform(with_totals)
+        .withColumns(remaining_dues())
+        .groupBy("lease_id", F.when(F.col("shared"), F.struct(*LINE_VALUES)).alias("line"))
+        .agg(*map(F.expr, totals))
     )
 
 
+@contextmanager
+def _movements(entries: DataFrame, folder: str, version: int) -> Iterator[DataFrame]:
+    """Log the shared lines of tallied entries, and give what all add to a lease's `DUE_TOTALS`."""
+    with materialized(_changes(entries), "changes") as changes:
+        shared = (
+            changes.where("line IS NOT NULL")
+            .selectExpr("lease_id", "line.*", f"{version} AS period", *LINE_SUMS)
+            .withColumn("line_hash", F.xxhash64("lease_id", *LINE_VALUES))
+        )
+        table, order = Table("lines", dict(shared.dtypes)), ("lease_id", "line_hash")
+        lines = BatchLog(entries.sparkSession, files.child(folder, "lines"), table, order)
+        lines.write(version, shared)
+
+        paid_now = lines.written_in(version)
+        of_paid_leases = Sieve(paid_now.select("lease_id")).near("lease_id")
+        logged = Sieve(paid_now.select("line_hash")).seek(lines.read(), "line_hash")
+        yield (
+            due_movements(logged.where(of_paid_leases))
+            .where(F.col("period") == version)
+            .select("lease_id", *DUE_TOTALS)
+            .unionByName(changes.where("line IS NULL").select("lease_id", *DUE_TOTALS))
+            .groupBy("lease_id")
+            .agg(*(F.sum(name).alias(name) for name in DUE_TOTALS))
+        )
+
+
 def _with_reported(leases: DataFrame) -> DataFrame:
     return leases.select("lease_id", "currency", "fx", *DUE_TOTALS, *reported_dues())
 

@@ -7,16 +7,16 @@ reduced to sums and counts first, and the counts supply the multiplication.
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pledgebook.functions.money import TOTAL
 from pledgebook.functions.rules import paid_by
 from pledgebook.operators import matching
 from pledgebook.operators.joins import bulk_join, lookup
 from pledgebook.operators.matching import CASHFLOW_KEY
 from pledgebook.sources.books import Books, read_books
 from pledgebook.terms import DEFAULT_AS_OF
+from pledgebook.valuation.parts import residual_value
 
 # Lines are told apart by these values and not by cash flow id. So identical cash flows of a lease
 # merge, and a cash flow with two VAT amounts or two kinds of invoice gives two lines.
@@ -32,9 +32,6 @@ LINE_VALUES = (
     "ddate",
 )
 
-# Cash flows that are equal in all of these are twins. Only twins can share a line.
-TWIN_VALUES = ("lease_id", "dmonth", "ipmt", "ppmt", "pmt", "rv", "is_residualvalue", "ddate")
-
 # What is kept of an invoice's payments: how many there are, how many carry each amount, the sums.
 TALLY = {
     "entries": "count(*)",
@@ -54,14 +51,6 @@ LINE_SUMS = {
 }
 
 
-def residual_value() -> Column:
-    """What a cash flow asks for at the end of the term; null if either part is unknown.
-
-    Adding a wide zero gives the type of a total, without cutting finer money to cents.
-    """
-    return F.expr(f"residualval + buyout + CAST(0 AS {TOTAL})")
-
-
 def tally_payments(payments: DataFrame, *by: str) -> DataFrame:
     """The `TALLY` of each invoice's payments, kept apart by any further columns."""
     tally = (F.expr(f"{aggregate} AS {name}") for name, aggregate in TALLY.items())

@@ -75,14 +75,6 @@ def _with_waits(tallies: DataFrame) -> DataFrame:
     )
 
 
-def opening_totals(increments: DataFrame) -> DataFrame:
-    """The `DUE_TOTALS` per `lease_id` after period 0 of some `line_increments`."""
-    lines = with_totals(increments.where("period = 0")).withColumns(remaining_dues())
-    sums = (f"nvl(sum({due}), 0) AS {due}_sum" for due in COLLATERAL_DUES)
-    counts = (f"count({due}) AS {due}_lines" for due in COLLATERAL_DUES)
-    return lines.groupBy("lease_id").agg(*map(F.expr, [*sums, *counts]))
-
-
 def due_movements(increments: DataFrame) -> DataFrame:
     """What each `period` of some `line_increments` adds to the `DUE_TOTALS` of a `lease_id`.
 
