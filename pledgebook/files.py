@@ -6,6 +6,9 @@ from urllib.parse import quote, unquote
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
+# For whole copies of the books. The second version of Parquet stores ids as their differences.
+COMPACT = {"compression": "zstd", "parquet.writer.version": "v2"}
+
 
 def child(folder: str, *names: str) -> str:
     """The path of something inside a folder."""

@@ -13,10 +13,9 @@ from pyspark.sql import functions as F
 from pledgebook.functions.rules import paid_by
 from pledgebook.operators import matching
 from pledgebook.operators.joins import bulk_join, lookup
-from pledgebook.operators.matching import CASHFLOW_KEY
 from pledgebook.sources.books import Books, read_books
 from pledgebook.terms import DEFAULT_AS_OF
-from pledgebook.valuation.parts import residual_value
+from pledgebook.valuation.parts import PART, Parts
 
 # Lines are told apart by these values and not by cash flow id. So identical cash flows of a lease
 # merge, and a cash flow with two VAT amounts or two kinds of invoice gives two lines.
@@ -57,35 +56,23 @@ def tally_payments(payments: DataFrame, *by: str) -> DataFrame:
     return payments.groupBy("invoice_id", *by).agg(*tally)
 
 
-def sum_per_line(books: Books, tallies: DataFrame, *by: str) -> DataFrame:
+def sum_per_line(books: Books, parts: Parts, tallies: DataFrame, *by: str) -> DataFrame:
     """Carry the result of `tally_payments` to the lines of the schedules.
 
     An invoice without a tally, or a cash flow without an invoice, counts as one entry without
     amounts, with 0 in the further columns. Whether a line's lease exists is not checked here.
 
     Returns:
-        `lease_id`, the `LINE_VALUES`, the further columns and the `LINE_SUMS`. `is_initial` is the
-        flag of the invoices.
+        `lease_id`, the `LINE_VALUES`, the `PART`, the further columns and the `LINE_SUMS`.
+        `is_initial` is the flag of the invoices.
     """
     unpaid = {"entries": 1, "with_amount": 0, "with_vat": 0} | dict.fromkeys(by, 0)
-    billed = (
-        bulk_join(matching.valid_invoices(books), tallies, ["invoice_id"], "left")
-        .fillna(unpaid)
-        .groupBy(*CASHFLOW_KEY, "is_initial", *by)
-        .agg(*(F.expr(f"sum({name}) AS {name}") for name in TALLY))
-    )
-    vat = (
-        matching.vat_rows(books)
-        .groupBy(*CASHFLOW_KEY, F.col("vatkept").alias("financed_vat"))
-        .agg(F.count("*").alias("vat_copies"))
-    )
-    taxed = bulk_join(matching.live_cashflows(books), vat, CASHFLOW_KEY, "left")
-    kept_vat = F.expr("if(is_residualvalue = 1, 0, financed_vat)")
+    invoiced = bulk_join(matching.valid_invoices(books), tallies, ["invoice_id"], "left")
+    billed = parts.deal(invoiced.fillna(unpaid).drop("invoice_id"), *TALLY)
     return (
-        bulk_join(taxed, billed, CASHFLOW_KEY, "left")
-        .fillna(unpaid | {"vat_copies": 1})
-        .withColumns({"vatkept": kept_vat, "rv": residual_value()})
-        .groupBy("lease_id", *LINE_VALUES, *by)
+        parts.beside_cashflows(billed)
+        .fillna(unpaid)
+        .groupBy("lease_id", *LINE_VALUES, PART, *by)
         .agg(*(F.expr(f"sum({term}) AS {name}") for name, term in LINE_SUMS.items()))
     )
 
@@ -106,7 +93,7 @@ def with_totals(lines: DataFrame) -> DataFrame:
 def paid_lines(books: Books, as_of: date) -> DataFrame:
     """Every line of the schedules, by `lease_id` and `LINE_VALUES`, with its totals by `as_of`."""
     payments = matching.cleared_payments(books).where(paid_by(as_of))
-    return with_totals(sum_per_line(books, tally_payments(payments)))
+    return with_totals(sum_per_line(books, Parts(books), tally_payments(payments))).drop(PART)
 
 
 def match_payments(books: Books, as_of: date) -> DataFrame:

@@ -18,6 +18,7 @@ from pledgebook.functions.waterfall import remaining_dues
 from pledgebook.operators.matching import cleared_payments
 from pledgebook.sources.books import Books
 from pledgebook.valuation.dues import COLLATERAL_DUES, rounded_dues
+from pledgebook.valuation.parts import Parts
 from pledgebook.valuation.payments import (
     LINE_SUMS,
     LINE_VALUES,
@@ -56,7 +57,9 @@ def line_increments(books: Books, period: Column) -> DataFrame:
         period: The period of a payment row, or null for one that never counts.
     """
     payments = cleared_payments(books).withColumn("period", period).where("period IS NOT NULL")
-    increments = sum_per_line(books, _with_waits(tally_payments(payments, "period")), "period")
+    parts = Parts(books)
+    tallies = tally_payments(payments, "period")
+    increments = sum_per_line(books, parts, _with_waits(tallies), "period")
     return increments.withColumn("line_hash", F.xxhash64("lease_id", *LINE_VALUES))
 
 

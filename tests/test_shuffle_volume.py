@@ -12,6 +12,8 @@ from pledgebook.sql import statement
 from pledgebook.streaming.amounts_due import read_amounts_due, start_amounts_due
 from pledgebook.streaming.feeds import read_feed
 from pledgebook.terms import DEFAULT_AS_OF
+from pledgebook.valuation.dues import lease_dues
+from pledgebook.valuation.payments import cashflow_payments
 from tests.building import cashflow, invoice, lease, payment, vat_row, write_rows
 from tests.comparing import assert_matches_sql
 from tests.costs import costs_of
@@ -81,3 +83,14 @@ def test_stored_dues_of_fleets_equal_a_full_run(spark, odd_dir, odd_rows, delive
     payments = odd_rows["payments"]
     job = deliver(dues_of(read_books(spark, odd_dir)), payments[::2], payments[1::2])
     assert_matches_sql(read_amounts_due(spark, job), odd_dir, statement("lease_amounts_due"))
+
+
+def test_a_valuation_shuffles_the_schedules_once(spark, books):
+    with costs_of(spark) as costs:
+        assert len(lease_dues(books, DEFAULT_AS_OF).collect()) == LEASES
+    assert 0 < costs.shuffled / len(ROWS) < 150
+
+
+def test_twins_merge_within_a_fleet(spark, odd_dir, monkeypatch):
+    monkeypatch.setattr(lease_sizes, "FLEET_ROWS", 0)
+    assert_matches_sql(cashflow_payments(spark, odd_dir), odd_dir, statement("cashflow_payments"))
