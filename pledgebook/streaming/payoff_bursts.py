@@ -1,9 +1,10 @@
 """Spot bursts of payments on one lease, which signal an early payoff or a catch-up on arrears.
 
 A session window would need a watermark, but here a payment of any age may still join two bursts
-into one. So the job keeps a summary of all payments, and rebuilds the bursts that a batch comes
-near. Time is cut into slots as long as the gap: the payments of one slot always share a
-burst, so a lease's window runs over slots and is bounded by the calendar.
+into one. So the job keeps a log of all payments, and rebuilds the bursts that a batch comes near,
+after one shuffle by lease. A payment that stands alone is only in the log. For fleets, time is cut
+into slots as long as the gap: the payments of one slot always share a burst, so a fleet's window
+runs over slots and is bounded by the calendar.
 """
 
 from datetime import timedelta
@@ -17,6 +18,7 @@ from pledgebook.functions.dates import period_number, plus_elapsed
 from pledgebook.functions.money import TOTAL
 from pledgebook.functions.rules import fails, is_cleared
 from pledgebook.operators.joins import bulk_join, lookup
+from pledgebook.operators.lease_sizes import measure_leases
 from pledgebook.operators.narrowing import Sieve
 from pledgebook.scratch import materialized
 from pledgebook.sinks.batch_log import BatchLog
@@ -46,39 +48,56 @@ def read_bursts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def paid_slots(payments: DataFrame, invoices: DataFrame) -> DataFrame:
-    """Summarise cleared, positive payments per invoice and slot of booking time."""
+    """Cleared, positive payments with their lease and slot of booking time, gathered by lease."""
     counted = payments.where(is_cleared()).where("amount > 0 AND created_at IS NOT NULL")
-    named = Sieve(counted.select("invoice_id")).seek(invoices, "id")
+    sieve = Sieve(counted.select("invoice_id"))
+    named = sieve.thin(invoices.where(sieve.near("id")), "id")
     leased = named.where("lease_id IS NOT NULL").selectExpr("id AS invoice_id", "lease_id")
-    slots = counted.groupBy("invoice_id", period_number("created_at", BURST_GAP).alias("slot")).agg(
-        F.min("created_at").alias("started_at"),
-        F.max("created_at").alias("ended_at"),
-        F.count("*").alias("payments"),
-        F.sum("amount").alias("amount"),
+    return (
+        bulk_join(counted, leased, ["invoice_id"])
+        .select("lease_id", "invoice_id", "created_at", "amount")
+        .hint("rebalance", "lease_id")
+        .withColumns(dict.fromkeys(("started_at", "ended_at"), F.col("created_at")))
+        .withColumns({"slot": period_number("created_at", BURST_GAP), "payments": F.lit(1)})
     )
-    return bulk_join(slots, leased, ["invoice_id"])
 
 
-def find_bursts(slots: DataFrame) -> DataFrame:
-    """Chain a lease's `paid_slots` into bursts wherever they are at most the gap apart."""
-    in_order = Window.partitionBy("lease_id").orderBy("slot")
-    continues = F.col("first") <= plus_elapsed(F.lag("last").over(in_order), BURST_GAP)
+def find_bursts(slots: DataFrame, stretches: DataFrame) -> DataFrame:
+    """The bursts of several payments that `paid_slots` form in each lease's stretch of time."""
+    sizes = measure_leases(slots)
+    ordinary = slots.where(~sizes.is_fleet()).repartition(sizes.tasks, "lease_id")
+    bursts = _within(lookup(_summed(_with_burst_start(ordinary)), stretches, ["lease_id"]))
+    if not sizes.fleets:
+        return bursts
+
+    of_fleets = F.broadcast(stretches.where(sizes.is_fleet()))
+    crowded = _within(slots.where(sizes.is_fleet()).join(of_fleets, "lease_id"))
     burst_of_slot = (
-        slots.groupBy("lease_id", "slot")
-        .agg(F.min("started_at").alias("first"), F.max("ended_at").alias("last"))
-        .withColumn("opens", F.when(fails(continues), F.col("first")))
-        .select("lease_id", "slot", F.max("opens").over(in_order).alias("burst_start"))
+        crowded.groupBy("lease_id", "slot")
+        .agg(F.min("started_at").alias("started_at"), F.max("ended_at").alias("ended_at"))
+        .transform(_with_burst_start)
+        .select("lease_id", "slot", "burst_start")
     )
-    return (
-        lookup(slots, burst_of_slot, ["lease_id", "slot"])
-        .groupBy("lease_id", F.col("burst_start").alias("started_at"))
-        .agg(
-            F.max("ended_at").alias("ended_at"),
-            F.sum("payments").alias("payments"),
-            F.count_distinct("invoice_id").alias("invoices"),
-            F.sum("amount").alias("amount"),
-        )
+    return bursts.unionByName(_summed(lookup(crowded, burst_of_slot, ["lease_id", "slot"])))
+
+
+def _with_burst_start(spans: DataFrame) -> DataFrame:
+    """A span of time opens a burst unless an earlier one ends at most the gap before it."""
+    in_order = Window.partitionBy("lease_id").orderBy("started_at")
+    reached = F.max("ended_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    continues = F.col("started_at") <= plus_elapsed(reached, BURST_GAP)
+    opening = spans.withColumn("opens", F.when(fails(continues), F.col("started_at")))
+    return opening.withColumn("burst_start", F.max("opens").over(in_order))
+
+
+def _summed(slots: DataFrame) -> DataFrame:
+    bursts = slots.groupBy("lease_id", F.col("burst_start").alias("started_at")).agg(
+        F.max("ended_at").alias("ended_at"),
+        F.sum("payments").alias("payments"),
+        F.count_distinct("invoice_id").alias("invoices"),
+        F.sum("amount").alias("amount"),
     )
+    return bursts.where("payments > 1")
 
 
 def start_payoff_bursts(
@@ -94,22 +113,28 @@ def start_payoff_bursts(
         history.write(version, paid_slots(batch, invoices))
         new = history.written_in(version)
         of_paying_leases = Sieve(new.select("lease_id")).near("lease_id")
-        touched = _near(bursts.read(version, of_paying_leases), new, BURST_GAP)
+        reach = new.select(
+            "lease_id",
+            plus_elapsed("started_at", -BURST_GAP).alias("started_at"),
+            plus_elapsed("ended_at", BURST_GAP).alias("ended_at"),
+        )
+        stored = bursts.read(version, of_paying_leases).select(*reach.columns)
+        touched = _within(lookup(stored, _stretches(reach), ["lease_id"]))
         with materialized(touched, "touched-bursts") as outdated:
-            stretches = new.unionByName(outdated, allowMissingColumns=True)
-            earliest = stretches.agg(F.min(period_number("started_at", BURST_GAP))).first()[0]
+            stretches = _stretches(reach.unionByName(outdated))
+            earliest = stretches.agg(F.min(period_number("since", BURST_GAP))).first()[0]
             recent = history.read().where(of_paying_leases & (F.col("slot") >= earliest))
-            rebuilt = find_bursts(_near(recent, stretches, timedelta(0)))
-            bursts.commit(version, rebuilt, cleared=outdated)
+            bursts.commit(version, find_bursts(recent, stretches), cleared=outdated)
 
     return start_job(payments, folder, apply, every)
 
 
-def _near(rows: DataFrame, others: DataFrame, gap: timedelta) -> DataFrame:
-    """The rows within a gap of the stretch of time that their lease's `others` span."""
-    stretches = others.groupBy("lease_id").agg(
-        plus_elapsed(F.min("started_at"), -gap).alias("since"),
-        plus_elapsed(F.max("ended_at"), gap).alias("until"),
-    )
-    beside = lookup(rows, stretches, ["lease_id"])
+def _stretches(spans: DataFrame) -> DataFrame:
+    """Per lease, the stretch of time from the first of its spans to the last."""
+    ends = F.min("started_at").alias("since"), F.max("ended_at").alias("until")
+    return spans.groupBy("lease_id").agg(*ends)
+
+
+def _within(beside: DataFrame) -> DataFrame:
+    """The rows that reach into the stretch of time beside them."""
     return beside.where("ended_at >= since AND started_at <= until").drop("since", "until")

@@ -11,11 +11,12 @@ from pledgebook.sources.catalogue import PAYMENTS
 from pledgebook.sql import statement
 from pledgebook.streaming.amounts_due import read_amounts_due, start_amounts_due
 from pledgebook.streaming.feeds import read_feed
+from pledgebook.streaming.payoff_bursts import read_bursts, start_payoff_bursts
 from pledgebook.terms import DEFAULT_AS_OF
 from pledgebook.valuation.dues import lease_dues
 from pledgebook.valuation.payments import cashflow_payments
-from tests.building import cashflow, invoice, lease, payment, vat_row, write_rows
-from tests.comparing import assert_matches_sql
+from tests.building import cashflow, invoice, lease, moment, payment, vat_row, write_rows
+from tests.comparing import assert_matches_sql, rows_of
 from tests.costs import costs_of
 
 pytestmark = pytest.mark.usefixtures("like_a_cluster")
@@ -94,3 +95,22 @@ def test_a_valuation_shuffles_the_schedules_once(spark, books):
 def test_twins_merge_within_a_fleet(spark, odd_dir, monkeypatch):
     monkeypatch.setattr(lease_sizes, "FLEET_ROWS", 0)
     assert_matches_sql(cashflow_payments(spark, odd_dir), odd_dir, statement("cashflow_payments"))
+
+
+def bursts_of(books):
+    return lambda feed, job: start_payoff_bursts(feed, books.invoices, job)
+
+
+def test_bursts_are_found_in_one_shuffle_of_the_log(spark, books, tables, deliver):
+    with costs_of(spark) as costs:
+        deliver(bursts_of(books), tables["payments"])
+    assert 0 < costs.shuffled / len(ROWS) < 100
+
+
+@pytest.mark.parametrize("fleet_rows", [0, 100], ids=["fleet", "small lease"])
+def test_a_late_payment_joins_two_lone_ones(spark, books, deliver, monkeypatch, fleet_rows):
+    monkeypatch.setattr(lease_sizes, "FLEET_ROWS", fleet_rows)
+    times = ["2023-05-28 23:59:59", "2023-06-01", "2023-06-07", "2023-06-10 00:00:01"]
+    lone = [payment(n, created_at=time) for n, time in enumerate(times)]
+    job = deliver(bursts_of(books), lone, [payment(9, created_at="2023-06-04")])
+    assert rows_of(read_bursts(spark, job)) == [(0, moment(times[1]), moment(times[2]), 3, 3, 378)]
