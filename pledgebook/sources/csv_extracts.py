@@ -10,8 +10,9 @@ from pledgebook.sources.catalogue import SchemaError, Table
 
 RECORD_END = "\r\n"
 
-# Spark numbers the rows of each partition from a multiple of this.
-_ROW_NUMBERS = 1 << 33
+# One task reads a compressed part whole. This is a power of two, since Spark numbers the rows of
+# each partition from a multiple of 2 ** 33.
+RECORDS_PER_PART = 1 << 20
 
 
 def extract_path(folder: str, table: Table) -> str:
@@ -19,19 +20,22 @@ def extract_path(folder: str, table: Table) -> str:
     return files.child(folder, f"{table.name}.csv")
 
 
-def write_extract(rows: DataFrame, folder: str, table: Table) -> None:
+def write_extract(rows: DataFrame, folder: str, table: Table, compression: str = "none") -> None:
     """Write a table as an extract. Records end in CRLF, and line breaks within text stay as is.
 
     The records are put together here, because Spark's CSV writer would rewrite those line breaks.
-    One part holds only the header, so that even an empty table has one.
+    One part holds only the header, so that even an empty table has one. `compression` names a
+    codec such as `gzip`, which readers recognise by the ending of the parts' names.
     """
     fields = (format_as(F.col(column), kind) for column, kind in table.columns.items())
     header = F.lit(",".join(table.header))
-    opens_part = F.monotonically_increasing_id() % _ROW_NUMBERS == 0
+    opens_part = F.monotonically_increasing_id() % RECORDS_PER_PART == 0
     records = F.concat_ws(RECORD_END, F.when(opens_part, header), F.concat_ws(",", *fields))
-    only_header = rows.sparkSession.range(1, numPartitions=1).select(header)
+    # A union of two single partitions would be one partition, which starts with two headers.
+    only_header = rows.sparkSession.range(2, numPartitions=2).where("id = 0").select(header)
     lines = only_header.union(table.cast(rows).select(records))
-    files.replacing(lines).text(extract_path(folder, table), lineSep=RECORD_END)
+    writer = files.replacing(lines).option("maxRecordsPerFile", RECORDS_PER_PART)
+    writer.text(extract_path(folder, table), compression, lineSep=RECORD_END)
 
 
 def read_extract(spark: SparkSession, folder: str, table: Table) -> DataFrame:
@@ -40,7 +44,7 @@ def read_extract(spark: SparkSession, folder: str, table: Table) -> DataFrame:
     The job fails on any part whose header is not the table's, letter case aside, on a line with
     too many or too few fields, and on a value that does not fit its type. Text may hold line
     breaks, so one task reads a whole file of a table with text: deliver it in many parts, whose
-    records all end in LF or all in CRLF. The files of other tables are split among tasks.
+    records all end in LF or all in CRLF. Uncompressed files of other tables are split among tasks.
     """
     try:
         texts = _read_fields(spark, extract_path(folder, table), table)

@@ -1,6 +1,7 @@
 """Reading the books from CSV extracts and from a database, and parsing text strictly."""
 
 import csv
+import gzip
 from datetime import date
 from decimal import Decimal
 from uuid import uuid4
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 from pledgebook.functions.text import parse_as, split_record
 from pledgebook.plans.snapshot import control_totals, snapshot_database, snapshot_extracts
 from pledgebook.session import default_settings
+from pledgebook.sources import csv_extracts
 from pledgebook.sources.books import read_table
 from pledgebook.sources.catalogue import EXTRACT_TABLES, MONEY, VAT, SchemaError, Table
 from pledgebook.sources.csv_extracts import read_extract, write_extract
@@ -98,6 +100,17 @@ def test_another_reader_gets_the_text_unchanged(spark, tmp_path):
     assert texts == dict(enumerate(AWKWARD_TEXTS))
 
 
+def test_a_compressed_extract_comes_in_small_parts_with_headers(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_extracts, "RECORDS_PER_PART", 2)
+    notes = spark.createDataFrame(NOTE_ROWS, NOTES.schema).coalesce(1)
+    write_extract(notes, str(tmp_path), NOTES, compression="gzip")
+    parts = [gzip.decompress(part.read_bytes()) for part in tmp_path.glob("notes.csv/part-*")]
+    assert len(parts) > len(NOTE_ROWS) / 2
+    assert all(part.startswith(b"n.id,n.note,n.pages\r\n") for part in parts)
+    expected = [(n, text or None, number) for n, text, number in NOTE_ROWS]
+    assert rows_of(read_extract(spark, str(tmp_path), NOTES)) == expected
+
+
 def test_one_file_without_text_is_split_among_tasks(spark, tmp_path):
     (tmp_path / "vat.csv").write_text("v.idcf,v.idlease,v.vatkept\r\n" + "1,2,3.5\r\n" * 1000)
     with default_settings(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
