@@ -18,7 +18,7 @@ from pledgebook.functions.waterfall import remaining_dues
 from pledgebook.operators.matching import cleared_payments
 from pledgebook.sources.books import Books
 from pledgebook.valuation.dues import COLLATERAL_DUES, rounded_dues
-from pledgebook.valuation.parts import Parts
+from pledgebook.valuation.parts import PART, Parts
 from pledgebook.valuation.payments import (
     LINE_SUMS,
     LINE_VALUES,
@@ -78,14 +78,15 @@ def _with_waits(tallies: DataFrame) -> DataFrame:
     )
 
 
-def due_movements(increments: DataFrame) -> DataFrame:
+def due_movements(increments: DataFrame, *dealt_by: str) -> DataFrame:
     """What each `period` of some `line_increments` adds to the `DUE_TOTALS` of a `lease_id`.
 
     An unpaid row for period 0 may be left out if only later periods matter, except on a line of
-    initial invoices, where it counts those that still wait.
+    initial invoices, where it counts those that still wait. Rows that are already `dealt_by`
+    columns which keep each line together are not shuffled again.
     """
     # With the hash in front, sorting compares one number per row instead of ten columns.
-    so_far = Window.partitionBy("line_hash", "lease_id", *LINE_VALUES).orderBy("period")
+    so_far = Window.partitionBy("line_hash", "lease_id", *LINE_VALUES, *dealt_by).orderBy("period")
     was_unpaid = (F.row_number().over(so_far) == 1) & (F.col("period") > 0)
     before = {
         f"{due}_before": F.when(was_unpaid, F.col(unpaid)).otherwise(F.lag(due).over(so_far))
@@ -110,7 +111,7 @@ def dues_over_time(books: Books, period: Column) -> DataFrame:
     so_far = Window.partitionBy("lease_id").orderBy("period")
     totals = {name: F.sum(name).over(so_far) for name in DUE_TOTALS}
     return (
-        due_movements(line_increments(books, period))
+        due_movements(line_increments(books, period), PART)
         .withColumns({**totals, "next_period": F.lead("period").over(so_far)})
         .select("lease_id", "period", "next_period", *reported_dues())
     )

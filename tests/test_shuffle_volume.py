@@ -5,6 +5,7 @@ from random import Random
 
 import pytest
 
+from pledgebook.functions.dates import month_ends_through
 from pledgebook.operators import lease_sizes, narrowing
 from pledgebook.sources.books import read_books
 from pledgebook.sources.catalogue import PAYMENTS
@@ -15,6 +16,7 @@ from pledgebook.streaming.payoff_bursts import read_bursts, start_payoff_bursts
 from pledgebook.terms import DEFAULT_AS_OF
 from pledgebook.valuation.dues import lease_dues
 from pledgebook.valuation.payments import cashflow_payments
+from pledgebook.valuation.periods import dues_over_time, period_of
 from tests.building import cashflow, invoice, lease, moment, payment, vat_row, write_rows
 from tests.comparing import assert_matches_sql, rows_of
 from tests.costs import costs_of
@@ -114,3 +116,13 @@ def test_a_late_payment_joins_two_lone_ones(spark, books, deliver, monkeypatch,
     lone = [payment(n, created_at=time) for n, time in enumerate(times)]
     job = deliver(bursts_of(books), lone, [payment(9, created_at="2023-06-04")])
     assert rows_of(read_bursts(spark, job)) == [(0, moment(times[1]), moment(times[2]), 3, 3, 378)]
+
+
+def monthly_dues(books, months):
+    return dues_over_time(books, period_of(month_ends_through(DEFAULT_AS_OF, months)))
+
+
+def test_many_months_are_valued_without_shuffling_the_lines(spark, books):
+    with costs_of(spark) as costs:
+        monthly_dues(books, 12).collect()
+    assert 0 < costs.shuffled / len(ROWS) < 170
