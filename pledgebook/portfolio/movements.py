@@ -95,11 +95,13 @@ def follow_reports(reports: DataFrame) -> DataFrame:
 
     Each lease notes the last month in which the funder held it. It stayed if that is the month of
     the funder's previous report, which is decided on the counts, so no two reports are joined.
+    One shuffle by lease serves both to count it once per report and to line up its months.
     """
     lease_months = Window.partitionBy("funder", "lease_id").orderBy("report_month")
     funder_months = Window.partitionBy("funder").orderBy("report_month")
     months = (
-        reports.groupBy("funder", "lease_id", "report_month")
+        reports.repartition("funder", "lease_id")
+        .groupBy("funder", "lease_id", "report_month")
         .agg(F.max("base_curr_as_of_fx_date").alias("exposure"))
         .withColumn("last_held", F.lag("report_month").over(lease_months))
         .groupBy("funder", "report_month", "last_held")

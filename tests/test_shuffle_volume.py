@@ -7,6 +7,7 @@ import pytest
 
 from pledgebook.functions.dates import month_ends_through
 from pledgebook.operators import lease_sizes, narrowing
+from pledgebook.portfolio.movements import follow_reports
 from pledgebook.sources.books import read_books
 from pledgebook.sources.catalogue import PAYMENTS
 from pledgebook.sql import statement
@@ -20,6 +21,7 @@ from pledgebook.valuation.periods import dues_over_time, period_of
 from tests.building import cashflow, invoice, lease, moment, payment, vat_row, write_rows
 from tests.comparing import assert_matches_sql, rows_of
 from tests.costs import costs_of
+from tests.plans import shuffle_sizes
 
 pytestmark = pytest.mark.usefixtures("like_a_cluster")
 
@@ -126,3 +128,13 @@ def test_many_months_are_valued_without_shuffling_the_lines(spark, books):
     with costs_of(spark) as costs:
         monthly_dues(books, 12).collect()
     assert 0 < costs.shuffled / len(ROWS) < 170
+
+
+def test_a_trend_shuffles_the_reports_once(spark):
+    reports = spark.range(len(ROWS)).selectExpr(
+        "if(id % 8 < 4, 'North', 'South') AS funder",
+        "id DIV 4 AS lease_id",
+        "add_months(DATE '2023-01-01', id % 4) AS report_month",
+        "double(id) AS base_curr_as_of_fx_date",
+    )
+    assert sum(sum(sizes) > len(ROWS) for sizes in shuffle_sizes(follow_reports(reports))) == 1
