@@ -58,7 +58,8 @@ def line_increments(books: Books, period: Column) -> DataFrame:
     """
     payments = cleared_payments(books).withColumn("period", period).where("period IS NOT NULL")
     parts = Parts(books)
-    tallies = tally_payments(payments, "period")
+    # Sized by their compressed bytes, the tasks that sort the tallies would get millions of rows.
+    tallies = tally_payments(payments, "period").repartition(parts.sizes.tasks, "invoice_id")
     increments = sum_per_line(books, parts, _with_waits(tallies), "period")
     return increments.withColumn("line_hash", F.xxhash64("lease_id", *LINE_VALUES))
 

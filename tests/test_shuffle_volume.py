@@ -138,3 +138,10 @@ def test_a_trend_shuffles_the_reports_once(spark):
         "double(id) AS base_curr_as_of_fx_date",
     )
     assert sum(sum(sizes) > len(ROWS) for sizes in shuffle_sizes(follow_reports(reports))) == 1
+
+
+def test_sorting_steps_get_more_tasks_as_the_books_grow(books, monkeypatch):
+    monkeypatch.setattr(lease_sizes, "ROWS_PER_TASK", len(ROWS) // 3)
+    widths = [len(sizes) for sizes in shuffle_sizes(monthly_dues(books, 24))]
+    # Tallies and invoices meet by invoice; then they, the VAT rows and the cash flows by part.
+    assert widths.count(10) == 5
